@@ -53,8 +53,8 @@ def record_id() -> Column:
 
 def custom_field(field_id: int, fields: str = FIELDS) -> Column:
     """The text of a custom field: the first value of the last entry with that id, or null."""
-    from_end = f"nullif(array_position(reverse({fields}.field_id), {field_id:d}L), 0)"
-    return F.expr(f"get(try_element_at({fields}, -int({from_end})).values, 0).value")
+    entries = f"filter({fields}, entry -> entry.field_id = {field_id:d})"
+    return F.expr(f"get(try_element_at({entries}, -1).values, 0).value")
 
 
 def pivot_fields(

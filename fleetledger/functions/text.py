@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,8 +36,7 @@ def digits(text: ColumnOrName) -> Column:
 
 def letters_and_digits(text: ColumnOrName) -> Column:
     """The ASCII letters and digits of the text in upper case; null if it has none."""
-    kept = F.regexp_replace(text, "[^A-Za-z0-9]", "")
-    return non_empty(F.translate(kept, string.ascii_lowercase, string.ascii_uppercase))
+    return non_empty(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]", "")))
 
 
 def latin_code(text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Picking one row per key."""
+"""Small building blocks: picking rows, stacking frames and taking overall values."""
 
 from __future__ import annotations
 
@@ -32,6 +32,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute.
+
+    It comes out of a generator, so the optimizer can't copy its expression into later filters.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all the rows, as a single value for use in another DataFrame."""
     return rows.agg(aggregate).scalar()

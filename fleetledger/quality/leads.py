@@ -9,7 +9,7 @@ from fleetledger.functions.text import latin_code, one_edit_patterns
 from fleetledger.functions.times import DAY_SECONDS, exact_seconds
 from fleetledger.functions.values import total_money
 from fleetledger.operators.joins import skew_safe_join
-from fleetledger.operators.rows import first_per_key, stack
+from fleetledger.operators.rows import computed_once, first_per_key, stack
 from fleetledger.schema import CAR, CLIENT, LEAD
 from fleetledger.sources.inputs import Inputs
 
@@ -82,15 +82,16 @@ def suggest_cars(leads: DataFrame, cars: DataFrame) -> DataFrame:
     Normal forms meet through their one-edit patterns, so each is compared with a handful of others
     and none within reach is missed.
     """
-    typed = (
-        leads.groupBy("plate")
+    unknown = (
+        leads.where("plate IS NOT NULL")
+        .groupBy("plate")
         .agg(F.count("*").alias("leads"))
         .join(cars.select("plate").distinct(), "plate", "left_anti")
-        .withColumn("normalised", latin_code("plate"))
-        .where("normalised IS NOT NULL")
     )
+    typed = computed_once(unknown, "normalised", latin_code("plate")).where("normalised IS NOT NULL")
     fleet = (
-        cars.groupBy(latin_code("plate").alias("car_plate"))
+        computed_once(cars, "car_plate", latin_code("plate"))
+        .groupBy("car_plate")
         .agg(F.count("*").alias("cars"), F.min("id").alias("car_id"))
         .withColumn("pattern", F.explode(one_edit_patterns("car_plate")))
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.schema import MONEY, TIME, Columns
 from fleetledger.sources.files import unique_name
@@ -22,13 +21,13 @@ _POSTGRESQL_TYPES = {"string": "TEXT", TIME: "TIMESTAMP"}
 _DERBY_TYPES = {"string": "CLOB", TIME: "TIMESTAMP", MONEY: "DECIMAL(31,6)"}
 
 
-def _listed(names: Sequence[str] | Columns, prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
 
 
 @dataclass(frozen=True)
 class Database:
-    """PostgreSQL 15 or later, or Derby. Executors use at most `connections` at a time."""
+    """A PostgreSQL or Derby database. Executors use at most `connections` at a time."""
 
     spark: SparkSession
     url: str
@@ -78,34 +77,39 @@ class Database:
 
         Executors fill a transit table in parallel, and the database merges that in one transaction.
         """
-        transit, sent = unique_name("transit").replace("-", "_"), Observation()
-        numbered = f"{self._layout(columns, key)}, row_no BIGINT GENERATED ALWAYS AS IDENTITY"
-        self._execute(f"CREATE TABLE {transit} ({numbered})")
+        transit = unique_name("transit").replace("-", "_")
+        same_key = " AND ".join(f'sent."{column}" = {name}."{column}"' for column in key)
+        per_key = f"SELECT COUNT(*) AS copies FROM {transit} GROUP BY {_listed(key)}"
+        self._execute(f"CREATE TABLE {transit} ({self._layout(columns, key)})")
         try:
-            counted = conform(rows, columns).observe(sent, F.expr("count(*) AS rows"))
-            counted.write.format("jdbc").options(**self._options(transit)).mode("append").save()
-            self._merge(transit, name, columns, key, sent.get["rows"])
+            writer = conform(rows, columns).write.format("jdbc").mode("append")
+            writer.options(**self._options(transit)).save()
+            self._execute(f"CREATE INDEX {transit}_key ON {transit} ({_listed(key)})")
+            sent, most_copies = self.one_row(f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key")
+            # A task that was lost after its commit has run twice, and has left copies behind.
+            picked = self._distinct(columns) if int(most_copies or 0) > 1 else _listed(columns)
+            self._execute(
+                f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {transit} sent WHERE {same_key})",
+                f"INSERT INTO {name} ({_listed(columns)}) SELECT {picked} FROM {transit}",
+            )
         finally:
             self._execute(f"DROP TABLE {transit}")
-        return sent.get["rows"]
-
-    def _merge(self, transit: str, name: str, columns: Columns, key: Sequence[str], sent: int) -> None:
-        # A task that committed its rows and was then lost has run twice, and left copies behind.
-        if int(self.one_row(f"SELECT COUNT(*) FROM {transit}")[0]) != sent:
-            originals = f"SELECT MIN(row_no) FROM {transit} GROUP BY {_listed(key)}"
-            self._execute(f"DELETE FROM {transit} WHERE row_no NOT IN ({originals})")
-        same_key = " AND ".join(f't."{column}" = s."{column}"' for column in key)
-        updates = ", ".join(f'"{column}" = s."{column}"' for column in columns if column not in key)
-        self._execute(
-            f"MERGE INTO {name} t USING {transit} s ON {same_key}"
-            f" WHEN MATCHED THEN UPDATE SET {updates}"
-            f" WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 's.')})"
-        )
+        return int(sent)
+
+    @property
+    def _types(self) -> Mapping[str, str]:
+        return _DERBY_TYPES if self.url.startswith("jdbc:derby:") else _POSTGRESQL_TYPES
 
     def _layout(self, columns: Columns, key: Sequence[str]) -> str:
-        types = _DERBY_TYPES if self.url.startswith("jdbc:derby:") else _POSTGRESQL_TYPES
         return ", ".join(
-            f'"{name}" {types.get(kind, kind)}{" NOT NULL" if name in key else ""}'
+            f'"{name}" {self._types.get(kind, kind)}{" NOT NULL" if name in key else ""}'
+            for name, kind in columns.items()
+        )
+
+    def _distinct(self, columns: Columns) -> str:
+        """A select list that drops repeated rows. Derby can't compare text while it is a CLOB."""
+        return "DISTINCT " + ", ".join(
+            f'CAST("{name}" AS VARCHAR(32672))' if self._types.get(kind) == "CLOB" else f'"{name}"'
             for name, kind in columns.items()
         )
 
@@ -120,9 +124,10 @@ class Database:
             **self.properties,
         }
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *commands: str) -> None:
         with self._transaction() as statement:
-            statement.executeUpdate(sql)
+            for command in commands:
+                statement.executeUpdate(command)
 
     @contextmanager
     def _transaction(self) -> Iterator:
