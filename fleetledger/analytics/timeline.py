@@ -77,28 +77,34 @@ def field_changes(history: DataFrame, columns: Columns) -> DataFrame:
 def states_by_edit_time(lead_history: DataFrame, lead_snapshots: DataFrame) -> DataFrame:
     """Each lead's states, dated by the CRM's `updated_at`, with when and how often each was seen."""
     state = ("id AS lead_id", "updated_at AS effective_from", "status_id", "budget")
-    sightings = stack(
-        [
-            lead_history.selectExpr(*state, "valid_from AS seen"),
-            distinct_records(lead_snapshots.where("id IS NOT NULL")).selectExpr(
-                *state, "run_ts AS seen", "record_no"
-            ),
-        ]
-    )
     # A history row has no record number, and null sorts first.
-    precedence = F.struct("seen", "record_no")
-    states = sightings.groupBy("lead_id", "effective_from").agg(
-        F.min_by(F.struct("status_id", "budget"), precedence).alias("earliest"),
-        F.min("seen").alias("first_seen"),
-        F.max("seen").alias("last_seen"),
-        F.count("*").alias("sightings"),
+    earliest = "struct(seen, record_no, status_id, budget)"
+    stored = lead_history.selectExpr(*state, "valid_from AS seen", "bigint(NULL) AS record_no")
+    landed = distinct_records(lead_snapshots.where("id IS NOT NULL")).selectExpr(
+        *state, "run_ts AS seen", "record_no"
     )
+
+    def as_states(sightings: DataFrame) -> DataFrame:
+        summary = (f"{earliest} AS earliest", "seen AS last_seen", "1L AS sightings")
+        return sightings.selectExpr("lead_id", "effective_from", *summary)
+
+    def combined(states: DataFrame) -> DataFrame:
+        return states.groupBy("lead_id", "effective_from").agg(
+            F.min("earliest").alias("earliest"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings"),
+        )
+
+    # Repeated records are combined first, so that history can be shuffled just once, by lead.
+    by_lead = stack([as_states(stored), combined(as_states(landed))]).repartition("lead_id")
+    states = combined(by_lead).withColumn("first_seen", F.col("earliest.seen"))
     newest_first = Window.partitionBy("lead_id").orderBy(F.desc("effective_from"))
     return states.select(
         "lead_id",
         "effective_from",
         F.lag("effective_from").over(newest_first).alias("effective_to"),
-        "earliest.*",
+        "earliest.status_id",
+        "earliest.budget",
         "first_seen",
         "last_seen",
         "sightings",

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +21,6 @@ from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _CHANCES = "model string, status_id bigint, moves_out bigint, win_probability double"
 
-# Scores are put into this many bins to measure how well they rank.
-_SCORE_BINS = 1000
-
 
 def win_chance_by_status(lead_history: DataFrame) -> DataFrame:
     """Per car model and status, the chance that a walk along the observed moves ends won.
@@ -82,15 +80,10 @@ def _first_looks(lead_history: DataFrame, cutoff: datetime) -> DataFrame:
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """How many scored leads were won and lost, and the area under their ROC curve."""
-    bins = scores.groupBy(F.floor(F.col("win_probability") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")
-    )
-    beaten = F.sum("losses").over(Window.orderBy("bin")) - F.col("losses") / 2
-    return bins.withColumn("beaten", beaten).agg(
-        F.sum("wins").alias("won"),
-        F.sum("losses").alias("lost"),
-        F.expr("try_divide(sum(wins * beaten), double(sum(wins)) * sum(losses)) AS area_under_roc"),
-    )
+    decided = scores.where("won IS NOT NULL").selectExpr("win_probability", "double(won) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="win_probability").evaluate(decided)
+    counts = scores.agg(F.count_if("won").alias("won"), F.count_if(~F.col("won")).alias("lost"))
+    return counts.withColumn("area_under_roc", F.when(F.expr("won > 0 AND lost > 0"), area))
 
 
 def score_new_leads(lead_history: DataFrame, folder: str, cutoff: datetime = TRAINING_END) -> Scored:

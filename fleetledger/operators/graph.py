@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import skew_safe_join
+from fleetledger.operators.rows import stack
 from fleetledger.sources.scratch import Scratch
 
 
@@ -23,15 +24,15 @@ def follow_to_roots(
     Nodes are unique within their `scope`, and every parent that isn't a root must be a node. Each
     pass hands a node its parent's parent, which doubles the distance covered.
     """
-    links, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
+    moving, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
+    arrived: list[DataFrame] = []
     while climbing:
-        above = links.selectExpr(*scope, "node AS parent", "parent AS _grandparent")
-        lifted = links.where(~is_root).join(above, [*scope, "parent"])
-        lifted = lifted.drop("parent").withColumnRenamed("_grandparent", "parent")
-        links, climbing = scratch.hold_and_measure(
-            links.where(is_root).unionByName(lifted), F.count_if(~is_root)
-        )
-    return links
+        above = stack([moving, *arrived]).selectExpr(*scope, "node AS parent", "parent AS _above")
+        lifted = moving.where(~is_root).join(above, [*scope, "parent"])
+        lifted = lifted.drop("parent").withColumnRenamed("_above", "parent")
+        arrived.append(moving.where(is_root))
+        moving, climbing = scratch.hold_and_measure(lifted, F.count_if(~is_root))
+    return stack([moving, *arrived])
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -33,7 +33,8 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
     newest version. If it differs loosely from the version before it, it closes that version and
     opens its own at the same instant. Ids that a run lacks stay open.
 
-    Closed versions, the bulk of the table, are read for two narrow columns and never rewritten.
+    `history` need only hold the ids of the records. Its closed versions, the bulk of it, are read
+    for two narrow columns and never rewritten.
     """
     newest = history.groupBy("id").agg(F.max("valid_from").alias("newest_version"))
     judged = records.join(newest, "id", "left")
@@ -42,8 +43,7 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
     offered = judged.where(in_time).selectExpr(
         "id", *tracked, "run_ts AS valid_from", "run_ts AS load_date", "true AS _offered"
     )
-    standing = history.where("is_current").join(records.select("id"), "id", "left_semi")
-    timeline = stack([standing.withColumn("_offered", F.lit(False)), offered])
+    timeline = stack([history.where("is_current").withColumn("_offered", F.lit(False)), offered])
 
     state, order = loose_state(tracked), version_order()
     turns = timeline.withColumn("_same", state.eqNullSafe(F.lag(state).over(order))).where(
@@ -120,3 +120,24 @@ def compact_history(history: DataFrame, compared: Sequence[str]) -> DataFrame:
         )
         .select(*history.columns, "versions")
     )
+
+
+def corrected_periods(history: DataFrame) -> DataFrame:
+    """The right `valid_to` and `is_current` for each version that has a wrong one.
+
+    A version should last until the id's next one, and the last should be open and alone current.
+    """
+    periods = history.withColumn("_end", F.lead("valid_from").over(version_order()))
+    wrong = periods.where("NOT valid_to <=> _end OR is_current != (_end IS NULL)")
+    return wrong.selectExpr("id", "valid_from", "_end AS valid_to", "_end IS NULL AS is_current")
+
+
+def apply_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The history with `corrected_periods` applied, and those versions flagged as `repaired`."""
+    fixes = corrections.selectExpr("id", "valid_from", "struct(valid_to, is_current) AS _fix")
+    period = F.expr("coalesce(_fix, struct(valid_to, is_current))")
+    return (
+        history.join(fixes, ["id", "valid_from"], "left")
+        .withColumns({"valid_to": period["valid_to"], "is_current": period["is_current"]})
+        .select(*history.columns, F.col("_fix").isNotNull().alias("repaired"))
+    )

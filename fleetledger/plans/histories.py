@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.history import (
+    apply_corrections,
     compact_history,
+    corrected_periods,
     history_from_observations,
     merge_history,
     one_record_per_run,
@@ -30,7 +32,8 @@ def merge_snapshots(
     quarantined. The closed and the opened versions are one write, so they appear together.
     """
     table = warehouse.history(entity)
-    merge = merge_history(table.read(), one_record_per_run(snapshots), entity.attributes)
+    stored = table.read_matching(snapshots, "id")
+    merge = merge_history(stored, one_record_per_run(snapshots), entity.attributes)
     keyless = as_rejects(snapshots.where("id IS NULL"), "null_id")
     too_old = as_rejects(merge.too_old, "run_too_old", *snapshots.columns)
     set_aside(warehouse.quarantine(table), keyless.union(too_old))
@@ -43,10 +46,11 @@ def backfill(history: DataFrame, snapshots: DataFrame, entity: Entity) -> DataFr
     Where both have the same id and time, the stored version wins. `origin` says which it was.
     """
     stored = history.selectExpr(*entity.columns, "valid_from", "'history' AS origin")
-    landed = snapshots.where("id IS NOT NULL").selectExpr(
-        *entity.columns, "run_ts AS valid_from", "'snapshot' AS origin", "record_no"
+    landed = one_record_per_run(snapshots).selectExpr(
+        *entity.columns, "run_ts AS valid_from", "'snapshot' AS origin"
     )
-    seen = first_per_key(stack([stored, landed]), ["id", "valid_from"], ["origin", "record_no"])
+    by_id = stack([stored, landed]).repartition("id")
+    seen = first_per_key(by_id, ["id", "valid_from"], ["origin"])
     rebuilt = history_from_observations(seen, entity.attributes)
     return rebuilt.select(*entity.columns, *VALIDITY, "origin")
 
@@ -95,3 +99,14 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rebuilt = backfill(inputs.history(LEAD), inputs.snapshots(LEAD), LEAD)
     return materialize(rebuilt, "lead-history-backfilled")
+
+
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new lead history without gaps, overlaps or wrong current flags.
+
+    The few corrections are found from four narrow columns and stored, so that Spark can apply them
+    without shuffling the wide rows.
+    """
+    history = Inputs(spark, data_dir).history(LEAD)
+    corrections = materialize(corrected_periods(history), "lead-history-corrections")
+    return materialize(apply_corrections(history, corrections), "lead-history-repaired")

@@ -61,16 +61,18 @@ def insert_new(
     table: Table, records: DataFrame, order: Sequence[str], marks: Marks | None = None
 ) -> int:
     """Append the first record, in `order`, of each key that the table lacks; `run_ts` stamps it."""
-    new = absent_rows(table.read(), records, table.key, order)
+    new = absent_rows(table.read_matching(records), records, table.key, order)
     return table.append(new.withColumnRenamed("run_ts", "load_date"), marks)
 
 
-def upsert(table: Table, rows: DataFrame, run_ts: datetime) -> int:
+def upsert(table: Table, rows: DataFrame, run_ts: datetime, few: bool = False) -> int:
     """Insert new keys and overwrite rows that differ, stamping both with `run_ts`.
 
-    `rows` has one row per key. Equal rows keep their `load_date`, and nothing is deleted.
+    `rows` has one row per key. Equal rows keep their `load_date`, and nothing is deleted. Set `few`
+    if the rows are cheap to read twice and touch a small part of the table.
     """
-    changed = changed_rows(table.read(), rows, table.key, attributes(table))
+    stored = table.read_matching(rows) if few else table.read()
+    changed = changed_rows(stored, rows, table.key, attributes(table))
     return table.put(changed.withColumn("load_date", instant(run_ts)), run_mark(run_ts))
 
 
@@ -88,8 +90,8 @@ def upsert_runs(
     """
     firsts = first_per_key(records, [*table.key, "run_ts"], order)
     stamped = firsts.withColumnRenamed("run_ts", "load_date")
-    changed = last_changes(table.read(), stamped, table.key, compared or attributes(table))
-    return table.put(changed, marks)
+    stored = table.read_matching(records)
+    return table.put(last_changes(stored, stamped, table.key, compared or attributes(table)), marks)
 
 
 def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:

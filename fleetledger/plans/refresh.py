@@ -15,7 +15,8 @@ from fleetledger.operators.history import merge_history
 from fleetledger.operators.rows import run_times
 from fleetledger.operators.versions import current_versions, status_changes
 from fleetledger.plans.dictionary import refresh_dictionary
-from fleetledger.plans.facts import fleet_usage, load_rentals, resolve_rentals
+from fleetledger.plans.facts import load_rentals, resolve_rentals
+from fleetledger.plans.increments import leads_to_relink, usage_since, written_since
 from fleetledger.plans.loads import last_run, of_run, run_mark, upsert
 from fleetledger.plans.report import Written, report
 from fleetledger.plans.staging import Keep, load_staging
@@ -23,6 +24,7 @@ from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, ENTITIES, LEAD, Entity
 from fleetledger.session import run_together
 from fleetledger.sources.inputs import Inputs
+from fleetledger.sources.scratch import Scratch
 from fleetledger.sources.table import Table
 
 
@@ -36,7 +38,8 @@ def refresh(
     """Refresh every table with the responses of one run, and report the rows written to each.
 
     The three entities and the statuses don't depend on each other and load side by side; so do the
-    facts once all four are done. Runs must come in order, and the last one may be repeated.
+    facts once all four are done. Each table works only on what changed since its own last run.
+    Runs must come in order, and the last one may be repeated.
     """
     finished = [last_run(warehouse.history(entity)) for entity in ENTITIES]
     if later := [run for run in finished if run and run > run_ts]:
@@ -78,30 +81,33 @@ def _around_run(responses: DataFrame, run_ts: datetime) -> DataFrame:
     return responses.where(F.col("run_ts").isin(*map(instant, runs)))
 
 
-def _news_for(table: Table, source: DataFrame) -> DataFrame:
-    """The source rows written since the table last took any, or all if it never has."""
-    seen = last_run(table)
-    return source.where(F.col("load_date") >= instant(seen)) if seen else source
-
-
 def _load_entity(
     warehouse: Warehouse, entity: Entity, responses: DataFrame, run_ts: datetime, keep: Keep
 ) -> list[Written]:
     written = [load_staging(warehouse, entity, responses, keep, run_ts)]
 
     history = warehouse.history(entity)
-    staged = _news_for(history, warehouse.staging(entity).read())
-    records = staged.select(*entity.columns, instant(run_ts).alias("run_ts"))
-    merge = merge_history(history.read(), records, entity.attributes)
-    written.append(Written(history.name, history.put(merge.versions, run_mark(run_ts))))
+    staged = written_since(warehouse.staging(entity).read(), last_run(history))
+    with Scratch(warehouse.spark) as scratch:
+        records = scratch.hold(staged.select(*entity.columns)).withColumn("run_ts", instant(run_ts))
+        merge = merge_history(history.read_matching(records, "id"), records, entity.attributes)
+        written.append(Written(history.name, history.put(merge.versions, run_mark(run_ts))))
 
     if entity is not LEAD:
         dimension = warehouse.dimension(entity)
-        current = current_versions(_news_for(dimension, history.read()))
-        written.append(Written(dimension.name, upsert(dimension, current, run_ts)))
+        current = current_versions(written_since(history.read(), last_run(dimension)))
+        written.append(_top_up(dimension, current, run_ts))
     return written
 
 
+def _top_up(table: Table, rows: DataFrame, run_ts: datetime) -> Written:
+    """Upsert a day's rows. Stored first, they are known to be few, so the table isn't shuffled."""
+    if last_run(table) is None:
+        return Written(table.name, upsert(table, rows, run_ts))
+    with Scratch(table.spark) as scratch:
+        return Written(table.name, upsert(table, scratch.hold(rows), run_ts, few=True))
+
+
 def _load_statuses(
     warehouse: Warehouse, status_responses: DataFrame, run_ts: datetime
 ) -> list[Written]:
@@ -111,27 +117,27 @@ def _load_statuses(
     return [dictionary, Written(dimension.name, published)]
 
 
-def _current_leads(warehouse: Warehouse) -> DataFrame:
-    return current_versions(warehouse.history(LEAD).read()).select(*LEAD.columns)
-
-
 def _load_rentals(warehouse: Warehouse, run_ts: datetime) -> Written:
+    table, statuses = warehouse.fact_rentals, warehouse.dim_status.read()
     cars, clients = warehouse.dimension(CAR).read(), warehouse.dimension(CLIENT).read()
-    resolved = resolve_rentals(_current_leads(warehouse), cars, clients, warehouse.dim_status.read())
-    return Written(warehouse.fact_rentals.name, load_rentals(warehouse, resolved, run_ts))
+    with Scratch(warehouse.spark) as scratch:
+        leads = leads_to_relink(warehouse, last_run(table), scratch).select(*LEAD.columns)
+        resolved = resolve_rentals(leads, cars, clients, statuses)
+        return Written(table.name, load_rentals(warehouse, resolved, run_ts, few=True))
 
 
 def _load_status_changes(warehouse: Warehouse, run_ts: datetime) -> Written:
     """Only a lead with a new version can have a new transition, so only those are sorted."""
-    table, history = warehouse.fact_status_change, warehouse.history(LEAD).read()
-    edited = history.join(_news_for(table, history).select("id"), "id", "left_semi")
-    return Written(table.name, upsert(table, status_changes(edited), run_ts))
+    table, history = warehouse.fact_status_change, warehouse.history(LEAD)
+    with Scratch(warehouse.spark) as scratch:
+        edited = scratch.hold(written_since(history.read(), last_run(table)).select("id"))
+        return _top_up(table, status_changes(history.read_matching(edited, "id")), run_ts)
 
 
 def _load_fleet_usage(warehouse: Warehouse, run_ts: datetime) -> Written:
     table = warehouse.fact_fleet_usage
-    usage = fleet_usage(_current_leads(warehouse), warehouse.dimension(CAR).read())
-    return Written(table.name, upsert(table, usage, run_ts))
+    with Scratch(warehouse.spark) as scratch:
+        return _top_up(table, usage_since(warehouse, last_run(table), scratch), run_ts)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, keep: Keep) -> Warehouse:

@@ -46,9 +46,9 @@ class Warehouse:
         """A new warehouse in the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
-    def table(self, name: str, columns: Columns, *key: str) -> Table:
-        path = f"{self.root}/{name}"
-        return Table(self.spark, path, columns, key, before_commit=self.before_commit)
+    def table(self, name: str, columns: Columns, *key: str, mutable: str = "true") -> Table:
+        path, hook = f"{self.root}/{name}", self.before_commit
+        return Table(self.spark, path, columns, key, mutable=mutable, before_commit=hook)
 
     def snapshots(self, entity: Entity) -> SnapshotStore:
         """Each run's decoded records as flat JSON."""
@@ -59,7 +59,9 @@ class Warehouse:
         return self.table(f"stg_{entity.name}s", entity.columns | LOADED, "id")
 
     def history(self, entity: Entity) -> Table:
-        return self.table(f"{entity.name}_history", entity.history_columns, "id", "valid_from")
+        """Type-2 history. A version never changes once it is closed."""
+        name, columns = f"{entity.name}_history", entity.history_columns
+        return self.table(name, columns, "id", "valid_from", mutable="is_current")
 
     def dimension(self, entity: Entity) -> Table:
         return self.table(f"dim_{entity.name}", entity.columns | LOADED, "id")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import DAY_SECONDS, day_of, each_day, whole_seconds
+from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.ranking import share_rank, values_at_ranks
 from fleetledger.operators.rows import stack
 from fleetledger.operators.versions import version_order
 from fleetledger.schema import ENTITIES, LEAD
 from fleetledger.sources.inputs import Inputs
+from fleetledger.sources.scratch import materialize
 
 _PROBLEMS = {
     "gap": "valid_to < next_from",
@@ -48,13 +50,10 @@ def daily_delays(lead_history: DataFrame, late_seconds: int = 2 * DAY_SECONDS) -
         "p95_delay": share_rank(95, 100),
         "max_delay": share_rank(1, 1),
     }
-    span = delays.agg(each_day(F.min("load_day"), F.max("load_day")).alias("days"))
-    return (
-        span.select(F.explode("days").alias("load_day"))
-        .join(counts, "load_day", "left")
-        .fillna(0, ["versions", "late_versions"])
-        .join(values_at_ranks(delays, ["load_day"], "delay", ranks), "load_day", "left")
-    )
+    quantiles = values_at_ranks(delays, ["load_day"], "delay", ranks)
+    loaded_days = materialize(skew_safe_join(counts, quantiles, ["load_day"]), "load-delays")
+    days = loaded_days.agg(F.explode(each_day(F.min("load_day"), F.max("load_day"))).alias("load_day"))
+    return days.join(loaded_days, "load_day", "left").fillna(0, ["versions", "late_versions"])
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

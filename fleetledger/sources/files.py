@@ -55,11 +55,10 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder made here and now under a fresh name, and so the only kind that can be removed."""
+    """A folder under a name that was just made up, and so the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{unique_name(prefix)}")
-        self._system.mkdirs(self._root)
 
     def remove(self) -> None:
         self._system.delete(self._root, True)

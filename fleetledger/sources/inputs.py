@@ -37,7 +37,8 @@ class Inputs:
 
     def history(self, entity: Entity) -> DataFrame:
         """Type-2 history: one row per id and `valid_from`."""
-        return self._read(f"{entity.name}_history", entity.history_columns, "id", "valid_from")
+        name, columns = f"{entity.name}_history", entity.history_columns
+        return self._read(name, columns, "id", "valid_from", mutable="is_current")
 
     def current(self, entity: Entity) -> DataFrame:
         """The current version of each id in the entity's history."""
@@ -47,8 +48,8 @@ class Inputs:
         """The status dictionary."""
         return self._read("status_dict", STATUS | LOADED, "status_id")
 
-    def _read(self, name: str, columns: Columns, *key: str) -> DataFrame:
+    def _read(self, name: str, columns: Columns, *key: str, mutable: str = "true") -> DataFrame:
         stored = f"{self._folder}/{name}"
         if key and VersionLog(self._spark, stored).exists():
-            return Table(self._spark, stored, columns, key).read()
+            return Table(self._spark, stored, columns, key, mutable=mutable).read()
         return self._spark.read.schema(ddl(columns)).parquet(self.path(name))

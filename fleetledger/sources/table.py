@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.operators.rows import first_per_key
+from fleetledger.operators.rows import first_per_key, stack
 from fleetledger.schema import Columns, ddl
-from fleetledger.sources.files import Folder, unique_name
+from fleetledger.sources.files import Folder, OwnFolder
 from fleetledger.sources.frames import conform, no_rows
 from fleetledger.sources.versions import VersionLog
 
@@ -37,6 +36,9 @@ class Table:
 
     Every write can carry *marks*, short notes such as the last run applied. They become visible
     together with the rows, which is what lets a restarted job tell exactly what is already done.
+
+    If only some rows are ever overwritten, `mutable` is a SQL condition, never null, that tells
+    them apart; the others are then read without being matched against the changes.
     `before_commit` is called between writing files and making them visible, and may raise to
     abandon the write.
     """
@@ -48,6 +50,7 @@ class Table:
         columns: Columns,
         key: Sequence[str] = (),
         *,
+        mutable: str = "true",
         max_changes: int = 16,
         before_commit: Callable[[Table], None] | None = None,
     ):
@@ -56,6 +59,7 @@ class Table:
         self.name = self.root.rpartition("/")[2]
         self.columns = dict(columns)
         self.key = list(key)
+        self._mutable = mutable
         self._max_changes = max_changes
         self._before_commit = before_commit
         self._log = VersionLog(spark, self.root)
@@ -71,20 +75,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        _, layout = self._load()
-        rows = self._scan(layout.base, self.columns)
-        if not layout.changes:
-            return rows
-        changed = self._scan(layout.changes, {name: self.columns[name] for name in self.key})
-        same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
-        untouched = rows.join(changed, same_key, "left_anti")
-        return self._newest_changes(layout.changes).unionByName(untouched)
+        return self._overlaid(self._scan)
+
+    def read_matching(self, batch: DataFrame, *by: str) -> DataFrame:
+        """The rows whose key, or part `by` of it, occurs in the batch; null matches nothing.
+
+        The match is made right at the scans. Spark broadcasts the keys of a batch that it knows to
+        be small, so merging one into a large table shuffles none of the table's other rows.
+        """
+        keys = batch.select(*(by or self.key)).distinct()
+        return self._overlaid(
+            lambda folders, columns: self._scan(folders, columns).join(keys, keys.columns, "semi")
+        ).select(*self.columns)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make the rows the whole content, and return their number."""
         version, layout = self._load()
-        folder, count = self._write(conform(rows, self.columns))
-        self._commit(version, _Layout([folder], [], layout.marks), marks)
+        folders, count = self._write(conform(rows, self.columns))
+        self._commit(version, _Layout(folders, [], layout.marks), marks)
         return count
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
@@ -128,7 +136,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the content as a single folder."""
-        self.replace(self.read().hint("rebalance"))
+        self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, for a retention policy to act on."""
@@ -146,29 +154,43 @@ class Table:
         paths = [folder if "/" in folder else f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _newest_changes(self, folders: list[str]) -> DataFrame:
-        columns = self.columns | {_REMOVED: "boolean"}
-        layers = [
-            self._scan([folder], columns).selectExpr("*", f"{age} AS _age")
-            for age, folder in enumerate(reversed(folders))
-        ]
-        rows = reduce(DataFrame.union, layers)
-        if len(layers) > 1:
-            rows = first_per_key(rows, self.key, ["_age"])
-        return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED, "_age")
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        folder, written = unique_name("rows"), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.root}/{folder}")
-        return folder, written.get["rows"]
+    def _overlaid(self, scan: Callable[[list[str], Columns], DataFrame]) -> DataFrame:
+        _, layout = self._load()
+        base = scan(layout.base, self.columns)
+        if not layout.changes:
+            return base
+        changes = stack(
+            scan([folder], self.columns | {_REMOVED: "boolean"}).selectExpr("*", f"{age} AS _age")
+            for age, folder in enumerate(reversed(layout.changes))
+        )
+        if len(layout.changes) > 1:
+            changes = first_per_key(changes, self.key, ["_age"])
+        changed_keys = scan(layout.changes, {name: self.columns[name] for name in self.key})
+        same_key = " AND ".join(f"base.`{name}` <=> changed.`{name}`" for name in self.key)
+        untouched = base.where(self._mutable).alias("base")
+        return stack(
+            [
+                base.where(f"NOT ({self._mutable})"),
+                untouched.join(changed_keys.alias("changed"), F.expr(same_key), "anti"),
+                changes.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED, "_age"),
+            ]
+        )
+
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write the rows to a new folder. Returns its name, unless it stayed empty, and the count."""
+        folder, written = OwnFolder(self.spark, self.root, "rows"), Observation()
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.path)
+        if not written.get["rows"]:
+            folder.remove()
+            return [], 0
+        return [folder.path.rpartition("/")[2]], written.get["rows"]
 
     def _add(
         self, rows: DataFrame, version: int, layout: _Layout, into: list[str], marks: Marks | None
     ) -> int:
         """Write one more folder of the layout. A write that changes nothing makes no version."""
-        folder, count = self._write(rows)
-        if count:
-            into.append(folder)
+        folders, count = self._write(rows)
+        into.extend(folders)
         if count or version == 0 or not (marks or {}).items() <= layout.marks.items():
             self._commit(version, layout, marks)
         return count

@@ -64,7 +64,7 @@ def follow_lead_pages(warehouse: Warehouse, landing: Landing) -> Table:
             decoded = scratch.hold(decoded.select(*table.columns, "run_ts", "problem", "raw"))
             set_aside(warehouse.quarantine(table), undecodable(decoded))
             good = decoded.where("problem IS NULL")
-            table.put(outranking_rows(table.read(), good, table.key, freshness))
+            table.put(outranking_rows(table.read_matching(good), good, table.key, freshness))
 
     drain(table, landing, RESPONSE, apply)
     return table
@@ -82,12 +82,11 @@ def follow_history(warehouse: Warehouse, landing: Landing, entity: Entity = CAR)
 
     def apply(batch: Batch) -> None:
         records = without_null_keys(sightings, warehouse.quarantine(table), batch.rows)
-        earliest = F.bitwise_not("record_no")
-        sightings.put(outranking_rows(sightings.read(), records, sightings.key, earliest))
+        known, earliest = sightings.read_matching(records), F.bitwise_not("record_no")
+        sightings.put(outranking_rows(known, records, sightings.key, earliest))
 
-        ids = records.select("id").distinct()
-        seen = sightings.read().join(ids, "id", "left_semi").withColumnRenamed("run_ts", "valid_from")
-        stored = table.read().join(ids, "id", "left_semi")
+        seen = sightings.read_matching(records, "id").withColumnRenamed("run_ts", "valid_from")
+        stored = table.read_matching(records, "id")
         wanted = history_from_observations(seen, entity.attributes)
         corrected = changed_rows(stored, wanted, table.key, list(table.columns))
         void = stored.join(wanted, table.key, "left_anti").withColumn("void", F.lit(True))
@@ -114,7 +113,7 @@ def follow_dimension(
     def apply(batch: Batch) -> None:
         records = without_null_keys(table, warehouse.quarantine(table), batch.rows)
         dated = records.withColumnRenamed("run_ts", "as_of")
-        table.put(outranking_rows(table.read(), dated, table.key, rank))
+        table.put(outranking_rows(table.read_matching(dated), dated, table.key, rank))
 
     drain(table, landing, entity.snapshot_columns, apply)
     return table

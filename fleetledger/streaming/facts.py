@@ -54,15 +54,22 @@ def _lead_table(warehouse: Warehouse, fact: Table, names: Sequence[str] = ()) ->
 def _fresher_records(leads: Table, batch: Batch) -> DataFrame:
     """Per lead, the record that was edited last and then landed first, if it beats the known one."""
     freshness = F.expr("struct(updated_at, ~record_no AS landed_first)")
-    return outranking_rows(leads.read(), batch.rows.where("id IS NOT NULL"), leads.key, freshness)
+    records = batch.rows.where("id IS NOT NULL")
+    return outranking_rows(leads.read_matching(records), records, leads.key, freshness)
 
 
-def _add_once(totals: Table, increments: DataFrame, batch: Batch, count: str) -> None:
-    """Add a batch's increments, one per key, to stored totals; drop rows whose `count` gets to 0."""
+def _add_once(
+    totals: Table, increments: DataFrame, batch: Batch, count: str, never_null: Sequence[str]
+) -> None:
+    """Add a batch's increments, one per key, to stored totals; drop rows whose `count` gets to 0.
+
+    The stored rows are looked up by the key columns that are `never_null`.
+    """
     if batch.is_in(totals):
         return
     amounts = attributes(totals)
-    stored = totals.read().select(F.struct(*totals.columns).alias("_old"))
+    old = F.struct(*totals.columns).alias("_old")
+    stored = totals.read_matching(increments, *never_null).select(old)
     same_key = F.expr(" AND ".join(f"`{name}` <=> _old.`{name}`" for name in totals.key))
     sums = {name: F.expr(f"`{name}` + coalesce(_old.`{name}`, 0)") for name in amounts}
     added = increments.join(stored, same_key, "left").withColumns(sums)
@@ -76,14 +83,13 @@ def status_steps(standing: DataFrame, records: DataFrame) -> DataFrame:
     lead then stands, and the status and `entered_at` that it had before.
     """
     edits = first_per_key(records, ["id", "updated_at"], ["record_no"])
-    known = standing.join(edits.select("id"), "id", "left_semi")
     order = Window.partitionBy("id").orderBy(F.asc_nulls_first("record_no"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
 
     stays = F.lag("id").over(order).isNotNull() & F.expr("status_id <=> from_status_id")
     entry = F.coalesce("entered_at", F.when(~stays, F.col("updated_at")))
     return (
-        stack([known, edits.select("id", "updated_at", "status_id", "record_no")])
+        stack([standing, edits.select("id", "updated_at", "status_id", "record_no")])
         .withColumn("seen_through", F.max("updated_at").over(before))
         .where("seen_through IS NULL OR updated_at > seen_through")
         .withColumn("from_status_id", F.lag("status_id").over(order))
@@ -101,8 +107,9 @@ def follow_status_changes(warehouse: Warehouse, landing: Landing) -> Table:
     standing = warehouse.table(f"{table.name}_leads", _STANDING, "id")
 
     def apply(batch: Batch) -> None:
+        records = batch.rows.where("id IS NOT NULL")
         with Scratch(warehouse.spark) as scratch:
-            steps = scratch.hold(status_steps(standing.read(), batch.rows.where("id IS NOT NULL")))
+            steps = scratch.hold(status_steps(standing.read_matching(records), records))
             moves = steps.where("from_status_id IS NOT NULL AND NOT from_status_id <=> status_id")
             transitions = moves.select(
                 F.col("id").alias("lead_id"),
@@ -130,11 +137,12 @@ def follow_fleet_usage(warehouse: Warehouse, landing: Landing, cars: DataFrame)
     def apply(batch: Batch) -> None:
         with Scratch(warehouse.spark) as scratch:
             fresh = scratch.hold(_fresher_records(leads, batch).select(*leads.columns))
-            replaced = leads.read().join(fresh.select("id"), "id", "left_semi")
-            signed = stack([fresh.selectExpr("*", "1 AS sign"), replaced.selectExpr("*", "-1 AS sign")])
+            replaced = leads.read_matching(fresh).withColumn("sign", F.lit(-1))
+            signed = stack([fresh.withColumn("sign", F.lit(1)), replaced])
             dated = occupied_dates(signed, "rental_start", "rental_end")
             spans = total_by_span(dated, ["plate"], "states", {"rentals_cnt": F.col("sign")})
-            _add_once(table, usage_by_car(spans.where("rentals_cnt != 0"), cars), batch, "rentals_cnt")
+            increments = usage_by_car(spans.where("rentals_cnt != 0"), cars).select(*_USAGE)
+            _add_once(table, scratch.hold(increments), batch, "rentals_cnt", table.key)
             leads.put(fresh)
 
     drain(table, landing, LEAD.snapshot_columns, apply)
@@ -149,11 +157,12 @@ def follow_rentals(
     leads = _lead_table(warehouse, table)
 
     def apply(batch: Batch) -> None:
-        fresh = _fresher_records(leads, batch).withColumnRenamed("run_ts", "load_date")
+        fresh = _fresher_records(leads, batch)
         with Scratch(warehouse.spark) as scratch:
             resolved = scratch.hold(resolve_rentals(fresh, cars, clients, statuses))
             set_aside(warehouse.quarantine(table), ambiguous_leads(resolved))
-            table.put(resolved, remove=F.col("problem").isNotNull())
+            stamped = resolved.withColumnRenamed("run_ts", "load_date")
+            table.put(stamped, remove=F.col("problem").isNotNull())
             leads.put(resolved.withColumnRenamed("lead_id", "id"))
 
     drain(table, landing, LEAD.snapshot_columns, apply)
@@ -168,7 +177,7 @@ def follow_activity(warehouse: Warehouse, landing: Landing) -> Table:
 
     def apply(batch: Batch) -> None:
         records = batch.rows.where("id IS NOT NULL")
-        unseen = absent_rows(counted.read(), records, counted.key, ["record_no"])
+        unseen = absent_rows(counted.read_matching(records), records, counted.key, ["record_no"])
         with Scratch(warehouse.spark) as scratch:
             edits = scratch.hold(unseen.select(*edit, "status_id", "created_at", "budget"))
             increments = edits.groupBy(hour_of("updated_at").alias("window_start"), "status_id").agg(
@@ -176,7 +185,7 @@ def follow_activity(warehouse: Warehouse, landing: Landing) -> Table:
                 F.count_if(F.col("updated_at") == F.col("created_at")).alias("new_leads"),
                 total_money("budget").alias("budget"),
             )
-            _add_once(table, increments, batch, "edits")
+            _add_once(table, increments, batch, "edits", ["window_start"])
             counted.append(edits)
 
     drain(table, landing, LEAD.snapshot_columns, apply)

@@ -1,10 +1,12 @@
-from datetime import date
+import json
+import random
+from datetime import date, timedelta
 
 import pytest
 
 from fleetledger.analytics.funnel import status_spells
 from fleetledger.dates import CATCH_UP
-from fleetledger.plans.publish import marts
+from fleetledger.plans.publish import build_marts, marts
 from fleetledger.plans.refresh import catch_up, refresh
 from fleetledger.plans.resume import Stopped, refresh_fleet_usage, stop_before
 from fleetledger.plans.staging import Keep
@@ -104,6 +106,36 @@ def test_a_stopped_daily_load_ends_like_an_unbroken_one(spark, warehouse, inputs
         assert rows_of(resumed.read()) == rows_of(unbroken.read())
 
 
+def test_facts_loaded_in_increments_equal_facts_recomputed_every_run(spark, warehouse, tmp_path):
+    rng, runs = random.Random(5), [DAY_1 + timedelta(days) for days in range(5)]
+    plates, licenses = ([f"{kind}{n}" for n in range(12)] for kind in "PL")
+
+    def lead(key):
+        start = rng.randrange(30 * 86400)
+        period = {"rental_start": start, "rental_end": start + rng.randrange(6 * 86400)}
+        links = {"plate": rng.choice(plates), "license": rng.choice(licenses)}
+        return record(LEAD, key, status_id=rng.randrange(6), **links, **period)
+
+    landed = {"crm_responses": [], "status_responses": []}
+    for place, run_ts in enumerate(runs):
+        few, many = (rng.sample(range(n), n // 5 if place else n) for n in (10, 100))
+        run = {"run_ts": run_ts, "extract_id": place}
+        landed["crm_responses"] += [
+            page(CAR, *(record(CAR, key, plate=rng.choice(plates)) for key in few), **run),
+            page(CLIENT, *(record(CLIENT, key, license=rng.choice(licenses)) for key in few), **run),
+            page(LEAD, *map(lead, many), **run),
+        ]
+        funnel = {"_embedded": {"statuses": [{"id": place, "name": "named"}]}}
+        landed["status_responses"].append((run_ts, 200, json.dumps({"_embedded": {"pipelines": [funnel]}})))
+    inputs, full = Inputs(spark, awkward.write(landed, tmp_path)), Warehouse(spark, f"{tmp_path}/full")
+
+    for run_ts in runs:
+        refresh(warehouse, inputs.responses(), inputs.status_responses(), run_ts, Keep.LATEST)
+        build_marts(full, Inputs(spark, warehouse.root), run_ts)
+    for incremental, recomputed in zip(marts(warehouse), marts(full), strict=True):
+        assert rows_of(incremental.read()) == rows_of(recomputed.read()), incremental.name
+
+
 def test_a_restart_skips_finished_tables_and_never_shows_a_half_written_one(
     spark, warehouse, awkward_dir, awkward_inputs
 ):
