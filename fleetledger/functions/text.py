@@ -60,16 +60,6 @@ def one_edit_patterns(text: ColumnOrName) -> Column:
     return F.transform(F.sequence(F.lit(0), F.length(text) * 2), pattern)
 
 
-def with_one_deletion(text: ColumnOrName) -> Column:
-    """The text itself, and the text without each of its characters in turn.
-
-    Texts that differ by one edit, or by two swapped neighbours, always share one of these.
-    """
-    text = as_column(text)
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
-
-
 def name_key(name: ColumnOrName) -> Column:
     """A person's name regardless of case, word order and the added half of a double surname."""
     single = F.regexp_replace(F.lower(name), r"-\p{L}+", "")

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.dates import TRAINING_END
-from fleetledger.functions.text import latin_code, name_key, similarity, with_one_deletion
+from fleetledger.functions.text import latin_code, name_key, similarity
 from fleetledger.functions.times import instant
 from fleetledger.models.common import Scored, classify, report_quality, train_classifier
 from fleetledger.operators.joins import lookup, skew_safe_join
@@ -28,29 +28,38 @@ from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _MENTION = ["name_key", "license_key"]
-_FEATURES = ["name_likeness", "license_likeness", "has_names", "has_licenses"]
+_FEATURES = [
+    f"{part}_{trait}" for part in ("name", "license") for trait in ("known", "equal", "likeness")
+]
 
 
 def _with_mention(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"name_key": name_key("client_name"), "license_key": latin_code("license")})
 
 
-def _clues() -> Column:
-    """The mention's clues, hashed. A chance collision only adds a candidate that scores badly."""
+def _with_clues(mentions: DataFrame) -> DataFrame:
+    """One row per mention and hashed `clue`. A collision only adds a candidate that scores badly.
+
+    Texts that differ by one edit, or by two swapped neighbours, are equal once at most one
+    character is left out of each.
+    """
     name, code = F.col("name_key"), F.col("license_key")
     half = F.shiftright(F.length(code), 1)
-    kinds = [
-        F.array(name, code, F.concat(name, F.lit("/"), code)),
-        F.array(F.concat(F.left(code, half), name), F.concat(name, F.right(code, half))),
-        with_one_deletion(name),
-        with_one_deletion(code),
+    shortened = [name, code]
+    whole = [
+        name,
+        code,
+        F.concat(name, code),
+        F.concat(name, F.left(code, half)),
+        F.concat(name, F.right(code, half)),
     ]
-
-    def hashed(kind: int, texts: Column) -> Column:
-        known = F.array_compact(F.coalesce(texts, F.array()))
-        return F.transform(known, lambda text: F.xxhash64(F.lit(kind), text))
-
-    return F.array_distinct(F.concat(*(hashed(kind, texts) for kind, texts in enumerate(kinds))))
+    past_end = F.length("text") + 1
+    places = F.sequence(F.when(F.col("kind") < len(shortened), 1).otherwise(past_end), past_end)
+    return (
+        mentions.select("*", F.posexplode(F.array(*shortened, *whole)).alias("kind", "text"))
+        .withColumn("left_out", F.explode(places))
+        .withColumn("clue", F.xxhash64("kind", F.overlay("text", F.lit(""), "left_out", 1)))
+    )
 
 
 def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -59,28 +68,31 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     `singled_out` marks the candidates. For a clue that fits several clients, the first and the last
     stand in for all: they can't be linked, but they teach the classifier and raise a doubt.
     """
+    numbered = profiles.withColumn("profile", F.struct("client_id", F.hash(*_MENTION)))
     index = (
-        profiles.select("client_id", F.explode(_clues()).alias("clue"))
+        _with_clues(numbered)
         .groupBy("clue")
-        .agg(F.min("client_id").alias("first_id"), F.max("client_id").alias("last_id"))
+        .agg(F.min("profile").alias("first"), F.max("profile").alias("last"))
     )
     pairs = (
-        skew_safe_join(mentions.withColumn("clue", F.explode(_clues())), index, ["clue"])
-        .withColumn("client_id", F.explode(F.array_distinct(F.array("first_id", "last_id"))))
-        .groupBy(*_MENTION, "client_id")
-        .agg(F.expr("bool_or(first_id = last_id) AS singled_out"))
+        skew_safe_join(_with_clues(mentions), index, ["clue"])
+        .withColumn("profile", F.explode(F.array("first", "last")))
+        .groupBy(*_MENTION, "profile")
+        .agg(F.expr("bool_or(first.client_id = last.client_id) AS singled_out"))
     )
-    known_as = profiles.selectExpr("client_id", "name_key AS known_name", "license_key AS known_license")
-    names = F.max(similarity("name_key", "known_name"))
-    licenses = F.max(similarity("license_key", "known_license"))
+    known_as = numbered.withColumnsRenamed({"name_key": "known_name", "license_key": "known_license"})
+    likeness = {
+        "name": F.max(similarity("name_key", "known_name")),
+        "license": F.max(similarity("license_key", "known_license")),
+    }
     return (
-        skew_safe_join(pairs, known_as, ["client_id"])
-        .groupBy(*_MENTION, "client_id", "singled_out")
+        skew_safe_join(pairs, known_as, ["profile"])
+        .groupBy(*_MENTION, "client_id")
         .agg(
-            F.coalesce(names, F.lit(0.0)).alias("name_likeness"),
-            F.coalesce(licenses, F.lit(0.0)).alias("license_likeness"),
-            names.isNotNull().alias("has_names"),
-            licenses.isNotNull().alias("has_licenses"),
+            F.bool_or("singled_out").alias("singled_out"),
+            *(best.isNotNull().alias(f"{part}_known") for part, best in likeness.items()),
+            *(best.eqNullSafe(1).alias(f"{part}_equal") for part, best in likeness.items()),
+            *(F.zeroifnull(best).alias(f"{part}_likeness") for part, best in likeness.items()),
         )
     )
 

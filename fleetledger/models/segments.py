@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from fleetledger.analytics.leads import renters
 from fleetledger.dates import CLOSE
 from fleetledger.functions.times import day_of, instant
 from fleetledger.schema import LEAD
+from fleetledger.session import run_together
 from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _MEASURES = ("recency_days", "rentals", "spend")
-_SEED = 7
+
+# Spread-out starts can waste segments on outliers, and random ones on renters who are all alike.
+_STARTS = ("k-means||", "random", "random")
 
 
 def _damped(measure: str) -> Column:
@@ -36,6 +40,15 @@ def _standardised(measured: DataFrame) -> Column:
     return F.array(*scaled)
 
 
+def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
+    starts = (
+        KMeans(k=segments, initMode=mode, seed=seed, tol=0.01, predictionCol="segment")
+        for seed, mode in enumerate(_STARTS)
+    )
+    fits = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def segment_renters(
     leads: DataFrame, folder: str, segments: int = 5, now: datetime = CLOSE
 ) -> DataFrame:
@@ -52,8 +65,7 @@ def segment_renters(
         points = measured.withColumn("point", _standardised(measured))
         points = points.withColumn("features", array_to_vector("point"))
         if count:
-            k_means = KMeans(k=segments, seed=_SEED, tol=0.01, predictionCol="segment")
-            assigned = k_means.fit(points).transform(points)
+            assigned = _tightest_fit(points, segments).transform(points)
         else:
             assigned = points.withColumn("segment", F.lit(0))
         assigned = write_and_read(assigned.drop("features"), f"{folder}/renters")
