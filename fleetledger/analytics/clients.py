@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from fleetledger.analytics.leads import renters, won_by_renters
 from fleetledger.functions.compare import filler
 from fleetledger.functions.text import digits, folded, letters_and_digits
-from fleetledger.functions.times import EPOCH, day_of, exact_seconds, instant, month_of, months_apart
+from fleetledger.functions.times import (
+    EPOCH,
+    day_of,
+    exact_seconds,
+    instant,
+    month_of,
+    months_apart,
+)
 from fleetledger.functions.values import money_or_zero, total_money
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.joins import lookup, skew_safe_join
@@ -33,12 +40,16 @@ def score_renters(renter_totals: DataFrame, grades: int = 5) -> DataFrame:
     }
     readings = F.array(
         *(
-            F.struct(F.lit(name).alias("score"), value.cast(MONEY).alias("value"), band.alias("band"))
+            F.struct(
+                F.lit(name).alias("score"), value.cast(MONEY).alias("value"), band.alias("band")
+            )
             for name, (value, band) in measures.items()
         )
     )
     ranks = {f"cut_{step}": share_rank(step, grades) for step in range(1, grades)}
-    cuts = values_at_ranks(renter_totals.select(F.inline(readings)), ["score"], "value", ranks, "band")
+    cuts = values_at_ranks(
+        renter_totals.select(F.inline(readings)), ["score"], "value", ranks, "band"
+    )
     all_cuts = F.struct(
         *(F.max(F.when(F.col("score") == name, F.array(*ranks))).alias(name) for name in measures)
     )
@@ -114,7 +125,7 @@ def demographics(leads: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def identity_clusters(client_history: DataFrame) -> DataFrame:
-    """Group client ids that have ever shared a license, phone or email, through chains of any length.
+    """Group client ids that ever shared a license, phone or email, through chains of any length.
 
     The ids with one identifier are linked to the least of them, not to each other, so a placeholder
     that millions share makes millions of links and not their square.
@@ -122,7 +133,9 @@ def identity_clusters(client_history: DataFrame) -> DataFrame:
     identifiers = F.array(letters_and_digits("license"), digits("phone"), folded("email"))
     held = client_history.select("id", F.posexplode(identifiers).alias("kind", "value"))
     held = held.where("value IS NOT NULL").distinct()
-    shared = held.groupBy("kind", "value").agg(F.min("id").alias("parent"), F.count("*").alias("ids"))
+    shared = held.groupBy("kind", "value").agg(
+        F.min("id").alias("parent"), F.count("*").alias("ids")
+    )
     links = skew_safe_join(held, shared.where("ids > 1"), ["kind", "value"])
     with Scratch(client_history.sparkSession) as scratch:
         members = connected_components(links.selectExpr("id AS node", "parent"), scratch)

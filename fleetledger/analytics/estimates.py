@@ -27,7 +27,8 @@ def daily_renter_sketches(leads: DataFrame) -> DataFrame:
 
 def rolling_renters(sketches: DataFrame, days: int = 30) -> DataFrame:
     """Exact leads and estimated distinct renters over each booking date and the days before it."""
-    period = Window.partitionBy("model").orderBy(F.unix_date("booking_date")).rangeBetween(1 - days, 0)
+    by_date = Window.partitionBy("model").orderBy(F.unix_date("booking_date"))
+    period = by_date.rangeBetween(1 - days, 0)
     return sketches.select(
         "model",
         "booking_date",
@@ -57,5 +58,5 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licenses and plates on one in a thousand versions or more: corporate accounts, placeholders."""
+    """Licenses and plates on one in a thousand versions or more, such as corporate accounts."""
     return frequent_values(Inputs(spark, data_dir).history(LEAD), ["license", "plate"], 1000)

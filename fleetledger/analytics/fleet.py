@@ -100,7 +100,9 @@ def monthly_utilization(spans: DataFrame) -> DataFrame:
 
 def clashes(rentals: DataFrame) -> DataFrame:
     """Each pair of rentals that claim the same plate at the same time."""
-    plated = rentals.where("plate != ''").select("plate", "id", "license", "rental_start", "rental_end")
+    plated = rentals.where("plate != ''").select(
+        "plate", "id", "license", "rental_start", "rental_end"
+    )
     return overlapping_pairs(plated, ["plate"], "rental_start", "rental_end", "id").selectExpr(
         "least(earlier.id, later.id) AS lead_id_a",
         "greatest(earlier.id, later.id) AS lead_id_b",
@@ -144,7 +146,9 @@ def assign_cars(rentals: DataFrame) -> DataFrame:
     each rental links the place it fills to the place it empties, and the chain ends at its car.
     """
     moves = rentals.where("model != ''").selectExpr(
-        "id AS lead_id", "model", "stack(2, rental_start, true, rental_end, false) AS (time, departs)"
+        "id AS lead_id",
+        "model",
+        "stack(2, rental_start, true, rental_end, false) AS (time, departs)",
     )
     counts = {"departures": F.col("departs"), "returns": ~F.col("departs")}
     with Scratch(rentals.sparkSession) as scratch:

@@ -66,7 +66,9 @@ def cohort_funnel(
         )
     )
     before = F.lag("reached").over(Window.partitionBy("cohort_month").orderBy("stage_no"))
-    return counts.withColumn("conversion", F.try_divide("reached", F.coalesce(before, "cohort_leads")))
+    return counts.withColumn(
+        "conversion", F.try_divide("reached", F.coalesce(before, "cohort_leads"))
+    )
 
 
 def transition_matrix(changes: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def overdue_leads(lead_spells: DataFrame, now: datetime = CLOSE) -> DataFrame:
 
 
 def status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead's true time in each status, which unrelated edits hide in the status-change fact."""
+    """Each lead's true time in each status, which the status-change fact understates."""
     return spells(Inputs(spark, data_dir).history(LEAD))
 
 

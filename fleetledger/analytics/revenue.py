@@ -111,10 +111,15 @@ def monthly_rates(car_history: DataFrame, until: datetime = CLOSE) -> DataFrame:
 def discounts(leads: DataFrame, car_history: DataFrame) -> DataFrame:
     """Each lead's quoted daily rate beside its car's list price when the lead was created."""
     quotes = leads.select(
-        F.col("id").alias("lead_id"), "plate", "created_at", quoted_rate("dailyrate").alias("quoted_rate")
+        F.col("id").alias("lead_id"),
+        "plate",
+        "created_at",
+        quoted_rate("dailyrate").alias("quoted_rate"),
     )
     priced = lookup_as_of(quotes, car_history, "plate", "created_at", {"price": "dailyrate"})
-    rates = priced.selectExpr("lead_id", "quoted_rate", "IF(held_by_rows = 1, price, NULL) list_rate")
+    rates = priced.selectExpr(
+        "lead_id", "quoted_rate", "IF(held_by_rows = 1, price, NULL) list_rate"
+    )
     return rates.withColumn("discount", F.col("list_rate") - F.col("quoted_rate"))
 
 

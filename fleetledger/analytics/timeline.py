@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetledger.analytics.leads import booked_dates
 from fleetledger.functions.compare import exact_state
-from fleetledger.functions.times import day_of, each_month, just_before, midnight, month_of, time_text
+from fleetledger.functions.times import (
+    day_of,
+    each_month,
+    just_before,
+    midnight,
+    month_of,
+    time_text,
+)
 from fleetledger.operators.joins import lookup_as_of
 from fleetledger.operators.periods import total_by_day
 from fleetledger.operators.rows import distinct_records, first_per_key, overall, stack
@@ -27,7 +34,9 @@ def month_start_versions(history: DataFrame) -> DataFrame:
     month_after = F.add_months(month_of("valid_from"), 1)
     bounded = history.withColumn(
         "_months",
-        overall(history, F.struct(F.min(month_after).alias("low"), F.max(month_after).alias("high"))),
+        overall(
+            history, F.struct(F.min(month_after).alias("low"), F.max(month_after).alias("high"))
+        ),
     ).withColumns(
         {
             "_low": F.greatest(F.add_months(month_of(just_before("valid_from")), 1), "_months.low"),
@@ -59,9 +68,13 @@ def field_changes(history: DataFrame, columns: Columns) -> DataFrame:
 
     def change(name: str, kind: str) -> Column:
         old, new = F.col(f"_old.{name}"), F.col(name)
-        old_text, new_text = (time_text(v) if kind == TIME else v.cast("string") for v in (old, new))
+        old_text, new_text = (
+            time_text(v) if kind == TIME else v.cast("string") for v in (old, new)
+        )
         entry = F.struct(
-            F.lit(name).alias("column_name"), old_text.alias("old_value"), new_text.alias("new_value")
+            F.lit(name).alias("column_name"),
+            old_text.alias("old_value"),
+            new_text.alias("new_value"),
         )
         return F.when(~old.eqNullSafe(new), entry)
 
@@ -75,7 +88,7 @@ def field_changes(history: DataFrame, columns: Columns) -> DataFrame:
 
 
 def states_by_edit_time(lead_history: DataFrame, lead_snapshots: DataFrame) -> DataFrame:
-    """Each lead's states, dated by the CRM's `updated_at`, with when and how often each was seen."""
+    """Each lead's states, dated by `updated_at`, with when and how often each was seen."""
     state = ("id AS lead_id", "updated_at AS effective_from", "status_id", "budget")
     # A history row has no record number, and null sorts first.
     earliest = "struct(seen, record_no, status_id, budget)"
@@ -125,7 +138,9 @@ def bookings_by_midnight(lead_history: DataFrame) -> DataFrame:
     return booked_dates(lead_history.withColumns(views))
 
 
-def bookings_ahead(lead_history: DataFrame, days_ahead: Sequence[int] = (0, 1, 7, 14, 28)) -> DataFrame:
+def bookings_ahead(
+    lead_history: DataFrame, days_ahead: Sequence[int] = (0, 1, 7, 14, 28)
+) -> DataFrame:
     """Per rental date and model, the bookings that were known so many days ahead.
 
     For each lead time a version counts on one unbroken range of dates, so nothing is expanded into

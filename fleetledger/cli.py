@@ -61,7 +61,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    given = {name: os.environ[source] for name, source in _CREDENTIALS.items() if source in os.environ}
+    given = {
+        name: os.environ[source] for name, source in _CREDENTIALS.items() if source in os.environ
+    }
     publish(Warehouse(spark, args.warehouse), Database(spark, args.url, given, args.connections))
 
 
@@ -115,4 +117,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetledger").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or start_session(f"fleetledger {args.command}"), args)
+    args.action(
+        SparkSession.getActiveSession() or start_session(f"fleetledger {args.command}"), args
+    )

@@ -61,7 +61,12 @@ def within_extracts(pages: DataFrame, irregular: DataFrame) -> DataFrame:
 def first_answers(responses: DataFrame, irregular: DataFrame) -> DataFrame:
     """One row per accepted page: its earliest successful attempt, with the size of the body."""
     sized = responses.where(has_data()).selectExpr(
-        *EXTRACT, "page", "response_id", "run_ts", "attempt", "bigint(octet_length(body)) body_bytes"
+        *EXTRACT,
+        "page",
+        "response_id",
+        "run_ts",
+        "attempt",
+        "bigint(octet_length(body)) body_bytes",
     )
     accepted = within_extracts(sized, irregular)
     return first_per_key(accepted, [*EXTRACT, "page"], ["attempt", "response_id"])

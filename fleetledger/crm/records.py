@@ -94,7 +94,9 @@ def decode_pages(pages: DataFrame, entity: Entity, strict: bool = True) -> DataF
     typed = (
         records.select(*kept, "record.*")
         .select(*kept, *(text.alias(f"_{name}") for name, text in texts.items()))
-        .withColumns({name: read_as(F.col(f"_{name}"), kind) for name, kind in entity.columns.items()})
+        .withColumns(
+            {name: read_as(F.col(f"_{name}"), kind) for name, kind in entity.columns.items()}
+        )
     )
 
     fallible = [name for name, kind in entity.field_map.values() if strict and kind != "string"]

@@ -18,7 +18,9 @@ _TREE = f"struct<_embedded struct<pipelines array<{_FUNNEL}>>>"
 
 def rejected_responses(status_responses: DataFrame) -> DataFrame:
     """The runs whose response can't be used, with the `problem`."""
-    problem = F.when(F.col("http_status") != OK, "http_error").when(~F.col("is_json"), "invalid_json")
+    problem = F.when(F.col("http_status") != OK, "http_error").when(
+        ~F.col("is_json"), "invalid_json"
+    )
     judged = parse_bodies(status_responses, _TREE).withColumn("problem", problem)
     return judged.where("problem IS NOT NULL").select("run_ts", "http_status", "problem")
 

@@ -27,7 +27,7 @@ def defined_names() -> set[str]:
 
 
 def definition(name: str) -> str:
-    """The named statement as one query, with those that it builds on as common table expressions."""
+    """The named statement as one query, preceded by those that it builds on."""
     statements, ordered = _statements(), {}
 
     def include(part: str) -> None:

@@ -48,13 +48,15 @@ def _add_effect(rentals: DataFrame, card: DataFrame, factor: str) -> DataFrame:
 
 
 def fit_rate_card(leads: DataFrame, path: str) -> DataFrame:
-    """Fit the card to the leads that have a positive budget, store it and return the stored copy."""
+    """Fit the card to the leads with a positive budget, store it and return the stored copy."""
     with Scratch(leads.sparkSession) as scratch:
         rentals = scratch.hold(_described(leads).where("budget > 0"))
         rentals = rentals.withColumn("log_price", F.log("days"))
         parts = []
         for factor, least_rentals in _FACTORS.items():
-            effects = rentals.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
+            effects = rentals.groupBy(
+                F.lit(factor).alias("factor"), F.col(factor).alias("level")
+            ).agg(
                 F.expr("percentile_approx(ln(budget) - log_price, 0.5, 1000) AS effect"),
                 F.expr("count(*) AS rentals"),
             )

@@ -35,7 +35,11 @@ def report_quality(figures: DataFrame, folder: str) -> dict[str, Any]:
 
 
 def train_classifier(
-    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], path: str, penalty: float
+    examples: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    path: str,
+    penalty: float,
 ) -> None:
     """Fit a logistic regression of the boolean `label`, and store it with its feature steps.
 
@@ -48,7 +52,9 @@ def train_classifier(
     stages, inputs = [], list(numbers)
     if categories:
         stages.append(
-            FeatureHasher(inputCols=list(categories), numFeatures=_HASHED_FEATURES, outputCol="hashed")
+            FeatureHasher(
+                inputCols=list(categories), numFeatures=_HASHED_FEATURES, outputCol="hashed"
+            )
         )
         inputs.append("hashed")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
@@ -61,4 +67,6 @@ def classify(rows: DataFrame, path: str, name: str) -> DataFrame:
     model = PipelineModel.load(path)
     if not model.stages:
         return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(
+        *rows.columns, vector_to_array("probability")[1].alias(name)
+    )

@@ -34,7 +34,11 @@ def _daily_counts(bookings: DataFrame, key: list[str], first: Column, last: Colu
 
 
 def _situations(known: DataFrame, start: Column, days: int) -> DataFrame:
-    """Per model, `weeks_ago` and days `ahead` of then: rentals `booked`, recent `level`, `outcome`."""
+    """What a forecaster saw `weeks_ago`, per model and date so many days `ahead` of then.
+
+    That is the rentals `booked` for the date and the recent daily `level`. `outcome` is how many
+    rentals the date got, if it has passed.
+    """
     origin = F.date_sub(start, F.col("weeks_ago") * 7)
     views = (
         bookings_by_midnight(known)
@@ -54,7 +58,9 @@ def _situations(known: DataFrame, start: Column, days: int) -> DataFrame:
 
     then = F.col("weeks_ago") * -7
     recent = F.aggregate(
-        F.sequence(then - _LEVEL_DAYS, then - 1), F.lit(0.0), lambda total, day: total + rentals(0, day)
+        F.sequence(then - _LEVEL_DAYS, then - 1),
+        F.lit(0.0),
+        lambda total, day: total + rentals(0, day),
     )
     return (
         known.where("model != ''")
@@ -80,7 +86,9 @@ def _shares(situations: DataFrame) -> DataFrame:
     def moment(one: str, other: str) -> Column:
         return F.expr(f"coalesce(sum(double({one}) * ({other}) / (1 + level)), 0)")
 
-    bb, ll, bl = moment("booked", "booked") + 1, moment("level", "level") + 1, moment("booked", "level")
+    bb, ll, bl = moment("booked", "booked") + 1, moment("level", "level") + 1, moment(
+        "booked", "level"
+    )
     by, ly = moment("booked", "outcome - booked"), moment("level", "outcome - booked")
     determinant = bb * ll - bl * bl
     return (
@@ -109,7 +117,9 @@ def forecast_demand(
         actuals = scratch.hold(
             _daily_counts(rentals, ["model"], F.date_sub(first, days), F.date_add(first, days - 1))
         )
-        earlier = actuals.selectExpr("model", f"usage_date + {days:d} usage_date", "rentals earlier")
+        earlier = actuals.selectExpr(
+            "model", f"usage_date + {days:d} usage_date", "rentals earlier"
+        )
         compared = (
             situations.where("weeks_ago = 0")
             .join(_shares(situations), "ahead", "left")

@@ -34,7 +34,9 @@ _FEATURES = [
 
 
 def _with_mention(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"name_key": name_key("client_name"), "license_key": latin_code("license")})
+    return rows.withColumns(
+        {"name_key": name_key("client_name"), "license_key": latin_code("license")}
+    )
 
 
 def _with_clues(mentions: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy(*_MENTION, "profile")
         .agg(F.expr("bool_or(first.client_id = last.client_id) AS singled_out"))
     )
-    known_as = numbered.withColumnsRenamed({"name_key": "known_name", "license_key": "known_license"})
+    known_as = numbered.withColumnsRenamed(
+        {"name_key": "known_name", "license_key": "known_license"}
+    )
     likeness = {
         "name": F.max(similarity("name_key", "known_name")),
         "license": F.max(similarity("license_key", "known_license")),
@@ -111,7 +115,10 @@ def _decisions(scored: DataFrame, threshold: float) -> DataFrame:
         scored.withColumns({"outcome": outcome, "place": F.row_number().over(ranking)})
         .where("place = 1")
         .selectExpr(
-            *_MENTION, "IF(outcome = 'linked', client_id, NULL) client_id", "match_probability", "outcome"
+            *_MENTION,
+            "IF(outcome = 'linked', client_id, NULL) client_id",
+            "match_probability",
+            "outcome",
         )
     )
 
@@ -129,7 +136,9 @@ def link_leads(
     leads created before `cutoff`. It is judged on later leads as they were before their license was
     filled in or corrected. Model, links and quality are stored in `folder`, which must be new.
     """
-    leads = lookup(current_versions(lead_history), current_versions(client_history), "license", "true")
+    leads = lookup(
+        current_versions(lead_history), current_versions(client_history), "license", "true"
+    )
     with Scratch(lead_history.sparkSession) as scratch:
         leads = scratch.hold(leads.select("id", "created_at", "client_name", "license", "true_id"))
         unlinked = _with_mention(leads.where("true_id IS NULL"))

@@ -75,7 +75,9 @@ def _first_looks(lead_history: DataFrame, cutoff: datetime) -> DataFrame:
         "won": F.max_by(outcome, valid_from).over(lead),
         "is_new": valid_from >= instant(cutoff),
     }
-    return lead_history.withColumns(facts).where((valid_from == F.col("first_from")) & outcome.isNull())
+    return lead_history.withColumns(facts).where(
+        (valid_from == F.col("first_from")) & outcome.isNull()
+    )
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
     return counts.withColumn("area_under_roc", F.when(F.expr("won > 0 AND lost > 0"), area))
 
 
-def score_new_leads(lead_history: DataFrame, folder: str, cutoff: datetime = TRAINING_END) -> Scored:
+def score_new_leads(
+    lead_history: DataFrame, folder: str, cutoff: datetime = TRAINING_END
+) -> Scored:
     """Learn from the leads decided before `cutoff`, and score those that first appeared since.
 
     Only a lead's first version is looked at. The model, the scores and their quality are stored in
@@ -108,7 +112,9 @@ def score_new_leads(lead_history: DataFrame, folder: str, cutoff: datetime = TRA
     described = _first_looks(lead_history, cutoff).withColumns(numbers | categories)
 
     with Scratch(lead_history.sparkSession) as scratch:
-        leads = scratch.hold(described.select("id", "is_new", "label", "won", *numbers, *categories))
+        leads = scratch.hold(
+            described.select("id", "is_new", "label", "won", *numbers, *categories)
+        )
         decided = leads.where("label IS NOT NULL")
         train_classifier(decided, list(numbers), list(categories), f"{folder}/model", penalty=0.01)
         scored = classify(leads.where("is_new"), f"{folder}/model", "win_probability")

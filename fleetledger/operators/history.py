@@ -68,7 +68,10 @@ def preview_merge(history: DataFrame, records: DataFrame, tracked: Columns) -> D
         "id", F.col("valid_from").alias("closes_valid_from"), state.alias("_old")
     )
     differing = F.concat_ws(
-        ",", *(F.expr(f"IF(_new.`{name}` != _old.`{name}`, '{name}', NULL)") for name in sorted(tracked))
+        ",", *(
+            F.expr(f"IF(_new.`{name}` != _old.`{name}`, '{name}', NULL)")
+            for name in sorted(tracked)
+        )
     )
     known = F.col("_old").isNotNull()
     return (

@@ -84,7 +84,9 @@ def running_counts(
         .select(
             *key,
             "_slice",
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in conditions)).alias("_before"),
+            F.struct(
+                *(F.sum(name).over(earlier).alias(name) for name in conditions)
+            ).alias("_before"),
         )
     )
     within = Window.partitionBy(*key, "_slice").orderBy(*order)

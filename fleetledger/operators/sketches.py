@@ -41,7 +41,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> Dat
                 lowered = pa.table([merged["key_value"], counts], schema=layout)
                 kept[name] = lowered.filter(pa.array(counts > 0))
         for name in columns:
-            summary = pa.concat_tables([kept[name], pa.table([[None], [seen[name]]], schema=layout)])
+            summary = pa.concat_tables(
+                [kept[name], pa.table([[None], [seen[name]]], schema=layout)]
+            )
             yield from summary.add_column(0, "key_name", pa.repeat(name, len(summary))).to_batches()
 
     totals = (

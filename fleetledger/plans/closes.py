@@ -1,4 +1,4 @@
-"""Loading a table from stored history twice: as it stood at the previous close, and as it stands."""
+"""Two loads from stored history: as it stood at the previous close, and as it stands."""
 
 from __future__ import annotations
 
@@ -21,4 +21,6 @@ class Close(NamedTuple):
 
 
 def two_closes(previous: datetime = PREVIOUS_CLOSE, current: datetime = CLOSE) -> list[Close]:
-    return [Close(previous, partial(versions_at, moment=previous)), Close(current, current_versions)]
+    return [
+        Close(previous, partial(versions_at, moment=previous)), Close(current, current_versions)
+    ]

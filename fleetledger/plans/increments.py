@@ -69,7 +69,9 @@ def usage_since(warehouse: Warehouse, since: datetime | None, scratch: Scratch)
     )
     standing = occupied_dates(history.read().where("is_current"), "rental_start", "rental_end")
     overlaps = F.expr("unix_date(first_day) <= high AND unix_date(last_day) >= low")
-    ids = scratch.hold(skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps).select("id"))
+    ids = scratch.hold(
+        skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps).select("id")
+    )
     usage = fleet_usage(current_versions(history.read_matching(ids, "id")), cars)
     within = F.expr("unix_date(usage_date) BETWEEN low AND high")
     return skew_safe_join(usage, stale, ["plate"], "left_semi", within)

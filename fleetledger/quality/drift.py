@@ -1,4 +1,4 @@
-"""What the loads' own rules cost: edits that staging ignores, and car-days that are never undone."""
+"""What the loads' own rules cost: edits that staging ignores, and car-days never undone."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def ignored_edits(snapshots: DataFrame, columns: Columns) -> DataFrame:
 
 
 def usage_mismatches(stored: DataFrame, leads: DataFrame, cars: DataFrame) -> DataFrame:
-    """The car-days on which a stored fleet-usage fact disagrees with the leads as they now stand."""
+    """The car-days on which a stored fleet-usage fact disagrees with the current leads."""
     key = ("usage_date", "car_id")
     counts = [
         stored.selectExpr(*key, "rentals_cnt AS stored", "0L AS actual"),

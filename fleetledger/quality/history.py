@@ -28,7 +28,10 @@ def history_problems(history: DataFrame) -> DataFrame:
     """One row per version and `problem` with its period or its current flag."""
     order = version_order()
     versions = history.withColumns(
-        {"next_from": F.lead("valid_from").over(order), "any_current": F.max("is_current").over(order)}
+        {
+            "next_from": F.lead("valid_from").over(order),
+            "any_current": F.max("is_current").over(order),
+        }
     )
     found = F.array(*(F.when(F.expr(test), name) for name, test in _PROBLEMS.items()))
     problems = versions.select("id", "valid_from", F.explode(found).alias("problem"))
@@ -52,7 +55,9 @@ def daily_delays(lead_history: DataFrame, late_seconds: int = 2 * DAY_SECONDS) -
     }
     quantiles = values_at_ranks(delays, ["load_day"], "delay", ranks)
     loaded_days = materialize(skew_safe_join(counts, quantiles, ["load_day"]), "load-delays")
-    days = loaded_days.agg(F.explode(each_day(F.min("load_day"), F.max("load_day"))).alias("load_day"))
+    days = loaded_days.agg(
+        F.explode(each_day(F.min("load_day"), F.max("load_day"))).alias("load_day")
+    )
     return days.join(loaded_days, "load_day", "left").fillna(0, ["versions", "late_versions"])
 
 

@@ -48,10 +48,8 @@ def failed_lookups(
     Both sides are reduced to one row per value before they meet, so common values cost nothing.
     """
     asked = (
-        leads.selectExpr(
-            "stack(3, 'car', plate, 'client', license, 'status', string(status_id)) AS (lookup, text)",
-            "budget",
-        )
+        leads.selectExpr("budget", "plate car", "license client", "string(status_id) status")
+        .unpivot("budget", ["car", "client", "status"], "lookup", "text")
         .groupBy("lookup", F.coalesce("text", F.lit("")).alias("key_value"))
         .agg(F.count("*").alias("leads"), total_money("budget").alias("budget"))
     )
@@ -88,7 +86,9 @@ def suggest_cars(leads: DataFrame, cars: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("leads"))
         .join(cars.select("plate").distinct(), "plate", "left_anti")
     )
-    typed = computed_once(unknown, "normalised", latin_code("plate")).where("normalised IS NOT NULL")
+    typed = computed_once(unknown, "normalised", latin_code("plate")).where(
+        "normalised IS NOT NULL"
+    )
     fleet = (
         computed_once(cars, "car_plate", latin_code("plate"))
         .groupBy("car_plate")

@@ -35,9 +35,11 @@ def audit_runs(snapshots: DataFrame) -> DataFrame:
 
 
 def clashing_ids(snapshots: DataFrame) -> DataFrame:
-    """Ids that are null, or on several records of one run. Delivering a record twice is no clash."""
+    """Ids that are null, or on several records of one run. A repeated delivery is no clash."""
     records = snapshots.select("run_ts", "id", "record_no").distinct()
-    return repeated_keys(records, ["run_ts", "id"]).selectExpr("run_ts", "string(id) key_value", "n")
+    return repeated_keys(records, ["run_ts", "id"]).selectExpr(
+        "run_ts", "string(id) key_value", "n"
+    )
 
 
 def shared_keys(history: DataFrame, key: str) -> DataFrame:

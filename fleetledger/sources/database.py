@@ -85,7 +85,9 @@ class Database:
             writer = conform(rows, columns).write.format("jdbc").mode("append")
             writer.options(**self._options(transit)).save()
             self._execute(f"CREATE INDEX {transit}_key ON {transit} ({_listed(key)})")
-            sent, most_copies = self.one_row(f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key")
+            sent, most_copies = self.one_row(
+                f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key"
+            )
             # A task that was lost after its commit has run twice, and has left copies behind.
             picked = self._distinct(columns) if int(most_copies or 0) > 1 else _listed(columns)
             self._execute(

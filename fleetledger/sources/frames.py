@@ -13,7 +13,9 @@ from fleetledger.schema import Columns, ddl
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """The named columns, in order and with the declared types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()))
+    return rows.selectExpr(
+        *(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items())
+    )
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -177,7 +177,7 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write the rows to a new folder. Returns its name, unless it stayed empty, and the count."""
+        """Write a new folder. Returns its name, unless it stayed empty, and the row count."""
         folder, written = OwnFolder(self.spark, self.root, "rows"), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.path)
         if not written.get["rows"]:

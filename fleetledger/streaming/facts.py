@@ -52,7 +52,7 @@ def _lead_table(warehouse: Warehouse, fact: Table, names: Sequence[str] = ()) ->
 
 
 def _fresher_records(leads: Table, batch: Batch) -> DataFrame:
-    """Per lead, the record that was edited last and then landed first, if it beats the known one."""
+    """Per lead, the record edited last and then landed first, if it beats the known one."""
     freshness = F.expr("struct(updated_at, ~record_no AS landed_first)")
     records = batch.rows.where("id IS NOT NULL")
     return outranking_rows(leads.read_matching(records), records, leads.key, freshness)
@@ -152,7 +152,7 @@ def follow_fleet_usage(warehouse: Warehouse, landing: Landing, cars: DataFrame)
 def follow_rentals(
     warehouse: Warehouse, landing: Landing, cars: DataFrame, clients: DataFrame, statuses: DataFrame
 ) -> Table:
-    """Keep the rentals fact at each lead's freshest state. A lead that turns ambiguous leaves it."""
+    """Keep the rentals fact at each lead's freshest state. An ambiguous lead leaves it."""
     table = warehouse.table("live_rentals", RENTAL | LOADED, "lead_id")
     leads = _lead_table(warehouse, table)
 
@@ -180,7 +180,9 @@ def follow_activity(warehouse: Warehouse, landing: Landing) -> Table:
         unseen = absent_rows(counted.read_matching(records), records, counted.key, ["record_no"])
         with Scratch(warehouse.spark) as scratch:
             edits = scratch.hold(unseen.select(*edit, "status_id", "created_at", "budget"))
-            increments = edits.groupBy(hour_of("updated_at").alias("window_start"), "status_id").agg(
+            increments = edits.groupBy(
+                hour_of("updated_at").alias("window_start"), "status_id"
+            ).agg(
                 F.count("*").alias("edits"),
                 F.count_if(F.col("updated_at") == F.col("created_at")).alias("new_leads"),
                 total_money("budget").alias("budget"),

@@ -155,7 +155,9 @@ def _body(rng, entity):
 
 def _responses(rng):
     numbers = count()
-    for endpoint, entity in [*((e.endpoint, e) for e in ENTITIES), ("leads_1", LEAD), ("users", CAR)]:
+    for endpoint, entity in [
+        *((e.endpoint, e) for e in ENTITIES), ("leads_1", LEAD), ("users", CAR)
+    ]:
         for extract_id in range(9):
             for page in rng.choices(range(1, 6), k=6):
                 straddles = rng.random() < 0.05
@@ -192,7 +194,12 @@ def _status_responses(rng):
 
     for place, run_ts in enumerate([*RUNS, LOADS[0], at("2025-10-01")]):
         funnels = [
-            {"id": RENTAL_FUNNEL, "name": "Rentals", "is_archive": True, "_embedded": {"statuses": ours}}
+            {
+                "id": RENTAL_FUNNEL,
+                "name": "Rentals",
+                "is_archive": True,
+                "_embedded": {"statuses": ours},
+            }
             for ours in ([*map(status, rng.sample([10, 20, 30, 99, WON, LOST], n))] for n in (4, 1))
         ]
         body = json.dumps({"_embedded": {"pipelines": [*funnels, {"id": 2}]}})

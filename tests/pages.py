@@ -24,7 +24,9 @@ def record(entity, key, **values):
 
 def response(entity, body, **columns):
     usual = {"extract_id": 1, "run_ts": DAY_1, "page": 1, "attempt": 1, "http_status": 200}
-    return {"response_id": next(_response_ids), "endpoint": entity.endpoint, "body": body} | usual | columns
+    return {
+        "response_id": next(_response_ids), "endpoint": entity.endpoint, "body": body
+    } | usual | columns
 
 
 def page(entity, *records, **columns):

@@ -28,7 +28,9 @@ at = datetime.fromisoformat
 
 def arrow_table(columns, rows):
     """Rows are tuples in column order, or dicts in which missing columns are null."""
-    records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
     return pa.Table.from_pylist(records, schema)
 
@@ -66,7 +68,9 @@ def assert_as_stated(result, data_dir, name):
     expected = sql(data_dir, definition(name))
     assert result.columns == expected.columns
     tolerant = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
+        )
         for row in in_order(expected.fetchall())
     ]
     assert rows_of(result) == tolerant

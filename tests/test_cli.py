@@ -19,7 +19,9 @@ def test_a_day_from_responses_to_reports_streams_and_the_database(spark, warehou
     inputs = awkward.write({"crm_responses": landed}, tmp_path)
     main(["refresh", "--inputs", inputs, "--warehouse", warehouse.root, "--run", str(DAY_1)])
 
-    main(["run", "rental_interval_check", "--inputs", warehouse.root, "--output", f"{tmp_path}/out"])
+    main(
+        ["run", "rental_interval_check", "--inputs", warehouse.root, "--output", f"{tmp_path}/out"]
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "lead_id", "problem") == [(7, "no_dates")]
 
     database = Database.configured(spark)

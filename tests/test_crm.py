@@ -14,26 +14,37 @@ from tests.support import final_plan, frame, rows_of
 
 
 def test_an_extract_skips_throttled_tries_and_stops_at_its_end(spark):
-    tries = [(1, 1, 429, ""), (1, 3, 200, "{}"), (1, 2, 200, "é"), (3, 1, 204, None), (4, 1, 200, "{}")]
+    tries = [
+        (1, 1, 429, ""), (1, 3, 200, "{}"), (1, 2, 200, "é"), (3, 1, 204, None), (4, 1, 200, "{}")
+    ]
     responses = frame(
         spark,
         RESPONSE,
-        [response(CAR, body, page=n, attempt=attempt, http_status=code) for n, attempt, code, body in tries],
+        [
+            response(CAR, body, page=n, attempt=attempt, http_status=code)
+            for n, attempt, code, body in tries
+        ],
     )
     accepted = first_answers(responses, irregular_extracts(responses))
     assert rows_of(accepted, "page", "attempt", "body_bytes") == [(1, 2, 2)]
 
 
 def test_a_blank_error_fails_the_extract_instead_of_ending_it(spark):
-    responses = frame(spark, RESPONSE, [response(CAR, "{}"), response(CAR, "", page=2, http_status=500)])
+    responses = frame(
+        spark, RESPONSE, [response(CAR, "{}"), response(CAR, "", page=2, http_status=500)]
+    )
     report = irregular_extracts(responses)
     assert rows_of(report, "error_status", "end_page") == [(500, None)]
     assert first_answers(responses, report).collect() == []
 
 
 def test_the_first_value_of_the_last_entry_counts_even_if_there_is_none(spark):
-    fields = [(1, ["A", "B"]), (2, [5]), (1, ["C", "D"]), (2, []), (3, [2500]), (4, [True]), (9, [0])]
-    entries = [{"field_id": fid, "values": [{"value": v} for v in values]} for fid, values in fields]
+    fields = [
+        (1, ["A", "B"]), (2, [5]), (1, ["C", "D"]), (2, []), (3, [2500]), (4, [True]), (9, [0])
+    ]
+    entries = [
+        {"field_id": fid, "values": [{"value": v} for v in values]} for fid, values in fields
+    ]
     responses = frame(spark, RESPONSE, [page(CAR, {"custom_fields_values": entries}, {})])
     wanted = {1: ("a", "string"), 2: ("b", "int"), 3: ("c", "string"), 4: ("d", "boolean")}
     assert rows_of(pivot_fields(raw_records(responses), wanted), "pos", *"abcd") == [
@@ -43,7 +54,9 @@ def test_the_first_value_of_the_last_entry_counts_even_if_there_is_none(spark):
 
 
 def test_one_bad_record_does_not_spoil_its_page(spark):
-    cars = [record(CAR, 1, year="2020.0"), record(CAR, 2, year="old"), record(CAR, None), {"id": "x"}]
+    cars = [
+        record(CAR, 1, year="2020.0"), record(CAR, 2, year="old"), record(CAR, None), {"id": "x"}
+    ]
     decoded = decode_pages(frame(spark, RESPONSE, [page(CAR, *cars)]), CAR)
     assert rows_of(decoded, "pos", "year", "problem") == [
         (0, 2020, None),

@@ -24,7 +24,9 @@ def test_rolling_renters(spark, data_dir):
     result = estimates.approx_distinct_renters(spark, data_dir).collect()
     assert Counter(row[:2] for row in result) == Counter(booked.keys())
     for model, day, leads, renters in result:
-        period = [name for ago in range(30) for name in booked.get((model, day - timedelta(ago)), [])]
+        period = [
+            name for ago in range(30) for name in booked.get((model, day - timedelta(ago)), [])
+        ]
         assert leads == len(period)
         assert renters == pytest.approx(len(set(period)), rel=0.05, abs=2)
 

@@ -19,7 +19,10 @@ def mapped(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
-        ("int", {"2021": 2021, "2021.9": 2021, "-3.9": -3, "3000000000": None, "": None, "1.2.3": None}),
+        (
+            "int",
+            {"2021": 2021, "2021.9": 2021, "-3.9": -3, "3000000000": None, "": None, "1.2.3": None},
+        ),
         ("bigint", {"9223372036854775807": 2**63 - 1, "1.5E3": 1500, "7\n": None, "1e999": None}),
         (MONEY, {"2500.5": Decimal("2500.5"), "NaN": None, "1" + "0" * 32: None, None: None}),
         ("date", {"-1": date(1969, 12, 31), "0": date(1970, 1, 1), "soon": None}),
@@ -38,7 +41,9 @@ def test_quoted_rates(spark):
 
 def test_seconds_are_rounded_half_up_or_down(spark):
     start = times.instant(at("2025-03-09 02:00:00"))
-    ends = [at(f"2025-03-09 {time}") for time in ("02:00:02.4", "02:00:02.5", "01:59:59.9", "04:00")]
+    ends = [
+        at(f"2025-03-09 {time}") for time in ("02:00:02.4", "02:00:02.5", "01:59:59.9", "04:00")
+    ]
     nearest = mapped(spark, lambda end: times.nearest_seconds(start, end), ends, TIME)
     whole = mapped(spark, lambda end: times.whole_seconds(start, end), ends, TIME)
     assert [nearest[end] for end in ends] == [2, 3, 0, 7200]
@@ -64,7 +69,12 @@ def test_texts_share_a_pattern_exactly_when_one_edit_apart(spark):
 
     def edits(word):
         cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
-        return {head + new + tail[skip:] for head, tail in cuts for new in ("", "A", "B") for skip in (0, 1)}
+        return {
+            head + new + tail[skip:]
+            for head, tail in cuts
+            for new in ("", "A", "B")
+            for skip in (0, 1)
+        }
 
     for one, other in product(words, words):
         assert bool(set(patterns[one]) & set(patterns[other])) == (other in edits(one))

@@ -37,7 +37,9 @@ def one_by_one(snapshots):
 
 def test_insert_keeps_stored_rows_and_the_first_of_a_batch(spark, warehouse, table):
     insert_new(table, frame(spark, RECORD, [("1", None, DAY_1, 1)]), ["place"])
-    batch = [("1", "b", DAY_2, 1), ("2", "d", DAY_2, 3), ("2", "c", DAY_2, 2), (None, "e", DAY_2, 4)]
+    batch = [
+        ("1", "b", DAY_2, 1), ("2", "d", DAY_2, 3), ("2", "c", DAY_2, 2), (None, "e", DAY_2, 4)
+    ]
     quarantine = warehouse.quarantine(table)
     for inserted in (1, 0):
         records = without_null_keys(table, quarantine, frame(spark, RECORD, batch * 2))
@@ -61,7 +63,9 @@ def test_upsert_restamps_only_rows_that_differ_exactly(spark, table):
 
 def test_a_value_that_flips_and_returns_within_a_backlog_is_restamped(spark, table):
     upsert(table, frame(spark, THING, [("1", "a"), ("2", "a")]), DAY_1)
-    backlog = [("1", "b", DAY_2, 1), ("1", "a", DAY_3, 1), ("2", "a", DAY_2, 2), ("2", "a", DAY_3, 2)]
+    backlog = [
+        ("1", "b", DAY_2, 1), ("1", "a", DAY_3, 1), ("2", "a", DAY_2, 2), ("2", "a", DAY_3, 2)
+    ]
     upsert_runs(table, frame(spark, RECORD, backlog), ["place"])
     assert rows_of(table.read()) == [("1", "a", DAY_3), ("2", "a", DAY_1)]
 
@@ -82,7 +86,9 @@ def test_upserting_all_runs_at_once_equals_run_by_run(warehouse, awkward_tables,
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-def test_merging_all_runs_at_once_equals_run_by_run(warehouse, awkward_tables, awkward_inputs, entity):
+def test_merging_all_runs_at_once_equals_run_by_run(
+    warehouse, awkward_tables, awkward_inputs, entity
+):
     def state(row):
         fillers = ("", -1, date(1900, 1, 1), EPOCH)
         return [None if row[name] in fillers else row[name] for name in entity.attributes]
@@ -123,8 +129,12 @@ def test_staging_quarantines_snapshots_counts_and_can_be_rerun(spark, warehouse)
     ]
     table = warehouse.staging(CAR)
     for inserted in (2, 0):
-        assert load_staging(warehouse, CAR, frame(spark, RESPONSE, landed)) == ("stg_cars", inserted, 5)
-        assert rows_of(table.read(), "id", "color", "load_date") == [(1, "red", DAY_1), (3, None, DAY_2)]
+        assert load_staging(warehouse, CAR, frame(spark, RESPONSE, landed)) == (
+            "stg_cars", inserted, 5
+        )
+        assert rows_of(table.read(), "id", "color", "load_date") == [
+            (1, "red", DAY_1), (3, None, DAY_2)
+        ]
         assert rows_of(warehouse.quarantine(table).read(), "reason") == [
             ("failed_extract",),
             ("invalid_json",),
@@ -140,7 +150,9 @@ def test_status_staging_is_emptied_only_once_the_dictionary_is_stored(spark, war
         tree = {"_embedded": {"pipelines": [{"_embedded": {"statuses": statuses}}]}}
         return run_ts, 200, json.dumps(tree)
 
-    responses = frame(spark, STATUS_RESPONSE, [answer(DAY_1, "a"), answer(DAY_2, "b"), (DAY_3, 503, "")])
+    responses = frame(
+        spark, STATUS_RESPONSE, [answer(DAY_1, "a"), answer(DAY_2, "b"), (DAY_3, 503, "")]
+    )
     stopping = Warehouse(spark, warehouse.root, stop_before(warehouse.status_dict))
     with pytest.raises(Stopped):
         refresh_dictionary(stopping, responses)

@@ -33,7 +33,9 @@ def inputs(spark, medium_dir):
 
 def test_win_chances_equal_a_long_simulated_walk(awkward_tables, awkward_inputs):
     moves = defaultdict(Counter)
-    versions = sorted(awkward_tables["lead_history"], key=lambda row: (row["id"], row["valid_from"]))
+    versions = sorted(
+        awkward_tables["lead_history"], key=lambda row: (row["id"], row["valid_from"])
+    )
     for old, new in pairwise(versions):
         source, target = old["status_id"], new["status_id"]
         if old["id"] == new["id"] and source != target and None not in (source, target):
@@ -65,49 +67,68 @@ def test_the_win_model_ranks_held_out_leads_without_seeing_their_future(inputs,
     history = inputs.history(LEAD)
     scores, quality = score_new_leads(history, f"{tmp_path}/all")
     rows = scores.collect()
-    won, lost = (np.array([r.win_probability for r in rows if r.won is end]) for end in (True, False))
+    won, lost = (
+        np.array([r.win_probability for r in rows if r.won is end]) for end in (True, False)
+    )
     area = (np.sign(won[:, None] - lost[None, :]).mean() + 1) / 2
     assert area > 0.7
     assert quality["area_under_roc"] == pytest.approx(area, abs=0.005)
 
     firsts = first_per_key(history, ["id"], ["valid_from"])
     known = loaded_before(history, TRAINING_END).union(firsts).distinct()
-    blind = dict(rows_of(score_new_leads(known, f"{tmp_path}/known").rows, "lead_id", "win_probability"))
+    blind = dict(
+        rows_of(score_new_leads(known, f"{tmp_path}/known").rows, "lead_id", "win_probability")
+    )
     assert blind == pytest.approx({row.lead_id: row.win_probability for row in rows}, abs=1e-4)
 
 
-def test_the_budget_model_beats_a_flat_guess_without_seeing_the_answer(inputs, medium_dir, tmp_path):
+def test_the_budget_model_beats_a_flat_guess_without_seeing_the_answer(
+    inputs, medium_dir, tmp_path
+):
     leads = inputs.current(LEAD)
     prices, quality = price_new_leads(leads, f"{tmp_path}/all")
     rows = prices.where("budget > 0").collect()
-    past = [lead for lead in stated(medium_dir, "current_leads") if lead["created_at"] < TRAINING_END]
+    past = [
+        lead for lead in stated(medium_dir, "current_leads") if lead["created_at"] < TRAINING_END
+    ]
     flat = median(lead["budget"] for lead in past if (lead["budget"] or 0) > 0)
     error = median(abs(row.predicted_budget / float(row.budget) - 1) for row in rows)
     assert error < median(abs(flat / row.budget - 1) for row in rows) / 4
     assert quality["median_error"] == pytest.approx(error, abs=0.005)
 
     hidden = F.when(F.col("created_at") < instant(TRAINING_END), F.col("budget"))
-    blind = price_new_leads(leads.withColumn("budget", hidden).drop("dailyrate"), f"{tmp_path}/blind")
+    blind = price_new_leads(
+        leads.withColumn("budget", hidden).drop("dailyrate"), f"{tmp_path}/blind"
+    )
     predicted = dict(rows_of(prices, "lead_id", "predicted_budget"))
     assert dict(rows_of(blind.rows, "lead_id", "predicted_budget")) == pytest.approx(predicted)
 
 
-def test_the_forecast_beats_repeating_the_past_without_seeing_the_future(inputs, medium_dir, tmp_path):
+def test_the_forecast_beats_repeating_the_past_without_seeing_the_future(
+    inputs, medium_dir, tmp_path
+):
     days = stated(medium_dir, "lead_days")
     actual = Counter((day["model"], day["usage_date"]) for day in days if day["status_id"] != LOST)
     forecast, quality = forecast_demand(inputs.history(LEAD), f"{tmp_path}/all")
     rows = forecast.collect()
-    known = f"SELECT DISTINCT model FROM lead_history WHERE model <> '' AND valid_from < '{FORECAST_START}'"
+    known = (
+        "SELECT DISTINCT model FROM lead_history"
+        f" WHERE model <> '' AND valid_from < '{FORECAST_START}'"
+    )
     dates = [FORECAST_START.date() + timedelta(ahead) for ahead in range(14)]
     grid = [(model, day) for (model,) in sql(medium_dir, known).fetchall() for day in dates]
     assert sorted(row[:3] for row in rows) == sorted((*cell, actual[cell]) for cell in grid)
     error = sum(abs(row.forecast - row.actual) for row in rows)
-    repeating = sum(abs(actual[model, day - timedelta(14)] - actual[model, day]) for model, day in grid)
+    repeating = sum(
+        abs(actual[model, day - timedelta(14)] - actual[model, day]) for model, day in grid
+    )
     assert error < 0.8 * repeating
     assert quality["absolute_error"] == pytest.approx(error)
     assert quality["absolute_error_of_repeating"] == repeating
 
-    past = loaded_before(inputs.history(LEAD), FORECAST_START).withColumn("is_current", F.lit(False))
+    past = loaded_before(inputs.history(LEAD), FORECAST_START).withColumn(
+        "is_current", F.lit(False)
+    )
     blind = forecast_demand(past, f"{tmp_path}/past").rows.collect()
     assert {r[:2]: r.forecast for r in blind} == pytest.approx({r[:2]: r.forecast for r in rows})
 
@@ -115,7 +136,12 @@ def test_the_forecast_beats_repeating_the_past_without_seeing_the_future(inputs,
 def test_segments_explain_most_of_the_variance(spark, inputs, medium_dir, tmp_path):
     rows = segment_renters(inputs.current(LEAD), str(tmp_path)).collect()
     assert sorted(row[:4] for row in rows) == sorted(
-        (r["license"], (at("2025-09-01").date() - r["last_booked"].date()).days, r["rentals"], r["spend"])
+        (
+            r["license"],
+            (at("2025-09-01").date() - r["last_booked"].date()).days,
+            r["rentals"],
+            r["spend"],
+        )
         for r in stated(medium_dir, "client_value")
     )
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float).clip(0))
@@ -144,7 +170,9 @@ def test_spoilt_licenses_are_linked_back_to_their_clients(inputs, medium_dir, tm
     history = inputs.history(LEAD).withColumn("license", spoilt)
     links, quality = link_leads(history, inputs.history(CLIENT), str(tmp_path))
     truth = {row["lead_id"]: row["client_id"] for row in stated(medium_dir, "fact_rentals")}
-    judged = [(row.client_id, truth[row.lead_id]) for row in links.collect() if truth.get(row.lead_id)]
+    judged = [
+        (row.client_id, truth[row.lead_id]) for row in links.collect() if truth.get(row.lead_id)
+    ]
     right = sum(found == true for found, true in judged)
     assert len(judged) > 500
     assert right > 0.9 * len(judged)

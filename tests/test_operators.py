@@ -44,9 +44,13 @@ def hot_leads(spark):
 def test_a_lookup_splits_a_key_that_is_on_a_third_of_the_rows(spark, hot_leads):
     clients = spark.range(1000).selectExpr("id", "string(id) AS license")
     linked = lookup(hot_leads, clients, "license", "client")
-    per_license = linked.groupBy("license", "client_id").agg(F.max("lead_id"), F.count("*").alias("n"))
+    per_license = linked.groupBy("license", "client_id").agg(
+        F.max("lead_id"), F.count("*").alias("n")
+    )
     assert "skew=true" in final_plan(per_license)
-    assert sum(row.n for row in per_license.collect() if str(row.client_id) == row.license) == 60_000
+    assert sum(
+        row.n for row in per_license.collect() if str(row.client_id) == row.license
+    ) == 60_000
 
 
 def test_copies_are_dropped_before_the_shuffle(hot_leads):
@@ -139,7 +143,9 @@ def test_assigned_cars_never_clash_and_are_as_few_as_possible(spark, request, ta
     data_dir = request.getfixturevalue(tables)
     plan = fleet_assignment(spark, data_dir).collect()
     copied = ("id", "model", "rental_start", "rental_end")
-    rentals = [[row[name] for name in copied] for row in stated(data_dir, "live_rentals") if row["model"]]
+    rentals = [
+        [row[name] for name in copied] for row in stated(data_dir, "live_rentals") if row["model"]
+    ]
     assert in_order(row[:4] for row in plan) == in_order(rentals)
 
     peaks, cars = Counter(), defaultdict(list)

@@ -34,7 +34,9 @@ LANDED = [
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
-    return Inputs(spark, awkward.write({"crm_responses": LANDED}, tmp_path_factory.mktemp("landed")))
+    return Inputs(
+        spark, awkward.write({"crm_responses": LANDED}, tmp_path_factory.mktemp("landed"))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,9 @@ def loaded(spark, inputs, tmp_path_factory):
 
 
 def data_tables(warehouse):
-    layers = [layer(entity) for layer in (warehouse.staging, warehouse.history) for entity in ENTITIES]
+    layers = [
+        layer(entity) for layer in (warehouse.staging, warehouse.history) for entity in ENTITIES
+    ]
     return [*layers, *marts(warehouse), warehouse.quarantine(warehouse.fact_rentals)]
 
 
@@ -122,12 +126,18 @@ def test_facts_loaded_in_increments_equal_facts_recomputed_every_run(spark, ware
         run = {"run_ts": run_ts, "extract_id": place}
         landed["crm_responses"] += [
             page(CAR, *(record(CAR, key, plate=rng.choice(plates)) for key in few), **run),
-            page(CLIENT, *(record(CLIENT, key, license=rng.choice(licenses)) for key in few), **run),
+            page(
+                CLIENT, *(record(CLIENT, key, license=rng.choice(licenses)) for key in few), **run
+            ),
             page(LEAD, *map(lead, many), **run),
         ]
         funnel = {"_embedded": {"statuses": [{"id": place, "name": "named"}]}}
-        landed["status_responses"].append((run_ts, 200, json.dumps({"_embedded": {"pipelines": [funnel]}})))
-    inputs, full = Inputs(spark, awkward.write(landed, tmp_path)), Warehouse(spark, f"{tmp_path}/full")
+        landed["status_responses"].append(
+            (run_ts, 200, json.dumps({"_embedded": {"pipelines": [funnel]}}))
+        )
+    inputs, full = Inputs(spark, awkward.write(landed, tmp_path)), Warehouse(
+        spark, f"{tmp_path}/full"
+    )
 
     for run_ts in runs:
         refresh(warehouse, inputs.responses(), inputs.status_responses(), run_ts, Keep.LATEST)
@@ -143,12 +153,16 @@ def test_a_restart_skips_finished_tables_and_never_shows_a_half_written_one(
     for table in (cars, leads):
         table.start_from(awkward_inputs.path(table.name))
     with pytest.raises(Stopped):
-        refresh_fleet_usage(Warehouse(spark, warehouse.root, stop_before(leads)), awkward_inputs, CATCH_UP)
+        refresh_fleet_usage(
+            Warehouse(spark, warehouse.root, stop_before(leads)), awkward_inputs, CATCH_UP
+        )
     assert len(leads.unused_folders()) == 1
     assert rows_of(leads.read()) == rows_of(awkward_inputs.history(LEAD))
 
     resumed = refresh_fleet_usage(warehouse, awkward_inputs, CATCH_UP)
-    assert [line.table_name for line in resumed] == ["lead_history", "dim_car", "fact_fleet_usage_day"]
+    assert [line.table_name for line in resumed] == [
+        "lead_history", "dim_car", "fact_fleet_usage_day"
+    ]
     assert_as_stated(cars.read(), awkward_dir, "ods_cars_hist")
     assert_as_stated(leads.read(), awkward_dir, "ods_leads_hist")
     assert refresh_fleet_usage(warehouse, awkward_inputs, CATCH_UP) == []

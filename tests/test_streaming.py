@@ -84,12 +84,16 @@ def test_a_late_run_splits_one_version_and_moves_another_forward(spark, warehous
     landing = Landing(str(tmp_path / "landing"))
 
     def land(*sightings):
-        rows = [dict(zip(("record_no", "run_ts", "id", "color"), row, strict=True)) for row in sightings]
+        rows = [
+            dict(zip(("record_no", "run_ts", "id", "color"), row, strict=True)) for row in sightings
+        ]
         frame(spark, CAR.snapshot_columns, rows).write.mode("append").parquet(landing.path)
         history = entities.follow_history(warehouse, landing).read()
         return rows_of(history, "id", "valid_from", "valid_to", "color")
 
-    on_time = [(1, DAY_1, 1, "red"), (2, DAY_1, 2, "red"), (3, DAY_3, 1, "red"), (4, DAY_3, 2, "blue")]
+    on_time = [
+        (1, DAY_1, 1, "red"), (2, DAY_1, 2, "red"), (3, DAY_3, 1, "red"), (4, DAY_3, 2, "blue")
+    ]
     assert len(land(*on_time)) == 3
     assert land((5, DAY_2, 1, "blue"), (6, DAY_2, 2, "blue")) == [
         (1, DAY_1, DAY_2, "red"),
