@@ -154,7 +154,10 @@ def identity_clusters(client_history: DataFrame) -> DataFrame:
 
 
 def client_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every renter's recency, frequency and spend, scored from 1 to 5 against all other renters."""
+    """Who the best renters are: grades from 1 to 5 for recency, frequency and spend.
+
+    One row per license with a won lead. Equal values get equal grades.
+    """
     inputs = Inputs(spark, data_dir)
     linked = lookup(renters(inputs.current(LEAD)), inputs.current(CLIENT), "license", "client")
     totals = linked.select("license", "client_id", "last_booked", "rentals", "spend")
@@ -162,16 +165,25 @@ def client_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many renters of each first-booking month come back later, and what they spend."""
+    """Whether renters return: activity and spend by months since their first booking.
+
+    One row per first month and month since, quiet months included.
+    """
     return cohort_retention(Inputs(spark, data_dir).current(LEAD))
 
 
 def renter_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Won rentals by the client's age, gender and nationality."""
+    """Who the revenue comes from, by decade of age, gender and nationality.
+
+    One row per combination, over won leads whose license names exactly one client.
+    """
     inputs = Inputs(spark, data_dir)
     return demographics(inputs.current(LEAD), inputs.current(CLIENT))
 
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client records that belong to one person or account."""
+    """Duplicate registrations: clients tied together by a license, phone or email.
+
+    One row per client id, with the least id of its cluster and the cluster's size.
+    """
     return identity_clusters(Inputs(spark, data_dir).history(CLIENT))

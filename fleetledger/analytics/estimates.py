@@ -47,13 +47,19 @@ def dwell_quantiles(changes: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def approx_distinct_renters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct renters per model over a rolling 30 days, from stored daily sketches."""
+    """The reach of each model: different renters in the 30 days up to each booking date.
+
+    One row per model and date. The daily sketches are stored, and combine for any other period.
+    """
     sketches = daily_renter_sketches(Inputs(spark, data_dir).current(LEAD))
     return rolling_renters(materialize(sketches, "daily-renter-sketches"))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of dwell time per status and month."""
+    """Typical and worst waits before a status change, estimated in one pass.
+
+    One row per status left and month, with `p50`, `p90` and `p99` in seconds.
+    """
     return dwell_quantiles(status_changes(Inputs(spark, data_dir).history(LEAD)))
 
 

@@ -181,38 +181,59 @@ def _calendar_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current lead's rental period as one row per calendar day."""
+    """Rentals cut at each midnight, as the base for any report by day.
+
+    One row per current lead and date that it occupies, whatever its status.
+    """
     return rental_days(Inputs(spark, data_dir).current(LEAD))
 
 
 def fleet_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full car-by-day calendar, idle days included, stored with a folder per month."""
+    """Every day of every current car, rented or not, and how long it had been standing.
+
+    One row per car and date, stored with a folder per month.
+    """
     days = calendar_days(_calendar_spans(spark, data_dir))
     by_month = days.withColumn("month", month_of("usage_date"))
     return materialize(by_month, "fleet-calendar", "month").drop("month")
 
 
 def fleet_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of available car-days that were rented, per model and month."""
+    """Which models earn their keep: rented days over days in the fleet.
+
+    One row per month and model. A day counts once, however many rentals overlap on it.
+    """
     return monthly_utilization(_calendar_spans(spark, data_dir))
 
 
 def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of live rentals that claim the same car at the same time."""
+    """Clashes for the rental desk to resolve: two live leads that want one plate at once.
+
+    One row per pair of leads, with the overlap and whether the renter is the same.
+    """
     return clashes(_live_rentals(spark, data_dir))
 
 
 def car_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's idle periods between rentals, for turnaround and maintenance planning."""
+    """The windows in which a car stood free for cleaning, service or another rental.
+
+    One row per plate and gap between two busy periods.
+    """
     return idle_gaps(_live_rentals(spark, data_dir))
 
 
 def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cars of each model were out at once on each day, for fleet sizing."""
+    """The fleet that each day called for: the most rentals of a model running at one moment.
+
+    One row per model and date, with the first moment of the peak.
+    """
     peaks = daily_peaks(_live_rentals(spark, data_dir), ["model"], "rental_start", "rental_end")
     return peaks.withColumnRenamed("day", "usage_date")
 
 
 def fleet_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's live rentals, reassigned to the fewest cars that serve them without a clash."""
+    """How small the fleet could be if rentals were free to move between cars of a model.
+
+    One row per live rental, with its car (`slot`) among the model's `cars_needed`.
+    """
     return assign_cars(_live_rentals(spark, data_dir))

@@ -123,32 +123,50 @@ def overdue_leads(lead_spells: DataFrame, now: datetime = CLOSE) -> DataFrame:
 
 
 def status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead's true time in each status, which the status-change fact understates."""
+    """Each stay of a lead in a status, unbroken by edits to its other fields.
+
+    One row per lead and stay; the last stay of a lead has no end.
+    """
     return spells(Inputs(spark, data_dir).history(LEAD))
 
 
 def status_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads and budget in each status at the end of every day."""
+    """The sales pipeline over time: leads and budget in each status as each day ended.
+
+    One row per date and status that holds a lead.
+    """
     return daily_stock(Inputs(spark, data_dir).history(LEAD))
 
 
 def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's leads got through the rental funnel, and the conversion per stage."""
+    """Where leads drop out of the rental funnel.
+
+    One row per month of creation and stage, with the conversion from the stage before.
+    """
     inputs = Inputs(spark, data_dir)
     return cohort_funnel(inputs.history(LEAD), inputs.statuses())
 
 
 def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how fast leads move between each pair of statuses."""
+    """The traffic between statuses, to find slow steps and moves backwards.
+
+    One row per pair of statuses, with its share of the moves out and its mean and median dwell.
+    """
     inputs = Inputs(spark, data_dir)
     return transition_matrix(status_changes(inputs.history(LEAD)), inputs.statuses())
 
 
 def status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that leads take through the statuses, with frequency, duration and rework."""
+    """The variants of the sales process as it is really worked.
+
+    One row per distinct sequence of statuses; `has_loop` marks those that revisit one.
+    """
     return routes(status_spells(spark, data_dir))
 
 
 def stalled_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open leads that have stood in their status for unusually long."""
+    """A call list: open leads that have waited longer than nine in ten finished stays.
+
+    One row per lead, with its wait and the usual one for its status.
+    """
     return overdue_leads(status_spells(spark, data_dir))

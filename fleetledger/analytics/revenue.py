@@ -141,33 +141,51 @@ def continuous_hires(rentals: DataFrame) -> DataFrame:
 
 
 def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that won rentals earn on each day, per model."""
+    """Revenue on the days when it is earned, instead of on the day of the deal.
+
+    One row per date and model; the total equals that of the won budgets to the last digit.
+    """
     return earned_per_day(Inputs(spark, data_dir).current(LEAD))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored cube of leads, renters and budget by month, model and status, for dashboards."""
+    """Stored totals for dashboards, at every level from month, model and status up to everything.
+
+    `rollup_level` adds 4, 2 and 1 for month, model and status when they are summed over.
+    """
     inputs = Inputs(spark, data_dir)
     return materialize(lead_cube(inputs.current(LEAD), inputs.statuses()), "revenue-cube")
 
 
 def top_cars_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-earning cars of each model in each month."""
+    """A monthly league table of the cars within each model, by won budget.
+
+    One row for each of the first three places; ties go to the lower car id.
+    """
     inputs = Inputs(spark, data_dir)
     return best_earning_cars(inputs.current(LEAD), inputs.current(CAR))
 
 
 def car_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's list price by month."""
+    """How list prices moved: the time-weighted mean, range and closing price.
+
+    One row per car and month in which it had a price.
+    """
     return monthly_rates(Inputs(spark, data_dir).history(CAR))
 
 
 def rate_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discount on each current lead, from its free-text rate and the list price of its day."""
+    """The discounts that the desk gives: the typed daily rate against the list price of the day.
+
+    One row per current lead; a rate that can't be read, or an unclear car, gives null.
+    """
     inputs = Inputs(spark, data_dir)
     return discounts(inputs.current(LEAD), inputs.history(CAR))
 
 
 def rental_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and their extensions, which the CRM books as separate leads, as single hires."""
+    """Whole hires: the CRM books each extension as a new lead, and this joins them up again.
+
+    One row per unbroken hire of a plate by a license, named after its first lead.
+    """
     return continuous_hires(live_rentals(Inputs(spark, data_dir).current(LEAD)))

@@ -162,7 +162,10 @@ def bookings_ahead(
 
 
 def leads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead table as it was known at the start of each month, stored with a folder per month."""
+    """Month-end figures that can be reproduced: the leads as they stood when each month began.
+
+    One row per month start and lead, stored with a folder per month.
+    """
     versions = month_start_versions(Inputs(spark, data_dir).history(LEAD))
     shown = ("status_id", "plate", "license", "rental_start", "rental_end", "budget")
     report = versions.selectExpr("as_of", "id AS lead_id", "valid_from", *shown)
@@ -170,24 +173,36 @@ def leads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_rentals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals linked to the car and client of their own day, so later changes don't break them."""
+    """Rentals linked to whoever held their plate and license on the day, not to today's holders.
+
+    One row per current lead, with the number of matches; ids are set only for a single match.
+    """
     inputs = Inputs(spark, data_dir)
     return link_as_of(inputs.current(LEAD), inputs.history(CAR), inputs.history(CLIENT))
 
 
 def lead_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of single field changes on leads, with old and new values."""
+    """What changed on a lead and when, for settling disputes: each value before and after.
+
+    One row per lead, version and column. `updated_at` changes with every edit and is left out.
+    """
     reported = {name: kind for name, kind in LEAD.attributes.items() if name != "updated_at"}
     changes = field_changes(Inputs(spark, data_dir).history(LEAD), reported)
     return changes.withColumnRenamed("id", "lead_id")
 
 
 def event_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead history by edit time instead of load time, which stale and late records can't flip."""
+    """Lead history in the order of editing, whatever the order in which records were loaded.
+
+    One row per lead and `updated_at`; `out_of_order` marks states seen after a newer one.
+    """
     inputs = Inputs(spark, data_dir)
     return states_by_edit_time(inputs.history(LEAD), inputs.snapshots(LEAD))
 
 
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each rental date filled up: the bookings known 28, 14, 7, 1 and 0 days ahead."""
+    """How early demand shows: bookings on hand 28, 14, 7, 1 and 0 days before each rental date.
+
+    One row per date, model and lead time, counting only what had been loaded by then.
+    """
     return bookings_ahead(Inputs(spark, data_dir).history(LEAD))

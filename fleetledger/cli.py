@@ -11,11 +11,14 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from fleetledger.jobs import all_jobs, purpose
+from fleetledger.plans.histories import merge_snapshots
+from fleetledger.plans.marts import build_marts
 from fleetledger.plans.publish import publish
 from fleetledger.plans.refresh import catch_up, refresh
+from fleetledger.plans.report import Written, report
 from fleetledger.plans.staging import Keep
 from fleetledger.plans.warehouse import Warehouse
-from fleetledger.schema import CAR, CLIENT
+from fleetledger.schema import CAR, CLIENT, ENTITIES
 from fleetledger.session import start_session
 from fleetledger.sources.database import Database
 from fleetledger.sources.inputs import Inputs
@@ -45,6 +48,22 @@ _STREAMS: dict[str, Callable[[Warehouse, Landing, Inputs], Table]] = {
 _CREDENTIALS = {"user": "FLEETLEDGER_DB_USER", "password": "FLEETLEDGER_DB_PASSWORD"}
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    for table in (*map(warehouse.history, ENTITIES), warehouse.status_dict):
+        table.start_from(inputs.path(table.name))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    written = [
+        Written(warehouse.history(e).name, merge_snapshots(warehouse, e, inputs.snapshots(e)))
+        for e in ENTITIES
+    ]
+    written += build_marts(warehouse, Inputs(spark, args.warehouse), args.run)
+    report(warehouse, args.run, written)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
     keep = Keep(args.keep)
@@ -86,6 +105,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="new folder for the result; by default it is shown")
     command.set_defaults(action=_run)
 
+    command = commands.add_parser("adopt", help="start a warehouse from existing history, in place")
+    command.add_argument("--inputs", required=True, help="folder with histories and status_dict")
+    command.add_argument("--warehouse", required=True)
+    command.set_defaults(action=_adopt)
+
+    command = commands.add_parser("merge", help="load snapshots into history, dimensions and facts")
+    command.add_argument("--inputs", required=True, help="folder with the snapshots")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--run", required=True, type=datetime.fromisoformat, help="load time")
+    command.set_defaults(action=_merge)
+
     command = commands.add_parser("refresh", help="load landed responses into every table")
     command.add_argument("--inputs", required=True, help="folder with the landed responses")
     command.add_argument("--warehouse", required=True)

@@ -73,7 +73,11 @@ def first_answers(responses: DataFrame, irregular: DataFrame) -> DataFrame:
 
 
 def accept_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that belong to their extracts. Failed extracts are reported in a stored table."""
+    """Sort out which landed pages may be loaded.
+
+    One row per extract and page. Throttled tries, pages past the end and every page of an extract
+    that met an HTTP error are left out; those extracts are stored as a report, with their status.
+    """
     responses = Inputs(spark, data_dir).responses()
     report = materialize(irregular_extracts(responses), "failed-and-overrun-extracts")
     return first_answers(responses, report)

@@ -121,7 +121,10 @@ def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The custom fields of every landed lead, of any funnel, as typed columns."""
+    """Leads of any funnel as they landed, with their custom fields spread into columns.
+
+    One row per response and place in it. Nothing is rejected: what can't be read is null.
+    """
     responses = Inputs(spark, data_dir).responses().where(F.col("endpoint").startswith("leads_"))
     pivoted = pivot_fields(raw_records(responses), LEAD.field_map)
     return pivoted.select("response_id", "pos", record_id(), *LEAD.custom_fields.values())

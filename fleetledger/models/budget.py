@@ -94,6 +94,9 @@ def price_new_leads(leads: DataFrame, folder: str, cutoff: datetime = TRAINING_E
 
 
 def rental_budget_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal price of each recent rental, to fill missing budgets and expose mistyped ones."""
+    """What each recent rental should cost, as a stand-in for, or a check on, its budget.
+
+    One row per current lead with a rental period that was created after the training period.
+    """
     leads = Inputs(spark, data_dir).current(LEAD)
     return price_new_leads(leads, fresh_folder(spark, "rental-budget-model")).rows

@@ -77,6 +77,9 @@ def segment_renters(
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renters in five segments of similar recency, frequency and spend."""
+    """Five kinds of renter for marketing, found from recency, frequency and spend.
+
+    One row per license with a won lead. The segments' centres and sizes are stored.
+    """
     leads = Inputs(spark, data_dir).current(LEAD)
     return segment_renters(leads, fresh_folder(spark, "client-segments"))

@@ -125,7 +125,10 @@ def score_new_leads(
 
 
 def status_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a lead in each status ends up won, per car model."""
+    """What an open lead is worth: its chance of a win, given its status and car model.
+
+    One row per model and status that occurs in a move.
+    """
     return win_chance_by_status(Inputs(spark, data_dir).history(LEAD))
 
 

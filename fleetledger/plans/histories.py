@@ -79,7 +79,11 @@ def ods_leads_hist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versions_to_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the newest lead snapshot: the leads that are new or changed, and in what."""
+    """A dry run of the newest lead snapshot, to see what it would do to history.
+
+    One row per lead that is `new` or `changed`, with the version to close and the columns that
+    differ.
+    """
     inputs = Inputs(spark, data_dir)
     snapshots = inputs.snapshots(LEAD)
     newest = snapshots.where(F.col("run_ts") == overall(snapshots, F.max("run_ts")))

@@ -76,8 +76,9 @@ def _around_run(responses: DataFrame, run_ts: datetime) -> DataFrame:
 
     That is the run itself, unless one of its extracts straddles runs.
     """
-    extracts = of_run(responses, run_ts).select(*EXTRACT).distinct()
-    runs = run_times(responses.join(extracts, list(EXTRACT), "left_semi")) or [run_ts]
+    extracts = responses.select(*EXTRACT, "run_ts").distinct()
+    ours = of_run(extracts, run_ts).drop("run_ts")
+    runs = run_times(extracts.join(ours, list(EXTRACT), "left_semi")) or [run_ts]
     return responses.where(F.col("run_ts").isin(*map(instant, runs)))
 
 
@@ -121,7 +122,7 @@ def _load_rentals(warehouse: Warehouse, run_ts: datetime) -> Written:
     table, statuses = warehouse.fact_rentals, warehouse.dim_status.read()
     cars, clients = warehouse.dimension(CAR).read(), warehouse.dimension(CLIENT).read()
     with Scratch(warehouse.spark) as scratch:
-        leads = leads_to_relink(warehouse, last_run(table), scratch).select(*LEAD.columns)
+        leads = leads_to_relink(warehouse, last_run(table), scratch)
         resolved = resolve_rentals(leads, cars, clients, statuses)
         return Written(table.name, load_rentals(warehouse, resolved, run_ts, few=True))
 

@@ -123,15 +123,25 @@ def profile_custom_fields(responses: DataFrame) -> DataFrame:
 
 
 def extract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each CRM extract ended, how often it was throttled, and whether its pages were sound."""
+    """The health of the CRM extracts, for alerting.
+
+    One row per endpoint and extract: `complete`, `unfinished` or `failed`, with counts of throttled
+    tries, stray pages and broken bodies.
+    """
     return summarise_extracts(Inputs(spark, data_dir).responses())
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored quarantine of the raw records that can't be decoded, to be fixed in the CRM."""
+    """A stored to-do list for the CRM's owners: raw records with a missing or non-numeric value.
+
+    One row per response, record and field at fault.
+    """
     return materialize(faulty_fields(Inputs(spark, data_dir).responses()), "quarantined-fields")
 
 
 def custom_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift in the CRM: the custom fields of each run, and which the load ignores."""
+    """The custom fields that the CRM really sends, to notice ones that appear, vanish or go empty.
+
+    One row per endpoint, run and field id; `column_name` is null for a field that isn't loaded.
+    """
     return profile_custom_fields(Inputs(spark, data_dir).responses())

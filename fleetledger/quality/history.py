@@ -62,7 +62,10 @@ def daily_delays(lead_history: DataFrame, late_seconds: int = 2 * DAY_SECONDS) -
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, overlaps and wrong current flags in the three histories."""
+    """Versions whose period or current flag breaks the rules of type-2 history.
+
+    One row per entity, version and problem; a sound history gives none.
+    """
     inputs = Inputs(spark, data_dir)
     return stack(
         history_problems(inputs.history(entity)).select(F.lit(entity.name).alias("entity"), "*")
@@ -71,5 +74,8 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's freshness day by day, and the days that had no load."""
+    """How stale the warehouse was: seconds from an edit in the CRM to its version, per day.
+
+    One row per date, with zero counts on dates when no load ran.
+    """
     return daily_delays(Inputs(spark, data_dir).history(LEAD))

@@ -118,18 +118,27 @@ def suggest_cars(leads: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def rental_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads whose rental period the fleet-usage fact drops, or is flooded by."""
+    """Current leads whose rental dates need fixing before fleet usage can be trusted.
+
+    One row per lead, with the first `problem` that applies.
+    """
     return period_problems(Inputs(spark, data_dir).current(LEAD))
 
 
 def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why leads fail to link to a car, client or status, and the budget behind each bad value."""
+    """The plates, licenses and statuses that leave holes in the rentals fact, and what is at stake.
+
+    One row per lookup and value: `blank`, `ambiguous`, `outdated` or `unknown`.
+    """
     inputs = Inputs(spark, data_dir)
     cars, clients = inputs.history(CAR), inputs.history(CLIENT)
     return failed_lookups(inputs.current(LEAD), cars, clients, inputs.statuses())
 
 
 def plate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intended car for hand-typed lead plates that match no car exactly."""
+    """Which car a mistyped plate probably means.
+
+    One row per unknown plate; `car_id` is set only if a single car is nearest, within one edit.
+    """
     inputs = Inputs(spark, data_dir)
     return suggest_cars(inputs.current(LEAD), inputs.current(CAR))

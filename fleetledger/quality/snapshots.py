@@ -92,7 +92,10 @@ def no_longer_sent(history: DataFrame, snapshots: DataFrame, min_missed: int = 2
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each entity and run, how many records were extracted and how many staging inserts."""
+    """Where each run's records went, so that extract and staging counts can be reconciled.
+
+    One row per entity and run; `extracted` is the sum of `rejected`, `inserted` and `skipped`.
+    """
     inputs = Inputs(spark, data_dir)
     return stack(
         audit_runs(inputs.snapshots(entity)).select(F.lit(entity.name).alias("entity"), "*")
@@ -101,7 +104,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and repeated keys that would abort a load or make a dimension lookup ambiguous."""
+    """Keys that don't identify one row: ids within a run, and current plates and licenses.
+
+    One row per rule, run and value, with the number `n` of records or ids that share it.
+    """
     inputs = Inputs(spark, data_dir)
     rules = {f"{entity.name}_id": clashing_ids(inputs.snapshots(entity)) for entity in ENTITIES}
     rules["car_plate"] = shared_keys(inputs.history(CAR), "plate")
@@ -110,12 +116,18 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every lead attribute per run, to catch a field that has silently gone empty."""
+    """How well each lead column is filled, run by run; a sudden drop means a broken CRM field.
+
+    One row per run and column.
+    """
     return profile_columns(Inputs(spark, data_dir).snapshots(LEAD), LEAD.attributes)
 
 
 def vanished_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cars that the CRM no longer sends, but that stay current because loads never delete."""
+    """Current cars that the last two runs or more didn't send, and that may have been deleted.
+
+    One row per car. Loads never close a version for being absent, so nothing else shows these.
+    """
     inputs = Inputs(spark, data_dir)
     vanished = no_longer_sent(inputs.history(CAR), inputs.snapshots(CAR))
     return vanished.selectExpr("id AS car_id", "plate", "model", "last_seen", "runs_missed")

@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. Joins rely on adaptive execution to split hot keys, and recording
-# the Python call site of every column expression slows down the building of wide plans.
+# No result depends on these settings.
 SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every run and every stream batch repeats the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

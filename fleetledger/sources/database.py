@@ -82,8 +82,9 @@ class Database:
         per_key = f"SELECT COUNT(*) AS copies FROM {transit} GROUP BY {_listed(key)}"
         self._execute(f"CREATE TABLE {transit} ({self._layout(columns, key)})")
         try:
-            writer = conform(rows, columns).write.format("jdbc").mode("append")
-            writer.options(**self._options(transit)).save()
+            # Without a shuffle of its own, the limit on connections would throttle earlier steps.
+            dealt = conform(rows, columns).repartition(self.connections, *key)
+            dealt.write.format("jdbc").options(**self._options(transit)).mode("append").save()
             self._execute(f"CREATE INDEX {transit}_key ON {transit} ({_listed(key)})")
             sent, most_copies = self.one_row(
                 f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key"

@@ -131,8 +131,12 @@ class Table:
 
         Does nothing once the table exists.
         """
-        if self.version == 0:
-            self._commit(0, _Layout(base=[Folder(self.spark, path).absolute()]))
+        if self.version:
+            return
+        source = Folder(self.spark, path)
+        if not source.exists():
+            raise FileNotFoundError(path)
+        self._commit(0, _Layout(base=[source.absolute()]))
 
     def compact(self) -> None:
         """Rewrite the content as a single folder."""

@@ -1,12 +1,13 @@
 import pyarrow.parquet as pq
 
 from fleetledger.cli import main
+from fleetledger.dates import CATCH_UP
 from fleetledger.plans.publish import published
-from fleetledger.schema import CAR, LEAD
+from fleetledger.schema import CAR, CLIENT, LEAD
 from fleetledger.sources.database import Database
 from tests import awkward
 from tests.pages import DAY_1, page, record
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, assert_as_stated, rows_of
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -33,3 +34,11 @@ def test_a_day_from_responses_to_reports_streams_and_the_database(spark, warehou
     pq.write_table(snapshot, tmp_path / "landing" / "first.parquet")
     main(["stream", "staging", "--landing", f"{tmp_path}/landing", "--warehouse", warehouse.root])
     assert rows_of(warehouse.staging(LEAD).read(), "id") == [(7,), (8,)]
+
+
+def test_existing_history_is_adopted_and_snapshots_are_merged_into_it(warehouse, awkward_dir):
+    folders = ["--inputs", awkward_dir, "--warehouse", warehouse.root]
+    main(["adopt", *folders])
+    main(["merge", *folders, "--run", str(CATCH_UP)])
+    assert_as_stated(warehouse.history(CLIENT).read(), awkward_dir, "ods_clients_hist")
+    assert_as_stated(warehouse.fact_fleet_usage.read(), awkward_dir, "refresh_resume_after_stop")

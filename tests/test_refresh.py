@@ -6,7 +6,7 @@ import pytest
 
 from fleetledger.analytics.funnel import status_spells
 from fleetledger.dates import CATCH_UP
-from fleetledger.plans.publish import build_marts, marts
+from fleetledger.plans.marts import build_marts, marts
 from fleetledger.plans.refresh import catch_up, refresh
 from fleetledger.plans.resume import Stopped, refresh_fleet_usage, stop_before
 from fleetledger.plans.staging import Keep
