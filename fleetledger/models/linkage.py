@@ -28,9 +28,10 @@ from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _MENTION = ["name_key", "license_key"]
-_FEATURES = [
-    f"{part}_{trait}" for part in ("name", "license") for trait in ("known", "equal", "likeness")
-]
+
+# Equality of the licenses is left out on purpose. The examples are labelled by it, so the model
+# would learn to turn down every typing error.
+_FEATURES = ["has_names", "same_name", "name_likeness", "has_licenses", "license_likeness"]
 
 
 def _with_mention(rows: DataFrame) -> DataFrame:
@@ -85,18 +86,18 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     known_as = numbered.withColumnsRenamed(
         {"name_key": "known_name", "license_key": "known_license"}
     )
-    likeness = {
-        "name": F.max(similarity("name_key", "known_name")),
-        "license": F.max(similarity("license_key", "known_license")),
-    }
+    names = F.max(similarity("name_key", "known_name"))
+    licenses = F.max(similarity("license_key", "known_license"))
     return (
         skew_safe_join(pairs, known_as, ["profile"])
         .groupBy(*_MENTION, "client_id")
         .agg(
             F.bool_or("singled_out").alias("singled_out"),
-            *(best.isNotNull().alias(f"{part}_known") for part, best in likeness.items()),
-            *(best.eqNullSafe(1).alias(f"{part}_equal") for part, best in likeness.items()),
-            *(F.zeroifnull(best).alias(f"{part}_likeness") for part, best in likeness.items()),
+            names.isNotNull().alias("has_names"),
+            names.eqNullSafe(1).alias("same_name"),
+            F.zeroifnull(names).alias("name_likeness"),
+            licenses.isNotNull().alias("has_licenses"),
+            F.zeroifnull(licenses).alias("license_likeness"),
         )
     )
 

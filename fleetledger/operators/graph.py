@@ -24,15 +24,14 @@ def follow_to_roots(
     Nodes are unique within their `scope`, and every parent that isn't a root must be a node. Each
     pass hands a node its parent's parent, which doubles the distance covered.
     """
-    moving, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
-    arrived: list[DataFrame] = []
+    links, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
     while climbing:
-        above = stack([moving, *arrived]).selectExpr(*scope, "node AS parent", "parent AS _above")
-        lifted = moving.where(~is_root).join(above, [*scope, "parent"])
-        lifted = lifted.drop("parent").withColumnRenamed("_above", "parent")
-        arrived.append(moving.where(is_root))
-        moving, climbing = scratch.hold_and_measure(lifted, F.count_if(~is_root))
-    return stack([moving, *arrived])
+        above = links.selectExpr(*scope, "node AS parent", "parent AS _grandparent")
+        lifted = links.where(~is_root).join(above, [*scope, "parent"])
+        lifted = lifted.drop("parent").withColumnRenamed("_grandparent", "parent")
+        links = stack([links.where(is_root), lifted])
+        links, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
+    return links
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

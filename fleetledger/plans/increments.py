@@ -1,12 +1,11 @@
 """Finding the part of a fact that recent changes can have affected, so the rest is left alone.
 
-`since` is the run that the fact finished last, or None if it has never been loaded. That run is
-looked at again, because it may have been repeated with more responses.
+`since` is the earliest load time that the fact may not reflect yet, or None to work out everything.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +16,17 @@ from fleetledger.operators.periods import occupied_dates
 from fleetledger.operators.rows import stack
 from fleetledger.operators.versions import current_versions
 from fleetledger.plans.facts import fleet_usage
+from fleetledger.plans.loads import last_run
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, Entity
 from fleetledger.sources.scratch import Scratch
+from fleetledger.sources.table import Table
+
+
+def unseen_since(table: Table, run_ts: datetime) -> datetime | None:
+    """Just after the table's last run, or that run itself if it is the one being repeated."""
+    finished = last_run(table)
+    return finished and min(finished + timedelta(microseconds=1), run_ts)
 
 
 def written_since(rows: DataFrame, since: datetime | None) -> DataFrame:

@@ -16,7 +16,7 @@ from fleetledger.operators.rows import run_times
 from fleetledger.operators.versions import current_versions, status_changes
 from fleetledger.plans.dictionary import refresh_dictionary
 from fleetledger.plans.facts import load_rentals, resolve_rentals
-from fleetledger.plans.increments import leads_to_relink, usage_since, written_since
+from fleetledger.plans.increments import leads_to_relink, unseen_since, usage_since, written_since
 from fleetledger.plans.loads import last_run, of_run, run_mark, upsert
 from fleetledger.plans.report import Written, report
 from fleetledger.plans.staging import Keep, load_staging
@@ -88,6 +88,7 @@ def _load_entity(
     written = [load_staging(warehouse, entity, responses, keep, run_ts)]
 
     history = warehouse.history(entity)
+    # The last run's rows are offered again, as a repeat of it couldn't revise its own versions.
     staged = written_since(warehouse.staging(entity).read(), last_run(history))
     with Scratch(warehouse.spark) as scratch:
         records = scratch.hold(staged.select(*entity.columns)).withColumn("run_ts", instant(run_ts))
@@ -96,8 +97,8 @@ def _load_entity(
 
     if entity is not LEAD:
         dimension = warehouse.dimension(entity)
-        current = current_versions(written_since(history.read(), last_run(dimension)))
-        written.append(_top_up(dimension, current, run_ts))
+        opened = written_since(history.read(), unseen_since(dimension, run_ts))
+        written.append(_top_up(dimension, current_versions(opened), run_ts))
     return written
 
 
@@ -122,7 +123,7 @@ def _load_rentals(warehouse: Warehouse, run_ts: datetime) -> Written:
     table, statuses = warehouse.fact_rentals, warehouse.dim_status.read()
     cars, clients = warehouse.dimension(CAR).read(), warehouse.dimension(CLIENT).read()
     with Scratch(warehouse.spark) as scratch:
-        leads = leads_to_relink(warehouse, last_run(table), scratch)
+        leads = leads_to_relink(warehouse, unseen_since(table, run_ts), scratch)
         resolved = resolve_rentals(leads, cars, clients, statuses)
         return Written(table.name, load_rentals(warehouse, resolved, run_ts, few=True))
 
@@ -130,15 +131,17 @@ def _load_rentals(warehouse: Warehouse, run_ts: datetime) -> Written:
 def _load_status_changes(warehouse: Warehouse, run_ts: datetime) -> Written:
     """Only a lead with a new version can have a new transition, so only those are sorted."""
     table, history = warehouse.fact_status_change, warehouse.history(LEAD)
+    opened = written_since(history.read(), unseen_since(table, run_ts))
     with Scratch(warehouse.spark) as scratch:
-        edited = scratch.hold(written_since(history.read(), last_run(table)).select("id"))
-        return _top_up(table, status_changes(history.read_matching(edited, "id")), run_ts)
+        edited = history.read_matching(scratch.hold(opened.select("id")), "id")
+        return _top_up(table, status_changes(edited), run_ts)
 
 
 def _load_fleet_usage(warehouse: Warehouse, run_ts: datetime) -> Written:
     table = warehouse.fact_fleet_usage
     with Scratch(warehouse.spark) as scratch:
-        return _top_up(table, usage_since(warehouse, last_run(table), scratch), run_ts)
+        usage = usage_since(warehouse, unseen_since(table, run_ts), scratch)
+        return _top_up(table, usage, run_ts)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, keep: Keep) -> Warehouse:

@@ -16,7 +16,8 @@ from fleetledger.sources.versions import VersionLog
 
 Marks = Mapping[str, str]
 
-_REMOVED = "_removed"
+# What a changed row carries besides the table's columns.
+_CHANGE = {"_version": "bigint", "_removed": "boolean"}
 
 
 @dataclass
@@ -75,7 +76,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        return self._overlaid(self._scan)
+        return self._overlaid(self._scan, self._mutable)
 
     def read_matching(self, batch: DataFrame, *by: str) -> DataFrame:
         """The rows whose key, or part `by` of it, occurs in the batch; null matches nothing.
@@ -84,9 +85,11 @@ class Table:
         be small, so merging one into a large table shuffles none of the table's other rows.
         """
         keys = batch.select(*(by or self.key)).distinct()
-        return self._overlaid(
-            lambda folders, columns: self._scan(folders, columns).join(keys, keys.columns, "semi")
-        ).select(*self.columns)
+
+        def scan(folders: list[str], columns: Columns) -> DataFrame:
+            return self._scan(folders, columns).join(keys, keys.columns, "left_semi")
+
+        return self._overlaid(scan, mutable="true").select(*self.columns)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make the rows the whole content, and return their number."""
@@ -102,7 +105,9 @@ class Table:
             return self.put(rows, marks)
         return self._add(conform(rows, self.columns), version, layout, layout.base, marks)
 
-    def put(self, rows: DataFrame, marks: Marks | None = None, remove: Column | None = None) -> int:
+    def put(
+        self, rows: DataFrame, marks: Marks | None = None, remove: Column | bool = False
+    ) -> int:
         """Insert or overwrite rows, at most one per key, and return how many were written.
 
         Rows for which `remove` is true take their key out of the table instead.
@@ -110,11 +115,11 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.name} has no key to overwrite rows by")
         version, layout = self._load()
-        flagged = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
+        flagged = rows.withColumns({"_version": F.lit(version + 1), "_removed": F.lit(remove)})
         if not layout.base:
-            kept = conform(flagged.where(f"{_REMOVED} IS NOT TRUE"), self.columns)
+            kept = conform(flagged.where("_removed IS NOT TRUE"), self.columns)
             return self._add(kept, version, layout, layout.base, marks)
-        changes = conform(flagged, self.columns | {_REMOVED: "boolean"})
+        changes = conform(flagged, self.columns | _CHANGE)
         count = self._add(changes, version, layout, layout.changes, marks)
         if len(layout.changes) > self._max_changes:
             self.compact()
@@ -158,25 +163,21 @@ class Table:
         paths = [folder if "/" in folder else f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _overlaid(self, scan: Callable[[list[str], Columns], DataFrame]) -> DataFrame:
+    def _overlaid(self, scan: Callable[[list[str], Columns], DataFrame], mutable: str) -> DataFrame:
+        """The base rows that no change overrides, and each changed key's newest row."""
         _, layout = self._load()
         base = scan(layout.base, self.columns)
         if not layout.changes:
             return base
-        changes = stack(
-            scan([folder], self.columns | {_REMOVED: "boolean"}).selectExpr("*", f"{age} AS _age")
-            for age, folder in enumerate(reversed(layout.changes))
-        )
+        changes = newest = scan(layout.changes, self.columns | _CHANGE)
         if len(layout.changes) > 1:
-            changes = first_per_key(changes, self.key, ["_age"])
-        changed_keys = scan(layout.changes, {name: self.columns[name] for name in self.key})
-        same_key = " AND ".join(f"base.`{name}` <=> changed.`{name}`" for name in self.key)
-        untouched = base.where(self._mutable).alias("base")
+            newest = first_per_key(changes, self.key, [F.desc("_version")])
+        same_key = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in self.key))
         return stack(
             [
-                base.where(f"NOT ({self._mutable})"),
-                untouched.join(changed_keys.alias("changed"), F.expr(same_key), "anti"),
-                changes.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED, "_age"),
+                base.where(f"NOT ({mutable})"),
+                base.where(mutable).alias("old").join(changes.alias("new"), same_key, "left_anti"),
+                newest.where("_removed IS NOT TRUE").drop(*_CHANGE),
             ]
         )
 

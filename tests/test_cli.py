@@ -12,7 +12,7 @@ from tests.support import arrow_table, assert_as_stated, rows_of
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])
-    assert "double_bookings             Pairs of live rentals" in capsys.readouterr().out
+    assert "double_bookings             Clashes for the rental desk" in capsys.readouterr().out
 
 
 def test_a_day_from_responses_to_reports_streams_and_the_database(spark, warehouse, tmp_path):
