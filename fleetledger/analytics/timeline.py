@@ -32,18 +32,14 @@ def month_start_versions(history: DataFrame) -> DataFrame:
     The months run from the one after the first load through the one after the last.
     """
     month_after = F.add_months(month_of("valid_from"), 1)
-    bounded = history.withColumn(
-        "_months",
-        overall(
-            history, F.struct(F.min(month_after).alias("low"), F.max(month_after).alias("high"))
-        ),
-    ).withColumns(
-        {
-            "_low": F.greatest(F.add_months(month_of(just_before("valid_from")), 1), "_months.low"),
-            "_high": F.least(month_of(just_before("valid_to")), "_months.high"),
-        }
+    ends = F.struct(F.min(month_after).alias("first"), F.max(month_after).alias("last"))
+    first = F.greatest(F.add_months(month_of(just_before("valid_from")), 1), "_months.first")
+    last = F.least(month_of(just_before("valid_to")), "_months.last")
+    seen = (
+        history.withColumn("_months", overall(history, ends))
+        .withColumns({"_first": first, "_last": last})
+        .select(*history.columns, F.explode(each_month("_first", "_last")).alias("as_of"))
     )
-    seen = bounded.select(*history.columns, F.explode(each_month("_low", "_high")).alias("as_of"))
     latest = first_per_key(seen, ["as_of", "id"], [F.desc("valid_from")])
     return latest.withColumn("as_of", midnight("as_of"))
 

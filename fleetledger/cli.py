@@ -147,6 +147,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetledger").setLevel(logging.INFO)
-    args.action(
-        SparkSession.getActiveSession() or start_session(f"fleetledger {args.command}"), args
-    )
+    spark = SparkSession.getActiveSession() or start_session(f"fleetledger {args.command}")
+    args.action(spark, args)

@@ -89,6 +89,10 @@ def nearest_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(exact_seconds(start, end) + F.expr("0.5BD")).cast("bigint")
 
 
+def epoch_microseconds(time: ColumnOrName) -> Column:
+    return (exact_seconds(instant(EPOCH), time) * 1_000_000).cast("bigint")
+
+
 def from_epoch(seconds: Column) -> Column:
     """Whole epoch seconds as UTC wall-clock time; null outside the years 1 to 9999."""
     known = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)

@@ -54,9 +54,8 @@ def fit_rate_card(leads: DataFrame, path: str) -> DataFrame:
         rentals = rentals.withColumn("log_price", F.log("days"))
         parts = []
         for factor, least_rentals in _FACTORS.items():
-            effects = rentals.groupBy(
-                F.lit(factor).alias("factor"), F.col(factor).alias("level")
-            ).agg(
+            level = (F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+            effects = rentals.groupBy(*level).agg(
                 F.expr("percentile_approx(ln(budget) - log_price, 0.5, 1000) AS effect"),
                 F.expr("count(*) AS rentals"),
             )
@@ -85,7 +84,8 @@ def price_new_leads(leads: DataFrame, folder: str, cutoff: datetime = TRAINING_E
 
     learnt_from = _described(leads.where(is_past)).where("budget > 0")
     usual = overall(learnt_from, F.expr("percentile_approx(double(budget), 0.5)"))
-    errors = prices.where("budget > 0").withColumn("usual", usual).agg(
+    judged = prices.where("budget > 0").withColumn("usual", usual)
+    errors = judged.agg(
         F.expr("count(*) AS leads"),
         F.expr("percentile_approx(abs(predicted_budget / budget - 1), 0.5) AS median_error"),
         F.expr("percentile_approx(abs(usual / budget - 1), 0.5) AS median_error_of_flat_guess"),

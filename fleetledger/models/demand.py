@@ -86,17 +86,16 @@ def _shares(situations: DataFrame) -> DataFrame:
     def moment(one: str, other: str) -> Column:
         return F.expr(f"coalesce(sum(double({one}) * ({other}) / (1 + level)), 0)")
 
-    bb, ll, bl = moment("booked", "booked") + 1, moment("level", "level") + 1, moment(
-        "booked", "level"
-    )
-    by, ly = moment("booked", "outcome - booked"), moment("level", "outcome - booked")
-    determinant = bb * ll - bl * bl
+    booked_square, level_square = moment("booked", "booked") + 1, moment("level", "level") + 1
+    booked_miss, level_miss = (moment(name, "outcome - booked") for name in ("booked", "level"))
+    mixed = moment("booked", "level")
+    determinant = booked_square * level_square - mixed * mixed
     return (
         situations.where("outcome IS NOT NULL")
         .groupBy("ahead")
         .agg(
-            ((by * ll - ly * bl) / determinant).alias("gain"),
-            ((ly * bb - by * bl) / determinant).alias("pickup"),
+            ((booked_miss * level_square - level_miss * mixed) / determinant).alias("gain"),
+            ((level_miss * booked_square - booked_miss * mixed) / determinant).alias("pickup"),
         )
     )
 

@@ -137,9 +137,8 @@ def link_leads(
     leads created before `cutoff`. It is judged on later leads as they were before their license was
     filled in or corrected. Model, links and quality are stored in `folder`, which must be new.
     """
-    leads = lookup(
-        current_versions(lead_history), current_versions(client_history), "license", "true"
-    )
+    clients = current_versions(client_history)
+    leads = lookup(current_versions(lead_history), clients, "license", role="true")
     with Scratch(lead_history.sparkSession) as scratch:
         leads = scratch.hold(leads.select("id", "created_at", "client_name", "license", "true_id"))
         unlinked = _with_mention(leads.where("true_id IS NULL"))

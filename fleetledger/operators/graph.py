@@ -64,9 +64,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lesser neighbours, to the least of them."""
     attached = skew_safe_join(edges, _least_parents(edges), ["node"])
-    return attached.selectExpr(
-        "IF(parent = least, node, parent) AS node", "least AS parent"
-    ).distinct()
+    moved = attached.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
+    return moved.distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

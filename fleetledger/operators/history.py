@@ -67,11 +67,8 @@ def preview_merge(history: DataFrame, records: DataFrame, tracked: Columns) -> D
     standing = current_versions(history).select(
         "id", F.col("valid_from").alias("closes_valid_from"), state.alias("_old")
     )
-    differing = F.concat_ws(
-        ",", *(
-            F.expr(f"IF(_new.`{name}` != _old.`{name}`, '{name}', NULL)")
-            for name in sorted(tracked)
-        )
+    differing = (
+        F.when(F.col("_new")[name] != F.col("_old")[name], name) for name in sorted(tracked)
     )
     known = F.col("_old").isNotNull()
     return (
@@ -79,7 +76,7 @@ def preview_merge(history: DataFrame, records: DataFrame, tracked: Columns) -> D
         .join(standing, "id", "left")
         .where("NOT _new <=> _old")
         .withColumn("kind", F.when(known, "changed").otherwise("new"))
-        .withColumn("changed_columns", F.when(known, differing))
+        .withColumn("changed_columns", F.when(known, F.concat_ws(",", *differing)))
         .drop("_old", "_new")
     )
 

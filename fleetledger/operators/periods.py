@@ -12,8 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import day_of, each_day, just_before, last_day_before, midnight
+from fleetledger.functions.times import (
+    day_of,
+    each_day,
+    epoch_microseconds,
+    last_day_before,
+    midnight,
+)
 from fleetledger.operators.joins import skew_safe_join
+from fleetledger.operators.rows import overall
 
 
 def occupied_dates(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -139,15 +146,29 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Each pair of a key's half-open periods that overlap, once, as structs `earlier` and `later`.
 
-    The later period of a pair starts inside the earlier one. So a period is only compared with
-    those running on the date that it starts, and a busy key is spread over its dates.
+    The later period of a pair starts inside the earlier one. Each period is filed under the few
+    cells that it touches on a time grid about as fine as the period is long, and each start looks
+    up its one cell on every grid in use. Periods that share a cell mostly do overlap, so the work
+    follows the number of pairs found, whether periods last seconds or decades.
     """
+    first, last = epoch_microseconds(start), epoch_microseconds(end) - 1
+    # Cells are 2^_grid microseconds wide, and each grid is 16 times coarser than the one before.
+    grid = (F.round(F.log2(last - first + 1) / 4) * 4).cast("int")
     period = F.struct(*(name for name in periods.columns if name not in key))
-    days = each_day(day_of(start), day_of(just_before(end)))
-    running = periods.select(*key, period.alias("earlier"), F.explode(days).alias("_day"))
-    starting = periods.select(*key, period.alias("later"), day_of(start).alias("_day"))
+    filed = periods.select(
+        *key, period.alias("period"), first.alias("first"), last.alias("last"), grid.alias("_grid")
+    )
+    running = filed.selectExpr(
+        *key, "period AS earlier", "_grid", "explode(sequence(first >> _grid, last >> _grid)) _cell"
+    )
+    starting = (
+        filed.withColumn("grids", overall(filed, F.collect_set("_grid")))
+        .withColumn("_grid", F.explode("grids"))
+        .selectExpr(*key, "period AS later", "_grid", "first >> _grid AS _cell")
+    )
     starts_inside = F.expr(
         f"(earlier.`{start}`, earlier.`{identity}`) < (later.`{start}`, later.`{identity}`)"
         f" AND later.`{start}` < earlier.`{end}`"
     )
-    return skew_safe_join(running, starting, [*key, "_day"], also=starts_inside).drop("_day")
+    pairs = skew_safe_join(running, starting, [*key, "_grid", "_cell"], also=starts_inside)
+    return pairs.drop("_grid", "_cell")

@@ -78,16 +78,11 @@ def running_counts(
         rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
     )
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in conditions))
     offsets = (
         sliced.groupBy(*key, "_slice")
         .agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
-        .select(
-            *key,
-            "_slice",
-            F.struct(
-                *(F.sum(name).over(earlier).alias(name) for name in conditions)
-            ).alias("_before"),
-        )
+        .select(*key, "_slice", before.alias("_before"))
     )
     within = Window.partitionBy(*key, "_slice").orderBy(*order)
     counts = {

@@ -22,5 +22,6 @@ class Close(NamedTuple):
 
 def two_closes(previous: datetime = PREVIOUS_CLOSE, current: datetime = CLOSE) -> list[Close]:
     return [
-        Close(previous, partial(versions_at, moment=previous)), Close(current, current_versions)
+        Close(previous, partial(versions_at, moment=previous)),
+        Close(current, current_versions),
     ]

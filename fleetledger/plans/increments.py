@@ -72,13 +72,11 @@ def usage_since(warehouse: Warehouse, since: datetime | None, scratch: Scratch)
         stack([edited, written_since(cars, since).selectExpr("plate", *always)])
         .where("plate IS NOT NULL")
         .groupBy("plate")
-        .agg(F.expr("unix_date(min(first_day)) AS low"), F.expr("unix_date(max(last_day)) AS high"))
+        .agg(F.min("first_day").alias("stale_from"), F.max("last_day").alias("stale_through"))
     )
     standing = occupied_dates(history.read().where("is_current"), "rental_start", "rental_end")
-    overlaps = F.expr("unix_date(first_day) <= high AND unix_date(last_day) >= low")
-    ids = scratch.hold(
-        skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps).select("id")
-    )
-    usage = fleet_usage(current_versions(history.read_matching(ids, "id")), cars)
-    within = F.expr("unix_date(usage_date) BETWEEN low AND high")
-    return skew_safe_join(usage, stale, ["plate"], "left_semi", within)
+    overlaps = F.expr("first_day <= stale_through AND last_day >= stale_from")
+    involved = skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps)
+    leads = current_versions(history.read_matching(scratch.hold(involved.select("id")), "id"))
+    within = F.expr("usage_date BETWEEN stale_from AND stale_through")
+    return skew_safe_join(fleet_usage(leads, cars), stale, ["plate"], "left_semi", within)

@@ -41,9 +41,9 @@ def refresh(
     facts once all four are done. Each table works only on what changed since its own last run.
     Runs must come in order, and the last one may be repeated.
     """
-    finished = [last_run(warehouse.history(entity)) for entity in ENTITIES]
+    finished = map(last_run, [*map(warehouse.history, ENTITIES), warehouse.fact_rentals])
     if later := [run for run in finished if run and run > run_ts]:
-        raise ValueError(f"can't load the run of {run_ts}: history has reached {max(later)}")
+        raise ValueError(f"can't load run {run_ts}: the warehouse has reached {max(later)}")
 
     responses = _around_run(responses, run_ts)
     sources = run_together(

@@ -58,7 +58,8 @@ class OwnFolder(Folder):
     """A folder under a name that was just made up, and so the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{unique_name(prefix)}")
+        self.name = unique_name(prefix)
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._system.delete(self._root, True)

@@ -182,13 +182,16 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write a new folder. Returns its name, unless it stayed empty, and the row count."""
+        """Write a new folder. Returns its name, unless it stayed empty, and the row count.
+
+        A folder is only discarded once its files, not just a metric, have shown it to be empty.
+        """
         folder, written = OwnFolder(self.spark, self.root, "rows"), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.path)
-        if not written.get["rows"]:
+        count = written.get["rows"] or self._scan([folder.name], self.columns).count()
+        if not count:
             folder.remove()
-            return [], 0
-        return [folder.path.rpartition("/")[2]], written.get["rows"]
+        return [folder.name] if count else [], count
 
     def _add(
         self, rows: DataFrame, version: int, layout: _Layout, into: list[str], marks: Marks | None

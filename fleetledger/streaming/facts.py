@@ -180,9 +180,8 @@ def follow_activity(warehouse: Warehouse, landing: Landing) -> Table:
         unseen = absent_rows(counted.read_matching(records), records, counted.key, ["record_no"])
         with Scratch(warehouse.spark) as scratch:
             edits = scratch.hold(unseen.select(*edit, "status_id", "created_at", "budget"))
-            increments = edits.groupBy(
-                hour_of("updated_at").alias("window_start"), "status_id"
-            ).agg(
+            hourly = edits.withColumn("window_start", hour_of("updated_at"))
+            increments = hourly.groupBy(*table.key).agg(
                 F.count("*").alias("edits"),
                 F.count_if(F.col("updated_at") == F.col("created_at")).alias("new_leads"),
                 total_money("budget").alias("budget"),

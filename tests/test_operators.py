@@ -12,6 +12,7 @@ from fleetledger.analytics.fleet import fleet_assignment
 from fleetledger.operators.graph import connected_components, follow_to_roots
 from fleetledger.operators.history import compact_history
 from fleetledger.operators.joins import lookup, skew_safe_join
+from fleetledger.operators.periods import overlapping_pairs
 from fleetledger.operators.ranking import running_counts, share_rank, values_at_ranks
 from fleetledger.operators.rows import first_per_key
 from fleetledger.operators.sketches import frequent_values
@@ -65,6 +66,17 @@ def test_null_keys_match_each_other_in_a_skew_safe_join(spark):
     assert rows_of(joined) == [(1, 2, 5), (2, 3, None), (None, 1, 4)]
 
 
+def test_a_crowd_of_short_periods_is_not_compared_pair_by_pair(spark):
+    def periods(ids, length):
+        start = "TIMESTAMP_NTZ '1969-12-31 12:00:00' + id * INTERVAL 1 SECOND"
+        return ids.selectExpr("'P1' plate", "id", f"{start} start", f"{start} + {length} end")
+
+    crowd = periods(spark.range(200_000), "INTERVAL 1 SECOND")
+    decade = periods(spark.range(-1, 0), "INTERVAL 3650 DAYS")
+    pairs = overlapping_pairs(crowd.union(decade), ["plate"], "start", "end", "id")
+    assert rows_of(pairs.groupBy("earlier.id").count()) == [(-1, 200_000)]
+
+
 def test_values_at_ranks_are_exact(spark):
     rng = random.Random(1)
     groups = {
