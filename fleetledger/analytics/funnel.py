@@ -164,9 +164,9 @@ def status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes(status_spells(spark, data_dir))
 
 
-def stalled_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stalled_leads(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOSE) -> DataFrame:
     """A call list: open leads that have waited longer than nine in ten finished stays.
 
     One row per lead, with its wait and the usual one for its status.
     """
-    return overdue_leads(status_spells(spark, data_dir))
+    return overdue_leads(status_spells(spark, data_dir), as_of)

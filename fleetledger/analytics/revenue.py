@@ -166,12 +166,12 @@ def top_cars_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_earning_cars(inputs.current(LEAD), inputs.current(CAR))
 
 
-def car_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_rate_monthly(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOSE) -> DataFrame:
     """How list prices moved: the time-weighted mean, range and closing price.
 
     One row per car and month in which it had a price.
     """
-    return monthly_rates(Inputs(spark, data_dir).history(CAR))
+    return monthly_rates(Inputs(spark, data_dir).history(CAR), as_of)
 
 
 def rate_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:

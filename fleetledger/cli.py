@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from fleetledger.jobs import all_jobs, purpose
+from fleetledger.jobs import all_jobs, is_dated, purpose
 from fleetledger.plans.histories import merge_snapshots
 from fleetledger.plans.marts import build_marts
 from fleetledger.plans.publish import publish
@@ -87,7 +87,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_jobs()[args.name](spark, args.inputs)
+    options = {"as_of": args.as_of} if args.as_of else {}
+    result = all_jobs()[args.name](spark, args.inputs, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=all_jobs(), metavar="name")
     command.add_argument("--inputs", required=True, help="folder of input tables, or a warehouse")
     command.add_argument("--output", help="new folder for the result; by default it is shown")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="the job's cut-off date")
     command.set_defaults(action=_run)
 
     command = commands.add_parser("adopt", help="start a warehouse from existing history, in place")
@@ -140,7 +142,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command == "run" and args.as_of and not is_dated(all_jobs()[args.name]):
+        parser.error(f"{args.name} has no cut-off date")
     if args.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:28}{purpose(job)}")

@@ -21,7 +21,9 @@ def non_empty(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or only ASCII white space."""
-    return F.coalesce(~as_column(text).rlike(r"\S"), F.lit(True))
+    text = as_column(text)
+    # White space sorts before "!", so the first byte settles it for nearly every long text.
+    return text.isNull() | ((text < "!") & ~text.rlike(r"\S"))
 
 
 def folded(text: ColumnOrName) -> Column:

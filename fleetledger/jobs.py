@@ -7,11 +7,11 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import fleetledger
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -25,10 +25,15 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
 def purpose(job: Job) -> str:
     """What the job is for, in one line."""
     return inspect.getdoc(job).partition("\n")[0]
+
+
+def is_dated(job: Job) -> bool:
+    """Whether the job takes `as_of`: the moment that it reports on, or learns up to."""
+    return "as_of" in inspect.signature(job).parameters

@@ -93,10 +93,12 @@ def price_new_leads(leads: DataFrame, folder: str, cutoff: datetime = TRAINING_E
     return Scored(prices, report_quality(errors, folder))
 
 
-def rental_budget_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_budget_model(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = TRAINING_END
+) -> DataFrame:
     """What each recent rental should cost, as a stand-in for, or a check on, its budget.
 
     One row per current lead with a rental period that was created after the training period.
     """
     leads = Inputs(spark, data_dir).current(LEAD)
-    return price_new_leads(leads, fresh_folder(spark, "rental-budget-model")).rows
+    return price_new_leads(leads, fresh_folder(spark, "rental-budget-model"), as_of).rows

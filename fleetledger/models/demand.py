@@ -143,7 +143,9 @@ def forecast_demand(
     return Scored(compared.drop("earlier"), report_quality(errors, folder))
 
 
-def fleet_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_demand_forecast(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = FORECAST_START
+) -> DataFrame:
     """Two weeks of daily rentals per car model, as forecast beforehand and as they turned out."""
     history = Inputs(spark, data_dir).history(LEAD)
-    return forecast_demand(history, fresh_folder(spark, "fleet-demand-forecast")).rows
+    return forecast_demand(history, fresh_folder(spark, "fleet-demand-forecast"), as_of).rows

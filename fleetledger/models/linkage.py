@@ -1,9 +1,9 @@
 """Finding the client of a lead whose license is missing, mistyped or outdated.
 
-A *mention* is a name and a license in their normal forms. From it come *clues*: either of them with
-a character left out, and the name with half the license. A clue that fits exactly one client makes
-that client a candidate. A clue that fits several can't tell them apart and only counts as a doubt,
-so a common name or a placeholder never pairs its leads with all its holders.
+A *mention* is a name and a license in their normal forms. From it come *clues*: the name, the
+license or both, with at most one character left out. A clue that fits exactly one client makes that
+client a candidate. A clue that fits several can't tell them apart and only counts as a doubt, so a
+common name or a placeholder never pairs its leads with all its holders.
 
 A classifier then weighs each candidate by how alike the names and the licenses are. It learns from
 leads that are linked exactly today, in every form that they were ever written, with each lead's
@@ -46,22 +46,22 @@ def _with_clues(mentions: DataFrame) -> DataFrame:
     Texts that differ by one edit, or by two swapped neighbours, are equal once at most one
     character is left out of each.
     """
-    name, code = F.col("name_key"), F.col("license_key")
-    half = F.shiftright(F.length(code), 1)
-    shortened = [name, code]
-    whole = [
-        name,
-        code,
-        F.concat(name, code),
-        F.concat(name, F.left(code, half)),
-        F.concat(name, F.right(code, half)),
+    # Each kind of clue has a part that is taken whole and one that may lose a character.
+    kinds = [
+        ("name_key", "''"),
+        ("license_key", "''"),
+        ("concat(name_key, license_key)", "''"),
+        ("''", "name_key"),
+        ("''", "license_key"),
+        ("name_key", "license_key"),
     ]
-    past_end = F.length("text") + 1
-    places = F.sequence(F.when(F.col("kind") < len(shortened), 1).otherwise(past_end), past_end)
+    parts = F.array(*(F.expr(f"struct({whole} whole, {loose} loose)") for whole, loose in kinds))
+    shortened = F.overlay("part.loose", F.lit(""), "left_out", 1)
     return (
-        mentions.select("*", F.posexplode(F.array(*shortened, *whole)).alias("kind", "text"))
-        .withColumn("left_out", F.explode(places))
-        .withColumn("clue", F.xxhash64("kind", F.overlay("text", F.lit(""), "left_out", 1)))
+        mentions.select("*", F.posexplode(parts).alias("kind", "part"))
+        .where("part.whole IS NOT NULL")
+        .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("part.loose") + 1)))
+        .withColumn("clue", F.xxhash64("kind", "part.whole", shortened))
     )
 
 
@@ -77,12 +77,15 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("clue")
         .agg(F.min("profile").alias("first"), F.max("profile").alias("last"))
     )
-    pairs = (
-        skew_safe_join(_with_clues(mentions), index, ["clue"])
+    # Clues travel with a hash of their mention in place of its text.
+    mentions = mentions.withColumn("mention", F.xxhash64(*_MENTION))
+    pointers = (
+        skew_safe_join(_with_clues(mentions).select("mention", "clue"), index, ["clue"])
         .withColumn("profile", F.explode(F.array("first", "last")))
-        .groupBy(*_MENTION, "profile")
+        .groupBy("mention", "profile")
         .agg(F.expr("bool_or(first.client_id = last.client_id) AS singled_out"))
     )
+    pairs = mentions.join(pointers, "mention")
     known_as = numbered.withColumnsRenamed(
         {"name_key": "known_name", "license_key": "known_license"}
     )
@@ -148,10 +151,12 @@ def link_leads(
             F.col("license").alias("true_license"),
             (F.col("created_at") >= instant(cutoff)).alias("held_out"),
         )
-        spellings = lead_history.join(linked, "id").groupBy(
-            "client_name", "license", "true_id", "true_license", "held_out"
+        spellings = (
+            lead_history.join(linked, "id")
+            .where("NOT (held_out AND license <=> true_license)")
+            .select("client_name", "license", "true_id", "held_out")
         )
-        examples = scratch.hold(_with_mention(spellings.agg(F.count("*").alias("versions"))))
+        examples = scratch.hold(_with_mention(spellings.distinct()))
         profiles = scratch.hold(
             _with_mention(client_history).selectExpr("id AS client_id", *_MENTION).distinct()
         )
@@ -164,8 +169,7 @@ def link_leads(
         scored = classify(pairs, f"{folder}/model", "match_probability")
         decisions = scratch.hold(_decisions(scored, threshold))
 
-        trials = examples.where("held_out AND NOT license <=> true_license")
-        figures = skew_safe_join(trials, decisions, _MENTION, "left").agg(
+        figures = skew_safe_join(examples.where("held_out"), decisions, _MENTION, "left").agg(
             F.expr("count(*) AS mentions"),
             F.expr("try_divide(count_if(client_id = true_id), count(client_id)) AS precision"),
             F.expr("try_divide(count_if(client_id = true_id), count(*)) AS recall"),
@@ -181,7 +185,9 @@ def link_leads(
         return Scored(write_and_read(links, f"{folder}/links"), report_quality(figures, folder))
 
 
-def client_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_record_linkage(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = TRAINING_END
+) -> DataFrame:
     """The likely client of each lead that has no exact link, from similar names and licenses."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "client-record-linkage")
-    return link_leads(inputs.history(LEAD), inputs.history(CLIENT), folder).rows
+    return link_leads(inputs.history(LEAD), inputs.history(CLIENT), folder, as_of).rows

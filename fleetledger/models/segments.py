@@ -76,10 +76,10 @@ def segment_renters(
     return assigned.drop("point")
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOSE) -> DataFrame:
     """Five kinds of renter for marketing, found from recency, frequency and spend.
 
     One row per license with a won lead. The segments' centres and sizes are stored.
     """
     leads = Inputs(spark, data_dir).current(LEAD)
-    return segment_renters(leads, fresh_folder(spark, "client-segments"))
+    return segment_renters(leads, fresh_folder(spark, "client-segments"), now=as_of)

@@ -152,8 +152,9 @@ def overlapping_pairs(
     follows the number of pairs found, whether periods last seconds or decades.
     """
     first, last = epoch_microseconds(start), epoch_microseconds(end) - 1
-    # Cells are 2^_grid microseconds wide, and each grid is 16 times coarser than the one before.
-    grid = (F.round(F.log2(last - first + 1) / 4) * 4).cast("int")
+    # Cells are 2^_grid microseconds wide: 2 minutes, 38 hours, 4 years and so on, either way.
+    # A period goes to the grid on which it is between a sixteenth of a cell and 64 cells long.
+    grid = F.greatest(F.floor((F.log2(last - first + 1) - 3) / 10) * 10 + 7, F.lit(0)).cast("int")
     period = F.struct(*(name for name in periods.columns if name not in key))
     filed = periods.select(
         *key, period.alias("period"), first.alias("first"), last.alias("last"), grid.alias("_grid")

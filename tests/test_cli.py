@@ -1,4 +1,7 @@
+from datetime import date
+
 import pyarrow.parquet as pq
+import pytest
 
 from fleetledger.cli import main
 from fleetledger.dates import CATCH_UP
@@ -15,6 +18,15 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "double_bookings             Clashes for the rental desk" in capsys.readouterr().out
 
 
+def test_a_dated_job_takes_its_cut_off_and_others_refuse_one(spark, awkward_dir, tmp_path):
+    options = ["--inputs", awkward_dir, "--as-of", "2025-03-01", "--output", f"{tmp_path}/out"]
+    main(["run", "car_rate_monthly", *options])
+    rates = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert {row.month_start for row in rates} == {date(2025, 2, 1)}
+    with pytest.raises(SystemExit):
+        main(["run", "double_bookings", *options])
+
+
 def test_a_day_from_responses_to_reports_streams_and_the_database(spark, warehouse, tmp_path):
     landed = [page(CAR, record(CAR, 1, plate="P1")), page(LEAD, record(LEAD, 7, plate="P1"))]
     inputs = awkward.write({"crm_responses": landed}, tmp_path)

@@ -1,11 +1,12 @@
 """Every ready-made job against the plain SQL that states its result."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from fleetledger.definitions import defined_names
-from fleetledger.jobs import all_jobs
+from fleetledger.jobs import all_jobs, purpose
 from tests.support import assert_as_stated
 
 JOBS = all_jobs()
@@ -27,3 +28,9 @@ def test_job_returns_what_its_definition_states(spark, request, name, tables):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables_returns_nothing(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
+
+
+def test_the_catalogue_lists_every_job_with_its_purpose():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    listed = re.findall(r"^\| `(\w+)` \| .+ \| (.+) \|$", catalogue, re.MULTILINE)
+    assert dict(listed) == {name: purpose(job) for name, job in JOBS.items()}
