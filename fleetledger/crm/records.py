@@ -104,9 +104,9 @@ def decode_pages(pages: DataFrame, entity: Entity, strict: bool = True) -> DataF
         f"IF(_{name} IS NOT NULL AND `{name}` IS NULL, 'unreadable_{name}', NULL)"
         for name in (*entity.required, *fallible)
     ]
-    judged = typed.withColumn("problem", F.expr(f"coalesce(problem, {', '.join(faults)})"))
+    vetted = typed.withColumn("problem", F.expr(f"coalesce(problem, {', '.join(faults)})"))
     raw = F.when(F.col("problem").isNotNull(), F.to_json("record")).alias("raw")
-    return judged.select("response_id", "run_ts", "pos", *entity.columns, "problem", raw)
+    return vetted.select("response_id", "run_ts", "pos", *entity.columns, "problem", raw)
 
 
 def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ def rejected_responses(status_responses: DataFrame) -> DataFrame:
     problem = F.when(F.col("http_status") != OK, "http_error").when(
         ~F.col("is_json"), "invalid_json"
     )
-    judged = parse_bodies(status_responses, _TREE).withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").select("run_ts", "http_status", "problem")
+    vetted = parse_bodies(status_responses, _TREE).withColumn("problem", problem)
+    return vetted.where("problem IS NOT NULL").select("run_ts", "http_status", "problem")
 
 
 def status_rows(status_responses: DataFrame) -> DataFrame:

@@ -9,6 +9,6 @@ PREVIOUS_CLOSE = datetime(2025, 8, 1)
 # When the week of snapshots that followed the close is caught up.
 CATCH_UP = datetime(2025, 9, 8)
 
-# Models learn from what was known before these moments, and are judged on what came after.
+# Models learn from what was known before these moments, and are tested on what came after.
 TRAINING_END = datetime(2025, 7, 1)
 FORECAST_START = datetime(2025, 8, 4)

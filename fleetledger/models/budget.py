@@ -84,8 +84,8 @@ def price_new_leads(leads: DataFrame, folder: str, cutoff: datetime = TRAINING_E
 
     learnt_from = _described(leads.where(is_past)).where("budget > 0")
     usual = overall(learnt_from, F.expr("percentile_approx(double(budget), 0.5)"))
-    judged = prices.where("budget > 0").withColumn("usual", usual)
-    errors = judged.agg(
+    priced = prices.where("budget > 0").withColumn("usual", usual)
+    errors = priced.agg(
         F.expr("count(*) AS leads"),
         F.expr("percentile_approx(abs(predicted_budget / budget - 1), 0.5) AS median_error"),
         F.expr("percentile_approx(abs(usual / budget - 1), 0.5) AS median_error_of_flat_guess"),

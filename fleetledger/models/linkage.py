@@ -137,7 +137,7 @@ def link_leads(
     """One row per current lead that its license doesn't link to exactly one current client.
 
     `outcome` is `linked` (with a `client_id`), `ambiguous` or `no_match`. The model learns from the
-    leads created before `cutoff`. It is judged on later leads as they were before their license was
+    leads created before `cutoff`. It is tested on later leads as they were before their license was
     filled in or corrected. Model, links and quality are stored in `folder`, which must be new.
     """
     clients = current_versions(client_history)

@@ -135,6 +135,6 @@ def status_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_win_model(
     spark: SparkSession, data_dir: str, *, as_of: datetime = TRAINING_END
 ) -> DataFrame:
-    """Each recent lead's chance of being won, judged as it first appeared, beside its outcome."""
+    """Each recent lead's chance of being won, scored as it first appeared, beside its outcome."""
     history = Inputs(spark, data_dir).history(LEAD)
     return score_new_leads(history, fresh_folder(spark, "lead-win-model"), as_of).rows

@@ -37,10 +37,10 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
     for two narrow columns and never rewritten.
     """
     newest = history.groupBy("id").agg(F.max("valid_from").alias("newest_version"))
-    judged = records.join(newest, "id", "left")
+    vetted = records.join(newest, "id", "left")
     in_time = F.expr("newest_version IS NULL OR run_ts > newest_version")
 
-    offered = judged.where(in_time).selectExpr(
+    offered = vetted.where(in_time).selectExpr(
         "id", *tracked, "run_ts AS valid_from", "run_ts AS load_date", "true AS _offered"
     )
     timeline = stack([history.where("is_current").withColumn("_offered", F.lit(False)), offered])
@@ -58,7 +58,7 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
         .withColumn("is_current", F.col("valid_to").isNull())
         .drop("_offered")
     )
-    return HistoryMerge(versions, judged.where(~in_time))
+    return HistoryMerge(versions, vetted.where(~in_time))
 
 
 def preview_merge(history: DataFrame, records: DataFrame, tracked: Columns) -> DataFrame:

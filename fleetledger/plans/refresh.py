@@ -72,7 +72,7 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, keep: Keep = Keep.FIRST) -> N
 
 
 def _around_run(responses: DataFrame, run_ts: datetime) -> DataFrame:
-    """The responses needed to judge the run's extracts, so that older bodies aren't read at all.
+    """The responses needed to check the run's extracts, so that older bodies aren't read at all.
 
     That is the run itself, unless one of its extracts straddles runs.
     """

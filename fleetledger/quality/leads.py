@@ -25,10 +25,10 @@ def period_problems(leads: DataFrame, max_days: int = 365) -> DataFrame:
         .when(end == start, "empty")
         .when(exact_seconds(start, end) > max_days * DAY_SECONDS, "too_long")
     )
-    judged = leads.select(
+    vetted = leads.select(
         F.col("id").alias("lead_id"), problem.alias("problem"), "status_id", "plate", start, end
     )
-    return judged.where("problem IS NOT NULL")
+    return vetted.where("problem IS NOT NULL")
 
 
 def _ever_held(history: DataFrame, lookup: str, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not see what they are meant to predict."""
+"""Models are tested on held-out rows, and must not see what they are meant to predict."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -170,13 +170,13 @@ def test_spoilt_licenses_are_linked_back_to_their_clients(inputs, medium_dir, tm
     history = inputs.history(LEAD).withColumn("license", spoilt)
     links, quality = link_leads(history, inputs.history(CLIENT), str(tmp_path))
     truth = {row["lead_id"]: row["client_id"] for row in stated(medium_dir, "fact_rentals")}
-    judged = [
+    trials = [
         (row.client_id, truth[row.lead_id]) for row in links.collect() if truth.get(row.lead_id)
     ]
-    right = sum(found == true for found, true in judged)
-    assert len(judged) > 500
-    assert right > 0.9 * len(judged)
-    assert right > 0.98 * sum(found is not None for found, _ in judged)
+    right = sum(found == true for found, true in trials)
+    assert len(trials) > 500
+    assert right > 0.9 * len(trials)
+    assert right > 0.98 * sum(found is not None for found, _ in trials)
     assert quality["precision"] > 0.95 and quality["recall"] > 0.8
 
 
