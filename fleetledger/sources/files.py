@@ -34,6 +34,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def contains(self, name: str) -> bool:
+        return self._system.exists(self._path_type(self._root, name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path_type(self._root, name))
         try:

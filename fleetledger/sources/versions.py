@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql import SparkSession
 from fleetledger.sources.files import Folder
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class VersionLog:
     """Numbered JSON notes in `<root>/_versions`, of which only the newest counts.
 
@@ -24,12 +29,19 @@ class VersionLog:
         return self._folder.exists()
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest note with its number; 0 and an empty note before the first write."""
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        """The newest note with its number; 0 and an empty note before the first write.
+
+        Numbers have no gaps, so a few probes find the end however many batches a stream has run.
+        """
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_free) - 1
+        return number, json.loads(self._folder.read_text(_file_name(number))) if number else {}
 
     def add(self, number: int, note: dict[str, Any]) -> None:
         """Publish a note; fails if another writer has taken the number meanwhile."""
-        self._folder.create_text(f"{number:010d}.json", json.dumps(note, indent=1))
+        self._folder.create_text(_file_name(number), json.dumps(note, indent=1))
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.contains(_file_name(number))

@@ -77,6 +77,17 @@ def test_writing_nothing_makes_no_version_unless_it_leaves_a_new_mark(table):
     assert (table.version, table.mark("run")) == (2, "2")
 
 
+def test_a_note_that_a_crash_left_unfinished_is_ignored(table):
+    notes = Path(table.root, "_versions")
+    notes.mkdir(parents=True)
+    # This note is cut off on purpose, for the test.
+    (notes / ".draft-1").write_text('{"base": [')
+    assert table.version == 0
+    for step in range(11):
+        table.append(things(table, (step, "a")))
+    assert (table.version, table.read().count()) == (11, 11)
+
+
 def test_of_two_overlapping_writers_the_slower_fails(table):
     def overtake(_):
         table.append(things(table, (1, "quick")))
