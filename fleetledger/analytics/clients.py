@@ -130,16 +130,22 @@ def identity_clusters(client_history: DataFrame) -> DataFrame:
     The ids with one identifier are linked to the least of them, not to each other, so a placeholder
     that millions share makes millions of links and not their square.
     """
-    identifiers = F.array(letters_and_digits("license"), digits("phone"), folded("email"))
-    held = client_history.select("id", F.posexplode(identifiers).alias("kind", "value"))
-    held = held.where("value IS NOT NULL").distinct()
-    shared = held.groupBy("kind", "value").agg(
-        F.min("id").alias("parent"), F.count("*").alias("ids")
+    identifiers = client_history.select(
+        "id",
+        letters_and_digits("license").alias("license"),
+        digits("phone").alias("phone"),
+        folded("email").alias("email"),
     )
-    links = skew_safe_join(held, shared.where("ids > 1"), ["kind", "value"])
     with Scratch(client_history.sparkSession) as scratch:
-        members = connected_components(links.selectExpr("id AS node", "parent"), scratch)
-        members = materialize(members.toDF("client_id", "cluster_id"), "linked-clients")
+        held = scratch.hold(identifiers).unpivot("id", None, "kind", "value").dropna()
+        shared = (
+            held.groupBy("kind", "value")
+            .agg(F.min("id").alias("parent"), F.max("id").alias("last"))
+            .where("parent < last")
+        )
+        links = skew_safe_join(held, shared, ["kind", "value"]).selectExpr("id AS node", "parent")
+        members = connected_components(links, scratch).toDF("client_id", "cluster_id")
+        members = materialize(members, "linked-clients")
 
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("others"))
     clients = (

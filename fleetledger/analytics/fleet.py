@@ -100,9 +100,8 @@ def monthly_utilization(spans: DataFrame) -> DataFrame:
 
 def clashes(rentals: DataFrame) -> DataFrame:
     """Each pair of rentals that claim the same plate at the same time."""
-    plated = rentals.where("plate != ''").select(
-        "plate", "id", "license", "rental_start", "rental_end"
-    )
+    claims = rentals.select("plate", "id", "license", "rental_start", "rental_end")
+    plated = materialize(claims.where("plate != ''"), "plate-claims")
     return overlapping_pairs(plated, ["plate"], "rental_start", "rental_end", "id").selectExpr(
         "least(earlier.id, later.id) AS lead_id_a",
         "greatest(earlier.id, later.id) AS lead_id_b",

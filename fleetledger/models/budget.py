@@ -26,7 +26,8 @@ from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 _FACTORS = {"base": 1, "car_model": 2, "length_band": 5, "account": 30}
 
 
-def _described(leads: DataFrame) -> DataFrame:
+def priceable_rentals(leads: DataFrame) -> DataFrame:
+    """The leads that have a rental period, with their started days and level of each factor."""
     days = F.ceil(exact_seconds("rental_start", "rental_end").cast("double") / DAY_SECONDS)
     return leads.where("rental_end > rental_start").select(
         F.col("id").alias("lead_id"),
@@ -47,11 +48,10 @@ def _add_effect(rentals: DataFrame, card: DataFrame, factor: str) -> DataFrame:
     return priced.withColumn("log_price", F.expr("log_price + coalesce(effect, 0)")).drop("effect")
 
 
-def fit_rate_card(leads: DataFrame, path: str) -> DataFrame:
-    """Fit the card to the leads with a positive budget, store it and return the stored copy."""
-    with Scratch(leads.sparkSession) as scratch:
-        rentals = scratch.hold(_described(leads).where("budget > 0"))
-        rentals = rentals.withColumn("log_price", F.log("days"))
+def fit_rate_card(rentals: DataFrame, path: str) -> DataFrame:
+    """Fit the card to the rentals with a positive budget, store it and return the stored copy."""
+    rentals = rentals.where("budget > 0").withColumn("log_price", F.log("days"))
+    with Scratch(rentals.sparkSession) as scratch:
         parts = []
         for factor, least_rentals in _FACTORS.items():
             level = (F.lit(factor).alias("factor"), F.col(factor).alias("level"))
@@ -64,9 +64,9 @@ def fit_rate_card(leads: DataFrame, path: str) -> DataFrame:
         return write_and_read(stack(parts), path)
 
 
-def predict_budgets(leads: DataFrame, card: DataFrame) -> DataFrame:
-    """The card's price for each lead with a rental period; its own budget and rate aren't used."""
-    rentals = _described(leads).withColumn("log_price", F.log("days"))
+def predict_budgets(rentals: DataFrame, card: DataFrame) -> DataFrame:
+    """The card's price for each rental; its own budget and daily rate aren't used."""
+    rentals = rentals.withColumn("log_price", F.log("days"))
     for factor in _FACTORS:
         rentals = _add_effect(rentals, card, factor)
     return rentals.selectExpr("lead_id", "budget", "exp(log_price) AS predicted_budget")
@@ -79,18 +79,20 @@ def price_new_leads(leads: DataFrame, folder: str, cutoff: datetime = TRAINING_E
     stored in `folder`, which must be new.
     """
     is_past = F.col("created_at") < instant(cutoff)
-    card = fit_rate_card(leads.where(is_past), f"{folder}/model")
-    prices = write_and_read(predict_budgets(leads.where(~is_past), card), f"{folder}/prices")
-
-    learnt_from = _described(leads.where(is_past)).where("budget > 0")
-    usual = overall(learnt_from, F.expr("percentile_approx(double(budget), 0.5)"))
-    priced = prices.where("budget > 0").withColumn("usual", usual)
-    errors = priced.agg(
-        F.expr("count(*) AS leads"),
-        F.expr("percentile_approx(abs(predicted_budget / budget - 1), 0.5) AS median_error"),
-        F.expr("percentile_approx(abs(usual / budget - 1), 0.5) AS median_error_of_flat_guess"),
-    )
-    return Scored(prices, report_quality(errors, folder))
+    with Scratch(leads.sparkSession) as scratch:
+        rentals = scratch.hold(priceable_rentals(leads))
+        card = fit_rate_card(rentals.where(is_past), f"{folder}/model")
+        prices = write_and_read(predict_budgets(rentals.where(~is_past), card), f"{folder}/prices")
+
+        learnt_from = rentals.where(is_past).where("budget > 0")
+        usual = overall(learnt_from, F.expr("percentile_approx(double(budget), 0.5)"))
+        known = prices.where("budget > 0").withColumn("usual", usual)
+        errors = known.agg(
+            F.expr("count(*) AS leads"),
+            F.expr("percentile_approx(abs(predicted_budget / budget - 1), 0.5) AS median_error"),
+            F.expr("percentile_approx(abs(usual / budget - 1), 0.5) AS median_error_of_flat_guess"),
+        )
+        return Scored(prices, report_quality(errors, folder))
 
 
 def rental_budget_model(

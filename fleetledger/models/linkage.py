@@ -21,7 +21,8 @@ from fleetledger.dates import TRAINING_END
 from fleetledger.functions.text import latin_code, name_key, similarity
 from fleetledger.functions.times import instant
 from fleetledger.models.common import Scored, classify, report_quality, train_classifier
-from fleetledger.operators.joins import lookup, skew_safe_join
+from fleetledger.operators.joins import lookup, never_broadcast, skew_safe_join
+from fleetledger.operators.rows import stack
 from fleetledger.operators.versions import current_versions
 from fleetledger.schema import CLIENT, LEAD
 from fleetledger.sources.inputs import Inputs
@@ -40,11 +41,11 @@ def _with_mention(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(mentions: DataFrame) -> DataFrame:
+def _with_clues(mentions: DataFrame, fuzzy: str) -> DataFrame:
     """One row per mention and hashed `clue`. A collision only adds a candidate that scores badly.
 
     Texts that differ by one edit, or by two swapped neighbours, are equal once at most one
-    character is left out of each.
+    character is left out of each. Only mentions that meet the condition `fuzzy` get such clues.
     """
     # Each kind of clue has a part that is taken whole and one that may lose a character.
     kinds = [
@@ -59,7 +60,7 @@ def _with_clues(mentions: DataFrame) -> DataFrame:
     shortened = F.overlay("part.loose", F.lit(""), "left_out", 1)
     return (
         mentions.select("*", F.posexplode(parts).alias("kind", "part"))
-        .where("part.whole IS NOT NULL")
+        .where(f"part.whole IS NOT NULL AND (part.loose = '' OR {fuzzy})")
         .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("part.loose") + 1)))
         .withColumn("clue", F.xxhash64("kind", "part.whole", shortened))
     )
@@ -71,19 +72,25 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     `singled_out` marks the candidates. For a clue that fits several clients, the first and the last
     stand in for all: they can't be linked, but they teach the classifier and raise a doubt.
     """
-    numbered = profiles.withColumn("profile", F.struct("client_id", F.hash(*_MENTION)))
+    # The high bits of a profile's number come from its client, so clients sort apart.
+    number = F.expr("(xxhash64(client_id) << 16) | (hash(name_key, license_key) & 65535)")
+    numbered = profiles.withColumn("profile", number)
     index = (
-        _with_clues(numbered)
+        _with_clues(numbered, "true")
         .groupBy("clue")
-        .agg(F.min("profile").alias("first"), F.max("profile").alias("last"))
+        .agg(
+            F.expr("array_distinct(array(min(profile), max(profile))) AS profiles"),
+            F.expr("min(client_id) = max(client_id) AS singled_out"),
+        )
     )
     # Clues travel with a hash of their mention in place of its text.
     mentions = mentions.withColumn("mention", F.xxhash64(*_MENTION))
+    asked = never_broadcast(_with_clues(mentions, "in_doubt").select("mention", "clue"))
     pointers = (
-        skew_safe_join(_with_clues(mentions).select("mention", "clue"), index, ["clue"])
-        .withColumn("profile", F.explode(F.array("first", "last")))
+        skew_safe_join(asked, index, ["clue"])
+        .withColumn("profile", F.explode("profiles"))
         .groupBy("mention", "profile")
-        .agg(F.expr("bool_or(first.client_id = last.client_id) AS singled_out"))
+        .agg(F.bool_or("singled_out").alias("singled_out"))
     )
     pairs = mentions.join(pointers, "mention")
     known_as = numbered.withColumnsRenamed(
@@ -127,6 +134,29 @@ def _decisions(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _examples(lead_history: DataFrame, leads: DataFrame, cutoff: datetime) -> DataFrame:
+    """Every mention that a lead with a known client `true_id` has ever had.
+
+    `in_doubt` marks those of leads that once lacked the right license. Of leads created since the
+    cut-off, only the mentions without it are kept, as `held_out` trials.
+    """
+    linked = leads.where("true_id IS NOT NULL").select(
+        "id",
+        "true_id",
+        F.col("license").alias("true_license"),
+        (F.col("created_at") >= instant(cutoff)).alias("held_out"),
+    )
+    is_off = F.expr("NOT license <=> true_license")
+    spellings = (
+        lead_history.join(linked, "id")
+        .withColumn("in_doubt", F.max(is_off).over(Window.partitionBy("id")))
+        .where(is_off | ~F.col("held_out"))
+        .groupBy("client_name", "license", "true_id", "held_out")
+        .agg(F.max("in_doubt").alias("in_doubt"))
+    )
+    return _with_mention(spellings)
+
+
 def link_leads(
     lead_history: DataFrame,
     client_history: DataFrame,
@@ -145,22 +175,15 @@ def link_leads(
     with Scratch(lead_history.sparkSession) as scratch:
         leads = scratch.hold(leads.select("id", "created_at", "client_name", "license", "true_id"))
         unlinked = _with_mention(leads.where("true_id IS NULL"))
-        linked = leads.where("true_id IS NOT NULL").select(
-            "id",
-            "true_id",
-            F.col("license").alias("true_license"),
-            (F.col("created_at") >= instant(cutoff)).alias("held_out"),
-        )
-        spellings = (
-            lead_history.join(linked, "id")
-            .where("NOT (held_out AND license <=> true_license)")
-            .select("client_name", "license", "true_id", "held_out")
-        )
-        examples = scratch.hold(_with_mention(spellings.distinct()))
+        examples = scratch.hold(_examples(lead_history, leads, cutoff))
         profiles = scratch.hold(
             _with_mention(client_history).selectExpr("id AS client_id", *_MENTION).distinct()
         )
-        mentions = unlinked.select(*_MENTION).union(examples.select(*_MENTION)).distinct()
+        mentions = (
+            stack([unlinked.withColumn("in_doubt", F.lit(True)), examples])
+            .groupBy(*_MENTION)
+            .agg(F.max("in_doubt").alias("in_doubt"))
+        )
         pairs = scratch.hold(_compared_pairs(mentions, profiles))
 
         lessons = skew_safe_join(examples.where("NOT held_out"), pairs, _MENTION)

@@ -22,21 +22,27 @@ def skew_safe_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. A side that was just grouped by the key, as lookup
-    tables are, breaks that silently. Joining on a struct of the key gives the join shuffles of its
-    own, and still lets Spark broadcast a side that it has measured to be small.
+    tables are, breaks that silently. A null-safe comparison is partitioned differently, so the join
+    gets shuffles of its own. Spark may still broadcast a side that it has measured to be small.
 
     Null keys match each other, so leave them out of one side if they shouldn't. `also` is a further
     condition on the pair. The result has the key columns of `left`.
     """
     renamed = {name: f"_right_{name}" for name in key}
-    own = ", ".join(f"`{name}`" for name in key)
-    other = ", ".join(f"`{alias}` AS `{name}`" for name, alias in renamed.items())
-    condition = F.expr(f"struct({own}) = struct({other})")
+    condition = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items()))
     if also is not None:
         condition &= also
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Make the next join of these rows a sort-merge join.
+
+    Spark takes exploded rows to be as few as they were before, so its size check can't be trusted.
+    """
+    return exploded.hint("merge")
+
+
 def holders(dimension: DataFrame, key: str, role: str, take: Sequence[str] = ()) -> DataFrame:
     """For each non-empty key: `<role>_matches` rows hold it, and `<role>_id` if that is one.
 

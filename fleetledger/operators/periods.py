@@ -19,7 +19,7 @@ from fleetledger.functions.times import (
     last_day_before,
     midnight,
 )
-from fleetledger.operators.joins import skew_safe_join
+from fleetledger.operators.joins import never_broadcast, skew_safe_join
 from fleetledger.operators.rows import overall
 
 
@@ -171,5 +171,6 @@ def overlapping_pairs(
         f"(earlier.`{start}`, earlier.`{identity}`) < (later.`{start}`, later.`{identity}`)"
         f" AND later.`{start}` < earlier.`{end}`"
     )
-    pairs = skew_safe_join(running, starting, [*key, "_grid", "_cell"], also=starts_inside)
+    cell = [*key, "_grid", "_cell"]
+    pairs = skew_safe_join(running, never_broadcast(starting), cell, also=starts_inside)
     return pairs.drop("_grid", "_cell")

@@ -52,13 +52,18 @@ def status_changes(lead_history: DataFrame) -> DataFrame:
     the true time in a status. `from_model` is the car model of the previous version.
     """
     order = version_order()
-    steps = lead_history.select(
+    previous = {
+        "from_status_id": F.lag("status_id").over(order),
+        "from_model": F.lag("model").over(order),
+        "previous_from": F.lag("valid_from").over(order),
+    }
+    steps = lead_history.withColumns(previous).select(
         F.col("id").alias("lead_id"),
         F.col("valid_from").alias("change_ts"),
-        F.lag("status_id").over(order).alias("from_status_id"),
+        "from_status_id",
         F.col("status_id").alias("to_status_id"),
-        nearest_seconds(F.lag("valid_from").over(order), "valid_from").alias("dwell_seconds"),
-        F.lag("model").over(order).alias("from_model"),
+        nearest_seconds("previous_from", "valid_from").alias("dwell_seconds"),
+        "from_model",
     )
     return steps.where("from_status_id IS NOT NULL AND NOT from_status_id <=> to_status_id")
 

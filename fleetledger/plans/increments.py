@@ -15,7 +15,7 @@ from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.periods import occupied_dates
 from fleetledger.operators.rows import stack
 from fleetledger.operators.versions import current_versions
-from fleetledger.plans.facts import fleet_usage
+from fleetledger.plans.facts import count_usage, fleet_usage
 from fleetledger.plans.loads import last_run
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, Entity
@@ -78,5 +78,9 @@ def usage_since(warehouse: Warehouse, since: datetime | None, scratch: Scratch)
     overlaps = F.expr("first_day <= stale_through AND last_day >= stale_from")
     involved = skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps)
     leads = current_versions(history.read_matching(scratch.hold(involved.select("id")), "id"))
-    within = F.expr("usage_date BETWEEN stale_from AND stale_through")
-    return skew_safe_join(fleet_usage(leads, cars), stale, ["plate"], "left_semi", within)
+    dated = skew_safe_join(occupied_dates(leads, "rental_start", "rental_end"), stale, ["plate"])
+    clipped = {
+        "first_day": F.greatest("first_day", "stale_from"),
+        "last_day": F.least("last_day", "stale_through"),
+    }
+    return count_usage(dated.where(overlaps).withColumns(clipped), cars)

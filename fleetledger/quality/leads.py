@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import latin_code, one_edit_patterns
 from fleetledger.functions.times import DAY_SECONDS, exact_seconds
 from fleetledger.functions.values import total_money
-from fleetledger.operators.joins import skew_safe_join
+from fleetledger.operators.joins import never_broadcast, skew_safe_join
 from fleetledger.operators.rows import computed_once, first_per_key, stack
 from fleetledger.schema import CAR, CLIENT, LEAD
 from fleetledger.sources.inputs import Inputs
@@ -99,7 +99,7 @@ def suggest_cars(leads: DataFrame, cars: DataFrame) -> DataFrame:
         typed.select("normalised")
         .distinct()
         .withColumn("pattern", F.explode(one_edit_patterns("normalised")))
-        .join(fleet, "pattern")
+        .join(never_broadcast(fleet), "pattern")
         .drop("pattern")
         .repartition("normalised")
         .distinct()
