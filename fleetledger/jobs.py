@@ -1,4 +1,4 @@
-"""The ready-made jobs: every public function of the library that takes `(spark, data_dir)`."""
+"""The warehouse's ready-made jobs: its public functions that take `(spark, data_dir)`."""
 
 from __future__ import annotations
 
@@ -9,15 +9,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import fleetledger
+from fleetledger import analytics, crm, models, plans, quality, sources, streaming
 
 Job = Callable[..., DataFrame]
 
+_PACKAGES = (analytics, crm, models, plans, quality, sources, streaming)
+
 
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, in the order of their modules."""
-    found = pkgutil.walk_packages(fleetledger.__path__, f"{fleetledger.__name__}.")
-    modules = (importlib.import_module(info.name) for info in found if "._" not in info.name)
+    modules = (
+        importlib.import_module(info.name)
+        for package in _PACKAGES
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in modules
