@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetledger.llm import language, licenses, packing, pii, quality, urls
+from fleetledger.llm.decontamination import decontaminate
+from fleetledger.llm.extraction import extract_text
 from fleetledger.llm.jaccard import near_duplicate_groups
 from fleetledger.llm.repeats import remove_repeats
 from fleetledger.llm.tables import read
+from fleetledger.sources.scratch import fresh_folder
+
+SITE_RULES = [
+    urls.site_rule(urls.BLOCK, "net", "/"),
+    urls.site_rule(urls.ALLOW, "example.net", "/en/"),
+    urls.site_rule(urls.BLOCK, "example.com", "/de/"),
+    urls.site_rule(urls.ALLOW, "org", "/fr/"),
+]
+DOCUMENT_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024, fill_from=16)
+CHAT_LIMITS = packing.Limits(tokens=1024, segments=8, loss_tokens=768)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +37,129 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(removed) AS bigint) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from benchmark items, and whether that is too many."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return decontaminate(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS bigint) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents that the language model doesn't learn from."""
+    return F.expr("crc32(CAST(doc_id AS string)) % 4 <=> 2")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that hasn't seen the held-out quarter."""
+    docs = read(spark, data_dir, "documents").withColumn("held_out", is_held_out())
+    model = language.train(docs.where("NOT held_out"))
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's plain identifiers, and the spans of all of them."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = pii.redact(read(spark, data_dir, "documents"))
+    return found.withColumn("plain", F.expr("filter(pii_spans, s -> NOT s.disguised)")).selectExpr(
+        "doc_id",
+        *(
+            f"CAST(size(filter(plain, s -> s.kind = '{kind}')) AS bigint) AS n_{kind}"
+            for kind in pii.DETECTORS
+        ),
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('pii_spans')} AS spans",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the site rules or else by the list of unwanted patterns."""
+    judged = urls.judge_urls(read(spark, data_dir, "pages"), [*SITE_RULES, *urls.UNWANTED])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_text(read(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS bigint) AS n_chars", "n_template_blocks"
+    )
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read(spark, data_dir, "documents")
+    return quality.write_ledger(docs, fresh_folder(spark, "quality-ledger"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measurements, and its fate under the base and the current policy."""
+    return quality.apply_policy(_ledger(spark, data_dir)).select(
+        "doc_id",
+        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        (~quality.BASE_POLICY.keeps(F.col("failures"))).alias("base_failed"),
+        *["kept", "policy_version", "failures"],
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality rule removes that no other rule of its policy would."""
+    policies = [quality.BASE_POLICY, quality.CURRENT_POLICY]
+    return quality.ablations(_ledger(spark, data_dir), policies)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a family of licence terms, and all the licences found in it."""
+    families = [notice.label for notice in licenses.FAMILIES]
+    base = F.filter("licenses", lambda match: match.label.isin(families))
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    return found.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(base) AS bigint) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_distinct(licenses.label)), ',') AS labels",
+        "coalesce(array_max(licenses.score), 0D) AS score",
+    )
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Pack the documents, and list each piece with its place and a checksum of its ids there."""
+    sequences = packing.pack(packing.document_examples(docs), DOCUMENT_LIMITS)
+    return sequences.selectExpr("sequence_id", "input_ids", "inline(pieces)").selectExpr(
+        "example_id AS doc_id",
+        "start",
+        "length",
+        "crc32(substring(input_ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
+        "example_tokens AS doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    return document_pieces(read(spark, data_dir, "documents"))
+
+
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each sequence of packed conversations is, in tokens, segments and loss."""
+    examples = packing.chat_examples(read(spark, data_dir, "conversations"))
+    return packing.pack(examples, CHAT_LIMITS).selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "CAST(size(pieces) AS bigint) AS n_segments",
+        "n_loss_tokens",
+        "crc32(input_ids) AS ids_crc32",
+    )

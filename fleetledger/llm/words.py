@@ -41,6 +41,10 @@ class Texts:
     def __getitem__(self, row: int) -> bytes:
         return self.data[self.bounds[row] : self.bounds[row + 1]]
 
+    def decoded(self) -> list[str]:
+        """The texts as strings; bytes that aren't UTF-8 become the replacement character."""
+        return [self[row].decode(errors="replace") for row in range(len(self))]
+
     def lowered(self) -> Texts:
         """With A-Z in lower case. Nothing moves."""
         return Texts(self.data.lower(), self.bounds)

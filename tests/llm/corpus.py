@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow.parquet as pq
 
-from tests.support import frame
+from fleetledger.llm.tables import SCHEMAS
+from tests.support import arrow_table, frame
 
 DOCS = {"doc_id": "bigint", "text": "string"}
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ra", "té", "vo", "zu", "bi", "ño", "pe"]
@@ -40,3 +42,15 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def sample_rows(data_dir, table, *columns):
     rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
+
+
+def write_tables(folder, **rows):
+    """A data folder with the given rows in some tables, and none in the others."""
+    for table, schema in SCHEMAS.items():
+        columns = dict(column.split() for column in schema.split(","))
+        pq.write_table(arrow_table(columns, rows.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def plain_words(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
