@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.rows import computed_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unfit",
 }
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_FRACTION = (
+    r"(?<![\w.+-])(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+
 
-def parse_bodies(responses: DataFrame, layout: str) -> DataFrame:
-    """Replace `body` with `content`, a value of the SQL type `layout`, and two flags.
+def parse_bodies(responses: DataFrame, members: str) -> DataFrame:
+    """Replace `body` with `content`, an object with the declared `members`, and two more columns.
 
     `is_json` is false for a body that is cut off or otherwise broken; its `content` is null, even
-    where a part could be read. `fits_layout` is false if some member had an unexpected type.
+    where a part could be read. `misfit` is the text of a sound body in which some member had an
+    unexpected type, else null. A number read as a string keeps its digits exactly.
     """
-    # Spark's parser stops after the first value. A member placed after the body is reached only if
-    # the body is exactly one complete value.
-    enclosed = F.concat(F.lit('{"content":'), "body", F.lit(',"_closed":true}'))
-    parsed = F.from_json(enclosed, f"content {layout}, _closed boolean, _unfit string", _STRICT)
     kept = [name for name in responses.columns if name != "body"]
-    is_json = "_closed IS TRUE AND (_unfit IS NULL OR try_parse_json(_unfit) IS NOT NULL)"
-    # Filters can't be pushed through a generator, so none of them repeats the parse.
-    return responses.select(*kept, F.inline(F.array(parsed))).selectExpr(
+    sealed = responses.withColumn("_seal", F.xxhash64("body").cast("string"))
+    layout = f"struct<{members}, _seal string>"
+    typed = _parts(_enclosed(F.col("body")), layout)
+    again = F.when(F.col("_typed._unfit").isNotNull(), _parts(F.col("_typed._unfit"), "string"))
+    parsed = computed_once(computed_once(sealed, "_typed", typed), "_raw", again)
+    fits = F.expr("_raw IS NULL AND get(_typed.parts, 1)._seal <=> _seal")
+    misfit = F.when(F.get("_raw.parts", 1) == _last_part(), F.get("_raw.parts", 0))
+    content = F.when(fits, F.get("_typed.parts", 0)).otherwise(F.from_json(misfit, layout))
+    return parsed.select(
         *kept,
-        f"{is_json} AS is_json",
-        "_unfit IS NULL AS fits_layout",
-        f"IF({is_json}, content, NULL) AS content",
+        (fits | misfit.isNotNull()).alias("is_json"),
+        misfit.alias("misfit"),
+        content.alias("content"),
     )
+
+
+def _enclosed(body: Column) -> Column:
+    """The body as the first of two parts of a list, and its fractions in quotes.
+
+    Spark's parser stops after one value. The second part holds a hash of the body, so it comes
+    second only if the body is exactly one complete value. Unquoted fractions would pass through
+    a double.
+    """
+    exact = F.regexp_replace(body, f"{_STRING}|{_FRACTION}", '"$1$2"')
+    return F.concat(F.lit('{"parts":['), exact, F.lit(","), _last_part(), F.lit("]}"))
+
+
+def _last_part() -> Column:
+    return F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+
+
+def _parts(enclosed: Column, kind: str) -> Column:
+    return F.from_json(enclosed, f"parts array<{kind}>, _unfit string", _STRICT)

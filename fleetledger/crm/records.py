@@ -10,38 +10,58 @@ from pyspark.sql import functions as F
 from fleetledger.crm.bodies import parse_bodies
 from fleetledger.crm.extracts import has_data
 from fleetledger.functions.values import read_as
-from fleetledger.schema import LEAD, MONEY, Entity, ddl
+from fleetledger.operators.rows import computed_once
+from fleetledger.schema import LEAD, Entity, ddl
 from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import materialize
 
 FIELDS = "custom_fields_values"
 
-# Members are read as text, so that one odd value spoils neither its record nor its page. The price
-# is not, because a JSON number passes through a double on its way to text.
-_RECORD = {
-    "id": "string",
-    "name": "string",
-    "status_id": "string",
-    "created_at": "string",
-    "updated_at": "string",
-    "price": MONEY,
-    FIELDS: "array<struct<field_id bigint, values array<struct<value string>>>>",
-}
-_LIST = f"array<struct<{ddl(_RECORD)}>>"
-_PAGE = f"struct<_embedded struct<elements {_LIST}, leads {_LIST}>>"
+# Every value is read as text, so that an odd one spoils neither its record nor its page.
+_MEMBERS = ddl(
+    dict.fromkeys(["id", "name", "status_id", "created_at", "updated_at", "price"], "string")
+)
+_ENTRY = "struct<field_id bigint, values array<struct<value string>>>"
+_LIST = f"array<struct<{_MEMBERS}, {FIELDS} array<{_ENTRY}>>>"
 
 _ORIGIN = ("response_id", "endpoint", "run_ts")
 
 
-def _record_list() -> Column:
-    endpoint, embedded = F.col("endpoint"), F.col("content._embedded")
+def _page(kind: str) -> str:
+    return f"_embedded struct<elements {kind}, leads {kind}>"
+
+
+def _own_list(page: Column) -> Column:
+    endpoint, embedded = F.col("endpoint"), page["_embedded"]
     catalog = F.when(endpoint.startswith("catalog_"), embedded["elements"])
     return catalog.when(endpoint.startswith("leads_"), embedded["leads"])
 
 
+def _one_by_one(texts: Column, members: str, *deeper: tuple[str, str]) -> Column:
+    """Parse each text of a list alone, and likewise the lists in it: pairs of name and members."""
+    if not deeper:
+        return F.transform(texts, lambda text: F.from_json(text, members))
+    (name, inner), *rest = deeper
+    return F.transform(
+        _one_by_one(texts, f"{members}, {name} array<string>"),
+        lambda item: item.withField(name, _one_by_one(item[name], inner, *rest)),
+    )
+
+
+def _record_list() -> Column:
+    """A parsed page's records.
+
+    Spark gives up on a whole list if one element has the wrong type, so a page with such an element
+    is read again element by element. An odd element then has nothing but nulls.
+    """
+    raw = _own_list(F.from_json("misfit", _page("array<string>")))
+    salvaged = _one_by_one(raw, _MEMBERS, (FIELDS, "field_id bigint"), ("values", "value string"))
+    return F.when(F.col("misfit").isNull(), _own_list(F.col("content"))).otherwise(salvaged)
+
+
 def raw_records(responses: DataFrame) -> DataFrame:
     """One row per record of each sound page: its response, its place `pos` and its members."""
-    pages = parse_bodies(responses.where(has_data()), _PAGE)
+    pages = parse_bodies(responses.where(has_data()), _page(_LIST))
     records = pages.select(*_ORIGIN, F.posexplode(_record_list()).alias("pos", "record"))
     return records.select(*_ORIGIN, "pos", "record.*")
 
@@ -69,7 +89,7 @@ def pivot_fields(
 def raw_texts(entity: Entity) -> dict[str, Column]:
     """The text that a raw record holds for each column of the entity."""
     members = {"id": "id", **entity.members}
-    texts = {name: F.col(member).cast("string") for name, member in members.items()}
+    texts = {name: F.col(member) for name, member in members.items()}
     return texts | {name: custom_field(fid) for fid, name in entity.custom_fields.items()}
 
 
@@ -82,12 +102,13 @@ def decode_pages(pages: DataFrame, entity: Entity, strict: bool = True) -> DataF
     """
     texts = raw_texts(entity)
     page_problem = F.when(~F.col("is_json"), "invalid_json").when(
-        ~F.col("fits_layout") & _record_list().isNull(), "unexpected_layout"
+        F.expr("misfit IS NOT NULL AND records IS NULL"), "unexpected_layout"
     )
     records = (
-        parse_bodies(pages, _PAGE)
+        parse_bodies(pages, _page(_LIST))
+        .transform(computed_once, "records", _record_list())
         .withColumn("problem", page_problem)
-        .select(*_ORIGIN, "problem", F.posexplode_outer(_record_list()).alias("pos", "record"))
+        .select(*_ORIGIN, "problem", F.posexplode_outer("records").alias("pos", "record"))
         .where("pos IS NOT NULL OR problem IS NOT NULL")
     )
     kept = ["response_id", "run_ts", "pos", "problem", "record"]

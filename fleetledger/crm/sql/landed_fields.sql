@@ -7,7 +7,7 @@ WITH entries AS (
     SELECT response_id, pos,
            (entry ->> 'field_id')::BIGINT AS field_id,
            entry ->> '$.values[0].value' AS text,
-           CASE WHEN regexp_full_match(text, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+           CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN TRY_CAST(text AS DECIMAL(38, 6)) END AS number,
            CASE WHEN trunc(number) BETWEEN -62135596800 AND 253402300799
                 THEN make_timestamp(trunc(number)::BIGINT * 1000000) END AS moment

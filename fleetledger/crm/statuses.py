@@ -13,7 +13,7 @@ from fleetledger.sources.scratch import materialize
 
 _STATUS = "struct<id string, name string, sort string, is_archive variant>"
 _FUNNEL = f"struct<id string, name string, _embedded struct<statuses array<{_STATUS}>>>"
-_TREE = f"struct<_embedded struct<pipelines array<{_FUNNEL}>>>"
+_TREE = f"_embedded struct<pipelines array<{_FUNNEL}>>"
 
 
 def rejected_responses(status_responses: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from fleetledger.functions.columns import ColumnOrName, as_column
 from fleetledger.functions.times import day_of, from_epoch
 from fleetledger.schema import MONEY, TIME
 
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 _QUOTED_RATE = r"(?i)\A([0-9]{1,12}(?:\.[0-9]{1,6})?)(?:/day)?\z"
 
 
 def is_number(text: ColumnOrName) -> Column:
-    """Whether the text is a number the way JSON writes one."""
+    """Whether the text is a decimal number, with or without sign, fraction and exponent."""
     return as_column(text).rlike(_NUMBER)
 
 

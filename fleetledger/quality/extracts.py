@@ -25,7 +25,7 @@ def summarise_extracts(responses: DataFrame) -> DataFrame:
     flagged = responses.withColumns({"has_data": has_data(), "ends": ends_extract()})
     first_error = F.when(is_error(), F.struct("response_id", "http_status"))
     pages = materialize(
-        parse_bodies(flagged, "struct<_page string>")
+        parse_bodies(flagged, "_page string")
         .groupBy(*EXTRACT, "page")
         .agg(
             F.min("run_ts").alias("run_ts"),

@@ -76,7 +76,19 @@ def assert_as_stated(result, data_dir, name):
     assert rows_of(result) == tolerant
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result):
-    """The physical plan that Spark ended up running."""
+    """The physical plan that Spark ended up running, without any (sub)query's initial plan."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    kept, skipped_from = [], None
+    for line in plan_of(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if "== Initial Plan" in line and (skipped_from is None or depth <= skipped_from):
+            skipped_from = depth
+        elif skipped_from is None or depth <= skipped_from:
+            skipped_from = None
+            kept.append(line)
+    return "\n".join(kept)

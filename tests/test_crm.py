@@ -73,7 +73,14 @@ def test_one_bad_record_does_not_spoil_its_page(spark):
         ('{"_embedded":{"elements":[{"id":1}]}', "invalid_json"),
         ('{"_embedded":{"elements":[{"id":1}]}} and more', "invalid_json"),
         ("{'_embedded':{'elements':[{'id':1}]}}", "invalid_json"),
+        ('{"_embedded":{"elements":[{"id":1}]}},"x":1', "invalid_json"),
+        ('{"_embedded":{"elements":[{"id":1}]}},{}', "invalid_json"),
+        ('{"_embedded":{"elements":[{"id":1}]}}],"x":[1', "invalid_json"),
+        ('{"_embedded":{"elements":[{"id":01.5}]}}', "invalid_json"),
+        ('{"_embedded":{"elements":[{1.5:1}]}}', "invalid_json"),
+        ('{"_embedded":{"elements":[5,{"id":1}]}', "invalid_json"),
         ('{"_embedded":{"elements":"none"}}', "unexpected_layout"),
+        ("[1.5]", "unexpected_layout"),
     ],
 )
 def test_a_broken_page_gives_no_records(spark, body, problem):
@@ -87,10 +94,45 @@ def test_a_price_keeps_all_its_digits(spark):
     assert rows_of(decoded, "budget") == [(Decimal("123456789012345.678901"),)]
 
 
+def test_numbers_are_kept_as_written_and_a_comma_is_no_digit_group(spark):
+    def raw(price, field_id, value):
+        fields = f'[{{"field_id":{field_id},"values":[{{"value":{value}}}]}}]'
+        return f'{{"id":1,"name":"a \\" 1.5,","price":{price},"custom_fields_values":{fields}}}'
+
+    listed = ",".join([raw('"2500,50"', 884381, "12345678.5"), raw("25e-1", 884381, "0.0005")])
+    leads = frame(spark, RESPONSE, [response(LEAD, f'{{"_embedded":{{"leads":[{listed}]}}}}')])
+    assert rows_of(decode_pages(leads, LEAD), "pos", "name", "budget", "dailyrate") == [
+        (0, 'a " 1.5,', None, "12345678.5"),
+        (1, 'a " 1.5,', Decimal("2.5"), "0.0005"),
+    ]
+    listed = ",".join(raw(0, 883393, rate) for rate in ('".5"', '"+2021"', "99999999999.999999"))
+    cars = frame(spark, RESPONSE, [response(CAR, f'{{"_embedded":{{"elements":[{listed},5]}}}}')])
+    rates = [Decimal("0.5"), 2021, Decimal("99999999999.999999"), None]
+    assert rows_of(decode_pages(cars, CAR), "pos", "dailyrate") == list(enumerate(rates))
+
+
+def test_an_odd_list_element_does_not_spoil_its_neighbours(spark):
+    mixed = record(CAR, 2, color="red", plate="P2")
+    mixed["custom_fields_values"][0]["values"].append("odd")
+    mixed["custom_fields_values"].insert(1, 7)
+    odd = page(CAR, record(CAR, 1, color="blue"), 5, mixed, [], {"id": 3, "custom_fields_values": 1})
+    odd["body"] = odd["body"].replace('{"id": 1,', '{"id": 0, "id": 1,')
+    decoded = decode_pages(frame(spark, RESPONSE, [odd]), CAR)
+    assert rows_of(decoded, "pos", "id", "color", "plate", "problem") == [
+        (0, 1, "blue", None, None),
+        (1, None, None, None, "missing_id"),
+        (2, 2, "red", "P2", None),
+        (3, None, None, None, "missing_id"),
+        (4, 3, None, None, None),
+    ]
+
+
 def test_decoding_parses_each_body_once_and_does_not_shuffle(awkward_inputs):
     plan = final_plan(decode_pages(awkward_inputs.responses(), LEAD).where("problem IS NULL"))
-    assert plan.count("from_json") == 1
-    assert "Exchange" not in plan
+    # The plan's other parses read only the text of a page that didn't fit the layout.
+    parses_of_bodies = [line for line in plan.splitlines() if "from_json" in line and "body#" in line]
+    assert [line.count("from_json") for line in parses_of_bodies] == [1]
+    assert "Exchange" not in plan and "Python" not in plan
 
 
 def test_statuses_take_their_funnel_but_not_its_archive_flag(spark):
