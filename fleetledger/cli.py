@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 from fleetledger.jobs import all_jobs, is_dated, purpose
 from fleetledger.plans.histories import merge_snapshots
+from fleetledger.plans.layers import Layer, refresh_layer
 from fleetledger.plans.marts import build_marts
 from fleetledger.plans.publish import publish
 from fleetledger.plans.refresh import catch_up, refresh
 from fleetledger.plans.report import Written, report
-from fleetledger.plans.staging import Keep
+from fleetledger.plans.rollback import roll_back
+from fleetledger.plans.staging import Keep, load_record_files
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, ENTITIES
 from fleetledger.session import start_session
@@ -26,6 +28,8 @@ from fleetledger.sources.table import Table
 from fleetledger.streaming import entities, facts
 from fleetledger.streaming.landing import Landing
 
+_ENTITIES = {f"{entity.name}s": entity for entity in ENTITIES}
+
 # Each stream as a function of its warehouse, its landing folder and the history that it looks up.
 _STREAMS: dict[str, Callable[[Warehouse, Landing, Inputs], Table]] = {
     "staging": lambda warehouse, landing, _: entities.follow_staging(warehouse, landing),
@@ -49,9 +53,23 @@ _CREDENTIALS = {"user": "FLEETLEDGER_DB_USER", "password": "FLEETLEDGER_DB_PASSW
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
-    for table in (*map(warehouse.history, ENTITIES), warehouse.status_dict):
-        table.start_from(inputs.path(table.name))
+    Warehouse(spark, args.warehouse).adopt(Inputs(spark, args.inputs))
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    written = load_record_files(warehouse, _ENTITIES[args.entity], args.files, args.run)
+    report(warehouse, args.run, [written])
+
+
+def _layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    responses = Inputs(spark, args.inputs).status_responses() if args.inputs else None
+    refresh_layer(Warehouse(spark, args.warehouse), Layer(args.name), args.run, responses)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    touched = roll_back(Warehouse(spark, args.warehouse), args.cut)
+    touched.groupBy("table_name", "action").count().show(50, truncate=False)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,6 +130,25 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", required=True)
     command.set_defaults(action=_adopt)
 
+    command = commands.add_parser("stage", help="load JSON files of flat records into staging")
+    command.add_argument("entity", choices=_ENTITIES)
+    command.add_argument("files", nargs="+", help="files, or folders of them")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--run", required=True, type=datetime.fromisoformat, help="load time")
+    command.set_defaults(action=_stage)
+
+    command = commands.add_parser("layer", help="refresh one layer from the tables below it")
+    command.add_argument("name", choices=[layer.value for layer in Layer])
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--run", required=True, type=datetime.fromisoformat, help="load time")
+    command.add_argument("--inputs", help="folder with the status responses, for the dictionary")
+    command.set_defaults(action=_layer)
+
+    command = commands.add_parser("rollback", help="undo all loads from some moment on")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--cut", required=True, type=datetime.fromisoformat)
+    command.set_defaults(action=_rollback)
+
     command = commands.add_parser("merge", help="load snapshots into history, dimensions and facts")
     command.add_argument("--inputs", required=True, help="folder with the snapshots")
     command.add_argument("--warehouse", required=True)

@@ -34,6 +34,14 @@ def is_error() -> Column:
     return ~F.col("http_status").isin(OK, NO_MORE_DATA, THROTTLED)
 
 
+def landed_extracts(responses: DataFrame) -> DataFrame:
+    """A row per extract and run, with the extract's count of `responses` and all its `runs`."""
+    extracts = responses.groupBy(*EXTRACT).agg(
+        F.count("*").alias("responses"), F.sort_array(F.collect_set("run_ts")).alias("runs")
+    )
+    return extracts.withColumn("run_ts", F.explode("runs"))
+
+
 def irregular_extracts(responses: DataFrame) -> DataFrame:
     """The few extracts that failed (`error_status`) or have data at or after their `end_page`."""
     return (

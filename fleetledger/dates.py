@@ -12,3 +12,10 @@ CATCH_UP = datetime(2025, 9, 8)
 # Models learn from what was known before these moments, and are tested on what came after.
 TRAINING_END = datetime(2025, 7, 1)
 FORECAST_START = datetime(2025, 8, 4)
+
+# The day after the last landed run, and the moment that a rollback returns to.
+AFTER_LAST_RUN = datetime(2025, 9, 11)
+WEEK_BEFORE_CLOSE = datetime(2025, 8, 25)
+
+# Personal data is kept for clients who have been active since this moment.
+RETENTION_START = datetime(2025, 4, 1)

@@ -37,13 +37,20 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
     for two narrow columns and never rewritten.
     """
     newest = history.groupBy("id").agg(F.max("valid_from").alias("newest_version"))
-    vetted = records.join(newest, "id", "left")
-    in_time = F.expr("newest_version IS NULL OR run_ts > newest_version")
+    too_old = records.join(newest, "id").where("run_ts <= newest_version")
 
-    offered = vetted.where(in_time).selectExpr(
+    offered = records.selectExpr(
         "id", *tracked, "run_ts AS valid_from", "run_ts AS load_date", "true AS _offered"
     )
-    timeline = stack([history.where("is_current").withColumn("_offered", F.lit(False)), offered])
+    closed = history.where("NOT is_current").select("id", "valid_from", "is_current")
+    stored = stack([history.where("is_current"), closed]).withColumn("_offered", F.lit(False))
+    reached = F.max(F.expr("IF(_offered, NULL, valid_from)")).over(Window.partitionBy("id"))
+    timeline = (
+        stack([stored, offered])
+        .withColumn("_reached", reached)
+        .where("IF(_offered, _reached IS NULL OR valid_from > _reached, is_current)")
+        .drop("_reached")
+    )
 
     state, order = loose_state(tracked), version_order()
     turns = timeline.withColumn("_same", state.eqNullSafe(F.lag(state).over(order))).where(
@@ -58,7 +65,7 @@ def merge_history(history: DataFrame, records: DataFrame, tracked: Columns) -> H
         .withColumn("is_current", F.col("valid_to").isNull())
         .drop("_offered")
     )
-    return HistoryMerge(versions, vetted.where(~in_time))
+    return HistoryMerge(versions, too_old)
 
 
 def preview_merge(history: DataFrame, records: DataFrame, tracked: Columns) -> DataFrame:

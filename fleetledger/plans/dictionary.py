@@ -38,9 +38,11 @@ def refresh_dictionary(
 
     written = 0
     with Scratch(warehouse.spark) as scratch:
-        statuses = scratch.hold(status_rows(pending))
+        # A response has a few dozen statuses, so one task does each step, without a shuffle.
+        statuses = scratch.hold(status_rows(pending)).coalesce(1)
         unusable = as_rejects(rejected_responses(pending), F.col("problem"), "http_status")
-        set_aside(warehouse.quarantine(dictionary), unusable.union(_clashing(statuses)))
+        rejects = unusable.union(_clashing(statuses)).coalesce(1)
+        set_aside(warehouse.quarantine(dictionary), rejects, applied)
         for run_ts in run_times(statuses):
             staging.replace(of_run(statuses, run_ts))
             written += upsert(dictionary, _sole(staging.read(), attributes(dictionary)), run_ts)

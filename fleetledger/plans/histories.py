@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,15 @@ from fleetledger.operators.history import (
     preview_merge,
 )
 from fleetledger.operators.rows import first_per_key, overall, stack
-from fleetledger.plans.loads import as_rejects, set_aside
+from fleetledger.plans.loads import as_rejects, last_run, run_mark, set_aside
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, VALIDITY, Entity
 from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.table import Marks
 
+_MERGED_RECORDS = "merged records"
+
 
 def merge_snapshots(
     warehouse: Warehouse, entity: Entity, snapshots: DataFrame, marks: Marks | None = None
@@ -29,15 +34,29 @@ def merge_snapshots(
     """Merge snapshot records into the entity's history; returns the versions closed and opened.
 
     Records without an id, or from a run that isn't after their id's newest version, are
-    quarantined. The closed and the opened versions are one write, so they appear together.
+    quarantined, unless an earlier merge has already dealt with them. The closed and the opened
+    versions are one write, so they appear together.
     """
     table = warehouse.history(entity)
     stored = table.read_matching(snapshots, "id")
     merge = merge_history(stored, one_record_per_run(snapshots), entity.attributes)
+
+    # How far each run had landed when it was merged. There is one run a day.
+    merged = json.loads(table.mark(_MERGED_RECORDS) or "{}")
+    known = F.from_json(F.lit(json.dumps(merged)), "map<string, bigint>")
+    run_name = F.col("run_ts").cast("string")
+    is_new = F.coalesce(F.col("record_no") > F.try_element_at(known, run_name), F.lit(True))
+    runs = snapshots.groupBy("run_ts", run_name).agg(F.max("record_no")).collect()
+    if not runs:
+        return table.put(merge.versions, marks)
+
     keyless = as_rejects(snapshots.where("id IS NULL"), "null_id")
-    too_old = as_rejects(merge.too_old, "run_too_old", *snapshots.columns)
-    set_aside(warehouse.quarantine(table), keyless.union(too_old))
-    return table.put(merge.versions, marks)
+    too_old = as_rejects(merge.too_old.where(is_new), "run_too_old", *snapshots.columns)
+    set_aside(warehouse.quarantine(table), keyless.union(too_old), min(runs).run_ts)
+    merged |= {name: max(last, merged.get(name, last)) for _, name, last in runs}
+    progress = {_MERGED_RECORDS: json.dumps(merged, sort_keys=True)}
+    newest = max(max(runs).run_ts, last_run(table) or datetime.min)
+    return table.put(merge.versions, {**progress, **run_mark(newest), **(marks or {})})
 
 
 def backfill(history: DataFrame, snapshots: DataFrame, entity: Entity) -> DataFrame:

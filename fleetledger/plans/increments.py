@@ -1,86 +1,98 @@
 """Finding the part of a fact that recent changes can have affected, so the rest is left alone.
 
-`since` is the earliest load time that the fact may not reflect yet, or None to work out everything.
+Each table notes, with its rows, the versions of the tables that it was loaded from. What is new to
+it is what was written after those, whatever the dates in the rows say.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import instant
+from fleetledger.functions.times import day_of
 from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.periods import occupied_dates
 from fleetledger.operators.rows import stack
 from fleetledger.operators.versions import current_versions
-from fleetledger.plans.facts import count_usage, fleet_usage
-from fleetledger.plans.loads import last_run
+from fleetledger.plans.facts import count_usage
 from fleetledger.plans.warehouse import Warehouse
-from fleetledger.schema import CAR, CLIENT, LEAD, Entity
+from fleetledger.schema import CAR, CLIENT, LEAD
 from fleetledger.sources.scratch import Scratch
-from fleetledger.sources.table import Table
+from fleetledger.sources.table import Marks, Table
 
 
-def unseen_since(table: Table, run_ts: datetime) -> datetime | None:
-    """Just after the table's last run, or that run itself if it is the one being repeated."""
-    finished = last_run(table)
-    return finished and min(finished + timedelta(microseconds=1), run_ts)
+def source_marks(*sources: Table) -> Marks:
+    """The marks of a table that reflects these sources as they are now."""
+    return {f"seen {source.name}": str(source.version) for source in sources}
 
 
-def written_since(rows: DataFrame, since: datetime | None) -> DataFrame:
-    """The rows inserted or changed since then. Older files are skipped by their statistics."""
-    return rows.where(F.col("load_date") >= instant(since)) if since else rows
+def seen(target: Table, source: Table) -> int:
+    """The version of the source that the target reflects; 0 if it was never loaded from it."""
+    return int(target.mark(f"seen {source.name}") or 0)
 
 
-def _opened_or_closed(warehouse: Warehouse, entity: Entity, since: datetime) -> DataFrame:
-    opened, closed = (F.col(bound) >= instant(since) for bound in ("valid_from", "valid_to"))
-    return warehouse.history(entity).read().where(opened | closed)
+def is_behind(target: Table, *sources: Table) -> bool:
+    return not source_marks(*sources).items() <= target.marks.items()
 
 
-def leads_to_relink(warehouse: Warehouse, since: datetime | None, scratch: Scratch) -> DataFrame:
-    """The current leads that were edited, or whose plate, license or status has changed hands."""
-    history = warehouse.history(LEAD)
-    if since is None:
-        return current_versions(history.read())
-    standing = history.read().where("is_current")
-    moved = {
-        "plate": _opened_or_closed(warehouse, CAR, since).where("plate != ''"),
-        "license": _opened_or_closed(warehouse, CLIENT, since).where("license != ''"),
-        "status_id": written_since(warehouse.dim_status.read(), since),
-    }
-    values = scratch.hold(stack(rows.select(key) for key, rows in moved.items()).distinct())
-    affected = [
-        skew_safe_join(standing, values.select(key).dropna(), [key], "left_semi") for key in moved
-    ]
-    ids = scratch.hold(stack([written_since(standing, since), *affected]).select("id"))
-    return current_versions(history.read_matching(ids, "id"))
-
-
-def usage_since(warehouse: Warehouse, since: datetime | None, scratch: Scratch) -> DataFrame:
-    """Fleet usage where it can have changed.
-
-    That is around the old and the new dates of an edited lead, and on all dates of an edited car.
+class News(NamedTuple):
+    """What the facts have yet to take in, stored once for all of them.
+
+    `edited` has the lead versions that were opened or closed. `stale` has, per plate, the dates on
+    which its usage can have changed: around the old and the new dates of an edited lead, and all
+    dates of an edited car. `leads` are the current leads that any of this touches.
     """
-    history, cars = warehouse.history(LEAD), warehouse.dimension(CAR).read()
-    if since is None:
-        return fleet_usage(current_versions(history.read()), cars)
-    edited = occupied_dates(_opened_or_closed(warehouse, LEAD, since), "rental_start", "rental_end")
-    always = ("DATE '0001-01-01' AS first_day", "DATE '9999-12-31' AS last_day")
+
+    edited: DataFrame
+    stale: DataFrame
+    leads: DataFrame
+
+    def usage(self, cars: DataFrame) -> DataFrame:
+        """Fleet usage on the stale dates."""
+        dated = occupied_dates(self.leads, "rental_start", "rental_end")
+        clipped = {
+            "first_day": F.greatest("first_day", "stale_from"),
+            "last_day": F.least("last_day", "stale_through"),
+        }
+        within = skew_safe_join(dated, self.stale, ["plate"]).withColumns(clipped)
+        return count_usage(within.where("first_day <= last_day"), cars)
+
+
+def gather_news(warehouse: Warehouse, facts: Sequence[Table], scratch: Scratch) -> News:
+    """The news for whichever fact is furthest behind. Older closed versions aren't read."""
+
+    def unseen(source: Table) -> DataFrame:
+        return source.read(since=min(seen(fact, source) for fact in facts))
+
+    history = warehouse.history(LEAD)
+    edited = scratch.hold(unseen(history).select("id", "plate", "rental_start", "rental_end"))
+    always = ("DATE '0001-01-01' AS first_day", "DATE '9999-12-31' AS last_day", "true AS replated")
+    replated = unseen(warehouse.history(CAR)).selectExpr("plate", *always)
     stale = scratch.hold(
-        stack([edited, written_since(cars, since).selectExpr("plate", *always)])
+        stack([occupied_dates(edited, "rental_start", "rental_end"), replated])
         .where("plate IS NOT NULL")
         .groupBy("plate")
-        .agg(F.min("first_day").alias("stale_from"), F.max("last_day").alias("stale_through"))
+        .agg(
+            F.min("first_day").alias("stale_from"),
+            F.max("last_day").alias("stale_through"),
+            F.bool_or("replated").alias("replated"),
+        )
+    )
+
+    # One pass over the current leads finds those whose plate, license or status has any news.
+    licenses = unseen(warehouse.history(CLIENT)).where("license != ''").select("license").distinct()
+    statuses = unseen(warehouse.dim_status).select("status_id")
+    standing = skew_safe_join(history.read().where("is_current"), stale, ["plate"], "left")
+    for key, values in {"license": licenses, "status_id": statuses}.items():
+        flagged = values.withColumn(f"new_{key}", F.lit(True))
+        standing = skew_safe_join(standing, flagged, [key], "left")
+    on_stale_dates = (day_of("rental_start") <= F.col("stale_through")) & (
+        day_of("rental_end") >= F.col("stale_from")
     )
-    standing = occupied_dates(history.read().where("is_current"), "rental_start", "rental_end")
-    overlaps = F.expr("first_day <= stale_through AND last_day >= stale_from")
-    involved = skew_safe_join(standing, stale, ["plate"], "left_semi", overlaps)
-    leads = current_versions(history.read_matching(scratch.hold(involved.select("id")), "id"))
-    dated = skew_safe_join(occupied_dates(leads, "rental_start", "rental_end"), stale, ["plate"])
-    clipped = {
-        "first_day": F.greatest("first_day", "stale_from"),
-        "last_day": F.least("last_day", "stale_through"),
-    }
-    return count_usage(dated.where(overlaps).withColumns(clipped), cars)
+    touched = standing.where(F.expr("replated OR new_license OR new_status_id") | on_stale_dates)
+    ids = scratch.hold(touched.select("id").union(edited.select("id")))
+    leads = scratch.hold(current_versions(history.read_matching(ids, "id", unique=True)))
+    return News(edited, stale, leads)

@@ -45,9 +45,19 @@ def as_rejects(rows: DataFrame, reason: Column | str, *shown: str) -> DataFrame:
     return rows.select("run_ts", F.lit(reason).alias("reason"), record.alias("record"))
 
 
-def set_aside(quarantine: Table, rejects: DataFrame) -> int:
-    """Add the entries that the quarantine doesn't hold yet."""
-    return quarantine.append(rejects.subtract(quarantine.read()))
+def set_aside(quarantine: Table, rejects: DataFrame, earliest: datetime | None = None) -> int:
+    """Add the entries that the quarantine doesn't hold yet.
+
+    They are compared only with those from their `earliest` run on, which is looked up if not given.
+    """
+    known = quarantine.read()
+    if quarantine.version:
+        earliest = earliest or rejects.agg(F.min("run_ts")).first()[0]
+        if earliest:
+            known = known.where(F.col("run_ts").isNull() | (F.col("run_ts") >= instant(earliest)))
+        else:
+            known = known.where("run_ts IS NULL")
+    return quarantine.append(rejects.subtract(known))
 
 
 def without_null_keys(table: Table, quarantine: Table, records: DataFrame) -> DataFrame:
@@ -65,15 +75,22 @@ def insert_new(
     return table.append(new.withColumnRenamed("run_ts", "load_date"), marks)
 
 
-def upsert(table: Table, rows: DataFrame, run_ts: datetime, few: bool = False) -> int:
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    run_ts: datetime,
+    stored: DataFrame | None = None,
+    marks: Marks | None = None,
+) -> int:
     """Insert new keys and overwrite rows that differ, stamping both with `run_ts`.
 
-    `rows` has one row per key. Equal rows keep their `load_date`, and nothing is deleted. Set `few`
-    if the rows are cheap to read twice and touch a small part of the table.
+    `rows` has one row per key. Equal rows keep their `load_date`, and nothing is deleted. If the
+    rows touch a small part of the table, pass that part as `stored`.
     """
-    stored = table.read_matching(rows) if few else table.read()
+    stored = table.read() if stored is None else stored
     changed = changed_rows(stored, rows, table.key, attributes(table))
-    return table.put(changed.withColumn("load_date", instant(run_ts)), run_mark(run_ts))
+    stamped = changed.withColumn("load_date", instant(run_ts))
+    return table.put(stamped, {**(marks or {}), **run_mark(run_ts)})
 
 
 def upsert_runs(

@@ -1,23 +1,28 @@
-"""The daily load: one run's responses through staging, history and dimensions to the facts."""
+"""The daily load: one run's responses through staging, history and dimensions to the facts.
+
+Nothing is picked by the date that it carries. The warehouse records which extracts it has applied,
+and each table which versions of its sources, so data that lands late takes effect when it lands.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.crm.extracts import EXTRACT
+from fleetledger.crm.extracts import EXTRACT, irregular_extracts, landed_extracts
 from fleetledger.functions.times import instant
 from fleetledger.operators.history import merge_history
-from fleetledger.operators.rows import run_times
 from fleetledger.operators.versions import current_versions, status_changes
 from fleetledger.plans.dictionary import refresh_dictionary
 from fleetledger.plans.facts import load_rentals, resolve_rentals
-from fleetledger.plans.increments import leads_to_relink, unseen_since, usage_since, written_since
-from fleetledger.plans.loads import last_run, of_run, run_mark, upsert
+from fleetledger.plans.increments import gather_news, is_behind, seen, source_marks
+from fleetledger.plans.layers import facts, load_all_facts
+from fleetledger.plans.loads import as_rejects, last_run, of_run, run_mark, set_aside, upsert
 from fleetledger.plans.report import Written, report
 from fleetledger.plans.staging import Keep, load_staging
 from fleetledger.plans.warehouse import Warehouse
@@ -27,6 +32,8 @@ from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch
 from fleetledger.sources.table import Table
 
+_Stage = Callable[[Entity], Written]
+
 
 def refresh(
     warehouse: Warehouse,
@@ -38,110 +45,195 @@ def refresh(
     """Refresh every table with the responses of one run, and report the rows written to each.
 
     The three entities and the statuses don't depend on each other and load side by side; so do the
-    facts once all four are done. Each table works only on what changed since its own last run.
-    Runs must come in order, and the last one may be repeated.
+    facts once all four are done. Runs must come in order, and the last one may be repeated;
+    `catch_up` also takes those that come late.
     """
-    finished = map(last_run, [*map(warehouse.history, ENTITIES), warehouse.fact_rentals])
-    if later := [run for run in finished if run and run > run_ts]:
-        raise ValueError(f"can't load run {run_ts}: the warehouse has reached {max(later)}")
-
-    responses = _around_run(responses, run_ts)
-    sources = run_together(
-        warehouse.spark,
-        *(partial(_load_entity, warehouse, entity, responses, run_ts, keep) for entity in ENTITIES),
-        partial(_load_statuses, warehouse, status_responses, run_ts),
-    )
-    facts = run_together(
-        warehouse.spark,
-        partial(_load_rentals, warehouse, run_ts),
-        partial(_load_status_changes, warehouse, run_ts),
-        partial(_load_fleet_usage, warehouse, run_ts),
-    )
-    written = [*chain.from_iterable(sources), *facts]
-    report(warehouse, run_ts, written)
-    return written
+    reached = _reached(warehouse)
+    if run_ts < reached and run_ts != last_run(warehouse.applied_extracts):
+        raise ValueError(f"can't load run {run_ts}: the warehouse has reached {reached}")
+    with Scratch(warehouse.spark) as scratch:
+        extracts = of_run(landed_extracts(responses), run_ts)
+        backlog = _Backlog(warehouse, responses, status_responses, keep, extracts, scratch)
+        return backlog.load(run_ts, max(run_ts, reached))
 
 
 def catch_up(warehouse: Warehouse, inputs: Inputs, keep: Keep = Keep.FIRST) -> None:
-    """Refresh the warehouse with every landed run that it hasn't finished, oldest first."""
-    responses, status_responses = inputs.responses(), inputs.status_responses()
-    finished = last_run(warehouse.load_report)
-    for run_ts in run_times(responses):
-        if finished is None or run_ts > finished:
-            refresh(warehouse, responses, status_responses, run_ts, keep)
+    """Load every landed extract that the warehouse hasn't applied, and all that others have staged.
 
-
-def _around_run(responses: DataFrame, run_ts: datetime) -> DataFrame:
-    """The responses needed to check the run's extracts, so that older bodies aren't read at all.
-
-    That is the run itself, unless one of its extracts straddles runs.
+    Runs that come in time are loaded under their own time. History can't be entered in the past,
+    so whatever is late is loaded a microsecond after the newest load.
+    """
+    responses, status_responses = inputs.responses(), inputs.status_responses()
+    ledger = warehouse.applied_extracts
+    with Scratch(warehouse.spark) as scratch:
+        known = [*EXTRACT, "run_ts", "responses"]
+        extracts = landed_extracts(responses).join(ledger.read(), known, "left_anti")
+        backlog = _Backlog(warehouse, responses, status_responses, keep, extracts, scratch)
+        reached, finished = _reached(warehouse), last_run(ledger)
+        timely = [run for run in backlog.runs if run >= reached and run != finished]
+        for run_ts in timely:
+            backlog.load(run_ts, run_ts)
+        for run_ts in sorted({*backlog.runs} - {*timely}):
+            backlog.load(run_ts, _next_instant(warehouse))
+    if any(is_behind(*feed) for feed in _feeds(warehouse) if feed[1].version):
+        _load(warehouse, None, status_responses, _next_instant(warehouse))
+
+
+class _Backlog:
+    """Some `landed_extracts`, checked once for errors and then loaded run by run.
+
+    Only the bodies of the runs that those extracts touch are read.
     """
-    extracts = responses.select(*EXTRACT, "run_ts").distinct()
-    ours = of_run(extracts, run_ts).drop("run_ts")
-    runs = run_times(extracts.join(ours, list(EXTRACT), "left_semi")) or [run_ts]
-    return responses.where(F.col("run_ts").isin(*map(instant, runs)))
-
 
-def _load_entity(
-    warehouse: Warehouse, entity: Entity, responses: DataFrame, run_ts: datetime, keep: Keep
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        responses: DataFrame,
+        status_responses: DataFrame,
+        keep: Keep,
+        extracts: DataFrame,
+        scratch: Scratch,
+    ):
+        self._warehouse, self._status_responses, self._keep = warehouse, status_responses, keep
+        runs = F.array(F.collect_set("run_ts"), F.flatten(F.collect_set("runs")))
+        self._extracts, found = scratch.hold_and_measure(extracts, runs)
+        self.runs, touched = (sorted(map(datetime.fromisoformat, set(times))) for times in found)
+        self._responses = responses.where(F.col("run_ts").isin(*map(instant, touched)))
+        self._irregular = scratch.hold(irregular_extracts(self._responses))
+
+    def load(self, run_ts: datetime, load_ts: datetime) -> list[Written]:
+        ledger, extracts = self._warehouse.applied_extracts, of_run(self._extracts, run_ts)
+        newest, responses = max(run_ts, last_run(ledger) or run_ts), self._responses
+        if overtaken := run_ts < newest:
+            responses = responses.join(extracts, list(EXTRACT), "left_semi")
+
+        def stage(entity: Entity) -> Written:
+            return load_staging(
+                self._warehouse, entity, responses, self._keep, run_ts, self._irregular, overtaken
+            )
+
+        written = _load(self._warehouse, stage, self._status_responses, load_ts)
+        ledger.append(extracts.withColumn("load_date", instant(load_ts)), run_mark(newest))
+        return written
+
+
+def _feeds(warehouse: Warehouse) -> Iterator[tuple[Table, Table]]:
+    """Each history and fact, with each table that it follows."""
+    yield from ((warehouse.history(entity), warehouse.staging(entity)) for entity in ENTITIES)
+    for source in _fact_sources(warehouse):
+        yield from ((fact, source) for fact in facts(warehouse))
+
+
+def _fact_sources(warehouse: Warehouse) -> list[Table]:
+    return [*map(warehouse.history, ENTITIES), warehouse.dim_status]
+
+
+def _reached(warehouse: Warehouse) -> datetime:
+    """The time of the newest load, finished or not."""
+    tables = [*map(warehouse.history, ENTITIES), warehouse.fact_rentals, warehouse.applied_extracts]
+    return max(last_run(table) or datetime.min for table in tables)
+
+
+def _next_instant(warehouse: Warehouse) -> datetime:
+    """Just after the newest load, or the run of the newest row that is staged but not merged."""
+    waiting = [
+        staging.read(since=seen(warehouse.history(entity), staging)).agg(F.max("load_date")).first()
+        for entity in ENTITIES
+        if is_behind(warehouse.history(entity), staging := warehouse.staging(entity))
+    ]
+    return max([_reached(warehouse) + timedelta(microseconds=1), *(at for (at,) in waiting if at)])
+
+
+def _load(
+    warehouse: Warehouse, stage: _Stage | None, status_responses: DataFrame, load_ts: datetime
 ) -> list[Written]:
-    written = [load_staging(warehouse, entity, responses, keep, run_ts)]
+    sources = run_together(
+        warehouse.spark,
+        *(partial(_load_entity, warehouse, entity, stage, load_ts) for entity in ENTITIES),
+        partial(_load_statuses, warehouse, status_responses, load_ts),
+    )
+    written = [*chain.from_iterable(sources), *_load_facts(warehouse, load_ts)]
+    report(warehouse, load_ts, written)
+    return written
 
-    history = warehouse.history(entity)
-    # The last run's rows are offered again, as a repeat of it couldn't revise its own versions.
-    staged = written_since(warehouse.staging(entity).read(), last_run(history))
-    with Scratch(warehouse.spark) as scratch:
-        records = scratch.hold(staged.select(*entity.columns)).withColumn("run_ts", instant(run_ts))
-        merge = merge_history(history.read_matching(records, "id"), records, entity.attributes)
-        written.append(Written(history.name, history.put(merge.versions, run_mark(run_ts))))
 
+def _load_entity(
+    warehouse: Warehouse, entity: Entity, stage: _Stage | None, load_ts: datetime
+) -> list[Written]:
+    written, history = [stage(entity)] if stage else [], warehouse.history(entity)
+    written.append(Written(history.name, _load_history(warehouse, entity, load_ts)))
     if entity is not LEAD:
-        dimension = warehouse.dimension(entity)
-        opened = written_since(history.read(), unseen_since(dimension, run_ts))
-        written.append(_top_up(dimension, current_versions(opened), run_ts))
+        written.append(_follow(warehouse.dimension(entity), history, load_ts, current_versions))
     return written
 
 
-def _top_up(table: Table, rows: DataFrame, run_ts: datetime) -> Written:
-    """Upsert a day's rows. Stored first, they are known to be few, so the table isn't shuffled."""
-    if last_run(table) is None:
-        return Written(table.name, upsert(table, rows, run_ts))
-    with Scratch(table.spark) as scratch:
-        return Written(table.name, upsert(table, scratch.hold(rows), run_ts, few=True))
+def _load_history(warehouse: Warehouse, entity: Entity, load_ts: datetime) -> int:
+    history, staging = warehouse.history(entity), warehouse.staging(entity)
+    if not is_behind(history, staging):
+        return 0
+    # A repeated load can't revise its own versions, so it leaves the rows on offer to the next.
+    marks = {} if last_run(history) == load_ts else source_marks(staging) | run_mark(load_ts)
+    staged = staging.read(since=seen(history, staging))
+    records = staged.select(*entity.columns, instant(load_ts).alias("run_ts"))
+    stored = history.read_matching(staged, "id", unique=True)
+    merge = merge_history(stored, records, entity.attributes)
+    # Only a history that was taken over from elsewhere can be ahead of the load.
+    if history.version and not last_run(history):
+        too_old = as_rejects(merge.too_old, "run_too_old", *entity.columns)
+        set_aside(warehouse.quarantine(history), too_old, load_ts)
+    return history.put(merge.versions, marks)
+
+
+def _follow(
+    dimension: Table,
+    source: Table,
+    load_ts: datetime,
+    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Written:
+    """Upsert what `pick` takes from the source's rows that the dimension hasn't seen."""
+    if not is_behind(dimension, source):
+        return Written(dimension.name, 0)
+    marks, unseen = source_marks(source), source.read(since=seen(dimension, source))
+    stored = dimension.read_matching(unseen, unique=True)
+    return Written(dimension.name, upsert(dimension, pick(unseen), load_ts, stored, marks))
 
 
 def _load_statuses(
-    warehouse: Warehouse, status_responses: DataFrame, run_ts: datetime
+    warehouse: Warehouse, status_responses: DataFrame, load_ts: datetime
 ) -> list[Written]:
-    dictionary = refresh_dictionary(warehouse, status_responses, until=run_ts)
-    dimension = warehouse.dim_status
-    published = upsert(dimension, warehouse.status_dict.read(), run_ts)
-    return [dictionary, Written(dimension.name, published)]
+    dictionary = refresh_dictionary(warehouse, status_responses, until=load_ts)
+    return [dictionary, _follow(warehouse.dim_status, warehouse.status_dict, load_ts)]
 
 
-def _load_rentals(warehouse: Warehouse, run_ts: datetime) -> Written:
-    table, statuses = warehouse.fact_rentals, warehouse.dim_status.read()
+def _load_facts(warehouse: Warehouse, load_ts: datetime) -> list[Written]:
+    tables = _, transitions, usage = facts(warehouse)
+    history, sources = warehouse.history(LEAD), _fact_sources(warehouse)
+    marks = source_marks(*sources)
+    if not any(is_behind(table, *sources) for table in tables):
+        return [Written(table.name, 0) for table in tables]
+    if not all(seen(table, history) for table in tables):
+        return load_all_facts(warehouse, load_ts, marks)
+
     cars, clients = warehouse.dimension(CAR).read(), warehouse.dimension(CLIENT).read()
     with Scratch(warehouse.spark) as scratch:
-        leads = leads_to_relink(warehouse, unseen_since(table, run_ts), scratch)
-        resolved = resolve_rentals(leads, cars, clients, statuses)
-        return Written(table.name, load_rentals(warehouse, resolved, run_ts, few=True))
+        news = gather_news(warehouse, tables, scratch)
 
+        def relink() -> int:
+            resolved = resolve_rentals(news.leads, cars, clients, warehouse.dim_status.read())
+            return load_rentals(warehouse, resolved, load_ts, few=True, marks=marks)
 
-def _load_status_changes(warehouse: Warehouse, run_ts: datetime) -> Written:
-    """Only a lead with a new version can have a new transition, so only those are sorted."""
-    table, history = warehouse.fact_status_change, warehouse.history(LEAD)
-    opened = written_since(history.read(), unseen_since(table, run_ts))
-    with Scratch(warehouse.spark) as scratch:
-        edited = history.read_matching(scratch.hold(opened.select("id")), "id")
-        return _top_up(table, status_changes(edited), run_ts)
+        def add_transitions() -> int:
+            rows = status_changes(history.read_matching(news.edited, "id", unique=True))
+            edited = news.edited.withColumnRenamed("id", "lead_id")
+            stored = transitions.read_matching(edited, "lead_id", unique=True)
+            return upsert(transitions, rows, load_ts, stored, marks)
 
+        def recount() -> int:
+            rows = scratch.hold(news.usage(cars))
+            return upsert(usage, rows, load_ts, usage.read_matching(rows, unique=True), marks)
 
-def _load_fleet_usage(warehouse: Warehouse, run_ts: datetime) -> Written:
-    table = warehouse.fact_fleet_usage
-    with Scratch(warehouse.spark) as scratch:
-        usage = usage_since(warehouse, unseen_since(table, run_ts), scratch)
-        return _top_up(table, usage, run_ts)
+        counts = run_together(warehouse.spark, relink, add_transitions, recount)
+    return [Written(table.name, count) for table, count in zip(tables, counts, strict=True)]
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, keep: Keep) -> Warehouse:

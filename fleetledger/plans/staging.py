@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum
 
@@ -10,14 +11,25 @@ from pyspark.sql import functions as F
 
 from fleetledger.crm.extracts import EXTRACT, has_data, irregular_extracts, within_extracts
 from fleetledger.crm.records import decode_pages
-from fleetledger.operators.rows import run_times
-from fleetledger.plans.loads import as_rejects, insert_new, of_run, set_aside, upsert_runs
-from fleetledger.plans.report import Written, report
+from fleetledger.functions.times import instant
+from fleetledger.operators.merge import changed_rows
+from fleetledger.operators.rows import stack
+from fleetledger.plans.loads import (
+    as_rejects,
+    attributes,
+    insert_new,
+    of_run,
+    set_aside,
+    upsert_runs,
+)
+from fleetledger.plans.report import Written, report_runs
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, Entity
 from fleetledger.session import run_together
 from fleetledger.sources.inputs import Inputs
+from fleetledger.sources.record_files import PLACE, read_record_files
 from fleetledger.sources.scratch import Scratch
+from fleetledger.sources.table import Table
 
 _ARRIVAL_ORDER = ("run_ts", "response_id", "pos")
 
@@ -44,39 +56,87 @@ def load_staging(
     responses: DataFrame,
     keep: Keep = Keep.FIRST,
     run_ts: datetime | None = None,
+    irregular: DataFrame | None = None,
+    overtaken: bool = False,
 ) -> Written:
     """Decode the entity's pages, of one run or of all, and bring its staging table up to date.
 
     Bodies are parsed once. From that one result, failed extracts, broken pages and bad records go
-    to quarantine, and good records go to each run's JSON snapshot and to the table.
+    to quarantine, and good records go to each run's JSON snapshot and to the table. A load of all
+    runs reports each of them. Pass the stored `irregular_extracts` if they are at hand.
+
+    A run that is `overtaken` by a later one only adds ids. If staging keeps the latest records, the
+    run's other records are quarantined wherever they differ from the staged ones.
     """
-    table = warehouse.staging(entity)
-    own = responses.where(F.col("endpoint") == entity.endpoint)
+    table, is_own = warehouse.staging(entity), F.col("endpoint") == entity.endpoint
+    own = responses.where(is_own)
     pages = (own if run_ts is None else of_run(own, run_ts)).where(has_data())
 
     with Scratch(warehouse.spark) as scratch:
-        irregular = scratch.hold(irregular_extracts(own))
+        if irregular is None:
+            irregular = scratch.hold(irregular_extracts(own))
         decoded, extracted = scratch.hold_and_measure(
             decode_pages(within_extracts(pages, irregular), entity), F.count("pos")
         )
         good = decoded.where("problem IS NULL").drop("problem", "raw")
-        failed = irregular.where("error_status IS NOT NULL")
+        failed = irregular.where(is_own & F.col("error_status").isNotNull())
         rejects = as_rejects(failed, "failed_extract", *EXTRACT, "error_status")
-        load = insert_new if keep is Keep.FIRST else upsert_runs
+        rejects = (of_run(rejects, run_ts) if run_ts else rejects).union(undecodable(decoded))
+        if overtaken and keep is Keep.LATEST:
+            rejects = rejects.union(_outdated(table, good))
+        snapshots, snapshot, before = warehouse.snapshots(entity), good, table.version
+        if overtaken:
+            snapshot = good.unionByName(of_run(snapshots.read(), run_ts)).distinct()
+        load = insert_new if keep is Keep.FIRST or overtaken else upsert_runs
         written, *_ = run_together(
             warehouse.spark,
             lambda: load(table, good, _ARRIVAL_ORDER),
-            lambda: set_aside(warehouse.quarantine(table), rejects.union(undecodable(decoded))),
-            lambda: warehouse.snapshots(entity).write(good),
+            lambda: set_aside(warehouse.quarantine(table), rejects, run_ts),
+            lambda: snapshots.write(snapshot),
         )
+        if run_ts is None:
+            report_runs(warehouse, _counts_by_run(table.name, decoded, table.read(since=before)))
     return Written(table.name, written, extracted)
 
 
+def load_record_files(
+    warehouse: Warehouse, entity: Entity, paths: Sequence[str], run_ts: datetime
+) -> Written:
+    """Stage the first record of each unseen id from JSON files; see `read_record_files`.
+
+    Records without an id are quarantined. All files are read before anything is written, so a
+    malformed one leaves staging as it was.
+    """
+    table = warehouse.staging(entity)
+    with Scratch(warehouse.spark) as scratch:
+        records, (read, keyed) = scratch.hold_and_measure(
+            read_record_files(warehouse.spark, paths, entity.columns),
+            F.array(F.count("*"), F.count("id")),
+        )
+        records = records.withColumn("run_ts", instant(run_ts))
+        if keyed < read:
+            keyless = as_rejects(records.where("id IS NULL"), "null_id", *entity.columns)
+            set_aside(warehouse.quarantine(table), keyless, run_ts)
+        inserted = insert_new(table, records.where("id IS NOT NULL"), list(PLACE))
+    return Written(table.name, inserted, read)
+
+
+def _outdated(table: Table, records: DataFrame) -> DataFrame:
+    """Quarantine entries for the records of staged ids that differ from the staged row."""
+    staged = table.read_matching(records)
+    known = records.join(staged, table.key, "left_semi")
+    return as_rejects(changed_rows(staged, known, table.key, attributes(table)), "run_too_old")
+
+
+def _counts_by_run(name: str, decoded: DataFrame, written: DataFrame) -> dict[datetime, list]:
+    both = stack([decoded.select("run_ts", "pos"), written.selectExpr("load_date AS run_ts", "id")])
+    counts = both.groupBy("run_ts").agg(F.count("id"), F.count("pos")).collect()
+    return {run_ts: [Written(name, *own)] for run_ts, *own in sorted(counts)}
+
+
 def _stage_all_runs(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    warehouse, responses = Warehouse.empty(spark), Inputs(spark, data_dir).responses()
-    written = load_staging(warehouse, entity, responses)
-    if runs := run_times(responses):
-        report(warehouse, runs[-1], [written])
+    warehouse = Warehouse.empty(spark)
+    load_staging(warehouse, entity, Inputs(spark, data_dir).responses())
     return warehouse.staging(entity).read()
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from fleetledger.schema import (
+    ENTITIES,
     FLEET_USAGE,
     LOADED,
     QUARANTINE,
@@ -18,6 +19,7 @@ from fleetledger.schema import (
     Columns,
     Entity,
 )
+from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import fresh_folder
 from fleetledger.sources.snapshots import SnapshotStore
 from fleetledger.sources.table import Table
@@ -28,6 +30,12 @@ LOAD_REPORT = {
     "rows_written": "bigint",
     "records_extracted": "bigint",
 }
+APPLIED_EXTRACT = {
+    "endpoint": "string",
+    "extract_id": "bigint",
+    "run_ts": TIME,
+    "responses": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -46,9 +54,15 @@ class Warehouse:
         """A new warehouse in the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
-    def table(self, name: str, columns: Columns, *key: str, mutable: str = "true") -> Table:
-        path, hook = f"{self.root}/{name}", self.before_commit
-        return Table(self.spark, path, columns, key, mutable=mutable, before_commit=hook)
+    def adopt(self, inputs: Inputs) -> Warehouse:
+        """Start the histories and the dictionary from existing ones, where those lie."""
+        for table in (*map(self.history, ENTITIES), self.status_dict):
+            table.start_from(inputs.path(table.name))
+        return self
+
+    def table(self, name: str, columns: Columns, *key: str, **options: str | bool) -> Table:
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, columns, key, before_commit=self.before_commit, **options)
 
     def snapshots(self, entity: Entity) -> SnapshotStore:
         """Each run's decoded records as flat JSON."""
@@ -72,15 +86,15 @@ class Warehouse:
 
     @property
     def status_staging(self) -> Table:
-        return self.table("stg_statuses", STATUS)
+        return self.table("stg_statuses", STATUS, tiny=True)
 
     @property
     def status_dict(self) -> Table:
-        return self.table("status_dict", STATUS | LOADED, "status_id")
+        return self.table("status_dict", STATUS | LOADED, "status_id", tiny=True)
 
     @property
     def dim_status(self) -> Table:
-        return self.table("dim_status", STATUS | LOADED, "status_id")
+        return self.table("dim_status", STATUS | LOADED, "status_id", tiny=True)
 
     @property
     def fact_rentals(self) -> Table:
@@ -94,6 +108,11 @@ class Warehouse:
     def fact_fleet_usage(self) -> Table:
         return self.table("fact_fleet_usage_day", FLEET_USAGE | LOADED, "usage_date", "car_id")
 
+    @property
+    def applied_extracts(self) -> Table:
+        """The extracts that the daily load has taken in, and how many responses each had then."""
+        return self.table("applied_extracts", APPLIED_EXTRACT | LOADED)
+
     @property
     def load_report(self) -> Table:
         """Rows written per table and run."""

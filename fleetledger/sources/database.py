@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
+from itertools import pairwise
+from threading import Lock
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.schema import MONEY, TIME, Columns
 from fleetledger.sources.files import unique_name
 from fleetledger.sources.frames import conform
-from fleetledger.sources.scratch import fresh_folder, is_local
+from fleetledger.sources.scratch import Scratch, fresh_folder, is_local
 
 URL_SETTING = "spark.fleetledger.jdbc.url"
 
@@ -20,19 +24,36 @@ URL_SETTING = "spark.fleetledger.jdbc.url"
 _POSTGRESQL_TYPES = {"string": "TEXT", TIME: "TIMESTAMP"}
 _DERBY_TYPES = {"string": "CLOB", TIME: "TIMESTAMP", MONEY: "DECIMAL(31,6)"}
 
+_PROGRESS = "published_versions"
+
 
 def _listed(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
+def _equal(one: str, other: str, names: Iterable[str]) -> str:
+    return " AND ".join(f'{one}."{name}" = {other}."{name}"' for name in names)
+
+
+def _named(subject: str) -> str:
+    """A SQL literal of fixed length that stands for any text."""
+    return f"'{sha256(subject.encode()).hexdigest()}'"
+
+
+def _range_column(columns: Columns, key: Sequence[str]) -> str:
+    return next(name for name in key if columns[name] == "bigint")
+
+
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL or Derby database. Executors use at most `connections` at a time."""
+    """A Derby or PostgreSQL (15 or later) database. A table gets at most `connections` at once."""
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_transaction: int = 1_000_000
+    _catalog_lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
@@ -51,7 +72,7 @@ class Database:
 
     def ensure_table(self, name: str, columns: Columns, key: Sequence[str]) -> None:
         """Create the table, with its primary key, unless it exists."""
-        with self._transaction() as statement:
+        with self._catalog_lock, self._transaction() as statement:
             connection = statement.getConnection()
             catalog, schema = connection.getMetaData(), connection.getSchema()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
@@ -59,45 +80,140 @@ class Database:
                 layout = f"{self._layout(columns, key)}, PRIMARY KEY ({_listed(key)})"
                 statement.executeUpdate(f"CREATE TABLE {name} ({layout})")
 
+    def execute(self, *commands: str) -> None:
+        """Run the commands in one transaction."""
+        with self._transaction() as statement:
+            for command in commands:
+                statement.executeUpdate(command)
+
     def one_row(self, query: str) -> list[str | None]:
         """The single row of an aggregate query, as text."""
         with self._transaction() as statement, closing(statement.executeQuery(query)) as result:
             result.next()
             return [result.getString(n + 1) for n in range(result.getMetaData().getColumnCount())]
 
-    def read(self, name: str, columns: Columns, split_by: str) -> DataFrame:
-        """The table, read in parallel over ranges of the integer column `split_by`."""
+    def progress(self, subject: str) -> int:
+        """The number last recorded for the subject in the database itself, or 0."""
+        self.ensure_table(_PROGRESS, {"subject": "CHAR(64)", "version": "bigint"}, ["subject"])
+        query = f"""SELECT MAX("version") FROM {_PROGRESS} WHERE "subject" = {_named(subject)}"""
+        with self._catalog_lock:
+            return int(self.one_row(query)[0] or 0)
+
+    def record_progress(self, subject: str, version: int) -> None:
+        with self._catalog_lock:
+            self.execute(
+                f"""DELETE FROM {_PROGRESS} WHERE "subject" = {_named(subject)}""",
+                f"INSERT INTO {_PROGRESS} VALUES ({_named(subject)}, {version:d})",
+            )
+
+    def read(self, name: str, columns: Columns, key: Sequence[str]) -> DataFrame:
+        """The table, read in parallel over ranges of its key."""
+        split_by = _range_column(columns, key)
         low, high = self.one_row(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {name}')
         ranges = {"partitionColumn": split_by, "lowerBound": low or "0", "upperBound": high or "0"}
         reader = self.spark.read.format("jdbc").options(**self._options(name), **ranges)
         return conform(reader.load(), columns)
 
     def upsert(self, name: str, rows: DataFrame, columns: Columns, key: Sequence[str]) -> int:
-        """Insert or overwrite the rows, one per key, all at once; returns their number.
+        """Insert the rows, one per key, or update them in place; returns their number.
 
-        Executors fill a transit table in parallel, and the database merges that in one transaction.
+        Each range of keys is one transaction, and sending it again changes nothing. A value that
+        the database can't hold is refused before anything is sent.
         """
+        names, first = _listed(columns), _range_column(columns, key)
+        updates = ", ".join(f'"{c}" = sent."{c}"' for c in columns if c not in key)
+        values = ", ".join(f'sent."{column}"' for column in columns)
+
+        def merge(transit: str, low: int, high: int) -> str:
+            held = f'SELECT MIN("{first}") FROM {name} WHERE "{first}" BETWEEN {low} AND {high}'
+            if self.one_row(held) == [None]:
+                return f"INSERT INTO {name} ({names}) SELECT {names} FROM {transit}"
+            return (
+                f"MERGE INTO {name} held USING {transit} sent ON {_equal('held', 'sent', key)} "
+                f"WHEN MATCHED THEN UPDATE SET {updates} "
+                f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
+            )
+
+        return self._send(rows, columns, key, merge)
+
+    def delete(self, name: str, rows: DataFrame, key: Columns) -> int:
+        """Delete the rows with these keys, a range at a time; returns the number of keys."""
+
+        def remove(transit: str, *_: int) -> str:
+            same = _equal("held", "sent", key)
+            return f"MERGE INTO {name} held USING {transit} sent ON {same} WHEN MATCHED THEN DELETE"
+
+        return self._send(rows, key, list(key), remove)
+
+    def _send(
+        self, rows: DataFrame, columns: Columns, key: Sequence[str], command: Callable[..., str]
+    ) -> int:
+        """For each range of keys, fill a transit table in parallel and run the command on it."""
+        first, sent = _range_column(columns, key), 0
+        with Scratch(self.spark) as scratch:
+            extent = F.array(F.count("*"), F.min(first), F.max(first))
+            rows, (count, low, high) = scratch.hold_and_measure(self._fitted(rows, columns), extent)
+            if not count:
+                return 0
+            n_ranges, cuts = -(-count // self.rows_per_transaction), {low, high + 1}
+            if n_ranges > 1:
+                rows = scratch.hold(rows.repartitionByRange(n_ranges, first))
+                shares = [step / n_ranges for step in range(1, n_ranges)]
+                cuts.update(rows.agg(F.percentile_approx(first, shares, 100 * n_ranges)).first()[0])
+            for start, stop in pairwise(sorted(cuts)):
+                own = rows.where(F.col(first).between(start, stop - 1))
+                with self._transit(own, columns, key) as (transit, n_rows):
+                    self.execute(command(transit, start, stop - 1))
+                sent += n_rows
+        return sent
+
+    def _fitted(self, rows: DataFrame, columns: Columns) -> DataFrame:
+        """The rows in the given columns; computing them fails on an amount that is too large."""
+        rows = conform(rows, columns)
+        for name, kind in columns.items():
+            if kind == MONEY and self._types is _DERBY_TYPES:
+                amount, problem = F.col(name), f" in {name} doesn't fit {_DERBY_TYPES[MONEY]}"
+                refusal = F.raise_error(F.concat(amount.cast("string"), F.lit(problem)))
+                fits = amount.isNull() | amount.try_cast(_DERBY_TYPES[MONEY]).isNotNull()
+                rows = rows.withColumn(name, F.when(fits, amount).otherwise(refusal))
+        return rows
+
+    @contextmanager
+    def _transit(
+        self, rows: DataFrame, columns: Columns, key: Sequence[str]
+    ) -> Iterator[tuple[str, int]]:
+        """A table that holds each of the rows once, for the length of the block, and its size."""
         transit = unique_name("transit").replace("-", "_")
-        same_key = " AND ".join(f'sent."{column}" = {name}."{column}"' for column in key)
-        per_key = f"SELECT COUNT(*) AS copies FROM {transit} GROUP BY {_listed(key)}"
-        self._execute(f"CREATE TABLE {transit} ({self._layout(columns, key)})")
+        # A task that is lost after its commit runs again. Its copies differ only in `_attempt`.
+        stamps = {
+            "_digest": F.xxhash64(F.to_json(F.struct(*columns))),
+            "_attempt": F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"),
+        }
+        layout = self._layout({**columns, **dict.fromkeys(stamps, "bigint")}, key)
+        with self._catalog_lock:
+            self.execute(f"CREATE TABLE {transit} ({layout})")
         try:
-            # Without a shuffle of its own, the limit on connections would throttle earlier steps.
-            dealt = conform(rows, columns).repartition(self.connections, *key)
+            dealt = rows.repartition(self.connections, *key).withColumns(stamps)
             dealt.write.format("jdbc").options(**self._options(transit)).mode("append").save()
-            self._execute(f"CREATE INDEX {transit}_key ON {transit} ({_listed(key)})")
-            sent, most_copies = self.one_row(
-                f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key"
-            )
-            # A task that was lost after its commit has run twice, and has left copies behind.
-            picked = self._distinct(columns) if int(most_copies or 0) > 1 else _listed(columns)
-            self._execute(
-                f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {transit} sent WHERE {same_key})",
-                f"INSERT INTO {name} ({_listed(columns)}) SELECT {picked} FROM {transit}",
-            )
+            per_key = f"SELECT COUNT(*) AS copies FROM {transit} GROUP BY {_listed(key)}"
+            n_keys, most = self.one_row(f"SELECT COUNT(*), MAX(copies) FROM ({per_key}) per_key")
+            if int(most or 0) > 1:
+                self._drop_copies(transit, key)
+            yield transit, int(n_keys)
         finally:
-            self._execute(f"DROP TABLE {transit}")
-        return int(sent)
+            with self._catalog_lock:
+                self.execute(f"DROP TABLE {transit}")
+
+    def _drop_copies(self, transit: str, key: Sequence[str]) -> None:
+        """Keep one of each set of equal rows. Different rows with one key are an error."""
+        same = _equal("other", transit, [*key, "_digest"])
+        earlier = f'{same} AND other."_attempt" < {transit}."_attempt"'
+        with self._catalog_lock:
+            self.execute(
+                f"CREATE INDEX {transit}_copy ON {transit} ({_listed([*key, '_digest'])})",
+                f"DELETE FROM {transit} WHERE EXISTS (SELECT 1 FROM {transit} other WHERE {earlier})",
+                f"CREATE UNIQUE INDEX {transit}_key ON {transit} ({_listed(key)})",
+            )
 
     @property
     def _types(self) -> Mapping[str, str]:
@@ -109,13 +225,6 @@ class Database:
             for name, kind in columns.items()
         )
 
-    def _distinct(self, columns: Columns) -> str:
-        """A select list that drops repeated rows. Derby can't compare text while it is a CLOB."""
-        return "DISTINCT " + ", ".join(
-            f'CAST("{name}" AS VARCHAR(32672))' if self._types.get(kind) == "CLOB" else f'"{name}"'
-            for name, kind in columns.items()
-        )
-
     def _options(self, table: str) -> dict[str, str]:
         return {
             "url": self.url,
@@ -127,11 +236,6 @@ class Database:
             **self.properties,
         }
 
-    def _execute(self, *commands: str) -> None:
-        with self._transaction() as statement:
-            for command in commands:
-                statement.executeUpdate(command)
-
     @contextmanager
     def _transaction(self) -> Iterator:
         """A JDBC statement whose work is committed if the block ends well, and else undone."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -34,6 +36,24 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> list[Folder]:
+        """The visible files at any depth; just itself if the path is that of a file."""
+        if self._system.getFileStatus(self._root).isFile():
+            return [self]
+        entries = (Folder(self._spark, f"{self.path}/{name}") for name in self.names())
+        return [file for entry in entries for file in entry.files()]
+
+    def first_character(self) -> str:
+        """The first byte of a file that isn't white space; empty if there is none."""
+        with closing(self._system.open(self._root)) as stream:
+            while (start := bytes(stream.readNBytes(256))).isspace():
+                pass
+        return start.lstrip()[:1].decode("latin-1")
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def contains(self, name: str) -> bool:
         return self._system.exists(self._path_type(self._root, name))
 

@@ -48,7 +48,9 @@ class Inputs:
         """The status dictionary."""
         return self._read("status_dict", STATUS | LOADED, "status_id")
 
-    def _read(self, name: str, columns: Columns, *key: str, mutable: str = "true") -> DataFrame:
+    def _read(
+        self, name: str, columns: Columns, *key: str, mutable: str | None = None
+    ) -> DataFrame:
         stored = f"{self._folder}/{name}"
         if key and VersionLog(self._spark, stored).exists():
             return Table(self._spark, stored, columns, key, mutable=mutable).read()

@@ -6,10 +6,13 @@ iterative jobs, and tell the planner their true size, so it broadcasts them only
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.sources.files import OwnFolder, unique_name
 
@@ -71,8 +74,12 @@ class Scratch:
         """Compute the rows once, for use by several later steps."""
         return write_and_read(rows, self.new_path())
 
-    def hold_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-        """Hold the rows, and take an aggregate over them from the same pass."""
+    def hold_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Hold the rows, and take an aggregate over them from the same pass.
+
+        It comes back as JSON would give it: lists for arrays, and ISO-8601 text for times.
+        """
         observation = Observation()
-        held = self.hold(rows.observe(observation, measure.alias("measure")))
-        return held, observation.get["measure"]
+        as_json = F.to_json(F.array(measure), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        held = self.hold(rows.observe(observation, as_json.alias("measure")))
+        return held, json.loads(observation.get["measure"])[0]

@@ -14,7 +14,7 @@ from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import fresh_folder
 from fleetledger.sources.versions import VersionLog
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -47,7 +47,7 @@ class SnapshotStore:
         version, folders = self._log.latest()
         batch = unique_name("written")
         labelled = conform(records, self._columns).withColumn("run", _run_label())
-        labelled.write.options(**_WRITE_OPTIONS).partitionBy("run").json(f"{self._root}/{batch}")
+        labelled.write.options(**WRITE_OPTIONS).partitionBy("run").json(f"{self._root}/{batch}")
         runs = Folder(self._spark, f"{self._root}/{batch}").names()
         self._log.add(version + 1, folders | {run: f"{batch}/{run}" for run in runs})
 
@@ -73,7 +73,7 @@ def write_array_files(records: DataFrame, path: str, rows_per_file: int = 5_000)
     dealt = skew_safe_join(records, sizes, ["run_ts"]).select(
         "run_ts",
         F.pmod(F.xxhash64("record_no"), "files").alias("file"),
-        F.to_json(F.struct(*records.columns), _WRITE_OPTIONS).alias("record"),
+        F.to_json(F.struct(*records.columns), WRITE_OPTIONS).alias("record"),
     )
     joined = F.array_join(F.collect_list("record"), ",\n")
     arrays = dealt.groupBy("run_ts", "file").agg(F.concat(F.lit("["), joined, F.lit("]")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +17,42 @@ from fleetledger.sources.versions import VersionLog
 
 Marks = Mapping[str, str]
 
-# What a changed row carries besides the table's columns.
-_CHANGE = {"_version": "bigint", "_removed": "boolean"}
+# What a stored row carries besides the table's columns.
+_STAMP = {"_version": "bigint", "_removed": "boolean"}
 
 
 @dataclass
 class _Layout:
-    """The folders of a table: `base` rows, and `changes` that override them by key, in order."""
+    """The folders of a table: `base` rows, `changes` that override them, and `settled` rows."""
 
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    marks: dict[str, str] = field(default_factory=dict)
+    base: list[str]
+    changes: list[str]
+    settled: list[str]
+    marks: dict[str, str]
+
+
+def _is_adopted(folder: str) -> bool:
+    return "/" in folder
+
+
+def _newest_version(folder: str) -> int:
+    return 1 if _is_adopted(folder) else int(folder.split("-")[1])
 
 
 class Table:
     """A table that is empty until first written, and has one writer at a time.
 
     A write costs as much as the rows that it changes: they go to a new folder, and reading lays
-    them over the older ones. After `max_changes` such folders the table is compacted.
+    them over the older ones. Beyond `max_folders` of a kind, the small ones are merged.
 
     Every write can carry *marks*, short notes such as the last run applied. They become visible
     together with the rows, which is what lets a restarted job tell exactly what is already done.
 
-    If only some rows are ever overwritten, `mutable` is a SQL condition, never null, that tells
-    them apart; the others are then read without being matched against the changes.
-    `before_commit` is called between writing files and making them visible, and may raise to
-    abandon the write.
+    If only some rows are ever overwritten, `mutable` names the boolean column, never null, that
+    says so, and the table is partitioned by it. The other rows are *settled*: only appended, and not
+    read by a query that filters on the column. A `tiny` table is read by one task, which spares its
+    jobs their shuffles. `before_commit` is called between writing files and making them visible,
+    and may raise to abandon the write.
     """
 
     def __init__(
@@ -51,8 +62,9 @@ class Table:
         columns: Columns,
         key: Sequence[str] = (),
         *,
-        mutable: str = "true",
-        max_changes: int = 16,
+        mutable: str | None = None,
+        tiny: bool = False,
+        max_folders: int = 16,
         before_commit: Callable[[Table], None] | None = None,
     ):
         self.spark = spark
@@ -61,7 +73,8 @@ class Table:
         self.columns = dict(columns)
         self.key = list(key)
         self._mutable = mutable
-        self._max_changes = max_changes
+        self._tiny = tiny
+        self._max_folders = max_folders
         self._before_commit = before_commit
         self._log = VersionLog(spark, self.root)
 
@@ -70,40 +83,54 @@ class Table:
         """How many writes have been committed; 0 if the table doesn't exist yet."""
         return self._load()[0]
 
+    @property
+    def marks(self) -> Marks:
+        """The value that a write last left under each name."""
+        return self._load()[1].marks
+
     def mark(self, name: str) -> str | None:
-        """The value that a write last left under this name."""
-        return self._load()[1].marks.get(name)
+        return self.marks.get(name)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned DataFrame."""
-        return self._overlaid(self._scan, self._mutable)
+    def read(self, since: int = 0) -> DataFrame:
+        """The table as it is now, or just its rows that were written after version `since`.
+
+        Later writes don't affect the returned DataFrame.
+        """
+        layout = self._load()[1]
+        rows = self._changeable(layout, since)
+        if layout.settled:
+            rows = rows.unionByName(self._scan(layout.settled, False, since))
+        return rows.select(*self.columns)
 
-    def read_matching(self, batch: DataFrame, *by: str) -> DataFrame:
+    def read_matching(self, batch: DataFrame, *by: str, unique: bool = False) -> DataFrame:
         """The rows whose key, or part `by` of it, occurs in the batch; null matches nothing.
 
         The match is made right at the scans. Spark broadcasts the keys of a batch that it knows to
-        be small, so merging one into a large table shuffles none of the table's other rows.
+        be small, so merging one into a large table shuffles none of the table's other rows. Set
+        `unique` if no key is on more than a few rows of the batch.
         """
-        keys = batch.select(*(by or self.key)).distinct()
-
-        def scan(folders: list[str], columns: Columns) -> DataFrame:
-            return self._scan(folders, columns).join(keys, keys.columns, "left_semi")
-
-        return self._overlaid(scan, mutable="true").select(*self.columns)
+        layout, keys = self._load()[1], batch.select(*(by or self.key))
+        keys = keys if unique else keys.distinct()
+        rows = self._scan(layout.base + layout.changes).join(keys, keys.columns, "left_semi")
+        rows = self._surviving(rows) if layout.changes else rows
+        if layout.settled:
+            settled = self._scan(layout.settled, False)
+            rows = rows.unionByName(settled.join(keys, keys.columns, "left_semi"))
+        return rows.select(*self.columns)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make the rows the whole content, and return their number."""
-        version, layout = self._load()
-        folders, count = self._write(conform(rows, self.columns))
-        self._commit(version, _Layout(folders, [], layout.marks), marks)
+        version, old = self._load()
+        layout = _Layout([], [], [], old.marks)
+        count = self._write(self._stamped(rows, version), version + 1, layout.base, layout.settled)
+        self._commit(version, layout, marks)
         return count
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add rows whose keys the table doesn't hold, and return their number."""
         version, layout = self._load()
-        if layout.changes:
-            return self.put(rows, marks)
-        return self._add(conform(rows, self.columns), version, layout, layout.base, marks)
+        into = layout.changes or layout.base
+        return self._add(self._stamped(rows, version), version, layout, into, marks)
 
     def put(
         self, rows: DataFrame, marks: Marks | None = None, remove: Column | bool = False
@@ -115,21 +142,16 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.name} has no key to overwrite rows by")
         version, layout = self._load()
-        flagged = rows.withColumns({"_version": F.lit(version + 1), "_removed": F.lit(remove)})
-        if not layout.base:
-            kept = conform(flagged.where("_removed IS NOT TRUE"), self.columns)
-            return self._add(kept, version, layout, layout.base, marks)
-        changes = conform(flagged, self.columns | _CHANGE)
-        count = self._add(changes, version, layout, layout.changes, marks)
-        if len(layout.changes) > self._max_changes:
-            self.compact()
-        return count
+        rows = self._stamped(rows, version, remove)
+        if layout.base:
+            return self._add(rows, version, layout, layout.changes, marks)
+        return self._add(rows.where("NOT _removed"), version, layout, layout.base, marks)
 
     def clear(self) -> None:
         """Empty the table."""
         version, layout = self._load()
-        if layout.base:
-            self._commit(version, _Layout(marks=layout.marks))
+        if layout.base or layout.settled:
+            self._commit(version, _Layout([], [], [], layout.marks))
 
     def start_from(self, path: str) -> None:
         """Take existing Parquet data as the first content, without copying or ever altering it.
@@ -141,68 +163,143 @@ class Table:
         source = Folder(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(path)
-        self._commit(0, _Layout(base=[source.absolute()]))
+        adopted = [source.absolute()]
+        self._commit(0, _Layout(adopted, [], adopted if self._mutable else [], {}))
 
     def compact(self) -> None:
-        """Rewrite the content as a single folder."""
-        self.replace(self.read())
+        """Rewrite the rows that aren't settled as a single folder."""
+        version, layout = self._load()
+        self._fold_changes(layout)
+        self._commit(version, layout)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, for a retention policy to act on."""
         _, layout = self._load()
-        unused = set(Folder(self.spark, self.root).names()) - {*layout.base, *layout.changes}
-        return [f"{self.root}/{name}" for name in sorted(unused)]
+        used = {*layout.base, *layout.changes, *layout.settled}
+        return [f"{self.root}/{n}" for n in Folder(self.spark, self.root).names() if n not in used]
 
     def _load(self) -> tuple[int, _Layout]:
         version, note = self._log.latest()
-        return version, _Layout(**note)
+        return version, _Layout(**note) if version else _Layout([], [], [], {})
 
-    def _scan(self, folders: list[str], columns: Columns) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, columns)
-        paths = [folder if "/" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+    def _path(self, folder: str) -> str:
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
+
+    def _partition(self, mutable: bool) -> str:
+        return f"{self._mutable}={str(mutable).lower()}"
 
-    def _overlaid(self, scan: Callable[[list[str], Columns], DataFrame], mutable: str) -> DataFrame:
+    def _scan(self, folders: list[str], mutable: bool = True, since: int = 0) -> DataFrame:
+        """The folders' stamped rows from after a version: the mutable ones, or the settled."""
+        columns, paths = self.columns | _STAMP, {}
+        for folder in folders:
+            if _newest_version(folder) > since:
+                paths.setdefault(_is_adopted(folder), []).append(self._path(folder))
+        if not paths:
+            return no_rows(self.spark, columns)
+        # Each folder is the root of partitions of its own.
+        reader = self.spark.read.schema(ddl(columns)).option("ignoreInvalidPartitionPaths", True)
+        rows = stack(reader.parquet(*alike) for alike in paths.values())
+        if self._mutable:
+            rows = rows.where(F.col(self._mutable) == mutable)
+        if since:
+            rows = rows.where(F.col("_version") > since)
+        return rows.coalesce(1) if self._tiny else rows
+
+    def _surviving(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, [F.desc("_version")]).where("_removed IS NOT TRUE")
+
+    def _changeable(self, layout: _Layout, since: int = 0) -> DataFrame:
         """The base rows that no change overrides, and each changed key's newest row."""
-        _, layout = self._load()
-        base = scan(layout.base, self.columns)
-        if not layout.changes:
-            return base
-        changes = newest = scan(layout.changes, self.columns | _CHANGE)
-        if len(layout.changes) > 1:
-            newest = first_per_key(changes, self.key, [F.desc("_version")])
+        changed = [folder for folder in layout.changes if _newest_version(folder) > since]
+        if not changed:
+            return self._scan(layout.base, since=since)
+        if self._tiny:
+            return self._surviving(self._scan(layout.base + changed, since=since))
+        base, changes = (self._scan(folders, since=since) for folders in (layout.base, changed))
+        newest = self._surviving(changes) if len(changed) > 1 else changes.where("NOT _removed")
         same_key = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in self.key))
-        return stack(
-            [
-                base.where(f"NOT ({mutable})"),
-                base.where(mutable).alias("old").join(changes.alias("new"), same_key, "left_anti"),
-                newest.where("_removed IS NOT TRUE").drop(*_CHANGE),
-            ]
-        )
+        return stack([base.alias("old").join(changes.alias("new"), same_key, "left_anti"), newest])
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write a new folder. Returns its name, unless it stayed empty, and the row count.
+    def _stamped(self, rows: DataFrame, version: int, remove: Column | bool = False) -> DataFrame:
+        stamp = {"_version": F.lit(version + 1), "_removed": F.lit(remove).eqNullSafe(True)}
+        return conform(rows.withColumns(stamp), self.columns | _STAMP)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        version: int,
+        into: list[str],
+        settled: list[str],
+        overriding: bool = False,
+    ) -> int:
+        """Write a new folder, enter it in the lists that it has rows for, and count the rows.
 
         A folder is only discarded once its files, not just a metric, have shown it to be empty.
         """
-        folder, written = OwnFolder(self.spark, self.root, "rows"), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.path)
-        count = written.get["rows"] or self._scan([folder.name], self.columns).count()
-        if not count:
+        folder, written = OwnFolder(self.spark, self.root, f"rows-{version}"), Observation()
+        rows = rows.observe(written, F.expr("count(*) AS rows"))
+        if flag := self._mutable:
+            if overriding:
+                # A row that settles must also take its key out of the mutable partition.
+                sides = F.expr(f"IF(`{flag}` OR _removed, array(true), array(true, false))")
+                moved = {"_removed": F.expr(f"_removed OR _side > `{flag}`"), flag: F.col("_side")}
+                rows = rows.withColumn("_side", F.explode(sides)).withColumns(moved).drop("_side")
+            rows.write.partitionBy(flag).parquet(folder.path)
+            filled = [folder.contains(self._partition(mutable)) for mutable in (True, False)]
+        else:
+            rows.write.parquet(folder.path)
+            stored = self.spark.read.schema(ddl(_STAMP))
+            filled = [written.get["rows"] or not stored.parquet(folder.path).isEmpty(), False]
+        for folders, has_rows in zip((into, settled), filled):
+            if has_rows:
+                folders.append(folder.name)
+        if not any(filled):
             folder.remove()
-        return [folder.name] if count else [], count
+        return written.get["rows"]
 
     def _add(
         self, rows: DataFrame, version: int, layout: _Layout, into: list[str], marks: Marks | None
     ) -> int:
         """Write one more folder of the layout. A write that changes nothing makes no version."""
-        folders, count = self._write(rows)
-        into.extend(folders)
+        count = self._write(rows, version + 1, into, layout.settled, into is layout.changes)
+        for kind in ("changes", "base", "settled"):
+            if len(getattr(layout, kind)) > self._max_folders:
+                self._merge_small(layout, kind)
         if count or version == 0 or not (marks or {}).items() <= layout.marks.items():
             self._commit(version, layout, marks)
         return count
 
+    def _fold_changes(self, layout: _Layout) -> None:
+        newest = max(map(_newest_version, layout.base + layout.changes), default=1)
+        rows, layout.base, layout.changes = self._changeable(layout), [], []
+        self._write(rows, newest, layout.base, layout.settled)
+
+    def _merge_small(self, layout: _Layout, kind: str) -> None:
+        """Merge a kind's folders, but for those larger than all lesser ones together.
+
+        So a row is rewritten a logarithmic number of times. Changes go into the base once they have
+        grown to a quarter of it.
+        """
+        folders, mutable = getattr(layout, kind), kind != "settled"
+
+        def size(folder: str) -> int:
+            part = self._partition(mutable) if self._mutable and not _is_adopted(folder) else ""
+            return Folder(self.spark, f"{self._path(folder)}/{part}").size()
+
+        sizes, ranked = zip(*sorted((size(folder), folder) for folder in folders))
+        if kind == "changes" and 4 * sum(sizes) >= sum(map(size, layout.base)):
+            self._fold_changes(layout)
+            return
+        small = [own <= lesser for own, lesser in zip(sizes[1:], accumulate(sizes))]
+        merged = list(ranked[: max((at for at, fits in enumerate(small, 2) if fits), default=2)])
+        rows = self._scan(merged, mutable)
+        if kind == "changes":
+            rows = first_per_key(rows, self.key, [F.desc("_version")])
+        else:
+            rows = rows.hint("rebalance")
+        folders[:] = [folder for folder in folders if folder not in merged]
+        self._write(rows, max(map(_newest_version, merged)), folders, folders)
+
     def _commit(self, version: int, layout: _Layout, marks: Marks | None = None) -> None:
         if self._before_commit:
             self._before_commit(self)

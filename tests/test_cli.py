@@ -5,6 +5,7 @@ import pytest
 
 from fleetledger.cli import main
 from fleetledger.dates import CATCH_UP
+from fleetledger.plans.marts import marts
 from fleetledger.plans.publish import published
 from fleetledger.schema import CAR, CLIENT, LEAD
 from fleetledger.sources.database import Database
@@ -54,3 +55,10 @@ def test_existing_history_is_adopted_and_snapshots_are_merged_into_it(warehouse,
     main(["merge", *folders, "--run", str(CATCH_UP)])
     assert_as_stated(warehouse.history(CLIENT).read(), awkward_dir, "ods_clients_hist")
     assert_as_stated(warehouse.fact_fleet_usage.read(), awkward_dir, "refresh_resume_after_stop")
+
+
+def test_a_layer_runs_alone_and_a_repeat_changes_nothing(warehouse, awkward_dir):
+    main(["adopt", "--inputs", awkward_dir, "--warehouse", warehouse.root])
+    for _ in range(2):
+        main(["layer", "dimensions", "--warehouse", warehouse.root, "--run", str(CATCH_UP)])
+        assert [table.version for table in marts(warehouse)] == [1, 1, 1, 0, 0, 0]

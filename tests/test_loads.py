@@ -117,6 +117,7 @@ def test_merging_all_runs_at_once_equals_run_by_run(
 
     assert merge_snapshots(warehouse, entity, awkward_inputs.snapshots(entity)) == 0
     assert table.version == 2
+    assert warehouse.quarantine(table).read().count() == too_old + keyless
 
 
 def test_staging_quarantines_snapshots_counts_and_can_be_rerun(spark, warehouse):
@@ -142,6 +143,8 @@ def test_staging_quarantines_snapshots_counts_and_can_be_rerun(spark, warehouse)
         ]
         assert len(warehouse.snapshots(CAR).folders()) == 2
         assert warehouse.snapshots(CAR).read().count() == 4
+        reported = rows_of(warehouse.load_report.read())
+        assert reported == [(DAY_1, "stg_cars", 1, 3), (DAY_2, "stg_cars", 1, 2)]
 
 
 def test_status_staging_is_emptied_only_once_the_dictionary_is_stored(spark, warehouse):

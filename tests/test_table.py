@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 from fleetledger.sources import scratch as scratch_module
 from fleetledger.sources.scratch import Scratch, shared_root
 from fleetledger.sources.table import Table
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 COLUMNS = {"id": "bigint", "value": "string"}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "things"), COLUMNS, ["id"], max_changes=3)
+    return Table(spark, str(tmp_path / "things"), COLUMNS, ["id"], max_folders=3)
 
 
 def things(table, *rows):
@@ -60,6 +61,38 @@ def test_many_changes_are_compacted_and_earlier_readers_go_on(table):
     assert rows_of(early) == [(0, "first")]
 
 
+def folders_of(rows):
+    return {file.partition("/rows-")[2].partition("/")[0] for file in rows.inputFiles()}
+
+
+def test_small_batches_leave_few_folders_and_never_rewrite_the_closed_base(spark, tmp_path):
+    columns = COLUMNS | {"is_current": "boolean"}
+    table = Table(spark, str(tmp_path / "history"), columns, ["id"], mutable="is_current")
+    old = spark.range(-50_000, 1).selectExpr("id", "md5(string(id)) value", "id = 0 is_current")
+    table.append(old)
+    base = folders_of(table.read())
+    for step in range(100):
+        batch = spark.range(step, step + 2, 1, 1).withColumn("value", F.lit("new"))
+        assert table.put(batch.withColumn("is_current", F.col("id") > step)) == 2
+
+    assert base < folders_of(table.read()) and len(folders_of(table.read())) <= 2 * 16
+    assert table.read().count() == 50_101
+    assert rows_of(table.read(since=1), "id") == [(n,) for n in range(101)]
+    current = table.read().where("is_current")
+    assert rows_of(current) == [(100, "new", True)]
+    scans = re.findall(r"PartitionFilters: \[(.*?)\]", final_plan(current))
+    assert scans and all("is_current" in scan and "NOT" not in scan for scan in scans)
+
+
+def test_appends_are_merged_too_and_remember_when_they_came(table):
+    for step in range(12):
+        since = table.version
+        table.append(things(table, (step, "a")))
+        assert rows_of(table.read(since)) == [(step, "a")]
+    assert len(folders_of(table.read())) <= 3
+    assert rows_of(table.read(), "id") == [(step,) for step in range(12)]
+
+
 def test_a_failed_replacement_leaves_the_previous_content(table):
     table.replace(things(table, (1, "a")), {"run": "1"})
     failing = table.spark.range(8).withColumn("value", F.expr("IF(id = 7, raise_error('no'), 'b')"))
