@@ -2,7 +2,8 @@
 
 The model is a rate card: a base price per started day, times one factor each for the car model, the
 rental's length and the renter's account. Factors are fitted one after another as the median of what
-is still unexplained, so budgets that are a hundred times too big don't move them.
+is still unexplained, so budgets that are a hundred times too big don't move them. Every level is
+on the card; the fewer rentals it has, the more its effect is shrunk.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from fleetledger.schema import LEAD
 from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
-# The factors in the order of fitting, with the rentals that a level needs to get its own effect.
-_FACTORS = {"base": 1, "car_model": 2, "length_band": 5, "account": 30}
+# The factors in the order of fitting.
+_BASE = "base"
+_FACTORS = (_BASE, "car_model", "length_band", "account")
+
+# The median of n normal values has a variance of this times their squared quartile range, over n.
+_MEDIAN_VARIANCE = 0.86
 
 
 def priceable_rentals(leads: DataFrame) -> DataFrame:
@@ -34,7 +39,6 @@ def priceable_rentals(leads: DataFrame) -> DataFrame:
         "created_at",
         "budget",
         days.alias("days"),
-        F.lit("all").alias("base"),
         folded("model").alias("car_model"),
         F.floor(F.log2(days + 1)).cast("string").alias("length_band"),
         letters_and_digits("license").alias("account"),
@@ -44,22 +48,44 @@ def priceable_rentals(leads: DataFrame) -> DataFrame:
 def _add_effect(rentals: DataFrame, card: DataFrame, factor: str) -> DataFrame:
     """Add the factor's effect to `log_price`; a level that isn't on the card has none."""
     effects = card.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "effect")
-    priced = skew_safe_join(rentals, effects, [factor], "left")
+    if factor == _BASE:
+        priced = rentals.withColumn("effect", overall(effects, F.max("effect")))
+    else:
+        priced = skew_safe_join(rentals, effects, [factor], "left")
     return priced.withColumn("log_price", F.expr("log_price + coalesce(effect, 0)")).drop("effect")
 
 
+def _shrunk(levels: DataFrame) -> DataFrame:
+    """Each level's median as its `effect`, scaled by `n / (n + k)` for its `n` rentals.
+
+    `k` is the noise of one rental over the true variance between levels, both as the levels with
+    three or more rentals show them. So a factor that explains little has little effect.
+    """
+    noise = F.expr("try_divide(sum(rentals * noise), sum(rentals))")
+    signal = F.expr("try_divide(sum(rentals * median * median - noise), sum(rentals))")
+    ratio = F.coalesce(F.try_divide(noise, F.greatest(signal, noise / 1000)), F.lit(1))
+    k = overall(levels.where("rentals >= 3"), ratio)
+    effect = F.col("median") * F.col("rentals") / (F.col("rentals") + k)
+    return levels.select("factor", "level", effect.alias("effect"), "rentals")
+
+
 def fit_rate_card(rentals: DataFrame, path: str) -> DataFrame:
     """Fit the card to the rentals with a positive budget, store it and return the stored copy."""
     rentals = rentals.where("budget > 0").withColumn("log_price", F.log("days"))
+    quartiles = F.expr("percentile_approx(ln(budget) - log_price, array(0.25, 0.5, 0.75), 1000)")
     with Scratch(rentals.sparkSession) as scratch:
         parts = []
-        for factor, least_rentals in _FACTORS.items():
-            level = (F.lit(factor).alias("factor"), F.col(factor).alias("level"))
-            effects = rentals.groupBy(*level).agg(
-                F.expr("percentile_approx(ln(budget) - log_price, 0.5, 1000) AS effect"),
-                F.expr("count(*) AS rentals"),
+        for factor in _FACTORS:
+            level = F.lit("all") if factor == _BASE else F.col(factor)
+            levels = scratch.hold(
+                rentals.groupBy(F.lit(factor).alias("factor"), level.alias("level")).agg(
+                    quartiles[1].alias("median"),
+                    (_MEDIAN_VARIANCE * (quartiles[2] - quartiles[0]) ** 2).alias("noise"),
+                    F.count("*").alias("rentals"),
+                )
             )
-            parts.append(scratch.hold(effects.where(F.col("rentals") >= least_rentals)))
+            whole = levels.selectExpr("factor", "level", "median AS effect", "rentals")
+            parts.append(whole if factor == _BASE else scratch.hold(_shrunk(levels)))
             rentals = _add_effect(rentals, parts[-1], factor)
         return write_and_read(stack(parts), path)
 

@@ -23,8 +23,8 @@ from fleetledger.schema import LEAD
 from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
-_PAST_WEEKS = 12
 _LEVEL_DAYS = 28
+_VIEW_OF_DATE = ["model", "weeks_ago", "usage_date"]
 
 
 def _daily_counts(bookings: DataFrame, key: list[str], first: Column, last: Column) -> DataFrame:
@@ -33,58 +33,69 @@ def _daily_counts(bookings: DataFrame, key: list[str], first: Column, last: Colu
     return total_by_day(clipped, key, "usage_date", "rentals")
 
 
-def _situations(known: DataFrame, start: Column, days: int) -> DataFrame:
+def _situations(known: DataFrame, start: Column, days: int, scratch: Scratch) -> DataFrame:
     """What a forecaster saw `weeks_ago`, per model and date so many days `ahead` of then.
 
     That is the rentals `booked` for the date and the recent daily `level`. `outcome` is how many
-    rentals the date got, if it has passed.
+    rentals the date got, if it has passed. Every week since the first load and rental is there.
     """
     origin = F.date_sub(start, F.col("weeks_ago") * 7)
-    views = (
-        bookings_by_midnight(known)
-        .withColumn("weeks_ago", F.explode(F.lit(list(range(_PAST_WEEKS + 1)))))
-        .where(origin.between(F.col("first_view"), F.coalesce("last_view", start)))
-    )
-    # Today's view reaches far back, because it tells how the earlier weeks turned out.
-    look_back = F.when(F.col("weeks_ago") == 0, _PAST_WEEKS * 7 + _LEVEL_DAYS).otherwise(0)
-    counts = _daily_counts(
-        views, ["model", "weeks_ago"], F.date_sub(origin, look_back), F.date_add(origin, days - 1)
-    )
-    entry = F.struct(F.array("weeks_ago", F.datediff("usage_date", start)), "rentals")
-    books = counts.groupBy("model").agg(F.map_from_entries(F.collect_list(entry)).alias("books"))
 
-    def rentals(weeks_ago: Column | int, day: Column) -> Column:
-        return F.coalesce(F.try_element_at("books", F.array(F.lit(weeks_ago), day)), F.lit(0))
-
-    then = F.col("weeks_ago") * -7
-    recent = F.aggregate(
-        F.sequence(then - _LEVEL_DAYS, then - 1),
-        F.lit(0.0),
-        lambda total, day: total + rentals(0, day),
+    def weeks_since(day: Column) -> Column:
+        return F.datediff(start, day) / 7
+
+    # A booking matters to the forecasts that saw it and reach its dates, and to today's view of
+    # the past, which tells how those forecasts turned out.
+    newest = F.ceil(weeks_since(F.least("last_view", "last_day", F.date_sub(start, 7)))).cast("int")
+    in_reach = F.greatest("first_view", F.date_sub("first_day", days - 1))
+    oldest = F.floor(weeks_since(in_reach)).cast("int")
+    earlier = F.when(newest <= oldest, F.sequence(newest, oldest)).otherwise(F.array())
+    today = F.when(F.col("last_view").isNull(), F.array(F.lit(0))).otherwise(F.array())
+    views = bookings_by_midnight(known).withColumn("weeks_ago", F.explode(F.concat(today, earlier)))
+    first_load = F.lit(known.agg(day_of(F.min("valid_from"))).first()[0]).cast("date")
+    since = F.when(F.col("weeks_ago") == 0, F.date_sub(first_load, _LEVEL_DAYS)).otherwise(origin)
+    counts, opening = scratch.hold_and_measure(
+        _daily_counts(views, ["model", "weeks_ago"], since, F.date_add(origin, days - 1)),
+        F.min("usage_date"),
+    )
+    opening = F.lit(opening).cast("date")
+
+    past = counts.where("weeks_ago = 0").where(F.col("usage_date") < start).drop("weeks_ago")
+    age = F.floor(weeks_since(F.date_add("usage_date", 1))).cast("int")
+    levels = (
+        past.withColumn("weeks_ago", F.explode(F.sequence(age - _LEVEL_DAYS // 7 + 1, age)))
+        .groupBy("model", "weeks_ago")
+        .agg(F.sum("rentals").alias("recent"))
     )
+    n_weeks = F.floor(weeks_since(F.greatest(first_load, F.date_add(opening, 1)))).cast("int")
+    days_seen = F.least(F.lit(_LEVEL_DAYS), F.greatest(F.datediff(origin, opening), F.lit(1)))
     return (
         known.where("model != ''")
         .select("model")
         .distinct()
-        .join(books, "model", "left")
-        .withColumn("weeks_ago", F.explode(F.lit(list(range(_PAST_WEEKS + 1)))))
-        .withColumn("level", recent / _LEVEL_DAYS)
+        .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.greatest(n_weeks, F.lit(0)))))
+        .join(levels, ["model", "weeks_ago"], "left")
         .withColumn("ahead", F.explode(F.lit(list(range(days)))))
-        .withColumn("booked", rentals(F.col("weeks_ago"), then + F.col("ahead")))
-        .withColumn("outcome", F.when(then + F.col("ahead") < 0, rentals(0, then + F.col("ahead"))))
-        .drop("books")
+        .withColumn("usage_date", F.date_add(origin, "ahead"))
+        .join(counts.withColumnRenamed("rentals", "booked"), _VIEW_OF_DATE, "left")
+        .join(past, ["model", "usage_date"], "left")
+        .fillna(0, ["recent", "booked", "rentals"])
+        .withColumn("level", F.col("recent") / days_seen)
+        .withColumn("outcome", F.when(F.col("usage_date") < start, F.col("rentals")))
+        .select("model", "weeks_ago", "ahead", "booked", "level", "outcome")
     )
 
 
-def _shares(situations: DataFrame) -> DataFrame:
+def _shares(situations: DataFrame, half_life: float) -> DataFrame:
     """Per days ahead, least-squares shares: `outcome = booked * (1 + gain) + level * pickup`.
 
-    Rows are weighted as counts, whose variance is their level. Adding 1 to the diagonal keeps the
-    equations solvable, and without evidence leaves the forecast at what is booked.
+    Rows are weighted by age, and as counts, whose variance is their level. Adding 1 to the diagonal
+    keeps the equations solvable, and without evidence leaves the forecast at what is booked.
     """
+    weight = f"pow(0.5, weeks_ago / {half_life:f}) / (1 + level)"
 
     def moment(one: str, other: str) -> Column:
-        return F.expr(f"coalesce(sum(double({one}) * ({other}) / (1 + level)), 0)")
+        return F.expr(f"coalesce(sum(double({one}) * ({other}) * {weight}), 0)")
 
     booked_square, level_square = moment("booked", "booked") + 1, moment("level", "level") + 1
     booked_miss, level_miss = (moment(name, "outcome - booked") for name in ("booked", "level"))
@@ -101,18 +112,23 @@ def _shares(situations: DataFrame) -> DataFrame:
 
 
 def forecast_demand(
-    lead_history: DataFrame, folder: str, start: datetime = FORECAST_START, days: int = 14
+    lead_history: DataFrame,
+    folder: str,
+    start: datetime = FORECAST_START,
+    days: int = 14,
+    half_life: float = 8,
 ) -> Scored:
     """Forecast `days` dates from what had been loaded before midnight `start`, and add the actuals.
 
-    The forecast and its error, beside that of repeating the count of `days` earlier, are stored in
-    `folder`, which must be new.
+    All earlier weeks are learnt from; one that is `half_life` weeks older counts half. The forecast
+    and its error, beside that of repeating the count of `days` earlier, are stored in `folder`,
+    which must be new.
     """
     first = day_of(instant(start))
     known = loaded_before(lead_history, start).drop("valid_to", "is_current")
     rentals = booked_dates(current_versions(lead_history))
     with Scratch(lead_history.sparkSession) as scratch:
-        situations = scratch.hold(_situations(known, first, days))
+        situations = scratch.hold(_situations(known, first, days, scratch))
         actuals = scratch.hold(
             _daily_counts(rentals, ["model"], F.date_sub(first, days), F.date_add(first, days - 1))
         )
@@ -121,7 +137,7 @@ def forecast_demand(
         )
         compared = (
             situations.where("weeks_ago = 0")
-            .join(_shares(situations), "ahead", "left")
+            .join(_shares(situations, half_life), "ahead", "left")
             .withColumn("usage_date", F.date_add(first, "ahead"))
             .join(actuals, ["model", "usage_date"], "left")
             .join(earlier, ["model", "usage_date"], "left")

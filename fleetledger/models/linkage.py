@@ -1,20 +1,23 @@
 """Finding the client of a lead whose license is missing, mistyped or outdated.
 
-A *mention* is a name and a license in their normal forms. From it come *clues*: the name, the
-license or both, with at most one character left out. A clue that fits exactly one client makes that
-client a candidate. A clue that fits several can't tell them apart and only counts as a doubt, so a
-common name or a placeholder never pairs its leads with all its holders.
-
-A classifier then weighs each candidate by how alike the names and the licenses are. It learns from
-leads that are linked exactly today, in every form that they were ever written, with each lead's
-namesakes as the counter-examples.
+A *mention* is a name and a license in their normal forms. If all of it is just as some clients have
+it, their number settles it: one is the candidate, and several are a doubt. Any other mention asks
+with *clues*. A broad clue is the name or the license with at most one character left out, and makes
+a candidate of its only holder. Where it has several, as a common name does, narrow clues split
+them: the name with a license that lacks up to two characters, or the license with a name that lacks
+one. Every holder of a narrow clue is a candidate, so no lead is paired with all its namesakes.
+
+A classifier weighs each candidate by how alike the names and the licenses are, and the best must
+win by a margin. It learns from leads that are linked exactly today, in every form that they were
+ever written, with namesakes and holders of similar licenses as the counter-examples.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.dates import TRAINING_END
@@ -30,6 +33,15 @@ from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _MENTION = ["name_key", "license_key"]
 
+# A kind of clue has a part that is taken whole, and one that may lose so many characters.
+_BROAD = [
+    ("name_key", "''", 1),
+    ("license_key", "''", 1),
+    ("''", "name_key", 1),
+    ("''", "license_key", 1),
+]
+_NARROW = [("name_key", "license_key", 2), ("license_key", "name_key", 1)]
+
 # Equality of the licenses is left out on purpose. The examples are labelled by it, so the model
 # would learn to turn down every typing error.
 _FEATURES = ["has_names", "same_name", "name_likeness", "has_licenses", "license_likeness"]
@@ -41,68 +53,77 @@ def _with_mention(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(mentions: DataFrame, fuzzy: str) -> DataFrame:
-    """One row per mention and hashed `clue`. A collision only adds a candidate that scores badly.
+def _clues(rows: DataFrame, kinds: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """One row per row and hashed `clue`. A collision only adds a candidate that scores badly.
 
-    Texts that differ by one edit, or by two swapped neighbours, are equal once at most one
-    character is left out of each. Only mentions that meet the condition `fuzzy` get such clues.
+    Texts that differ by so many edits are equal once at most so many characters are left out of
+    each. Two are left out as runs of a twelfth of the text, so a long one has no more clues.
     """
-    # Each kind of clue has a part that is taken whole and one that may lose a character.
-    kinds = [
-        ("name_key", "''"),
-        ("license_key", "''"),
-        ("concat(name_key, license_key)", "''"),
-        ("''", "name_key"),
-        ("''", "license_key"),
-        ("name_key", "license_key"),
-    ]
-    parts = F.array(*(F.expr(f"struct({whole} whole, {loose} loose)") for whole, loose in kinds))
-    shortened = F.overlay("part.loose", F.lit(""), "left_out", 1)
+
+    def hashes(whole: str, loose: str, left_out: int) -> Column:
+        step = "1" if left_out == 1 else f"int(ceil(length({loose}) / 12))"
+        last = f"length({loose}) + {step}"
+        shortened = f"overlay(overlay({loose}, '', one, {step}), '', two, {step})"
+        clue = f'xxhash64("{whole}/{loose}", {whole}, {shortened})'
+        seconds = f"array({last})" if left_out == 1 else f"sequence(one, {last}, {step})"
+        every = f"transform(sequence(1, {last}, {step}), one -> transform({seconds}, two -> {clue}))"
+        return F.expr(f"IF(concat({whole}, {loose}) IS NULL, array(), flatten({every}))")
+
+    every_kind = F.concat(*(hashes(*kind) for kind in kinds))
+    return rows.withColumn("clue", F.explode(F.array_distinct(every_kind)))
+
+
+def _asked_of(profiles: DataFrame, kinds: Sequence[tuple], asked: DataFrame) -> DataFrame:
+    """The profiles' clues that some mention asks for."""
+    wanted = asked.select("clue").distinct()
+    return never_broadcast(skew_safe_join(_clues(profiles, kinds), wanted, ["clue"], "left_semi"))
+
+
+def _exact_holders(profiles: DataFrame) -> DataFrame:
+    """Per name, license, and name with license: how many `holders` it has, and the least."""
+    forms = "stack(3, name_key, license_key, name_key, NULL, NULL, license_key)"
     return (
-        mentions.select("*", F.posexplode(parts).alias("kind", "part"))
-        .where(f"part.whole IS NOT NULL AND (part.loose = '' OR {fuzzy})")
-        .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("part.loose") + 1)))
-        .withColumn("clue", F.xxhash64("kind", "part.whole", shortened))
+        profiles.selectExpr("client_id", f"{forms} AS (name_key, license_key)")
+        .dropna(how="all", subset=_MENTION)
+        .groupBy(*_MENTION)
+        .agg(F.min("client_id").alias("client_id"), F.count_distinct("client_id").alias("holders"))
     )
 
 
-def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each mention with the clients that its clues point to, and how alike they are.
+def _pointers(mentions: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+    """The clients to compare each mention with. `holders` counts those that fit just as well.
 
-    `singled_out` marks the candidates. For a clue that fits several clients, the first and the last
-    stand in for all: they can't be linked, but they teach the classifier and raise a doubt.
+    It is null for a client that is no candidate, and only serves a lesson as an example.
     """
-    # The high bits of a profile's number come from its client, so clients sort apart.
-    number = F.expr("(xxhash64(client_id) << 16) | (hash(name_key, license_key) & 65535)")
-    numbered = profiles.withColumn("profile", number)
-    index = (
-        _with_clues(numbered, "true")
-        .groupBy("clue")
-        .agg(
-            F.expr("array_distinct(array(min(profile), max(profile))) AS profiles"),
-            F.expr("min(client_id) = max(client_id) AS singled_out"),
-        )
-    )
-    # Clues travel with a hash of their mention in place of its text.
-    mentions = mentions.withColumn("mention", F.xxhash64(*_MENTION))
-    asked = never_broadcast(_with_clues(mentions, "in_doubt").select("mention", "clue"))
-    pointers = (
-        skew_safe_join(asked, index, ["clue"])
-        .withColumn("profile", F.explode("profiles"))
-        .groupBy("mention", "profile")
-        .agg(F.bool_or("singled_out").alias("singled_out"))
-    )
-    pairs = mentions.join(pointers, "mention")
-    known_as = numbered.withColumnsRenamed(
-        {"name_key": "known_name", "license_key": "known_license"}
+    settled = scratch.hold(skew_safe_join(mentions, _exact_holders(profiles), _MENTION, "left"))
+    is_open = F.expr("to_link AND holders IS NULL")
+    asking = settled.where(is_open | F.col("in_doubt")).select(*_MENTION, is_open.alias("is_open"))
+    asked = scratch.hold(_clues(asking, _BROAD))
+    index = _asked_of(profiles, _BROAD, asked).groupBy("clue")
+    ends = index.agg(F.expr("array_distinct(array(min(client_id), max(client_id))) AS ends"))
+    broad = skew_safe_join(never_broadcast(asked), ends, ["clue"]).selectExpr(
+        *_MENTION, "explode(ends) AS client_id", "IF(is_open AND size(ends) = 1, 1L, NULL) holders"
     )
+
+    unsettled = settled.where(is_open).select(*_MENTION).dropna()
+    asked = scratch.hold(_clues(unsettled, _NARROW))
+    # A narrow clue has the whole name or the whole license, so no other profile can fit one.
+    near = (skew_safe_join(profiles, unsettled[[key]].distinct(), [key], "semi") for key in _MENTION)
+    offered = _asked_of(_exact_holders(stack(near)).dropna(), _NARROW, asked)
+    narrow = skew_safe_join(asked, offered.drop(*_MENTION), ["clue"]).drop("clue")
+    return stack([settled.where("holders > 0").select(*broad.columns), broad, narrow])
+
+
+def _compared(pointers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How alike each mention is to each of its clients, in any form that the client ever had."""
+    pairs = pointers.groupBy(*_MENTION, "client_id").agg(F.min("holders").alias("holders"))
+    known_as = profiles.selectExpr("client_id", "name_key known_name", "license_key known_license")
     names = F.max(similarity("name_key", "known_name"))
     licenses = F.max(similarity("license_key", "known_license"))
     return (
-        skew_safe_join(pairs, known_as, ["profile"])
-        .groupBy(*_MENTION, "client_id")
+        skew_safe_join(pairs, known_as, ["client_id"])
+        .groupBy(*_MENTION, "client_id", "holders")
         .agg(
-            F.bool_or("singled_out").alias("singled_out"),
             names.isNotNull().alias("has_names"),
             names.eqNullSafe(1).alias("same_name"),
             F.zeroifnull(names).alias("name_likeness"),
@@ -112,16 +133,27 @@ def _compared_pairs(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _decisions(scored: DataFrame, threshold: float) -> DataFrame:
-    """Per mention, its likeliest client, who must be a candidate and likelier than any other."""
-    ranking = Window.partitionBy(*_MENTION).orderBy(F.desc("match_probability"), "client_id")
-    runner_up = F.lead("match_probability", 1, 0.0).over(ranking)
-    clear = F.col("singled_out") & (F.col("match_probability") > runner_up)
-    outcome = (
-        F.when(F.col("match_probability") <= threshold, "no_match")
-        .when(clear, "linked")
-        .otherwise("ambiguous")
+def _lessons(examples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Labelled pairs. A mistyped license is never corrected in the CRM, so history has no example of
+    one; a tenth of the true pairs each are therefore taught as if one or two characters were off.
+    """
+    slips = "CASE pmod(hash(name_key, license_key), 10) WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 0 END"
+    mistyped = F.expr(f"IF(label AND license_likeness = 1, {slips} / length(license_key), 0)")
+    return (
+        skew_safe_join(examples, pairs, _MENTION)
+        .withColumn("label", F.expr("client_id = true_id"))
+        .withColumn("license_likeness", F.col("license_likeness") - mistyped)
+        .select(*_FEATURES, "label")
     )
+
+
+def _decisions(scored: DataFrame, threshold: float, margin: float) -> DataFrame:
+    """Per mention, its likeliest candidate, whose odds must be `margin` times any other's."""
+    chance = F.col("match_probability")
+    ranking = Window.partitionBy(*_MENTION).orderBy(chance.desc(), "client_id")
+    rival = F.lead(chance, 1, 0.0).over(ranking)
+    clear = (F.col("holders") == 1) & (chance * (1 - rival) > margin * rival * (1 - chance))
+    outcome = F.when(chance <= threshold, "no_match").when(clear, "linked").otherwise("ambiguous")
     return (
         scored.withColumns({"outcome": outcome, "place": F.row_number().over(ranking)})
         .where("place = 1")
@@ -163,34 +195,43 @@ def link_leads(
     folder: str,
     cutoff: datetime = TRAINING_END,
     threshold: float = 0.5,
+    margin: float = 1.5,
+    max_lessons: int = 500_000,
 ) -> Scored:
     """One row per current lead that its license doesn't link to exactly one current client.
 
     `outcome` is `linked` (with a `client_id`), `ambiguous` or `no_match`. The model learns from the
-    leads created before `cutoff`. It is tested on later leads as they were before their license was
-    filled in or corrected. Model, links and quality are stored in `folder`, which must be new.
+    mentions of leads created before `cutoff`, or a sample of about `max_lessons` of them. It is
+    tested on later leads as they were before their license was filled in or corrected. Model, links
+    and quality are stored in `folder`, which must be new.
     """
     clients = current_versions(client_history)
     leads = lookup(current_versions(lead_history), clients, "license", role="true")
     with Scratch(lead_history.sparkSession) as scratch:
         leads = scratch.hold(leads.select("id", "created_at", "client_name", "license", "true_id"))
         unlinked = _with_mention(leads.where("true_id IS NULL"))
-        examples = scratch.hold(_examples(lead_history, leads, cutoff))
+        examples, n_lessons = scratch.hold_and_measure(
+            _examples(lead_history, leads, cutoff), F.expr("count_if(NOT held_out)")
+        )
+        drawn = F.pmod(F.xxhash64(*_MENTION), F.lit(max(n_lessons, 1))) < max_lessons
+        taught = examples.where("NOT held_out").where(drawn)
         profiles = scratch.hold(
             _with_mention(client_history).selectExpr("id AS client_id", *_MENTION).distinct()
         )
+        trials = stack([unlinked, examples.where("held_out")]).selectExpr(*_MENTION, "true to_link")
         mentions = (
-            stack([unlinked.withColumn("in_doubt", F.lit(True)), examples])
+            stack([trials, taught])
             .groupBy(*_MENTION)
-            .agg(F.max("in_doubt").alias("in_doubt"))
+            .agg(*(F.bool_or(flag).alias(flag) for flag in ("to_link", "in_doubt")))
         )
-        pairs = scratch.hold(_compared_pairs(mentions, profiles))
+        truths = taught.selectExpr(*_MENTION, "true_id AS client_id")
+        pointers = stack([_pointers(mentions, profiles, scratch), truths])
+        pairs = scratch.hold(_compared(pointers, profiles))
 
-        lessons = skew_safe_join(examples.where("NOT held_out"), pairs, _MENTION)
-        lessons = scratch.hold(lessons.selectExpr(*_FEATURES, "client_id = true_id AS label"))
+        lessons = scratch.hold(_lessons(taught, pairs))
         train_classifier(lessons, _FEATURES, [], f"{folder}/model", penalty=0.0001)
-        scored = classify(pairs, f"{folder}/model", "match_probability")
-        decisions = scratch.hold(_decisions(scored, threshold))
+        scored = classify(pairs.where("holders > 0"), f"{folder}/model", "match_probability")
+        decisions = scratch.hold(_decisions(scored, threshold, margin))
 
         figures = skew_safe_join(examples.where("held_out"), decisions, _MENTION, "left").agg(
             F.expr("count(*) AS mentions"),

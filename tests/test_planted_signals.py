@@ -6,6 +6,8 @@ All leads, names and licenses here are made up for the tests.
 import random
 from datetime import timedelta
 from decimal import Decimal
+from itertools import chain, cycle, islice
+from math import exp
 
 import pytest
 
@@ -150,3 +152,49 @@ def test_typing_errors_are_linked_but_namesakes_and_strangers_are_not(spark, tmp
         (1005, "no_match", None),
         (1006, "no_match", None),
     ]
+
+
+def test_each_of_many_namesakes_is_found_from_a_license_two_characters_off(spark, tmp_path):
+    rng, clients, leads = random.Random(3), [], []
+    for key in range(250):
+        name = "Common Name" if key < 50 else "".join(rng.choices("abcdefgh", k=9))
+        license = "".join(rng.choices("0123456789", k=10))
+        clients += versions(key, PAST, {"client_name": name, "license": license})
+        leads += versions(key, PAST, {"client_name": name}, {"license": license})
+        if key < 50:
+            typed = list(license)
+            for place in rng.sample(range(10), 2):
+                typed[place] = rng.choice(["X", "", typed[place] + "Y"])
+            leads += versions(1000 + key, LATER, {"client_name": name, "license": "".join(typed)})
+    histories = frame(spark, LEAD.history_columns, leads), frame(spark, CLIENT.history_columns, clients)
+    links = link_leads(*histories, str(tmp_path)).rows
+    assert rows_of(links, "lead_id", "client_id") == [(1000 + key, key) for key in range(50)]
+
+
+def test_every_account_is_on_the_card_and_its_effect_grows_with_its_rentals(spark, tmp_path):
+    rng, period = random.Random(4), {"rental_start": LATER, "rental_end": LATER + timedelta(1)}
+    accounts = {f"USUAL{n}": (20, rng.gauss(0, 0.1)) for n in range(30)}
+    accounts |= {f"CHEAP{size}": (size, -0.3) for size in (1, 5, 29, 31)}
+    rows = [
+        {"created_at": PAST, "license": license, "budget": Decimal(round(1000 * exp(level + slip)))}
+        | period
+        for license, (size, level) in accounts.items()
+        for slip in islice(chain([0], cycle([0.1, -0.1])), size)
+    ]
+    price_new_leads(frame(spark, LEAD.columns, rows), str(tmp_path))
+    card = dict(rows_of(spark.read.parquet(f"{tmp_path}/model"), "level", "effect"))
+    assert card.keys() >= accounts.keys()
+    assert 0 > card["CHEAP1"] > card["CHEAP5"] > card["CHEAP29"] > card["CHEAP31"]
+    assert card["CHEAP29"] == pytest.approx(card["CHEAP31"], rel=0.05)
+
+
+def test_the_forecast_learns_from_weeks_long_ago(spark, tmp_path):
+    rows = []
+    for day in [*range(-400, -200), *range(14)]:
+        start = FORECAST_START + timedelta(day, hours=9)
+        booking = {"model": "A", "rental_start": start, "rental_end": start + timedelta(hours=5)}
+        for notice in (20, 20, 0, 0):
+            rows += versions(len(rows), start - timedelta(notice), booking)
+    history = frame(spark, LEAD.history_columns, rows)
+    forecast = forecast_demand(history, str(tmp_path), half_life=1000).rows.collect()
+    assert [row.forecast for row in forecast] == pytest.approx([4] * 14, abs=1)
