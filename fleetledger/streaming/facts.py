@@ -18,7 +18,7 @@ from fleetledger.functions.values import total_money
 from fleetledger.operators.merge import absent_rows, outranking_rows
 from fleetledger.operators.periods import occupied_dates, total_by_span
 from fleetledger.operators.rows import first_per_key, stack
-from fleetledger.plans.facts import ambiguous_leads, resolve_rentals, usage_by_car
+from fleetledger.plans.facts import ambiguous_leads, fleet_usage, resolve_rentals, usage_by_car
 from fleetledger.plans.loads import attributes, set_aside
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, LOADED, MONEY, RENTAL, TIME
@@ -129,10 +129,15 @@ def follow_status_changes(warehouse: Warehouse, landing: Landing) -> Table:
 def follow_fleet_usage(warehouse: Warehouse, landing: Landing, cars: DataFrame) -> Table:
     """Keep the leads per car and date, taking back the dates that a changed rental vacates.
 
-    `cars` has one row per id, and must be the same at every start.
+    `cars` has one row per id. Batches count against the plates that the table was built with, so a
+    rental is taken back from the car that it was given to. Cars that changed are then recounted.
     """
     table = warehouse.table("live_fleet_usage", _USAGE, "usage_date", "car_id")
     leads = _lead_table(warehouse, table, ("plate", "rental_start", "rental_end"))
+    plates = warehouse.table(f"{table.name}_plates", {"id": "bigint", "plate": "string"}, "id")
+    if not plates.version:
+        plates.replace(cars)
+    counted = plates.read()
 
     def apply(batch: Batch) -> None:
         with Scratch(warehouse.spark) as scratch:
@@ -141,14 +146,29 @@ def follow_fleet_usage(warehouse: Warehouse, landing: Landing, cars: DataFrame)
             signed = stack([fresh.withColumn("sign", F.lit(1)), replaced])
             dated = occupied_dates(signed, "rental_start", "rental_end")
             spans = total_by_span(dated, ["plate"], "states", {"rentals_cnt": F.col("sign")})
-            increments = usage_by_car(spans.where("rentals_cnt != 0"), cars).select(*_USAGE)
+            increments = usage_by_car(spans.where("rentals_cnt != 0"), counted).select(*_USAGE)
             _add_once(table, scratch.hold(increments), batch, "rentals_cnt", table.key)
             leads.put(fresh)
 
     drain(table, landing, LEAD.snapshot_columns, apply)
+    _replate(table, plates, leads.read(), cars)
     return table
 
 
+def _replate(usage: Table, plates: Table, leads: DataFrame, cars: DataFrame) -> None:
+    """Recount the cars that were added, removed or replated since `plates` was stored."""
+    both = stack([plates.read(), cars.select(*plates.columns)]).groupBy(*plates.columns).count()
+    with Scratch(usage.spark) as scratch:
+        moved, count = scratch.hold_and_measure(both.where("count = 1").select("id"), F.count("*"))
+        if not count:
+            return
+        wanted = scratch.hold(fleet_usage(leads, cars.join(moved, "id", "left_semi")))
+        stored = usage.read_matching(moved.toDF("car_id"), "car_id")
+        void = stored.join(wanted, usage.key, "left_anti").withColumn("void", F.lit(True))
+        usage.put(stack([wanted, void]), remove=F.col("void"))
+    plates.replace(cars)
+
+
 def follow_rentals(
     warehouse: Warehouse, landing: Landing, cars: DataFrame, clients: DataFrame, statuses: DataFrame
 ) -> Table:

@@ -102,3 +102,17 @@ def test_a_late_run_splits_one_version_and_moves_another_forward(spark, warehous
         (2, DAY_1, DAY_2, "red"),
         (2, DAY_2, None, "blue"),
     ]
+
+
+def test_usage_follows_a_plate_to_another_car(spark, warehouse, tmp_path):
+    landing = Landing(str(tmp_path / "landing"))
+
+    def start(record_no, first, last, car_id):
+        lead = {"record_no": record_no, "id": 1, "updated_at": first, "plate": "P"}
+        rows = frame(spark, LEAD.snapshot_columns, [lead | {"rental_start": first, "rental_end": last}])
+        rows.write.mode("append").parquet(landing.path)
+        cars = frame(spark, CAR.columns, [{"id": car_id, "plate": "P"}])
+        return rows_of(facts.follow_fleet_usage(warehouse, landing, cars).read())
+
+    assert start(1, DAY_1, DAY_2, 7) == [(DAY_1.date(), 7, 1), (DAY_2.date(), 7, 1)]
+    assert start(2, DAY_2, DAY_3, 8) == [(DAY_2.date(), 8, 1), (DAY_3.date(), 8, 1)]
