@@ -162,12 +162,15 @@ def assign_cars(rentals: DataFrame) -> DataFrame:
             )
         )
         fleets = trips.groupBy("model").agg(F.max("running").alias("cars_needed"))
-        shown = ("lead_id", "model", "rental_start", "rental_end", "cars_needed")
         links = skew_safe_join(trips, fleets, ["model"]).selectExpr(
-            *shown, "cars_needed + return_no AS node", "departure_no AS parent"
+            "model", "cars_needed", "cars_needed + return_no AS node", "departure_no AS parent"
         )
         rooted = follow_to_roots(links, ["model"], F.expr("parent <= cars_needed"), scratch)
-        return materialize(rooted.selectExpr(*shown, "parent AS slot"), "fleet-assignment")
+        slots = rooted.withColumn("return_no", F.expr("node - cars_needed"))
+        assigned = trips.join(slots, ["model", "return_no"]).selectExpr(
+            "lead_id", "model", "rental_start", "rental_end", "cars_needed", "parent AS slot"
+        )
+        return materialize(assigned, "fleet-assignment")
 
 
 def _live_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,16 +22,18 @@ def follow_to_roots(
     """Move each `node`'s `parent` up its chain until `is_root` holds for it.
 
     Nodes are unique within their `scope`, and every parent that isn't a root must be a node. Each
-    pass hands a node its parent's parent, which doubles the distance covered.
+    pass hands a node its parent's parent, which doubles the distance covered. Only the links that
+    are still climbing are written again, so keep other columns out of them.
     """
+    arrived = []
     links, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
     while climbing:
-        above = links.selectExpr(*scope, "node AS parent", "parent AS _grandparent")
+        above = stack([*arrived, links]).selectExpr(*scope, "node parent", "parent _grandparent")
+        arrived.append(links.where(is_root))
         lifted = links.where(~is_root).join(above, [*scope, "parent"])
         lifted = lifted.drop("parent").withColumnRenamed("_grandparent", "parent")
-        links = stack([links.where(is_root), lifted])
-        links, climbing = scratch.hold_and_measure(links, F.count_if(~is_root))
-    return links
+        links, climbing = scratch.hold_and_measure(lifted, F.count_if(~is_root))
+    return stack([*arrived, links])
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -43,6 +43,16 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
+def _left_join_on_text(
+    rows: DataFrame, found: DataFrame, key: str, also: Column | None = None
+) -> DataFrame:
+    """Add what is `found` under non-empty keys. Rows with no key stay spread as they were read."""
+    keyed = F.when(F.col(key) != "", -1)
+    left = rows.withColumn("_spread", keyed.otherwise(F.spark_partition_id()))
+    right = found.withColumn("_spread", keyed)
+    return skew_safe_join(left, right, [key, "_spread"], "left", also).drop("_spread")
+
+
 def holders(dimension: DataFrame, key: str, role: str, take: Sequence[str] = ()) -> DataFrame:
     """For each non-empty key: `<role>_matches` rows hold it, and `<role>_id` if that is one.
 
@@ -67,7 +77,7 @@ def lookup(
 
     The dimension is reduced to one row per key first, so a shared key never multiplies rows.
     """
-    return skew_safe_join(rows, holders(dimension, key, role, take), [key], "left")
+    return _left_join_on_text(rows, holders(dimension, key, role, take), key)
 
 
 def holder_timeline(history: DataFrame, key: str, take: Mapping[str, str]) -> DataFrame:
@@ -127,5 +137,5 @@ def lookup_as_of(
     with every version that shares their key.
     """
     within = F.expr(f"since <= `{at}` AND (until IS NULL OR `{at}` < until)")
-    joined = skew_safe_join(rows, holder_timeline(history, key, take), [key], "left", within)
+    joined = _left_join_on_text(rows, holder_timeline(history, key, take), key, within)
     return joined.drop("since", "until").fillna(0, ["held_by_rows", "held_by_ids"])
