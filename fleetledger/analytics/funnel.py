@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.dates import CLOSE
 from fleetledger.functions.times import day_of, exact_seconds, instant, month_of, nearest_seconds
-from fleetledger.functions.values import money_or_zero
+from fleetledger.functions.values import money_or_zero, total_money
 from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.periods import total_by_day
 from fleetledger.operators.ranking import share_rank, values_at_ranks
 from fleetledger.operators.rows import overall
-from fleetledger.operators.versions import spells, status_changes, version_order
+from fleetledger.operators.versions import loaded_before, spells, status_changes, version_order
 from fleetledger.schema import LEAD, LOST, RENTAL_FUNNEL, WON
 from fleetledger.sources.inputs import Inputs
 
@@ -122,6 +122,46 @@ def overdue_leads(lead_spells: DataFrame, now: datetime = CLOSE) -> DataFrame:
     return skew_safe_join(waiting, usual, ["status_id"]).where("waiting_seconds > usual_seconds")
 
 
+def weekly_bridge(lead_history: DataFrame) -> DataFrame:
+    """Per week, the budgets that entered and left the open deals, and what they add up to.
+
+    A deal that closes with a new budget is first repriced and then leaves at that budget.
+    """
+    is_open, budget = F.expr(f"(status_id IN ({WON}, {LOST})) IS NOT TRUE"), money_or_zero("budget")
+    steps = lead_history.select(
+        F.trunc(day_of("valid_from"), "week").alias("week"),
+        "status_id",
+        budget.alias("budget"),
+        is_open.alias("is_open"),
+        F.lag(is_open).over(version_order()).alias("was_open"),
+        F.lag(budget).over(version_order()).alias("old_budget"),
+    )
+    flows = {
+        "new_budget": "IF(was_open IS NULL AND is_open, budget, NULL)",
+        "reopened_budget": "IF(NOT was_open AND is_open, budget, NULL)",
+        "repriced_budget": "IF(was_open, budget - old_budget, NULL)",
+        "won_budget": f"IF(was_open AND status_id = {WON}, budget, NULL)",
+        "lost_budget": f"IF(was_open AND status_id = {LOST}, budget, NULL)",
+    }
+    weeks = steps.groupBy("week").agg(
+        *(total_money(F.expr(flow)).alias(name) for name, flow in flows.items()),
+        F.expr("count_if(is_open) - count_if(was_open) AS opened"),
+    )
+    # A week's totals are carried into every later week, which also fills the empty ones.
+    last_day = overall(lead_history, day_of(F.max("valid_from")))
+    carried = weeks.withColumn("last_day", last_day).withColumn(
+        "week_start", F.expr("explode(sequence(week, last_day, INTERVAL 7 DAYS))")
+    )
+    is_own = F.col("week") == F.col("week_start")
+    net = F.expr("new_budget + reopened_budget + repriced_budget - won_budget - lost_budget")
+    return carried.groupBy("week_start").agg(
+        total_money(F.when(~is_own, net)).alias("opening_budget"),
+        *(total_money(F.when(is_own, F.col(name))).alias(name) for name in flows),
+        total_money(net).alias("closing_budget"),
+        F.sum("opened").alias("open_leads"),
+    )
+
+
 def status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a lead in a status, unbroken by edits to its other fields.
 
@@ -164,9 +204,22 @@ def status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes(status_spells(spark, data_dir))
 
 
-def stalled_leads(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOSE) -> DataFrame:
+def stalled_leads(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """A call list: open leads that have waited longer than nine in ten finished stays.
 
-    One row per lead, with its wait and the usual one for its status.
+    One row per lead, with its wait and the usual one for its status. Given `as_of`, only what had
+    been loaded by then counts; otherwise all history does, and waits run up to the close.
+    """
+    history = Inputs(spark, data_dir).history(LEAD)
+    known = loaded_before(history, as_of) if as_of else history
+    return overdue_leads(spells(known), as_of or CLOSE)
+
+
+def open_deals_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in the budget of open deals: new, reopened, repriced, won and lost.
+
+    One row per week from the first load through the last, with the opening and closing budget.
     """
-    return overdue_leads(status_spells(spark, data_dir), as_of)
+    return weekly_bridge(Inputs(spark, data_dir).history(LEAD))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetledger.analytics.leads import renters
 from fleetledger.dates import CLOSE
 from fleetledger.functions.times import day_of, instant
+from fleetledger.operators.versions import current_versions, versions_at
 from fleetledger.schema import LEAD
 from fleetledger.session import run_together
 from fleetledger.sources.inputs import Inputs
@@ -76,10 +77,14 @@ def segment_renters(
     return assigned.drop("point")
 
 
-def client_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOSE) -> DataFrame:
+def client_segments(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """Five kinds of renter for marketing, found from recency, frequency and spend.
 
-    One row per license with a won lead. The segments' centres and sizes are stored.
+    One row per license with a won lead. The segments' centres and sizes are stored. Given `as_of`,
+    leads count as they were known then; otherwise as they are now, with recency up to the close.
     """
-    leads = Inputs(spark, data_dir).current(LEAD)
-    return segment_renters(leads, fresh_folder(spark, "client-segments"), now=as_of)
+    history = Inputs(spark, data_dir).history(LEAD)
+    leads = versions_at(history, as_of) if as_of else current_versions(history)
+    return segment_renters(leads, fresh_folder(spark, "client-segments"), now=as_of or CLOSE)

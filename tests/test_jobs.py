@@ -7,7 +7,7 @@ import pytest
 
 from fleetledger.definitions import defined_names
 from fleetledger.jobs import all_jobs, purpose
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, plan_of
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in defined_names()]
@@ -16,12 +16,27 @@ STATED = [name for name in JOBS if name in defined_names()]
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The DataFrames that are written during a test, which is where most jobs do their work."""
+    frames, kind = [], type(spark.range(0))
+    write = kind.write.fget
+
+    def recording(rows):
+        frames.append(rows)
+        return write(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return frames
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_definition_states(spark, request, name, tables):
+def test_job_returns_what_its_definition_states(spark, request, written, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = JOBS[name](spark, data_dir)
-    assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
+    for rows in (result, *written) if tables == "small_dir" else (result,):
+        assert not re.search(UNSCALABLE, plan_of(rows))
     assert_as_stated(result, data_dir, name)
 
 
