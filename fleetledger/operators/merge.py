@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.columns import ColumnOrName
 from fleetledger.functions.compare import exact_state
-from fleetledger.operators.rows import first_per_key
+from fleetledger.operators.rows import first_per_key, stack
 
 
 def _unless_stored(
@@ -29,7 +29,9 @@ def absent_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The first row, in `order`, of each key that isn't stored yet."""
-    return first_per_key(batch, key, order).join(stored.select(*key), list(key), "left_anti")
+    both = stack([batch, stored.select(*key, F.lit(True).alias("_stored"))])
+    firsts = first_per_key(both, key, [F.desc("_stored"), *order])
+    return firsts.where("_stored IS NULL").drop("_stored")
 
 
 def changed_rows(

@@ -30,8 +30,8 @@ def last_run(table: Table) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
-def of_run(rows: DataFrame, run_ts: datetime) -> DataFrame:
-    return rows.where(F.col("run_ts") == instant(run_ts))
+def of_run(rows: DataFrame, *runs: datetime) -> DataFrame:
+    return rows.where(F.col("run_ts").isin([instant(run_ts) for run_ts in runs]))
 
 
 def attributes(table: Table) -> list[str]:
@@ -50,14 +50,10 @@ def set_aside(quarantine: Table, rejects: DataFrame, earliest: datetime | None =
 
     They are compared only with those from their `earliest` run on, which is looked up if not given.
     """
-    known = quarantine.read()
-    if quarantine.version:
-        earliest = earliest or rejects.agg(F.min("run_ts")).first()[0]
-        if earliest:
-            known = known.where(F.col("run_ts").isNull() | (F.col("run_ts") >= instant(earliest)))
-        else:
-            known = known.where("run_ts IS NULL")
-    return quarantine.append(rejects.subtract(known))
+    recent = F.col("run_ts").isNull()
+    if quarantine.version and (earliest := earliest or rejects.agg(F.min("run_ts")).first()[0]):
+        recent |= F.col("run_ts") >= instant(earliest)
+    return quarantine.append(rejects.subtract(quarantine.read().where(recent)))
 
 
 def without_null_keys(table: Table, quarantine: Table, records: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from fleetledger.plans.increments import gather_news, is_behind, seen, source_ma
 from fleetledger.plans.layers import facts, load_all_facts
 from fleetledger.plans.loads import as_rejects, last_run, of_run, run_mark, set_aside, upsert
 from fleetledger.plans.report import Written, report
-from fleetledger.plans.staging import Keep, load_staging
+from fleetledger.plans.staging import Keep, decode_responses, stage_overtaken, stage_records
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, ENTITIES, LEAD, Entity
 from fleetledger.session import run_together
@@ -64,12 +64,10 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, keep: Keep = Keep.FIRST) -> N
     so whatever is late is loaded a microsecond after the newest load.
     """
     responses, status_responses = inputs.responses(), inputs.status_responses()
-    ledger = warehouse.applied_extracts
     with Scratch(warehouse.spark) as scratch:
-        known = [*EXTRACT, "run_ts", "responses"]
-        extracts = landed_extracts(responses).join(ledger.read(), known, "left_anti")
+        extracts = _unapplied(warehouse, landed_extracts(responses))
         backlog = _Backlog(warehouse, responses, status_responses, keep, extracts, scratch)
-        reached, finished = _reached(warehouse), last_run(ledger)
+        reached, finished = _reached(warehouse), last_run(warehouse.applied_extracts)
         timely = [run for run in backlog.runs if run >= reached and run != finished]
         for run_ts in timely:
             backlog.load(run_ts, run_ts)
@@ -80,7 +78,7 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, keep: Keep = Keep.FIRST) -> N
 
 
 class _Backlog:
-    """Some `landed_extracts`, checked once for errors and then loaded run by run.
+    """Some `landed_extracts`, checked and decoded once and then loaded run by run.
 
     Only the bodies of the runs that those extracts touch are read.
     """
@@ -98,25 +96,47 @@ class _Backlog:
         runs = F.array(F.collect_set("run_ts"), F.flatten(F.collect_set("runs")))
         self._extracts, found = scratch.hold_and_measure(extracts, runs)
         self.runs, touched = (sorted(map(datetime.fromisoformat, set(times))) for times in found)
-        self._responses = responses.where(F.col("run_ts").isin(*map(instant, touched)))
-        self._irregular = scratch.hold(irregular_extracts(self._responses))
+        irregular = scratch.hold(irregular_extracts(of_run(responses, *touched)))
+        self._responses = of_run(responses, *self.runs)
+        decodes = {
+            entity.name: partial(
+                decode_responses, warehouse, entity, self._responses, irregular, scratch
+            )
+            for entity in (ENTITIES if self.runs else ())
+        }
+        self._decoded = dict(zip(decodes, run_together(warehouse.spark, *decodes.values())))
 
     def load(self, run_ts: datetime, load_ts: datetime) -> list[Written]:
         ledger, extracts = self._warehouse.applied_extracts, of_run(self._extracts, run_ts)
-        newest, responses = max(run_ts, last_run(ledger) or run_ts), self._responses
-        if overtaken := run_ts < newest:
-            responses = responses.join(extracts, list(EXTRACT), "left_semi")
+        newest = max(run_ts, last_run(ledger) or run_ts)
 
         def stage(entity: Entity) -> Written:
-            return load_staging(
-                self._warehouse, entity, responses, self._keep, run_ts, self._irregular, overtaken
-            )
-
-        written = _load(self._warehouse, stage, self._status_responses, load_ts)
+            records, extracted = self._decoded[entity.name]
+            table, records = self._warehouse.staging(entity), of_run(records, run_ts)
+            if run_ts == newest:
+                count = stage_records(table, records, self._keep)
+            else:
+                unapplied = self._responses.join(extracts, list(EXTRACT), "left_semi")
+                records = records.join(unapplied, "response_id", "left_semi")
+                quarantine = self._warehouse.quarantine(table)
+                count = stage_overtaken(table, quarantine, records, self._keep)
+            return Written(table.name, count, extracted.get(run_ts, 0))
+
+        written = _load(
+            self._warehouse, stage if self.runs else None, self._status_responses, load_ts
+        )
+        if run_ts == last_run(ledger):
+            extracts = _unapplied(self._warehouse, extracts)
         ledger.append(extracts.withColumn("load_date", instant(load_ts)), run_mark(newest))
         return written
 
 
+def _unapplied(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+    """The extracts that are new, or have got more responses since they were applied."""
+    known = [*EXTRACT, "run_ts", "responses"]
+    return extracts.join(warehouse.applied_extracts.read(), known, "left_anti")
+
+
 def _feeds(warehouse: Warehouse) -> Iterator[tuple[Table, Table]]:
     """Each history and fact, with each table that it follows."""
     yield from ((warehouse.history(entity), warehouse.staging(entity)) for entity in ENTITIES)
@@ -214,7 +234,7 @@ def _load_facts(warehouse: Warehouse, load_ts: datetime) -> list[Written]:
     if not all(seen(table, history) for table in tables):
         return load_all_facts(warehouse, load_ts, marks)
 
-    cars, clients = warehouse.dimension(CAR).read(), warehouse.dimension(CLIENT).read()
+    cars, clients = (warehouse.dimension(entity).read() for entity in (CAR, CLIENT))
     with Scratch(warehouse.spark) as scratch:
         news = gather_news(warehouse, tables, scratch)
 

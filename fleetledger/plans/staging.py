@@ -13,15 +13,7 @@ from fleetledger.crm.extracts import EXTRACT, has_data, irregular_extracts, with
 from fleetledger.crm.records import decode_pages
 from fleetledger.functions.times import instant
 from fleetledger.operators.merge import changed_rows
-from fleetledger.operators.rows import stack
-from fleetledger.plans.loads import (
-    as_rejects,
-    attributes,
-    insert_new,
-    of_run,
-    set_aside,
-    upsert_runs,
-)
+from fleetledger.plans.loads import as_rejects, attributes, insert_new, set_aside, upsert_runs
 from fleetledger.plans.report import Written, report_runs
 from fleetledger.plans.warehouse import Warehouse
 from fleetledger.schema import CAR, CLIENT, LEAD, Entity
@@ -50,53 +42,67 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     return as_rejects(faulty, F.col("problem"), "response_id", "pos", "id", "raw")
 
 
-def load_staging(
+def decode_responses(
     warehouse: Warehouse,
     entity: Entity,
     responses: DataFrame,
-    keep: Keep = Keep.FIRST,
-    run_ts: datetime | None = None,
-    irregular: DataFrame | None = None,
-    overtaken: bool = False,
-) -> Written:
-    """Decode the entity's pages, of one run or of all, and bring its staging table up to date.
+    irregular: DataFrame,
+    scratch: Scratch,
+) -> tuple[DataFrame, dict[datetime, int]]:
+    """The entity's good records, and how many records each run had.
 
     Bodies are parsed once. From that one result, failed extracts, broken pages and bad records go
-    to quarantine, and good records go to each run's JSON snapshot and to the table. A load of all
-    runs reports each of them. Pass the stored `irregular_extracts` if they are at hand.
-
-    A run that is `overtaken` by a later one only adds ids. If staging keeps the latest records, the
-    run's other records are quarantined wherever they differ from the staged ones.
+    to quarantine, and good records go to each run's JSON snapshot. `irregular` is the stored result
+    of `irregular_extracts`.
+    """
+    is_own = F.col("endpoint") == entity.endpoint
+    pages = within_extracts(responses.where(is_own & has_data()), irregular)
+    decoded = scratch.hold(decode_pages(pages, entity))
+    good = decoded.where("problem IS NULL").drop("problem", "raw")
+    failed = irregular.where(is_own & F.col("error_status").isNotNull())
+    rejects = as_rejects(failed, "failed_extract", *EXTRACT, "error_status")
+    quarantine = warehouse.quarantine(warehouse.staging(entity))
+    extracted, *_ = run_together(
+        warehouse.spark,
+        decoded.groupBy("run_ts").agg(F.count("pos")).collect,
+        lambda: set_aside(quarantine, rejects.union(undecodable(decoded))),
+        lambda: warehouse.snapshots(entity).write(good),
+    )
+    return good, dict(extracted)
+
+
+def stage_records(table: Table, records: DataFrame, keep: Keep) -> int:
+    """Bring a staging table up to date with decoded records; returns the rows written."""
+    return (insert_new if keep is Keep.FIRST else upsert_runs)(table, records, _ARRIVAL_ORDER)
+
+
+def stage_overtaken(table: Table, quarantine: Table, records: DataFrame, keep: Keep) -> int:
+    """Stage the records of a run that a later one has overtaken. They can only add ids.
+
+    If staging keeps the latest records, the others are quarantined where they differ from it.
     """
-    table, is_own = warehouse.staging(entity), F.col("endpoint") == entity.endpoint
-    own = responses.where(is_own)
-    pages = (own if run_ts is None else of_run(own, run_ts)).where(has_data())
+    if keep is Keep.LATEST:
+        staged = table.read_matching(records)
+        known = records.join(staged, table.key, "left_semi")
+        outdated = changed_rows(staged, known, table.key, attributes(table))
+        set_aside(quarantine, as_rejects(outdated, "run_too_old"))
+    return insert_new(table, records, _ARRIVAL_ORDER)
 
+
+def load_staging(
+    warehouse: Warehouse, entity: Entity, responses: DataFrame, keep: Keep = Keep.FIRST
+) -> Written:
+    """Decode and stage the entity's pages of any number of runs, and report each run's counts."""
+    table, own = warehouse.staging(entity), responses.where(F.col("endpoint") == entity.endpoint)
+    before = table.version
     with Scratch(warehouse.spark) as scratch:
-        if irregular is None:
-            irregular = scratch.hold(irregular_extracts(own))
-        decoded, extracted = scratch.hold_and_measure(
-            decode_pages(within_extracts(pages, irregular), entity), F.count("pos")
-        )
-        good = decoded.where("problem IS NULL").drop("problem", "raw")
-        failed = irregular.where(is_own & F.col("error_status").isNotNull())
-        rejects = as_rejects(failed, "failed_extract", *EXTRACT, "error_status")
-        rejects = (of_run(rejects, run_ts) if run_ts else rejects).union(undecodable(decoded))
-        if overtaken and keep is Keep.LATEST:
-            rejects = rejects.union(_outdated(table, good))
-        snapshots, snapshot, before = warehouse.snapshots(entity), good, table.version
-        if overtaken:
-            snapshot = good.unionByName(of_run(snapshots.read(), run_ts)).distinct()
-        load = insert_new if keep is Keep.FIRST or overtaken else upsert_runs
-        written, *_ = run_together(
-            warehouse.spark,
-            lambda: load(table, good, _ARRIVAL_ORDER),
-            lambda: set_aside(warehouse.quarantine(table), rejects, run_ts),
-            lambda: snapshots.write(snapshot),
-        )
-        if run_ts is None:
-            report_runs(warehouse, _counts_by_run(table.name, decoded, table.read(since=before)))
-    return Written(table.name, written, extracted)
+        irregular = scratch.hold(irregular_extracts(own))
+        records, extracted = decode_responses(warehouse, entity, own, irregular, scratch)
+        total = stage_records(table, records, keep)
+    written = dict(table.read(since=before).groupBy("load_date").count().collect())
+    runs = {run: [Written(table.name, written.get(run, 0), n)] for run, n in extracted.items()}
+    report_runs(warehouse, runs)
+    return Written(table.name, total, sum(extracted.values()))
 
 
 def load_record_files(
@@ -121,19 +127,6 @@ def load_record_files(
     return Written(table.name, inserted, read)
 
 
-def _outdated(table: Table, records: DataFrame) -> DataFrame:
-    """Quarantine entries for the records of staged ids that differ from the staged row."""
-    staged = table.read_matching(records)
-    known = records.join(staged, table.key, "left_semi")
-    return as_rejects(changed_rows(staged, known, table.key, attributes(table)), "run_too_old")
-
-
-def _counts_by_run(name: str, decoded: DataFrame, written: DataFrame) -> dict[datetime, list]:
-    both = stack([decoded.select("run_ts", "pos"), written.selectExpr("load_date AS run_ts", "id")])
-    counts = both.groupBy("run_ts").agg(F.count("id"), F.count("pos")).collect()
-    return {run_ts: [Written(name, *own)] for run_ts, *own in sorted(counts)}
-
-
 def _stage_all_runs(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = Warehouse.empty(spark)
     load_staging(warehouse, entity, Inputs(spark, data_dir).responses())
