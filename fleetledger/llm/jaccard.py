@@ -5,9 +5,11 @@ pairs of a signature are never listed, because a group of copies may hold a thir
 
 1. Equal sets become one node. One count per signature sets aside the nodes that share too few.
 2. Each other node is compared with its likeliest partner, which joins up most groups.
-3. A node stays open only while enough of its shingles occur in other components than its own.
-4. Under each signature, a few open nodes are compared with the members of other components and
-   leave it. Steps 3 and 4 repeat until no signature spans two components, so no link is lost.
+3. A node stays open only if enough of its shingles occur in other components than its own. Under
+   each signature, the most typical open node is compared with the members of other components.
+4. The signatures that this doesn't settle are crowded. Their members are split by their rarest
+   shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), and a
+   few at a time are compared with the rest, until no part spans two components. No link is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from fleetledger.llm.partenum import PartEnum, ShingleSets
 from fleetledger.llm.steps import Step, Steps
 from fleetledger.llm.tasks import Computed, map_slices
 from fleetledger.operators.graph import connected_components
-from fleetledger.operators.joins import never_broadcast, skew_safe_join
+from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.rows import first_per_key
 from fleetledger.sources.scratch import materialize
 
@@ -158,23 +160,32 @@ class _SelfJoin:
 
     def components(self, sets: DataFrame) -> Step:
         """Link the nodes until no signature is left that could join two components."""
+        steps = self._steps
         components = self._connect(self._verified(self._first_guesses(sets), sets))
-        entries = None
-        for round_no in count():
-            open_nodes = self._steps.store(self._open_nodes(sets, components))
-            if not open_nodes.size:
-                break
-            sets = self._steps.hold(open_nodes.join_to(sets, ["node"], "left_semi"))
-            entries = self._entries(sets) if entries is None else entries
-            contested = self._steps.store(self._contested(open_nodes.join_to(entries, ["node"])))
+        held = _in_components(sets, components).selectExpr(
+            "node", "component", "size(shingles) AS size", "explode(shingles) AS key"
+        )
+        spread = held.groupBy("key").agg(F.expr(_MIXED), F.count("*").alias("holders"))
+        foreign = steps.store(spread.where("mixed").drop("mixed"))
+        open_nodes = steps.store(self._open_nodes(foreign.join_to(held, ["key"])))
+        if not open_nodes.size:
+            return components
+
+        sets = steps.hold(open_nodes.join_to(sets, ["node"]))
+        signatures = self._entries(sets).withColumnRenamed("signature", "key")
+        entries = steps.hold(open_nodes.join_to(signatures, ["node"]))
+        for pass_no in count():
+            contested = steps.store(self._contested(_in_components(entries, components)))
             if not contested.size:
-                break
-            pivots = self._steps.hold(_pivots(contested.rows, round_no))
-            links = self._verified(self._pairs(contested.rows, pivots), sets)
-            components = self._connect(components.rows.unionByName(links))
-            entries = contested.rows.select("signature", "node")
-            entries = entries.join(pivots, ["signature", "node"], "left_anti")
-        return components
+                return components
+            pivots = steps.hold(_pivots(contested.rows, components, pass_no))
+            links = steps.store(self._verified(self._pairs(contested.rows, pivots), sets))
+            if links.size:
+                components = self._connect(components.rows.unionByName(links.rows))
+            entries = contested.rows.join(pivots, ["key", "node"], "left_anti").drop("component")
+            if pass_no == 0:
+                crowded = sets.join(entries.select("node").distinct(), "node", "left_semi")
+                entries = steps.hold(self._by_rare_shingles(crowded, foreign))
 
     def _entries(self, sets: DataFrame, depth: int | None = None) -> DataFrame:
         scheme = self._scheme
@@ -201,46 +212,53 @@ class _SelfJoin:
         return f"{100 + percent}L * {common} >= {percent}L * {size} + {percent}L * {other_size}"
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        others = sets.selectExpr("node AS parent", "shingles AS others")
-        both = skew_safe_join(skew_safe_join(pairs, sets, ["node"]), others, ["parent"])
+        own = sets.select("node", "shingles")
+        others = own.toDF("parent", "others")
+        both = skew_safe_join(skew_safe_join(pairs, own, ["node"]), others, ["parent"])
         common = "size(array_intersect(shingles, others))"
         similar = self._enough(common, "size(shingles)", "size(others)")
         return both.where(similar).select("node", "parent")
 
-    def _open_nodes(self, sets: DataFrame, components: Step) -> DataFrame:
-        """The nodes with enough shingles in other components, `n_foreign`, to have a link there.
+    def _open_nodes(self, foreign_shingles: DataFrame) -> DataFrame:
+        """The nodes whose `reach`, their shingles that other components have, is enough to link.
 
         `typicality` is how many nodes hold a shingle of the node's, on average.
         """
-        nodes = components.join_to(sets, ["node"], "left").selectExpr(
-            "node", "coalesce(parent, node) AS component", "size(shingles) AS size", "shingles"
-        )
-        held = nodes.withColumn("shingle", F.explode("shingles"))
-        foreign = held.groupBy("shingle").agg(F.expr(_MIXED), F.count("*").alias("holders"))
-        counted = (
-            self._steps.store(foreign.where("mixed").drop("mixed"))
-            .join_to(held, ["shingle"])
-            .groupBy("node", "component", "size")
-            .agg(F.count("*").alias("n_foreign"), F.expr("sum(holders) / size AS typicality"))
-            .where(self._enough("n_foreign", "size", "n_foreign"))
+        return (
+            foreign_shingles.groupBy("node", "size")
+            .agg(F.count("*").alias("reach"), F.expr("sum(holders) / size AS typicality"))
+            .where(self._enough("reach", "size", "reach"))
         )
-        weights = components.rows.groupBy(F.col("parent").alias("component")).agg(
-            F.count("*").alias("weight")
+
+    def _by_rare_shingles(self, sets: DataFrame, foreign: Step) -> DataFrame:
+        """An entry under each shingle that could be the rarest that a node shares with a partner.
+
+        Its `reach` counts the shingles from that one on, since the rarer ones then aren't shared.
+        """
+        node = ["node", "size", "typicality"]
+        return (
+            foreign.join_to(sets.select(*node, F.explode("shingles").alias("key")), ["key"])
+            .groupBy(*node)
+            .agg(F.expr("sort_array(collect_list(struct(holders, key))).key AS keys"))
+            .selectExpr(*node, "size(keys) AS n_keys", "posexplode(keys) AS (place, key)")
+            .selectExpr(*node, "key", "n_keys - place AS reach")
+            .where(self._enough("reach", "size", "reach"))
         )
-        return skew_safe_join(counted, weights, ["component"], "left")
 
     def _contested(self, entries: DataFrame) -> DataFrame:
-        """The entries of signatures that span components, if they could link to their least set."""
-        mixed = entries.groupBy("signature").agg(F.expr(_MIXED), F.min("size").alias("least_size"))
-        joined = skew_safe_join(never_broadcast(entries), mixed.where("mixed"), ["signature"])
-        possible = self._enough("n_foreign", "size", "least_size")
-        return joined.where(possible).drop("mixed", "least_size")
+        """The entries that could link under their key, where those span several components."""
+        could_be_lesser = F.expr(self._enough("reach", "size", "size"))
+        least = entries.where(could_be_lesser).groupBy("key").agg(F.min("size").alias("least"))
+        within_reach = F.expr(self._enough("reach", "size", "least"))
+        able = skew_safe_join(entries, least, ["key"], "left_semi", within_reach)
+        mixed = able.groupBy("key").agg(F.expr(_MIXED)).where("mixed")
+        return skew_safe_join(able, mixed, ["key"], "left_semi")
 
     def _pairs(self, entries: DataFrame, pivots: DataFrame) -> DataFrame:
-        pivots = pivots.select("signature", F.struct("*").alias("pivot"))
-        possible = self._enough("least(n_foreign, pivot.n_foreign)", "size", "pivot.size")
+        pivots = pivots.select("key", F.struct("*").alias("pivot"))
+        possible = self._enough("least(reach, pivot.reach)", "size", "pivot.size")
         also = F.expr(f"component != pivot.component AND {possible}")
-        met = skew_safe_join(entries, pivots, ["signature"], also=also)
+        met = skew_safe_join(entries, pivots, ["key"], also=also)
         ends = ["greatest(node, pivot.node) AS node", "least(node, pivot.node) AS parent"]
         return met.selectExpr(*ends).distinct()
 
@@ -252,17 +270,25 @@ class _SelfJoin:
         return self._steps.store(stars if blocks == 1 else connected_components(stars, self._steps))
 
 
-def _pivots(entries: DataFrame, round_no: int) -> DataFrame:
-    """The entries to compare with all others of their signature, more of them in each round.
+def _in_components(rows: DataFrame, components: Step) -> DataFrame:
+    placed = components.join_to(rows, ["node"], "left")
+    return placed.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+
+
+def _pivots(entries: DataFrame, components: Step, pass_no: int) -> DataFrame:
+    """The entries to compare with all others of their key, more of them in each pass.
 
     At first that is the most typical member, to which a group's other members are likeliest to
-    link. Later, members of small components go first, since a signature closes when they are gone.
+    link. Later, members of small components go first, since a key is settled when they are gone.
     """
-    typical = [F.desc("typicality"), "size", "node"]
-    order = ["weight", *typical] if round_no else typical
-    place = F.row_number().over(Window.partitionBy("signature").orderBy(*order))
-    wanted = min(16**round_no, _MAX_PIVOTS)
-    return entries.withColumn("place", place).where(F.col("place") <= wanted).drop("place")
+    order = [F.desc("typicality"), "size", "node"]
+    if pass_no:
+        weights = components.rows.groupBy(F.col("parent").alias("component")).count()
+        entries, order = skew_safe_join(entries, weights, ["component"], "left"), ["count", *order]
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    wanted = min(16**pass_no, _MAX_PIVOTS)
+    chosen = entries.withColumn("place", place).where(F.col("place") <= wanted)
+    return chosen.select("key", "node", "component", "size", "reach")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from fleetledger.sources.scratch import Scratch
 
 # How many rows of a few numbers each a step may have and still be broadcast.
 BROADCAST_ROWS = "spark.fleetledger.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+_DEFAULT_BROADCAST_ROWS = 250_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
