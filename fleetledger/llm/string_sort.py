@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -47,6 +47,12 @@ class SortPlan:
     run_rows: int = 160_000
     fan_out: int = 512
 
+    def strides(self, n_ranges: int) -> list[int]:
+        """For each exchange, how many ranges a piece spans. All cut their runs equally often."""
+        exchanges = next(n for n in count(1) if max(self.fan_out, 2) ** n >= n_ranges)
+        pieces = next(n for n in count(1) if n**exchanges >= n_ranges)
+        return [pieces**power for power in reversed(range(exchanges))]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -61,7 +67,7 @@ class Run:
         return Run(ordered, np.append(0, _common_prefixes(ordered[:-1], ordered[1:])))
 
     def front_code(self, start: int, end: int) -> bytes:
-        """Rows `start` to `end` as their count, their LCPs and what follows each LCP, compressed."""
+        """Rows `start` to `end` as their count, LCPs and what follows each LCP, compressed."""
         strings, lcps = self.strings[start:end], self.lcps[start:end].astype(np.uint8)
         lcps[0] = 0
         rests = strings[np.arange(strings.shape[1], dtype=np.uint8) >= lcps[:, None]]
@@ -94,16 +100,17 @@ def sort_strings(
         block = np.searchsorted(_comparable(splitters.value), _comparable(run.strings)) // stride
         starts = np.flatnonzero(run_starts(block))
         pieces = [run.front_code(*part) for part in pairwise([*starts, len(block)])]
-        return pa.record_batch({"target": block[starts] * stride + sender % stride, "piece": pieces})
+        targets = block[starts] * stride + sender % stride
+        return pa.record_batch({"target": targets, "piece": pieces})
 
     def exchange(pieces: DataFrame) -> DataFrame:
         return pieces.repartition(partitions, "target").sortWithinPartitions("target")
 
     def form_runs(stride: int) -> Callable:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = TaskContext.get().partitionId()
-            for sender, unsorted in enumerate(_gather(batches, strings, plan.run_rows), first):
-                yield send(Run.sort(unsorted), sender, stride)
+            random = np.random.default_rng(TaskContext.get().partitionId())
+            for unsorted in _gather(batches, strings, plan.run_rows):
+                yield send(Run.sort(unsorted), random.integers(stride), stride)
 
         return task
 
@@ -116,12 +123,12 @@ def sort_strings(
                 run.lcps[0] = _common_prefixes(splitters.value[target - 1], run.strings[:1])[0]
             yield pa.record_batch(read(run), layout)
 
-    stride = 1
-    while stride * plan.fan_out <= len(cuts):
-        stride *= plan.fan_out
-    pieces = exchange(rows.mapInArrow(form_runs(stride), _PIECES))
-    while stride > 1:
-        stride //= plan.fan_out
+    first, *later = plan.strides(len(cuts) + 1)
+    if later:
+        # A string's route now depends on its run, which must be the same if a task runs again.
+        rows = rows.sortWithinPartitions(*rows.columns)
+    pieces = exchange(rows.mapInArrow(form_runs(first), _PIECES))
+    for stride in later:
         pieces = exchange(pieces.mapInArrow(pass_on(stride), _PIECES))
     return pieces.mapInArrow(finish, schema)
 
@@ -185,9 +192,8 @@ def _mismatch(one: bytes, other: bytes, at: int) -> int:
 
 def _read_piece(piece: bytes, width: int) -> Iterator[tuple[int, bytes]]:
     data = zstandard.decompress(piece)
-    count = int.from_bytes(data[:4])
-    lcps = data[4 : 4 + count]
-    bounds = (bounds_of(width - np.frombuffer(lcps, np.uint8)) + 4 + count).tolist()
+    lcps = data[4 : 4 + int.from_bytes(data[:4])]
+    bounds = (bounds_of(width - np.frombuffer(lcps, np.uint8)) + 4 + len(lcps)).tolist()
     string = b""
     for lcp, start, end in zip(lcps, bounds, bounds[1:]):
         string = string[:lcp] + data[start:end]
@@ -209,14 +215,14 @@ def _matrices(batches: Iterator[pa.RecordBatch], strings: Strings) -> Iterator[n
 
 def _gather(batches: Iterator[pa.RecordBatch], strings: Strings, size: int) -> Iterator[np.ndarray]:
     """The task's strings in matrices of about `size` rows."""
-    held, count = [], 0
+    held, n_held = [], 0
     for matrix in _matrices(batches, strings):
         held.append(matrix)
-        count += len(matrix)
-        if count >= size:
-            full, held, count = np.concatenate(held), [], 0
+        n_held += len(matrix)
+        if n_held >= size:
+            full, held, n_held = np.concatenate(held), [], 0
             yield full
-    if count:
+    if n_held:
         yield np.concatenate(held)
 
 

@@ -85,6 +85,11 @@ def test_repeats_are_exact_however_the_sort_is_divided(spark, window, plan):
     assert outcome(result) == all_windows(rows, window)
 
 
+def test_many_ranges_are_reached_over_equal_exchanges():
+    strides = [SortPlan().strides(n) for n in (1, 512, 513, 12_000_000)]
+    assert strides == [[1], [1], [23, 1], [229**2, 229, 1]]
+
+
 def test_odd_texts_and_clashing_columns(spark):
     docs = docs_of(spark, ODD_TEXTS).withColumns({"spans": F.lit(1), "kept": F.lit("x")})
     assert outcome(remove_repeats(docs)) == all_windows(enumerate(ODD_TEXTS), 100)
