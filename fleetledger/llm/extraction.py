@@ -85,8 +85,8 @@ def site_templates(pages: DataFrame, limits: Mapping[str, Recurrence] = RECURREN
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add the main `text` to each row with `url` and `html`, and `n_template_blocks`.
 
-    That is how many text blocks went with the template. `templates` defaults to the `site_templates`
-    of these pages. References are decoded, white space within a block is one space, and blocks,
+    That is how many text blocks went with the template. `templates` defaults to these pages'
+    `site_templates`. References are decoded, white space within a block is one space, and blocks,
     which `<br>` also ends, are joined by newlines. A page that is nothing but template, as the
     copies of one page are, is judged by its markup alone.
 
@@ -116,7 +116,7 @@ class _Outline:
 
     def __init__(self, html: str):
         self._page = page = Page(html)
-        self._before = [0, *accumulate(map(len, page.blocks))]
+        self._before = self._running(map(len, page.blocks))
         self._titles = self._running(self._covered(e for e in page.elements if e.tag == "h1"))
         mains = [e for e in page.elements if "main" in (e.tag, e.attributes.get("role"))]
         self._main = max(mains, key=self._size, default=None)
@@ -147,6 +147,8 @@ class _Outline:
         # An article that mostly recurs is a copy of another page, not the site's template.
         if not kept or self._article and 2 * kept < marked:
             own = wanted
+        if not self._article:
+            own = self._around_title(own)
         n_gone = sum(gone and not keep for keep, gone in zip(own, recurring))
         return "\n".join(compress(blocks, own)), n_gone
 
@@ -161,6 +163,17 @@ class _Outline:
         flags = zip(self._covered([article]), furniture, headings, other)
         return [inside and not (rest if title else gone) for inside, gone, title, rest in flags]
 
+    def _around_title(self, kept: list[bool]) -> list[bool]:
+        """Of the kept blocks, those in the least element with the title and most of the text."""
+        sizes = self._running(len(block) * keep for block, keep in zip(self._page.blocks, kept))
+        titles = [e for e in self._page.elements if e.tag == "h1" and kept[e.first]]
+        for element in self._page.elements if len(titles) == 1 else ():
+            is_most = 2 * (sizes[element.end] - sizes[element.first]) > sizes[-1]
+            has_more = self._size(element) > self._size(titles[0])
+            if is_most and has_more and element.tag != "section" and _overlap(element, titles[0]):
+                return [keep and inside for keep, inside in zip(kept, self._covered([element]))]
+        return kept
+
     def _is_furniture(self, element: Element) -> bool:
         """A wrapper round the content isn't, whatever it is called."""
         if element.tag not in FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(_labels(element)):
@@ -185,8 +198,8 @@ class _Outline:
         return [depth > 0 for depth in accumulate(steps[:-1])]
 
     @staticmethod
-    def _running(flags: Iterable[bool]) -> list[int]:
-        return list(accumulate(flags, initial=0))
+    def _running(amounts: Iterable[int]) -> list[int]:
+        return list(accumulate(amounts, initial=0))
 
 
 def _labels(element: Element) -> list[str]:

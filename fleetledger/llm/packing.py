@@ -159,7 +159,7 @@ def arrange(examples: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
 
 
 def _by_dot_product(pool: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
-    """Fill one sequence after another. The scarcer a resource is in the pool, the more it weighs."""
+    """Fill one sequence after another. The scarcer a resource is, the more it weighs."""
     if not pool:
         return
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])

@@ -2,7 +2,8 @@
 
 The ledger has each document's measurements and a bit for every rule that it fails. A policy is a
 pair of masks over those bits. Applying one, comparing two, or asking what each rule contributes is
-bitwise arithmetic on the ledger. Many thresholds follow Rae et al., "Scaling Language Models" (2021).
+bitwise arithmetic on the ledger. Several rules are adapted from Rae et al., "Scaling Language
+Models: Methods, Analysis & Insights from Training Gopher" (2021).
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ MEASUREMENTS = {
     "n_ellipsis_lines": "lines that end in an ellipsis",
 }
 
-# When each rule fails. A rule's bit is its place here and stored ledgers rely on it, so only append.
+# When each rule fails. Its place here is its bit, which stored ledgers rely on, so only append.
 RULES = {
     "too_short": "n_words < 20",
     "repeated_phrases": "100 * n_repeat_words > 30 * n_words",

@@ -104,9 +104,9 @@ def _part(url: Column | str, pattern: str) -> Column:
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) -> DataFrame:
     """Add `host`, `path` and `verdict` to each row with a `url`, and what decided it.
 
-    That is the name of a site rule in `rule`, or of a pattern rule in `pattern`. Both are null if no
-    rule fits, and the verdict is `default`. A null URL, or one without `://`, has an empty host and
-    path. Repeated rows repeat, and input columns with the names of the added ones are replaced.
+    That is the name of a site rule in `rule`, or of a pattern rule in `pattern`. If no rule fits,
+    both are null and the verdict is `default`. A null URL, or one without `://`, has an empty host
+    and path. Repeated rows repeat, and input columns with the added names are replaced.
     """
     spark, rules = pages.sparkSession, sorted(set(rules), key=lambda rule: rule.rank)
     address = F.concat(host_of("url"), _part("url", "(?s)://[^/?#]*(.*)")).alias("address")

@@ -86,6 +86,9 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
             <article>Teaser</article><footer>Bye</footer></form>""": f"Title\n{story}",
         f"<div>Top</div><main><p>{story}<div role=alert>Cookies</div></main>": story,
         f"<div><a href=a>A</a> | <a href=b>B</a></div><p>{story}": story,
+        f"<div><h1>Title</h1><p>{story}</div><div><p>Nice one</div>": f"Title\n{story}",
+        f"<section><h1>Title</h1><p>{story}</section><p>End": f"Title\n{story}\nEnd",
+        "<div><h1>A long title</h1></div><p>Short": "A long title\nShort",
         "<div>" * 30_000 + "deep": "deep",
         "<p>word " * 30_000: "\n".join(["word"] * 30_000),
         "plain": "plain",

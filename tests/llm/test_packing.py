@@ -39,7 +39,8 @@ def reassembled(sequences):
 
 
 def pieces_of(shapes):
-    return [Piece(at, 0, n, np.arange(n), np.arange(n) < loss) for at, (n, loss) in enumerate(shapes)]
+    for at, (size, loss) in enumerate(shapes):
+        yield Piece(at, 0, size, np.arange(size), np.arange(size) < loss)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
