@@ -66,7 +66,8 @@ def _clues(rows: DataFrame, kinds: Sequence[tuple[str, str, int]]) -> DataFrame:
         shortened = f"overlay(overlay({loose}, '', one, {step}), '', two, {step})"
         clue = f'xxhash64("{whole}/{loose}", {whole}, {shortened})'
         seconds = f"array({last})" if left_out == 1 else f"sequence(one, {last}, {step})"
-        every = f"transform(sequence(1, {last}, {step}), one -> transform({seconds}, two -> {clue}))"
+        firsts = f"sequence(1, {last}, {step})"
+        every = f"transform({firsts}, one -> transform({seconds}, two -> {clue}))"
         return F.expr(f"IF(concat({whole}, {loose}) IS NULL, array(), flatten({every}))")
 
     every_kind = F.concat(*(hashes(*kind) for kind in kinds))
@@ -108,8 +109,11 @@ def _pointers(mentions: DataFrame, profiles: DataFrame, scratch: Scratch) -> Dat
     unsettled = settled.where(is_open).select(*_MENTION).dropna()
     asked = scratch.hold(_clues(unsettled, _NARROW))
     # A narrow clue has the whole name or the whole license, so no other profile can fit one.
-    near = (skew_safe_join(profiles, unsettled[[key]].distinct(), [key], "semi") for key in _MENTION)
-    offered = _asked_of(_exact_holders(stack(near)).dropna(), _NARROW, asked)
+    near = stack(
+        skew_safe_join(profiles, unsettled.select(key).distinct(), [key], "left_semi")
+        for key in _MENTION
+    )
+    offered = _asked_of(_exact_holders(near).dropna(), _NARROW, asked)
     narrow = skew_safe_join(asked, offered.drop(*_MENTION), ["clue"]).drop("clue")
     return stack([settled.where("holders > 0").select(*broad.columns), broad, narrow])
 
@@ -134,8 +138,10 @@ def _compared(pointers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _lessons(examples: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Labelled pairs. A mistyped license is never corrected in the CRM, so history has no example of
-    one; a tenth of the true pairs each are therefore taught as if one or two characters were off.
+    """Labelled pairs.
+
+    A lead with a mistyped license has no known client, so history holds no example of one. A tenth
+    of the true pairs are therefore taught as if one character were off, and a tenth as if two were.
     """
     slips = "CASE pmod(hash(name_key, license_key), 10) WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 0 END"
     mistyped = F.expr(f"IF(label AND license_likeness = 1, {slips} / length(license_key), 0)")

@@ -1,4 +1,4 @@
-"""Erasing the personal data of long-inactive clients from history, which otherwise never forgets."""
+"""Erasing the personal data of long-inactive clients from history, which never forgets."""
 
 from __future__ import annotations
 

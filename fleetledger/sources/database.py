@@ -207,11 +207,11 @@ class Database:
     def _drop_copies(self, transit: str, key: Sequence[str]) -> None:
         """Keep one of each set of equal rows. Different rows with one key are an error."""
         same = _equal("other", transit, [*key, "_digest"])
-        earlier = f'{same} AND other."_attempt" < {transit}."_attempt"'
+        earlier = f'{transit} other WHERE {same} AND other."_attempt" < {transit}."_attempt"'
         with self._catalog_lock:
             self.execute(
                 f"CREATE INDEX {transit}_copy ON {transit} ({_listed([*key, '_digest'])})",
-                f"DELETE FROM {transit} WHERE EXISTS (SELECT 1 FROM {transit} other WHERE {earlier})",
+                f"DELETE FROM {transit} WHERE EXISTS (SELECT 1 FROM {earlier})",
                 f"CREATE UNIQUE INDEX {transit}_key ON {transit} ({_listed(key)})",
             )
 

@@ -49,10 +49,10 @@ class Table:
     together with the rows, which is what lets a restarted job tell exactly what is already done.
 
     If only some rows are ever overwritten, `mutable` names the boolean column, never null, that
-    says so, and the table is partitioned by it. The other rows are *settled*: only appended, and not
-    read by a query that filters on the column. A `tiny` table is read by one task, which spares its
-    jobs their shuffles. `before_commit` is called between writing files and making them visible,
-    and may raise to abandon the write.
+    says so, and the table is partitioned by it. The other rows are *settled*: only appended, and
+    not read by a query that filters on the column. A `tiny` table is read by one task, which spares
+    its jobs their shuffles. `before_commit` is called between writing files and making them
+    visible, and may raise to abandon the write.
     """
 
     def __init__(

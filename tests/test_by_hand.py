@@ -34,6 +34,9 @@ def rental(start, end, **more):
     return {"plate": "P", "model": "M", "rental_start": day(start), "rental_end": day(end)} | more
 
 
+CARS = list(history(7, {"01-01": {"plate": "P"}}))
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     def job(name, tables, *columns, **options):
@@ -67,14 +70,15 @@ def test_drift_counts_edits_but_not_those_that_were_taken_back(run):
 
 def test_a_moved_rental_leaves_only_its_vacated_days_stale(run):
     moves = {"07-01": rental("08-10", "08-13"), "08-05": rental("08-12", "08-15")}
-    tables = {"lead_history": history(1, moves), "car_history": history(7, {"01-01": {"plate": "P"}})}
+    tables = {"lead_history": history(1, moves), "car_history": CARS}
     assert run("stale_fleet_usage", tables) == [(date(2025, 8, n), 7, 1, 0) for n in (10, 11)]
 
 
 def test_the_bridge_explains_each_week_and_fills_empty_ones(run):
     won = {"01-06": {"budget": Decimal(100)}, "01-20": {"budget": Decimal(130), "status_id": WON}}
     reopened = {"01-12": {"budget": Decimal(50), "status_id": LOST}, "01-21": {"status_id": None}}
-    assert run("open_deals_bridge", {"lead_history": [*history(1, won), *history(2, reopened)]}) == [
+    tables = {"lead_history": [*history(1, won), *history(2, reopened)]}
+    assert run("open_deals_bridge", tables) == [
         (date(2025, 1, 6), 0, 100, 0, 0, 0, 0, 100, 1),
         (date(2025, 1, 13), 100, 0, 0, 0, 0, 0, 100, 1),
         (date(2025, 1, 20), 100, 0, 50, 30, 130, 0, 50, 1),
@@ -110,7 +114,7 @@ def test_erasing_again_changes_nothing(awkward_inputs, tmp_path):
 def test_rentals_that_only_touch_neither_clash_nor_leave_the_car_idle(run):
     periods = [("03-01", "03-04"), ("03-03", "03-05"), ("03-05", "03-06"), ("03-08", "03-09")]
     leads = [row for n, own in enumerate(periods) for row in history(n, {"01-01": rental(*own)})]
-    tables = {"lead_history": leads, "car_history": list(history(7, {"01-01": {"plate": "P"}}))}
+    tables = {"lead_history": leads, "car_history": CARS}
     (clash,), (gap,) = run("double_bookings", tables), run("car_idle_gaps", tables)
     assert {0, 1, day("03-03"), day("03-04")} <= set(clash)
     assert {day("03-06"), day("03-08")} <= set(gap)
@@ -128,7 +132,8 @@ def test_an_unrelated_edit_resets_dwell_time_but_not_a_spell(run):
 
 def test_dated_reports_see_nothing_after_their_date(run):
     def lead(key, won_on):
-        return history(key, {"01-01": {"status_id": 1, "license": f"L{key}"}, won_on: {"status_id": WON}})
+        opened = {"status_id": 1, "license": f"L{key}"}
+        return history(key, {"01-01": opened, won_on: {"status_id": WON}})
 
     quick = [row for key in range(40) for row in lead(key, "01-02")]
     tables = {"lead_history": [*quick, *lead(99, "03-01")]}
@@ -139,7 +144,11 @@ def test_dated_reports_see_nothing_after_their_date(run):
 
 @pytest.mark.parametrize(
     ("name", "levels"),
-    [("scan_records", ["endpoint", "run_ts"]), ("fleet_calendar", ["month"]), ("leads_as_of", ["as_of"])],
+    [
+        ("scan_records", ["endpoint", "run_ts"]),
+        ("fleet_calendar", ["month"]),
+        ("leads_as_of", ["as_of"]),
+    ],
 )
 def test_stored_reports_have_their_folder_layout(spark, small_dir, name, levels):
     files = JOBS[name](spark, small_dir).inputFiles()

@@ -115,7 +115,8 @@ def test_an_odd_list_element_does_not_spoil_its_neighbours(spark):
     mixed = record(CAR, 2, color="red", plate="P2")
     mixed["custom_fields_values"][0]["values"].append("odd")
     mixed["custom_fields_values"].insert(1, 7)
-    odd = page(CAR, record(CAR, 1, color="blue"), 5, mixed, [], {"id": 3, "custom_fields_values": 1})
+    listless = {"id": 3, "custom_fields_values": 1}
+    odd = page(CAR, record(CAR, 1, color="blue"), 5, mixed, [], listless)
     odd["body"] = odd["body"].replace('{"id": 1,', '{"id": 0, "id": 1,')
     decoded = decode_pages(frame(spark, RESPONSE, [odd]), CAR)
     assert rows_of(decoded, "pos", "id", "color", "plate", "problem") == [
@@ -130,8 +131,8 @@ def test_an_odd_list_element_does_not_spoil_its_neighbours(spark):
 def test_decoding_parses_each_body_once_and_does_not_shuffle(awkward_inputs):
     plan = final_plan(decode_pages(awkward_inputs.responses(), LEAD).where("problem IS NULL"))
     # The plan's other parses read only the text of a page that didn't fit the layout.
-    parses_of_bodies = [line for line in plan.splitlines() if "from_json" in line and "body#" in line]
-    assert [line.count("from_json") for line in parses_of_bodies] == [1]
+    of_bodies = [line for line in plan.splitlines() if "from_json" in line and "body#" in line]
+    assert [line.count("from_json") for line in of_bodies] == [1]
     assert "Exchange" not in plan and "Python" not in plan
 
 

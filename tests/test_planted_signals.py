@@ -166,8 +166,9 @@ def test_each_of_many_namesakes_is_found_from_a_license_two_characters_off(spark
             for place in rng.sample(range(10), 2):
                 typed[place] = rng.choice(["X", "", typed[place] + "Y"])
             leads += versions(1000 + key, LATER, {"client_name": name, "license": "".join(typed)})
-    histories = frame(spark, LEAD.history_columns, leads), frame(spark, CLIENT.history_columns, clients)
-    links = link_leads(*histories, str(tmp_path)).rows
+    lead_history = frame(spark, LEAD.history_columns, leads)
+    client_history = frame(spark, CLIENT.history_columns, clients)
+    links = link_leads(lead_history, client_history, str(tmp_path)).rows
     assert rows_of(links, "lead_id", "client_id") == [(1000 + key, key) for key in range(50)]
 
 

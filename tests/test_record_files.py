@@ -45,7 +45,7 @@ def test_arrays_and_lines_load_in_order_and_a_rerun_inserts_nothing(spark, wareh
 
 @pytest.mark.parametrize(
     "text",
-    ['[{"id": 1}, {"id"', '[{"id": 1}] [{"id": 2}]', '{"id": 1}\n{"id": 2} x', "[5]", '{"id": "x"}'],
+    ['[{"id": 1}, {"id"', '[{"id": 1}] []', '{"id": 1}\n{"id": 2} x', "[5]", '{"id": "x"}'],
 )
 def test_a_malformed_file_fails_the_load_and_stages_nothing(warehouse, tmp_path, text):
     (tmp_path / "broken.json").write_text(text)

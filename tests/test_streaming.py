@@ -109,8 +109,8 @@ def test_usage_follows_a_plate_to_another_car(spark, warehouse, tmp_path):
 
     def start(record_no, first, last, car_id):
         lead = {"record_no": record_no, "id": 1, "updated_at": first, "plate": "P"}
-        rows = frame(spark, LEAD.snapshot_columns, [lead | {"rental_start": first, "rental_end": last}])
-        rows.write.mode("append").parquet(landing.path)
+        lead |= {"rental_start": first, "rental_end": last}
+        frame(spark, LEAD.snapshot_columns, [lead]).write.mode("append").parquet(landing.path)
         cars = frame(spark, CAR.columns, [{"id": car_id, "plate": "P"}])
         return rows_of(facts.follow_fleet_usage(warehouse, landing, cars).read())
 
