@@ -135,22 +135,24 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(docs: DataFrame) -> DataFrame:
-    """Pack the documents, and list each piece with its place and a checksum of its ids there."""
+    """Pack the documents, and list each piece with its place, `input_ids` and their checksum."""
     sequences = packing.pack(packing.document_examples(docs), DOCUMENT_LIMITS)
+    own_ids = "substring(input_ids, int(4 * offset + 1), int(4 * length))"
     return sequences.selectExpr("sequence_id", "input_ids", "inline(pieces)").selectExpr(
         "example_id AS doc_id",
         "start",
         "length",
-        "crc32(substring(input_ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
+        f"crc32({own_ids}) AS ids_crc32",
         "example_tokens AS doc_tokens",
         "sequence_id",
         "offset",
+        f"{own_ids} AS input_ids",
     )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return document_pieces(read(spark, data_dir, "documents"))
+    return document_pieces(read(spark, data_dir, "documents")).drop("input_ids")
 
 
 def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

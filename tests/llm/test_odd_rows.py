@@ -1,11 +1,10 @@
 """What all operators promise: for empty tables, nulls, repeated rows, and clashing columns."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetledger.jobs import jobs_of
 from fleetledger.llm import language, queries
 from fleetledger.llm.decontamination import decontaminate
 from fleetledger.llm.extraction import extract_text
@@ -16,11 +15,7 @@ from fleetledger.llm.tables import SCHEMAS
 from fleetledger.llm.urls import UNWANTED, judge_urls
 from tests.llm.corpus import ODD_TEXTS, docs_of, write_tables
 
-JOBS = [
-    job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(job).parameters) == ["spark", "data_dir"]
-]
+JOBS = list(jobs_of(queries).values())
 
 ROW_BY_ROW = {
     "decontaminate": lambda rows: decontaminate(rows, rows.selectExpr("1 item_id", "'one' text")),

@@ -54,4 +54,5 @@ def test_the_whole_run_packs_exactly_the_cleaned_texts(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, planted(tmp_path)).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        assert piece.input_ids == ids[piece.doc_id][piece.start :][: piece.length].tobytes()
+        assert piece.ids_crc32 == zlib.crc32(piece.input_ids)

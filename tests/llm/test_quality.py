@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
+from fleetledger.llm.__main__ import main
 from fleetledger.llm.quality import (
     BASE_POLICY,
     CURRENT_POLICY,
@@ -85,3 +87,9 @@ def test_ablations_equal_rerunning_the_policy_without_each_rule(spark):
         expected.append((policy.version, rule, kept(policy), failing, gain, 7 * gain))
     ledger = frame(spark, {"failures": "bigint", "n_words": "bigint"}, [(m, 7) for m in masks])
     assert rows_of(ablations(ledger)) == expected
+
+
+def test_the_ablation_report_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["quality_ablations", "--inputs", small_dir, "--output", f"{tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert rows_of(report, "policy_version", "rule") == sorted(product((1, 2), RULES))
