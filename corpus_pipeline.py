@@ -48,7 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and list where each piece lies."""
+    """Pack the documents into sequences, and list each piece with its place and its ids."""
     return document_pieces(docs)
 
 
