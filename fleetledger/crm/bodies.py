@@ -19,17 +19,21 @@ _FRACTION = (
 )
 
 
-def parse_bodies(responses: DataFrame, members: str) -> DataFrame:
+def parse_bodies(responses: DataFrame, members: str, exact_numbers: bool = False) -> DataFrame:
     """Replace `body` with `content`, an object with the declared `members`, and two more columns.
 
     `is_json` is false for a body that is cut off or otherwise broken; its `content` is null, even
     where a part could be read. `misfit` is the text of a sound body in which some member had an
-    unexpected type, else null. A number read as a string keeps its digits exactly.
+    unexpected type, else null.
+
+    A fraction passes through a double on its way to a string. With `exact_numbers` it is put in
+    quotes first, so it keeps its digits but can't be told from a string.
     """
     kept = [name for name in responses.columns if name != "body"]
     sealed = responses.withColumn("_seal", F.xxhash64("body").cast("string"))
     layout = f"struct<{members}, _seal string>"
-    typed = _parts(_enclosed(F.col("body")), layout)
+    quoted = F.regexp_replace("body", f"{_STRING}|{_FRACTION}", '"$1$2"')
+    typed = _parts(_enclosed(quoted if exact_numbers else F.col("body")), layout)
     again = F.when(F.col("_typed._unfit").isNotNull(), _parts(F.col("_typed._unfit"), "string"))
     parsed = computed_once(computed_once(sealed, "_typed", typed), "_raw", again)
     fits = F.expr("_raw IS NULL AND get(_typed.parts, 1)._seal <=> _seal")
@@ -44,14 +48,12 @@ def parse_bodies(responses: DataFrame, members: str) -> DataFrame:
 
 
 def _enclosed(body: Column) -> Column:
-    """The body as the first of two parts of a list, and its fractions in quotes.
+    """The body as the first of two parts of a list.
 
     Spark's parser stops after one value. The second part holds a hash of the body, so it comes
-    second only if the body is exactly one complete value. Unquoted fractions would pass through
-    a double.
+    second only if the body is exactly one complete value.
     """
-    exact = F.regexp_replace(body, f"{_STRING}|{_FRACTION}", '"$1$2"')
-    return F.concat(F.lit('{"parts":['), exact, F.lit(","), _last_part(), F.lit("]}"))
+    return F.concat(F.lit('{"parts":['), body, F.lit(","), _last_part(), F.lit("]}"))
 
 
 def _last_part() -> Column:

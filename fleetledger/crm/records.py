@@ -61,7 +61,7 @@ def _record_list() -> Column:
 
 def raw_records(responses: DataFrame) -> DataFrame:
     """One row per record of each sound page: its response, its place `pos` and its members."""
-    pages = parse_bodies(responses.where(has_data()), _page(_LIST))
+    pages = parse_bodies(responses.where(has_data()), _page(_LIST), exact_numbers=True)
     records = pages.select(*_ORIGIN, F.posexplode(_record_list()).alias("pos", "record"))
     return records.select(*_ORIGIN, "pos", "record.*")
 
@@ -105,7 +105,7 @@ def decode_pages(pages: DataFrame, entity: Entity, strict: bool = True) -> DataF
         F.expr("misfit IS NOT NULL AND records IS NULL"), "unexpected_layout"
     )
     records = (
-        parse_bodies(pages, _page(_LIST))
+        parse_bodies(pages, _page(_LIST), exact_numbers=True)
         .transform(computed_once, "records", _record_list())
         .withColumn("problem", page_problem)
         .select(*_ORIGIN, "problem", F.posexplode_outer("records").alias("pos", "record"))

@@ -37,7 +37,8 @@ def read_record_files(spark: SparkSession, paths: Sequence[str], columns: Column
     members = f"records array<struct<{ddl(dict.fromkeys(columns, 'string'))}>>"
     sound = F.expr("is_json AND misfit IS NULL AND content.records IS NOT NULL")
     records = F.when(sound, F.col("content.records")).otherwise(_failure("is malformed"))
-    found = parse_bodies(texts, members).select("*", F.posexplode(records).alias("pos", "record"))
+    parsed = parse_bodies(texts, members, exact_numbers=True)
+    found = parsed.select("*", F.posexplode(records).alias("pos", "record"))
     return found.select(*(_typed(name, kind) for name, kind in columns.items()), *PLACE)
 
 
