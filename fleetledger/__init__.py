@@ -1,3 +1,3 @@
 """A car-rental data warehouse on Spark: from raw CRM responses to history, facts and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -180,6 +180,8 @@ class Table:
 
     def _load(self) -> tuple[int, _Layout]:
         version, note = self._log.latest()
+        if version and "settled" not in note:
+            raise ValueError(f"{self.root} has the layout of version 0.1; export it and adopt it")
         return version, _Layout(**note) if version else _Layout([], [], [], {})
 
     def _path(self, folder: str) -> str:
