@@ -93,7 +93,6 @@ def sort_strings(
     spark, layout = rows.sparkSession, arrow_layout(schema)
     cuts = _splitters(rows, strings, width, plan, steps)
     splitters = share(spark, cuts, f"a splitter for every {plan.run_rows} strings")
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(cuts) // 4)
 
     def send(run: Run, sender: int, stride: int) -> pa.RecordBatch:
         """Cut the run for blocks of `stride` ranges; senders share out the targets in a block."""
@@ -104,7 +103,8 @@ def sort_strings(
         return pa.record_batch({"target": targets, "piece": pieces})
 
     def exchange(pieces: DataFrame) -> DataFrame:
-        return pieces.repartition(partitions, "target").sortWithinPartitions("target")
+        dealt = pieces.repartitionById(len(cuts) + 1, F.col("target").cast("int"))
+        return dealt.sortWithinPartitions("target")
 
     def form_runs(stride: int) -> Callable:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
