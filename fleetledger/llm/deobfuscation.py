@@ -40,6 +40,7 @@ _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _AT = rf"{_OPEN}(?:at|@|ät|arobase|arroba){_CLOSE}|_at_"
 _DOT = rf"{_OPEN}(?:dot|\.|punkt|point|punto){_CLOSE}|_dot_"
 _LABEL = r"[a-z0-9-]{1,63}"
+_UNUSUAL = regex.compile(r"[^\x00-\x7F\xC0-\u017E]+")
 
 # Every text in which an identifier can be found, disguised or not, matches this (RE2 syntax).
 CUES = rf"(?i)[0-9@\x{{370}}-\x{{10FFFF}}]|{_AT}|{_DOT}| dot | at [a-z-]+\.[a-z]" + (
@@ -73,12 +74,12 @@ Transducer = Callable[[str], tuple[str, Alignment]]
 
 @dataclass(frozen=True)
 class Translate:
-    """Replaces characters one for one."""
+    """Replaces characters one for one, but for ASCII and accented Latin letters."""
 
     table: dict[int, int]
 
     def __call__(self, text: str) -> tuple[str, Alignment]:
-        return text if text.isascii() else text.translate(self.table), Alignment()
+        return _UNUSUAL.sub(lambda run: run[0].translate(self.table), text), Alignment()
 
 
 class Rewrite:

@@ -18,9 +18,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.llm.arrays import bounds_of, list_sizes, owners
 from fleetledger.llm.deobfuscation import CUES, Transducer, normalise, standard_transducers
 from fleetledger.llm.tasks import Computed, with_computed
-from fleetledger.llm.words import Texts
 
 _SPAN = "struct<kind: string, start: bigint, end: bigint, disguised: boolean>"
 
@@ -86,18 +86,31 @@ def redact(docs: DataFrame) -> DataFrame:
     named for the span that starts first. Null text has no spans and stays null. Each row is judged
     alone, so repeated rows repeat, and input columns of those two names are replaced.
     """
-    transducers = standard_transducers()
+    transducers, kinds = standard_transducers(), {kind: at for at, kind in enumerate(DETECTORS)}
 
     def compute(text: pa.Array) -> Computed:
-        spans, masked, texts = [[]] * len(text), [None] * len(text), Texts.of(text)
-        for row in np.flatnonzero(pc.match_substring_regex(text, CUES).fill_null(False)):
-            source = texts[row].decode(errors="replace")
-            if found := find_spans(source, transducers):
-                spans[row], masked[row] = list(map(tuple, found)), mask(source, found)
-        return {"pii_spans": spans, "redacted_text": masked}
-
-    found = with_computed(docs, f"pii_spans array<{_SPAN}>, redacted_text string", compute, "text")
-    return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+        spans = [[] for _ in range(len(text))]
+        for row, at, line in _cued_lines(text):
+            found = find_spans(line, transducers)
+            spans[row] += (one._replace(start=at + one.start, end=at + one.end) for one in found)
+        return {
+            "pii_spans": [sorted(map(tuple, own), key=lambda s: kinds[s[0]]) for own in spans],
+            "redacted_text": [mask(t.as_py(), own) if own else None for t, own in zip(text, spans)],
+        }
+
+    schema = f"pii_spans array<{_SPAN}>, redacted_text string"
+    marked = with_computed(docs, schema, compute, F.make_valid_utf8("text"))
+    return marked.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+
+
+def _cued_lines(text: pa.Array) -> Iterator[tuple[int, int, str]]:
+    """The row, start and text of each line that could hold an identifier; none spans two lines."""
+    by_row = pc.split_pattern(text, "\n")
+    lines, n_lines = by_row.flatten(), list_sizes(by_row)
+    cued = np.flatnonzero(pc.match_substring_regex(lines, CUES))
+    rows, starts = owners(n_lines)[cued], bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    within_row = starts[cued] - starts[bounds_of(n_lines)[rows]]
+    return zip(rows.tolist(), within_row.tolist(), lines.take(cued).to_pylist())
 
 
 def find_spans(text: str, transducers: Sequence[Transducer]) -> list[Span]:

@@ -58,7 +58,7 @@ def plain_spans(text):
 
 def jumbles(count):
     rng = random.Random(1)
-    bits = [*"a_.@-+ ()é😀", "1", "25", "256", "007", "1.2", ".3.4", "b@c.d", "4111111111111111"]
+    bits = [*"a_.@-+ ()é😀\n1", "25", "256", "007", "1.2", ".3.4", "b@c.d", "4111111111111111"]
     bits += ["+1555", "0100 ", " dot ", " at ", "[at]", "two ", "plus ", "\N{NO-BREAK SPACE}"]
     return ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(count)]
 
