@@ -34,6 +34,11 @@ def seen(target: Table, source: Table) -> int:
     return int(target.mark(f"seen {source.name}") or 0)
 
 
+def forgetting(source: Table) -> Marks:
+    """The mark of a table to which all of the source is new again."""
+    return {f"seen {source.name}": "0"}
+
+
 def is_behind(target: Table, *sources: Table) -> bool:
     return not source_marks(*sources).items() <= target.marks.items()
 

@@ -6,7 +6,7 @@ and each table which versions of its sources, so data that lands late takes effe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import chain
@@ -73,7 +73,7 @@ def catch_up(warehouse: Warehouse, inputs: Inputs, keep: Keep = Keep.FIRST) -> N
             backlog.load(run_ts, run_ts)
         for run_ts in sorted({*backlog.runs} - {*timely}):
             backlog.load(run_ts, _next_instant(warehouse))
-    if any(is_behind(*feed) for feed in _feeds(warehouse) if feed[1].version):
+    if _has_work_left(warehouse):
         _load(warehouse, None, status_responses, _next_instant(warehouse))
 
 
@@ -137,11 +137,12 @@ def _unapplied(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     return extracts.join(warehouse.applied_extracts.read(), known, "left_anti")
 
 
-def _feeds(warehouse: Warehouse) -> Iterator[tuple[Table, Table]]:
-    """Each history and fact, with each table that it follows."""
-    yield from ((warehouse.history(entity), warehouse.staging(entity)) for entity in ENTITIES)
-    for source in _fact_sources(warehouse):
-        yield from ((fact, source) for fact in facts(warehouse))
+def _has_work_left(warehouse: Warehouse) -> bool:
+    """Whether something was staged, or loaded into history, that the next layer hasn't seen."""
+    staged = [entity for entity in ENTITIES if warehouse.staging(entity).version]
+    loaded = [source for source in _fact_sources(warehouse) if last_run(source)]
+    unmerged = any(is_behind(warehouse.history(e), warehouse.staging(e)) for e in staged)
+    return unmerged or any(is_behind(fact, *loaded) for fact in facts(warehouse))
 
 
 def _fact_sources(warehouse: Warehouse) -> list[Table]:
