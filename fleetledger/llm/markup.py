@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -79,7 +81,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._open[-1].silent:
-            self._pending.append(unescape(text))
+            self._pending.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             self._only_links &= self._in_link or not text.strip(" \t\r\n|·•")
 
     def _flush(self) -> None:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from fleetledger.llm.extraction import extract_text
+from fleetledger.llm.extraction import _Outline, extract_text
 from fleetledger.llm.markup import Page
 from fleetledger.llm.queries import page_texts
 from fleetledger.llm.steps import BROADCAST_ROWS
@@ -39,6 +39,7 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
         ("<a title='x > y' href=z>a</a><img alt=\">\">b", ["ab"]),
         ("a<span hidden><span>b</span>c</span>d<svg><text>e</text></svg><svg/>f", ["adf"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("a<!-- never closed <p>b", ["a"]),
         ('a<p class="cut off', ["a"]),
     ],
@@ -47,6 +48,18 @@ def test_untidy_markup_is_read_as_blocks(source, blocks):
     assert Page(source).blocks == blocks
 
 
+def test_no_jumble_of_markup_breaks_the_reader():
+    rng = random.Random(3)
+    tags = "a article div h1 header li main nav p script span svg table td".split()
+    bits = [*"<>/=\"'& x", "<!--", "-->", "<div class=ad>", "<b hidden>", "&#x110000;", "&#55296;"]
+    bits += [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    for _ in range(5000):
+        outline = _Outline("".join(rng.choices(bits, k=rng.randint(0, 40))))
+        template = {subtree for subtree, *_ in outline.subtrees() if rng.random() < 0.3}
+        text, _ = outline.main_text(template)
+        assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 @pytest.mark.parametrize("broadcast_rows", ["0", "1000000"])
 def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark, settings, broadcast_rows):
     settings({BROADCAST_ROWS: broadcast_rows})
