@@ -13,9 +13,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_unfit",
 }
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The end of a member's name, and its value if that is a number with a fraction or an exponent.
 _FRACTION = (
-    r"(?<![\w.+-])(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|\z))"
+    r'("(?<=\w")\s*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])"
 )
 
 
@@ -32,7 +33,7 @@ def parse_bodies(responses: DataFrame, members: str, exact_numbers: bool = False
     kept = [name for name in responses.columns if name != "body"]
     sealed = responses.withColumn("_seal", F.xxhash64("body").cast("string"))
     layout = f"struct<{members}, _seal string>"
-    quoted = F.regexp_replace("body", f"{_STRING}|{_FRACTION}", '"$1$2"')
+    quoted = F.regexp_replace("body", _FRACTION, '$1"$2"')
     typed = _parts(_enclosed(quoted if exact_numbers else F.col("body")), layout)
     again = F.when(F.col("_typed._unfit").isNotNull(), _parts(F.col("_typed._unfit"), "string"))
     parsed = computed_once(computed_once(sealed, "_typed", typed), "_raw", again)
