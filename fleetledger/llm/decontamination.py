@@ -1,7 +1,8 @@
 """Finding and removing the text of benchmark items in training documents.
 
 Documents are streamed through a suffix automaton of the items, where they lie, without a shuffle.
-A benchmark too large for one broadcast is cut into shards, at the price of a pass for each.
+A benchmark too large for one automaton is cut into shards. One more pass then sifts out the few
+texts that may hold any item, and all shards but one read only those.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import merge_spans
 from fleetledger.llm.automaton import SuffixAutomaton
-from fleetledger.llm.tasks import Computed, share, with_computed
+from fleetledger.llm.sieve import WindowSieve
+from fleetledger.llm.tasks import MAX_SHARED_BYTES, Computed, share, with_computed
 from fleetledger.llm.words import Texts, Vocabulary, Words, plain_words
 from fleetledger.operators.joins import skew_safe_join
 from fleetledger.operators.rows import first_per_key, stack
 from fleetledger.sources.files import unique_name
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import Scratch, materialize
 
 _HITS = "hit_spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
 _RESULT = f"n_words bigint, n_hit bigint, {_HITS}, contaminated boolean, clean_text string"
@@ -57,27 +59,76 @@ def decontaminate(
     hits words but isn't listed. Each row is judged alone, so repeated rows repeat. Input columns
     with the names of the added ones are replaced, and an empty benchmark hits nothing.
     """
-    *others, last = _matchers(benchmark, limits.window, shard_bytes)
-    digest, earlier = unique_name("digest"), unique_name("earlier")
+    shards = _Shards(benchmark, limits.window, shard_bytes)
+    if shards.count == 1:
+        judged = _scanned(docs, shards.matcher(0), limits)
+    else:
+        digest, earlier = unique_name("digest"), unique_name("earlier")
+        hits = _hits_of_further_shards(docs, shards, limits).toDF(digest, earlier)
+        rows = skew_safe_join(docs.withColumn(digest, _text_digest()), hits, [digest], "left")
+        judged = _scanned(rows, shards.matcher(0), limits, earlier).drop(digest, earlier)
+    return judged.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+class _Shards:
+    """A benchmark dealt by hash into `count` shards, of which one at a time is fetched."""
+
+    def __init__(self, benchmark: DataFrame, window: int, shard_bytes: int):
+        self._spark, self._window = benchmark.sparkSession, window
+        self._items = benchmark.select(F.col("item_id").cast("string"), "text")
+        self._bytes = self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.count = self._bytes // shard_bytes + 1
+
+    def matcher(self, shard: int) -> Broadcast[ItemMatcher]:
+        ids, texts = self._fetch(shard).to_pydict().values()
+        return share(self._spark, ItemMatcher(ids, texts, self._window), "a benchmark shard")
+
+    def sieve(self, shards: range) -> Broadcast[WindowSieve]:
+        sieve = WindowSieve(self._window, min(self._bytes, MAX_SHARED_BYTES // 2))
+        for shard in shards:
+            sieve.add(self._fetch(shard)["text"].combine_chunks())
+        return share(self._spark, sieve, "the benchmark's sieve")
+
+    def _fetch(self, shard: int) -> pa.Table:
+        dealt_to = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count))
+        return self._items.where(dealt_to == shard).distinct().toArrow()
+
+
+def _text_digest() -> Column:
+    return F.sha2("text", 256)
+
+
+def _scanned(
+    rows: DataFrame, matcher: Broadcast[ItemMatcher], limits: Limits, earlier: str | None = None
+) -> DataFrame:
+    """Judge the rows by one shard, and by the hits of others that the `earlier` column lists."""
+
+    def compute(text: pa.Array, known: pa.Array) -> Computed:
+        return _judge(text, known, matcher.value, limits)
+
     nothing = F.lit(None).cast(f"array<struct<{_HITS}>>")
+    return with_computed(rows, _RESULT, compute, "text", earlier or nothing)
 
-    def scanned(rows: DataFrame, matcher: Broadcast[ItemMatcher]) -> DataFrame:
-        def compute(text: pa.Array, known: pa.Array) -> Computed:
-            return _judge(text, known, matcher.value, limits)
-
-        return with_computed(rows, _RESULT, compute, "text", earlier)
-
-    rows = docs.withColumns({digest: F.sha2("text", 256), earlier: nothing})
-    if others:
-        found = (
-            scanned(rows, matcher).where("n_hit > 0").select(digest, "hit_spans", "item_ids")
-            for matcher in others
-        )
-        hits = stack(materialize(first_per_key(one, [digest], [digest]), "hits") for one in found)
-        both = F.collect_list(F.struct("hit_spans", "item_ids")).alias(earlier)
-        rows = skew_safe_join(rows.drop(earlier), hits.groupBy(digest).agg(both), [digest], "left")
-    judged = scanned(rows, last).drop(digest, earlier)
-    return judged.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+def _hits_of_further_shards(docs: DataFrame, shards: _Shards, limits: Limits) -> DataFrame:
+    """The digest of each text that shards after the first hit, and the hits of each such shard."""
+    further = range(1, shards.count)
+    sieve = shards.sieve(further)
+
+    def sift(text: pa.Array) -> Computed:
+        return {"suspect": sieve.value.suspects(text)}
+
+    sifted = with_computed(docs.select("text"), "suspect boolean", sift, "text").where("suspect")
+    with Scratch(docs.sparkSession) as scratch:
+        texts = sifted.select("text", _text_digest().alias("digest"))
+        suspects, found = scratch.hold(first_per_key(texts, ["digest"], ["digest"])), []
+        sieve.destroy()
+        for matcher in map(shards.matcher, further):
+            hit = _scanned(suspects, matcher, limits).where("n_hit > 0")
+            found.append(scratch.hold(hit.select("digest", "hit_spans", "item_ids")))
+            matcher.destroy()
+        hits = F.collect_list(F.struct("hit_spans", "item_ids")).alias("hits")
+        return materialize(stack(found).groupBy("digest").agg(hits), "benchmark-hits")
 
 
 class ItemMatcher:
@@ -142,15 +193,6 @@ class ItemMatcher:
         return zip(rows[firsts].tolist(), known[firsts].tolist(), (known[firsts] + sizes).tolist())
 
 
-def _matchers(benchmark: DataFrame, window: int, shard_bytes: int) -> Iterator[Broadcast]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        ids, texts = own.distinct().toArrow().to_pydict().values()
-        yield share(items.sparkSession, ItemMatcher(ids, texts, window), "a benchmark shard")
-
-
 def _judge(text: pa.Array, earlier: pa.Array, matcher: ItemMatcher, limits: Limits) -> Computed:
     """Combine this shard's hits with the earlier ones. `clean_text` is null if nothing is cut."""
     texts, words = Texts.of(text), plain_words(text)

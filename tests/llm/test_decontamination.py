@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from fleetledger.llm.automaton import SuffixAutomaton
 from fleetledger.llm.decontamination import Limits, decontaminate
 from fleetledger.llm.queries import benchmark_overlap
+from fleetledger.llm.sieve import WindowSieve
 from tests.llm.corpus import ODD_TEXTS, docs_of, plain_words, prose, sample_rows
 from tests.support import frame, rows_of
 
@@ -92,3 +94,31 @@ def test_a_window_never_spans_two_documents_and_no_items_hit_nothing(spark):
     docs = docs_of(spark, ["first half", "second half"])
     for items in ([(1, "half second")], []):
         assert rows_of(decontaminate(docs, frame(spark, ITEMS, items)), "n_hit") == [(0,), (0,)]
+
+
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
+    rng, rows_read = random.Random(7), spark.sparkContext.accumulator(0)
+    items = [(at, prose(rng, 20)) for at in range(20)]
+    docs = docs_of(spark, [f"{prose(rng, 50)} {text}" for _, text in items] + [prose(rng, 50)])
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    benchmark = frame(spark, ITEMS, items)
+    judged = decontaminate(docs.mapInArrow(counting, docs.schema), benchmark, shard_bytes=700)
+    assert rows_of(judged, "doc_id", "n_hit") == [*((at, 20) for at in range(20)), (20, 0)]
+    assert rows_read.value == 2 * 21
+
+
+@pytest.mark.parametrize("n_bytes", [1, 100, 20_000])
+def test_the_sieve_misses_no_window_and_with_room_passes_no_clean_text(n_bytes):
+    rng, sieve = random.Random(8), WindowSieve(13, n_bytes)
+    items = [prose(rng, size) for size in range(4, 40)] + ["solitary"]
+    for part in (items[:10], [], [None, "", "?!"], items[10:]):
+        sieve.add(pa.array(part, pa.string()))
+    windows = [" ".join(item.split()[-13:]) for item in items]
+    assert sieve.suspects(pa.array([f"{prose(rng, 9)}, {window}." for window in windows])).all()
+    if n_bytes == 20_000:
+        assert not sieve.suspects(pa.array(ODD_TEXTS + [prose(rng, 99) for _ in range(50)])).any()
