@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import bounds_of, list_sizes
-from fleetledger.llm.tasks import Computed, arrow_layout, share, slices
+from fleetledger.llm.tasks import Computed, arrow_layout, release_memory, share, slices
 from fleetledger.llm.tokens import Encoder, default_tokenizer_path
 from fleetledger.llm.words import Texts
 
@@ -130,6 +130,7 @@ def pack(
         sequences = arrange(whole, limits)
         while some := list(islice(sequences, _SEQUENCES_AT_ONCE)):
             yield pa.record_batch(_render(some, limits.tokens, end_id), layout)
+        release_memory()
 
     flat = examples.selectExpr(
         "array_join(parts.text, '') AS text",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
@@ -68,10 +70,21 @@ def map_slices(rows: DataFrame, schema: str, compute: Callable[..., Computed]) -
         for batch in batches:
             for part in slices(batch.columns):
                 yield pa.record_batch(compute(*part), layout)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give the memory that this Python worker has freed back to the system.
+
+    Spark reuses workers, so one would otherwise carry its hungriest task's peak into later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def arrow_layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

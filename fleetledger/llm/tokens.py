@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetledger.llm.arrays import bounds_of, ranges
+from fleetledger.llm.arrays import bounds_of, list_sizes
+from fleetledger.llm.tasks import slices
 from fleetledger.llm.words import Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -21,6 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 64
 _BYTES_AT_ONCE = 1 << 16
+_IDS = pa.list_(pa.uint32())
 # The bytes that come before the last one in the UTF-8 of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\x80\x81\x9a\xa0"
 
@@ -41,19 +42,16 @@ class Encoder:
         self._definition = Path(path).read_text("utf-8")
         self._by_word = _splits_into_words(json.loads(self._definition))
         self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
         cuts = self._cuts(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
-        which = words.indices.to_numpy()
-        sizes = np.diff(places)[which]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(places[which], sizes)]
-        return ids, bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)]
+        ids = self._look_up(words.dictionary).take(words.indices)
+        bounds = bounds_of(list_sizes(ids))[np.searchsorted(cuts, texts.bounds)]
+        return ids.flatten().to_numpy(), bounds
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         cut = np.zeros(len(texts.data) + 1, bool)
@@ -68,30 +66,63 @@ class Encoder:
         cut[texts.bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Common words tend to be met first.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-        encoded = list(map(self._remembered.get, words))
-        missing = np.array([at for at, ids in enumerate(encoded) if ids is None], np.int64)
-        total = sum(len(words[at]) for at in missing.tolist())
-        for part in np.array_split(missing, total // _BYTES_AT_ONCE + 1):
-            for at, ids in zip(part.tolist(), self._tokenize([words[at] for at in part.tolist()])):
-                encoded[at] = ids
-                if len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._remembered[words[at]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        known, recalled = self._memory.recall(words)
+        new = words.filter(~known)
+        encoded = (self._tokenize(*part) for part in slices([new], _BYTES_AT_ONCE))
+        ids = pa.concat_arrays([recalled, *encoded])
+        self._memory.add(new, ids[len(recalled) :])
+        return ids.take(np.where(known, known.cumsum(), len(recalled) + (~known).cumsum()) - 1)
+
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
             # A task has one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        texts = [word.decode(errors="replace") for word in words]
+        texts = Texts.of(words).decoded()
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
+        return pa.array([encoding.ids for encoding in found], _IDS)
+
+
+class _WordMemory:
+    """The ids of a bounded number of short words, in flat arrays and not an object for each.
+
+    Entries are in order of arrival, after the empty word. A sorted list of hashes points to them.
+    """
+
+    def __init__(self):
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], _IDS)
+        self._hashes, self._entries = Texts.of(self._words).hashes(), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are remembered, byte for byte, and the ids of those."""
+        places = np.searchsorted(self._hashes, Texts.of(words).hashes())
+        entries = self._entries.take(places, mode="clip")
+        known = np.asarray(pc.equal(self._words.take(entries), words))
+        return known, self._ids.take(entries[known])
+
+    def add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        short = pc.less_equal(pc.binary_length(words), _REMEMBERED_WORD_BYTES)
+        words, ids = words.filter(short), ids.filter(short)
+        if not len(words):
+            return
+        if len(self._words) > _REMEMBERED_WORDS:
+            # Common words tend to be met first.
+            self._keep_first(_REMEMBERED_WORDS // 2)
+        hashes, which = np.unique(Texts.of(words).hashes(), return_index=True)
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._entries = np.insert(self._entries, places, len(self._words) + which)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+    def _keep_first(self, count: int) -> None:
+        kept = self._entries < count
+        self._hashes, self._entries = self._hashes[kept], self._entries[kept]
+        self._words, self._ids = self._words[:count], self._ids[:count]
 
 
 def _splits_into_words(definition: dict) -> bool:

@@ -57,6 +57,11 @@ class Texts:
         """For each text, how many of its bytes are among the wanted."""
         return row_sums(self.flags(wanted), self.bounds)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole text."""
+        starts, ends = self.bounds[:-1], self.bounds[1:]
+        return Words(self.data, starts, ends, np.arange(len(self.bounds))).hashes()
+
     def split(self, separators: bytes) -> Words:
         """The maximal runs of other bytes in each text."""
         outside = self.flags(separators)

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fleetledger.llm import tokens as token_module
 from fleetledger.llm.packing import Limits, Piece, arrange, chat_examples, document_examples, pack
 from fleetledger.llm.queries import packed_conversations, packed_documents
 from fleetledger.llm.tokens import Encoder, default_tokenizer_path
 from fleetledger.llm.words import Texts
-from tests.llm.corpus import ODD_TEXTS, docs_of, sample_rows
+from tests.llm.corpus import ODD_TEXTS, docs_of, prose, sample_rows
 from tests.support import frame
 
 
@@ -55,6 +56,17 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("hashes_clash", [False, True])
+def test_ids_stay_right_when_words_are_forgotten_or_share_a_hash(monkeypatch, encode, hashes_clash):
+    monkeypatch.setattr(token_module, "_REMEMBERED_WORDS", 50)
+    if hashes_clash:
+        monkeypatch.setattr(Texts, "hashes", lambda texts: np.diff(texts.bounds).astype(np.uint64))
+    rng, encoder = random.Random(3), Encoder(default_tokenizer_path())
+    for size in [0, 1, 200, 0, 30, 200, 200]:
+        text = prose(rng, size)
+        assert encoder.encode(Texts.of(pa.array([text])))[0].tolist() == encode(text)
+
+
 def test_the_sample_documents_are_packed_whole_and_tightly(spark, medium_dir, encode):
     texts = sample_rows(medium_dir, "documents", "doc_id", "text")
     ids = {doc_id: np.array([*encode(text), 0], "<u4") for doc_id, text in texts}
