@@ -22,6 +22,7 @@ from fleetledger.llm.arrays import bounds_of, list_sizes
 from fleetledger.llm.tasks import Computed, arrow_layout, release_memory, share, slices
 from fleetledger.llm.tokens import Encoder, default_tokenizer_path
 from fleetledger.llm.words import Texts
+from fleetledger.operators.joins import skew_safe_join
 
 _PIECE = "example_id: bigint, start: bigint, length: bigint, example_tokens: bigint, offset: bigint"
 _SEQUENCES = (
@@ -84,18 +85,22 @@ def chat_examples(turns: DataFrame, turns_per_example: int = 256) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as examples; the assistant's words bear loss.
 
     A long conversation gives several examples with its id, each of a range of turn numbers. A turn
-    that is repeated counts once, and one without a conversation or number stands alone.
+    that is repeated counts once, and one without a conversation or number stands alone. Of unequal
+    turns with the same number all but one stand alone too, so no example outgrows its range.
     """
-    section = F.expr(
-        f"IF(conv_id IS NULL OR turn IS NULL, xxhash64(role, text), turn DIV {turns_per_example})"
-    )
+    key = ["conv_id", "turn"]
+    worded = turns.select(*key, "role", "text", F.xxhash64("role", "text").alias("wording"))
+    ends = F.min("wording").alias("chosen"), F.max("wording").alias("last")
+    clashes = worded.groupBy(*key).agg(*ends).where("chosen < last")
+    alone = "conv_id IS NULL OR turn IS NULL OR wording != chosen"
+    section = F.expr(f"IF({alone}, xxhash64(turn, wording), turn DIV {turns_per_example})")
     parts = F.expr(
         """flatten(transform(array_sort(collect_list(struct(turn, role, text))), said -> array(
             struct(concat('\\n', coalesce(said.role, 'unknown'), ':\\n') AS text, false AS trained),
             struct(said.text AS text, said.role <=> 'assistant' AS trained)
         ))) AS parts"""
     )
-    distinct = turns.select("conv_id", "turn", "role", "text").distinct()
+    distinct = skew_safe_join(worded.distinct(), clashes, key, "left")
     by_example = distinct.groupBy(F.col("conv_id").alias("example_id"), section.alias("section"))
     return by_example.agg(parts).drop("section")
 

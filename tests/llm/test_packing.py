@@ -18,6 +18,8 @@ from fleetledger.llm.words import Texts
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, sample_rows
 from tests.support import frame
 
+TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+
 
 def encoding(path):
     tokenizer = Tokenizer.from_file(path)
@@ -97,8 +99,7 @@ def test_odd_texts_come_back_from_their_sequences(spark, encode):
 def test_only_the_assistant_bears_loss(spark, encode):
     # The turns are made up for the test.
     turns = [(1, 1, "assistant", "Four."), (1, 0, "user", "Two and two?"), (2, 0, None, None)]
-    columns = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-    examples = chat_examples(frame(spark, columns, turns + turns[:1]))
+    examples = chat_examples(frame(spark, TURNS, turns + turns[:1]))
     prompt = [*encode("\nuser:\n"), *encode("Two and two?"), *encode("\nassistant:\n")]
     assert reassembled(pack(examples).collect()) == {
         1: [(token, 0) for token in prompt] + [(token, 1) for token in [*encode("Four."), 0]],
@@ -106,6 +107,14 @@ def test_only_the_assistant_bears_loss(spark, encode):
     }
 
 
+def test_turns_that_share_a_number_or_lack_a_conversation_do_not_pile_up(spark):
+    # The turns are made up for the test.
+    turns = [(1, at % 2, "user", f"text {at}") for at in range(100)]
+    turns += [(None, at, "user", "Hello") for at in range(100)]
+    examples = chat_examples(frame(spark, TURNS, turns)).collect()
+    assert Counter(len(example.parts) // 2 for example in examples) == {2: 1, 1: 198}
+
+
 def test_the_sample_conversations_keep_all_three_limits(spark, medium_dir):
     rows = packed_conversations(spark, medium_dir).collect()
     assert all(r.n_tokens <= 1024 and r.n_segments <= 8 and r.n_loss_tokens <= 768 for r in rows)
