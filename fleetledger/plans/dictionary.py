@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.crm.statuses import rejected_responses, status_rows
 from fleetledger.functions.times import instant
-from fleetledger.operators.joins import skew_safe_join
-from fleetledger.operators.merge import repeated_keys
-from fleetledger.operators.rows import run_times
 from fleetledger.plans.loads import as_rejects, attributes, last_run, of_run, set_aside, upsert
 from fleetledger.plans.report import Written
 from fleetledger.plans.warehouse import Warehouse
@@ -38,23 +35,26 @@ def refresh_dictionary(
 
     written = 0
     with Scratch(warehouse.spark) as scratch:
-        # A response has a few dozen statuses, so one task does each step, without a shuffle.
-        statuses = scratch.hold(status_rows(pending)).coalesce(1)
+        statuses, runs = scratch.hold_and_measure(status_rows(pending), F.collect_set("run_ts"))
+        # A response has a few dozen statuses, so one task does each step, with no exchange at all.
+        statuses = statuses.coalesce(1)
         unusable = as_rejects(rejected_responses(pending), F.col("problem"), "http_status")
         rejects = unusable.union(_clashing(statuses)).coalesce(1)
         set_aside(warehouse.quarantine(dictionary), rejects, applied)
-        for run_ts in run_times(statuses):
+        for run_ts in sorted(map(datetime.fromisoformat, runs)):
             staging.replace(of_run(statuses, run_ts))
-            written += upsert(dictionary, _sole(staging.read(), attributes(dictionary)), run_ts)
+            sole = _sole(staging.read(), attributes(dictionary))
+            written += upsert(dictionary, sole.hint("merge"), run_ts)
             staging.clear()
     return Written(dictionary.name, written)
 
 
 def _clashing(statuses: DataFrame) -> DataFrame:
     """Quarantine entries for the statuses whose id is null or repeated in their response."""
-    key = ["run_ts", "status_id"]
+    holders = F.count("*").over(Window.partitionBy("run_ts", "status_id"))
+    clashing = statuses.withColumn("n", holders).where("status_id IS NULL OR n > 1")
     reason = F.when(F.col("status_id").isNull(), "null_status_id").otherwise("repeated_status_id")
-    return as_rejects(skew_safe_join(statuses, repeated_keys(statuses, key), key), reason, *STATUS)
+    return as_rejects(clashing, reason, *STATUS)
 
 
 def _sole(staged: DataFrame, columns: list[str]) -> DataFrame:

@@ -100,7 +100,7 @@ class _Backlog:
         self._responses = of_run(responses, *self.runs)
         decodes = {
             entity.name: partial(
-                decode_responses, warehouse, entity, self._responses, irregular, scratch
+                decode_responses, warehouse, entity, self._responses, irregular, self.runs, scratch
             )
             for entity in (ENTITIES if self.runs else ())
         }
@@ -184,7 +184,7 @@ def _load_entity(
     written, history = [stage(entity)] if stage else [], warehouse.history(entity)
     written.append(Written(history.name, _load_history(warehouse, entity, load_ts)))
     if entity is not LEAD:
-        written.append(_follow(warehouse.dimension(entity), history, load_ts, current_versions))
+        written.append(_follow(warehouse.dimension(entity), history, load_ts))
     return written
 
 
@@ -205,25 +205,25 @@ def _load_history(warehouse: Warehouse, entity: Entity, load_ts: datetime) -> in
     return history.put(merge.versions, marks)
 
 
-def _follow(
-    dimension: Table,
-    source: Table,
-    load_ts: datetime,
-    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Written:
-    """Upsert what `pick` takes from the source's rows that the dimension hasn't seen."""
-    if not is_behind(dimension, source):
+def _follow(dimension: Table, history: Table, load_ts: datetime) -> Written:
+    """Upsert the current versions that the dimension hasn't seen."""
+    if not is_behind(dimension, history):
         return Written(dimension.name, 0)
-    marks, unseen = source_marks(source), source.read(since=seen(dimension, source))
-    stored = dimension.read_matching(unseen, unique=True)
-    return Written(dimension.name, upsert(dimension, pick(unseen), load_ts, stored, marks))
+    marks, unseen = source_marks(history), history.read(since=seen(dimension, history))
+    stored = dimension.read_matching(unseen.where("is_current"), unique=True)
+    count = upsert(dimension, current_versions(unseen), load_ts, stored, marks)
+    return Written(dimension.name, count)
 
 
 def _load_statuses(
     warehouse: Warehouse, status_responses: DataFrame, load_ts: datetime
 ) -> list[Written]:
     dictionary = refresh_dictionary(warehouse, status_responses, until=load_ts)
-    return [dictionary, _follow(warehouse.dim_status, warehouse.status_dict, load_ts)]
+    source, dimension, count = warehouse.status_dict, warehouse.dim_status, 0
+    if is_behind(dimension, source):
+        # Both tables are tiny, so one task compares them whole.
+        count = upsert(dimension, source.read().hint("merge"), load_ts, marks=source_marks(source))
+    return [dictionary, Written(dimension.name, count)]
 
 
 def _load_facts(warehouse: Warehouse, load_ts: datetime) -> list[Written]:

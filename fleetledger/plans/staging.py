@@ -13,6 +13,7 @@ from fleetledger.crm.extracts import EXTRACT, has_data, irregular_extracts, with
 from fleetledger.crm.records import decode_pages
 from fleetledger.functions.times import instant
 from fleetledger.operators.merge import changed_rows
+from fleetledger.operators.rows import run_times
 from fleetledger.plans.loads import as_rejects, attributes, insert_new, set_aside, upsert_runs
 from fleetledger.plans.report import Written, report_runs
 from fleetledger.plans.warehouse import Warehouse
@@ -47,9 +48,10 @@ def decode_responses(
     entity: Entity,
     responses: DataFrame,
     irregular: DataFrame,
+    runs: Sequence[datetime],
     scratch: Scratch,
 ) -> tuple[DataFrame, dict[datetime, int]]:
-    """The entity's good records, and how many records each run had.
+    """The entity's good records, and how many records each of the responses' `runs` had.
 
     Bodies are parsed once. From that one result, failed extracts, broken pages and bad records go
     to quarantine, and good records go to each run's JSON snapshot. `irregular` is the stored result
@@ -57,18 +59,18 @@ def decode_responses(
     """
     is_own = F.col("endpoint") == entity.endpoint
     pages = within_extracts(responses.where(is_own & has_data()), irregular)
-    decoded = scratch.hold(decode_pages(pages, entity))
+    per_run = (F.count(F.when(F.col("run_ts") == instant(run), F.col("pos"))) for run in runs)
+    decoded, extracted = scratch.hold_and_measure(decode_pages(pages, entity), F.array(*per_run))
     good = decoded.where("problem IS NULL").drop("problem", "raw")
     failed = irregular.where(is_own & F.col("error_status").isNotNull())
     rejects = as_rejects(failed, "failed_extract", *EXTRACT, "error_status")
     quarantine = warehouse.quarantine(warehouse.staging(entity))
-    extracted, *_ = run_together(
+    run_together(
         warehouse.spark,
-        decoded.groupBy("run_ts").agg(F.count("pos")).collect,
         lambda: set_aside(quarantine, rejects.union(undecodable(decoded))),
         lambda: warehouse.snapshots(entity).write(good),
     )
-    return good, dict(extracted)
+    return good, dict(zip(runs, extracted))
 
 
 def stage_records(table: Table, records: DataFrame, keep: Keep) -> int:
@@ -97,7 +99,8 @@ def load_staging(
     before = table.version
     with Scratch(warehouse.spark) as scratch:
         irregular = scratch.hold(irregular_extracts(own))
-        records, extracted = decode_responses(warehouse, entity, own, irregular, scratch)
+        landed = run_times(own)
+        records, extracted = decode_responses(warehouse, entity, own, irregular, landed, scratch)
         total = stage_records(table, records, keep)
     written = dict(table.read(since=before).groupBy("load_date").count().collect())
     runs = {run: [Written(table.name, written.get(run, 0), n)] for run, n in extracted.items()}

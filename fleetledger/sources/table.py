@@ -201,8 +201,9 @@ class Table:
         # Each folder is the root of partitions of its own.
         reader = self.spark.read.schema(ddl(columns)).option("ignoreInvalidPartitionPaths", True)
         rows = stack(reader.parquet(*alike) for alike in paths.values())
-        if self._mutable:
-            rows = rows.where(F.col(self._mutable) == mutable)
+        if flag := self._mutable:
+            # As a constant, the flag lets a later filter on it drop this whole scan from the plan.
+            rows = rows.where(F.col(flag) == mutable).withColumn(flag, F.lit(mutable))
         if since:
             rows = rows.where(F.col("_version") > since)
         return rows.coalesce(1) if self._tiny else rows

@@ -84,6 +84,16 @@ def test_small_batches_leave_few_folders_and_never_rewrite_the_closed_base(spark
     assert scans and all("is_current" in scan and "NOT" not in scan for scan in scans)
 
 
+def test_matching_closed_rows_does_not_read_the_current_ones(spark, tmp_path):
+    columns = COLUMNS | {"is_current": "boolean"}
+    table = Table(spark, str(tmp_path / "history"), columns, ["id"], mutable="is_current")
+    table.append(frame(spark, columns, [(1, "a", True), (2, "b", True)]))
+    table.put(frame(spark, columns, [(1, "a", False), (2, "c", True)]))
+    closed = table.read_matching(spark.range(3)).where("NOT is_current")
+    assert rows_of(closed) == [(1, "a", False)]
+    assert final_plan(closed).count("FileScan") == 1
+
+
 def test_appends_are_merged_too_and_remember_when_they_came(table):
     for step in range(12):
         since = table.version
