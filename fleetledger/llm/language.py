@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 # The bucket of n-grams without a letter. They say nothing, so training counts texts there instead.
 _BLANK = 0
+# A bucket is strange to a language that fills it this many times less than an even spread would.
+_RARITY = 8
 _LANGUAGES_PER_TASK = 32
 _CHARACTERS_AT_ONCE = 1 << 18
 
@@ -74,12 +76,17 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_probabilities[language, bucket]` is 0 in buckets that training never saw."""
+    """`log_probabilities[language, bucket]` is 0 in buckets that training never saw.
+
+    `familiar` marks the buckets that some language uses regularly. Having been seen isn't enough,
+    since the stray text of a large corpus leaves something in every bucket.
+    """
 
     hasher: NgramHasher
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    familiar: np.ndarray
 
     def predict(self, text: pa.Array) -> Computed:
         if not self.languages:
@@ -91,9 +98,8 @@ class LanguageModel:
             own, counts = rows[first], counts.astype(np.float32)
             for total, weights in zip(evidence, self.log_probabilities):
                 total[own] += np.add.reduceat(weights[buckets] * counts, first, dtype=np.float64)
-            known = self.log_probabilities[0][buckets] < 0
             n_grams[own] += np.add.reduceat(counts * (buckets != _BLANK), first)
-            n_known[own] += np.add.reduceat(counts * known, first)
+            n_known[own] += np.add.reduceat(counts * self.familiar[buckets], first)
 
         # N-grams of different lengths repeat each other, which would overstate the evidence.
         odds = evidence / self.hasher.longest + self.log_priors[:, None]
@@ -136,16 +142,20 @@ def train(
     totals = counts.sum(axis=1, keepdims=True) + np.float32(smoothing * (seen.sum() + 1))
     weights = np.log((counts + smoothing) / totals) * seen
     priors = np.log(n_texts / n_texts.sum())
-    return LanguageModel(hasher, counted["lang"].to_pylist(), priors, weights)
+    familiar = (counts > counts.mean(axis=1, keepdims=True) / _RARITY).any(axis=0)
+    return LanguageModel(hasher, counted["lang"].to_pylist(), priors, weights, familiar)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score` to each row, from its whole `text` alone.
 
-    `score` is the language's posterior times the share of the text's n-grams that training has
-    seen, so an unknown script scores low. A tie goes to the first language in the alphabet. Null
-    text, text without a letter, and any text under a model that learned from no rows is `und` with
-    score 0. Repeated rows repeat, and input columns of those two names are replaced.
+    `score` is the language's posterior times the share of the text's n-grams that are familiar to
+    the model. An unknown script therefore scores low, as long as the hasher has several times as
+    many buckets as the learned languages have common n-grams.
+
+    A tie goes to the first language in the alphabet. Null text, text without a letter, and any text
+    under a model that learned from no rows is `und` with score 0. Repeated rows repeat, and input
+    columns of those two names are replaced.
     """
     shared = share(docs.sparkSession, model, "the language model")
     schema = "lang_pred string, score double"

@@ -1,5 +1,6 @@
 """Language identification on held-out documents, and its counts against plain ones."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from fleetledger.llm import language
 from fleetledger.llm.language import NgramHasher, identify, train
 from fleetledger.llm.queries import language_predictions
-from tests.llm.corpus import docs_of, sample_rows
+from tests.llm.corpus import docs_of, prose, sample_rows
 from tests.support import frame, rows_of
 
 LABELLED = {"text": "string", "lang": "string"}
@@ -66,6 +67,17 @@ def test_letterless_foreign_tied_and_very_long_texts(spark):
     ]
 
 
+def test_an_unknown_script_scores_low_when_stray_text_has_filled_every_bucket(spark):
+    rng = random.Random(1)
+    stray = "".join(map(chr, rng.choices(range(0x4E00, 0x9FA0), k=100_000)))
+    rows = [(text, "one") for text in [stray, *[prose(rng, 10_000)] * 40]]
+    model = train(frame(spark, LABELLED, rows), NgramHasher(bits=16))
+    assert (model.log_probabilities < 0).mean() > 0.98
+    texts = [prose(rng, 30), "Совсем другой язык, которого никто не учил"]
+    (_, own), (_, foreign) = rows_of(identify(docs_of(spark, texts), model), "doc_id", "score")
+    assert own > 0.9 and foreign < 0.2
+
+
 def test_a_model_without_training_rows_determines_nothing(spark):
     model = train(frame(spark, LABELLED, []))
     assert rows_of(identify(docs_of(spark, ["word"]), model), "lang_pred", "score") == [("und", 0)]
