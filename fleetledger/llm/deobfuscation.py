@@ -11,6 +11,8 @@ from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cache
+from html import unescape
+from urllib.parse import unquote
 
 import regex
 
@@ -31,6 +33,7 @@ DIGIT_NAMES = [
 ]
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 _REPEATS = {"double": 2, "triple": 3}
 _DIGIT = "|".join(_DIGITS)
 _SPELLED = rf"(?:(?:double|triple) )?(?:{_DIGIT})"
@@ -39,12 +42,16 @@ _PAUSE = "(?:[ .-]|, )"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _AT = rf"{_OPEN}(?:at|@|ät|arobase|arroba){_CLOSE}|_at_"
 _DOT = rf"{_OPEN}(?:dot|\.|punkt|point|punto){_CLOSE}|_dot_"
+_ENDING = r"(?-i:com|edu|gov|net|org)\b"
+# HTML character references, and the two URL escapes that hide an address.
+_ESCAPE = r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|hyphen|lowbar|nbsp|shy);|%40|%2e"
 _LABEL = r"[a-z0-9-]{1,63}"
 _UNUSUAL = regex.compile(r"[^\x00-\x7F\xC0-\u017E]+")
 
 # Every text in which an identifier can be found, disguised or not, matches this (RE2 syntax).
 CUES = rf"(?i)[0-9@\x{{370}}-\x{{10FFFF}}]|{_AT}|{_DOT}| dot | at [a-z-]+\.[a-z]" + (
     rf"|(?:{_DIGIT})[ ,.\xA0-]+{_SPELLED}|[\xA0\xAA\xAD\xB2\xB3\xB9\xBA\x{{2B0}}-\x{{2FF}}]"
+    rf"|{_ESCAPE}| \. {_ENDING}"
 )
 
 
@@ -123,21 +130,24 @@ def normalise(text: str, transducers: Sequence[Transducer]) -> Normalised:
 
 @cache
 def standard_transducers() -> tuple[Transducer, ...]:
-    """Invisible characters, homoglyphs, "at", "dot", spelled digits and "plus", in that order.
+    """In order: escapes, invisible characters, homoglyphs, "at", "dot", spelled digits and "plus".
 
     Words that are also ordinary prose count only in context: a bare "at" needs a disguised dot
-    after it or a mailbox-like word before it, and a digit's name needs another one beside it.
+    after it, a mailbox-like word before it, or capitals amid lower case. A digit's name needs
+    another one beside it, and a full stop between spaces a common domain ending.
     """
     return (
+        Rewrite(_ESCAPE, _unescaped),
         Rewrite(r"\p{Cf}+", ""),
         Translate(_homoglyphs()),
         Rewrite(
             rf" ?(?:{_AT}) ?| @ "
-            rf"| at (?!(?:the|a) )(?={_LABEL}(?: ?(?:{_DOT})| dot ))"
+            rf"| at (?!(?:the|a) )(?={_LABEL}(?: ?(?:{_DOT})| dot | \. {_ENDING}))"
+            rf"|(?-i: AT (?<=[a-z] AT )(?={_LABEL}\.[a-z]))"
             rf"| at (?<=(?:[a-z][._][a-z0-9]{{1,64}}|[a-z][0-9]{{1,9}}) at )(?={_LABEL}\.[a-z])",
             "@",
         ),
-        Rewrite(rf" ?(?:{_DOT}) ?| dot (?<=\w dot )(?=\w)", "."),
+        Rewrite(rf" ?(?:{_DOT}) ?| dot (?<=\w dot )(?=\w)| \. (?={_ENDING})", "."),
         Rewrite(
             rf"\b{_SPELLED}(?:{_PAUSE}(?:[0-9]{{1,9}}{_PAUSE}){{0,9}}{_SPELLED}\b)+"
             rf"|(?<=[0-9][ .-]){_SPELLED}(?=[ .-][0-9])",
@@ -147,6 +157,10 @@ def standard_transducers() -> tuple[Transducer, ...]:
     )
 
 
+def _unescaped(match: regex.Match) -> str:
+    return unescape(unquote(match[0].lower()))
+
+
 def _as_digits(match: regex.Match) -> str:
     digits, times = [], 1
     for word in regex.findall(r"\w+|\.", match[0].casefold()):

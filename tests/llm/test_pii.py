@@ -25,6 +25,13 @@ DISGUISED = [
     ("email", "ann dot lee at mail dot example dot org"),
     ("email", "ann.lee at example.org"),
     ("email", "ann @ example.org"),
+    ("email", "ann AT example.org"),
+    ("email", "ann @ example . org"),
+    ("email", "ann at example . org"),
+    ("email", "&#97;nn&#x40;example&#0046;or&#103;"),
+    ("email", "ann&commat;example&period;org"),
+    ("email", "ann&#8203;&#xFF20;example.org"),
+    ("email", "ann%40example%2Eorg"),
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "ann@\N{CYRILLIC SMALL LETTER IE}xample.org"),
     ("email", "ann\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.org"),
@@ -33,6 +40,7 @@ DISGUISED = [
     ("card", "four one one one " + "double one " * 5 + "one one"),
     ("card", "４１１１\N{EN DASH}١١١١ 𝟏𝟏𝟏𝟏 1111"),
     ("phone", "plus one, five five five, 010, triple four seven"),
+    ("phone", "plus one five five five oh one oh double four"),
     ("phone", "+vier neun drei null fünf fünf fünf null eins"),
 ]
 
@@ -60,6 +68,7 @@ def jumbles(count):
     rng = random.Random(1)
     bits = [*"a_.@-+ ()é😀\n1", "25", "256", "007", "1.2", ".3.4", "b@c.d", "4111111111111111"]
     bits += ["+1555", "0100 ", " dot ", " at ", "[at]", "two ", "plus ", "\N{NO-BREAK SPACE}"]
+    bits += ["&#64;", "&commat;", "&#10;", "&#1;", "%40", " AT ", " . org", "oh "]
     return ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(count)]
 
 
@@ -103,6 +112,10 @@ def test_disguised_identifiers_are_masked_where_they_stand(spark):
         "She worked at the dot com firm.",
         "Version 1.2.3 of 2025, and 999.1.1.1",
         "un 4111111111111112",
+        "SHOP AT EXAMPLE.ORG, or LOOK AT example.org",
+        "we met at noon . oh , oh , it rained",
+        "They aim at growth . Net sales fell.",
+        "Fish &amp; chips &#8212; 50%40 &#x110000;",
     ],
 )
 def test_ordinary_prose_has_no_spans(text):
