@@ -57,16 +57,15 @@ def _clues(rows: DataFrame, kinds: Sequence[tuple[str, str, int]]) -> DataFrame:
     """One row per row and hashed `clue`. A collision only adds a candidate that scores badly.
 
     Texts that differ by so many edits are equal once at most so many characters are left out of
-    each. Two are left out as runs of a twelfth of the text, so a long one has no more clues.
+    each, whatever their length.
     """
 
     def hashes(whole: str, loose: str, left_out: int) -> Column:
-        step = "1" if left_out == 1 else f"int(ceil(length({loose}) / 12))"
-        last = f"length({loose}) + {step}"
-        shortened = f"overlay(overlay({loose}, '', one, {step}), '', two, {step})"
+        last = f"length({loose}) + 1"
+        shortened = f"overlay(overlay({loose}, '', one, 1), '', two, 1)"
         clue = f'xxhash64("{whole}/{loose}", {whole}, {shortened})'
-        seconds = f"array({last})" if left_out == 1 else f"sequence(one, {last}, {step})"
-        firsts = f"sequence(1, {last}, {step})"
+        seconds = f"array({last})" if left_out == 1 else f"sequence(one, {last})"
+        firsts = f"sequence(1, {last})"
         every = f"transform({firsts}, one -> transform({seconds}, two -> {clue}))"
         return F.expr(f"IF(concat({whole}, {loose}) IS NULL, array(), flatten({every}))")
 

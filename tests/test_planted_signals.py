@@ -6,7 +6,7 @@ All leads, names and licenses here are made up for the tests.
 import random
 from datetime import timedelta
 from decimal import Decimal
-from itertools import chain, cycle, islice
+from itertools import chain, cycle, islice, product
 from math import exp
 
 import pytest
@@ -172,6 +172,45 @@ def test_each_of_many_namesakes_is_found_from_a_license_two_characters_off(spark
     assert rows_of(links, "lead_id", "client_id") == [(1000 + key, key) for key in range(50)]
 
 
+def links_among(spark, folder, people, typed):
+    """The links of the typed leads, where 200 plain clients teach the model.
+
+    Each of the people is a list of the names and licenses that they had. Places serve as ids.
+    """
+
+    def written(name, license):
+        return {"client_name": name, "license": license}
+
+    rng, clients, leads = random.Random(5), [], []
+    for key in range(1000, 1200):
+        name, license = "".join(rng.choices("abcdefgh", k=9)), f"DL{rng.randrange(10**10):010}"
+        first_heard = name if key % 4 else name[:-1] + "x"
+        clients += versions(key, PAST, written(name, license))
+        leads += versions(key, PAST, written(first_heard, None), {"license": license})
+        if key % 5 == 0:
+            clients += versions(-key, PAST, written(name, f"DL{rng.randrange(10**10):010}"))
+    for key, forms in enumerate(people):
+        clients += versions(key, PAST, *(written(*form) for form in forms))
+    for key, form in enumerate(typed):
+        leads += versions(key, LATER, written(*form))
+    lead_history = frame(spark, LEAD.history_columns, leads)
+    return link_leads(lead_history, frame(spark, CLIENT.history_columns, clients), str(folder)).rows
+
+
+def test_namesakes_are_found_from_long_licenses_two_characters_off(spark, tmp_path):
+    rng, people, typed = random.Random(6), [], []
+    for digits in (10, 14):
+        # The typing errors are made up for the test.
+        for early, late in product(["X", "", "{}Y"], repeat=2):
+            license = "DL" + "".join(rng.choices("0123456789", k=digits))
+            slips = list(license)
+            slips[3], slips[8] = early.format(slips[3]), late.format(slips[8])
+            people.append([("Common Name", license)])
+            typed.append(("Common Name", "".join(slips)))
+    links = links_among(spark, tmp_path, people, typed)
+    assert rows_of(links, "lead_id", "client_id") == [(key, key) for key in range(18)]
+
+
 def test_every_account_is_on_the_card_and_its_effect_grows_with_its_rentals(spark, tmp_path):
     rng, period = random.Random(4), {"rental_start": LATER, "rental_end": LATER + timedelta(1)}
     accounts = {f"USUAL{n}": (20, rng.gauss(0, 0.1)) for n in range(30)}
