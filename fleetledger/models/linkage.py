@@ -1,11 +1,11 @@
 """Finding the client of a lead whose license is missing, mistyped or outdated.
 
 A *mention* is a name and a license in their normal forms. If all of it is just as some clients have
-it, their number settles it: one is the candidate, and several are a doubt. Any other mention asks
-with *clues*. A broad clue is the name or the license with at most one character left out, and makes
-a candidate of its only holder. Where it has several, as a common name does, narrow clues split
-them: the name with a license that lacks up to two characters, or the license with a name that lacks
-one. Every holder of a narrow clue is a candidate, so no lead is paired with all its namesakes.
+it, their number settles it: one is the candidate, and several are a doubt. For any other mention,
+every client who ever had a *near* name or a near license is a candidate, however many they are and
+whatever the rest of their record says. Two spellings are near if they are equal once at most one
+character is left out of each. That is found among distinct spellings, before any client is joined,
+and clients with the very same names and licenses are scored once, along with their number.
 
 A classifier weighs each candidate by how alike the names and the licenses are, and the best must
 win by a margin. It learns from leads that are linked exactly today, in every form that they were
@@ -14,7 +14,6 @@ ever written, with namesakes and holders of similar licenses as the counter-exam
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,15 +31,7 @@ from fleetledger.sources.inputs import Inputs
 from fleetledger.sources.scratch import Scratch, fresh_folder, write_and_read
 
 _MENTION = ["name_key", "license_key"]
-
-# A kind of clue has a part that is taken whole, and one that may lose so many characters.
-_BROAD = [
-    ("name_key", "''", 1),
-    ("license_key", "''", 1),
-    ("''", "name_key", 1),
-    ("''", "license_key", 1),
-]
-_NARROW = [("name_key", "license_key", 2), ("license_key", "name_key", 1)]
+_SPELLING = ["part", "spelling"]
 
 # Equality of the licenses is left out on purpose. The examples are labelled by it, so the model
 # would learn to turn down every typing error.
@@ -53,30 +44,40 @@ def _with_mention(rows: DataFrame) -> DataFrame:
     )
 
 
-def _clues(rows: DataFrame, kinds: Sequence[tuple[str, str, int]]) -> DataFrame:
-    """One row per row and hashed `clue`. A collision only adds a candidate that scores badly.
+def _spellings(rows: DataFrame) -> DataFrame:
+    """Each row once for its name and once for its license, as the `spelling` of that `part`."""
+    parts = "stack(2, 'name', name_key, 'license', license_key) AS (part, spelling)"
+    return rows.selectExpr("*", parts).where("spelling IS NOT NULL")
+
 
-    Texts that differ by so many edits are equal once at most so many characters are left out of
-    each, whatever their length.
+def _clues(rows: DataFrame) -> DataFrame:
+    """Each distinct spelling, hashed as a `clue` when whole and with each character left out.
+
+    A collision only adds a candidate that scores badly.
     """
+    clue = "xxhash64(part, overlay(spelling, '', place, 1))"
+    clues = F.expr(f"transform(sequence(1, length(spelling) + 1), place -> {clue})")
+    spellings = _spellings(rows).select("part", "spelling").distinct()
+    return never_broadcast(spellings.withColumn("clue", F.explode(F.array_distinct(clues))))
 
-    def hashes(whole: str, loose: str, left_out: int) -> Column:
-        last = f"length({loose}) + 1"
-        shortened = f"overlay(overlay({loose}, '', one, 1), '', two, 1)"
-        clue = f'xxhash64("{whole}/{loose}", {whole}, {shortened})'
-        seconds = f"array({last})" if left_out == 1 else f"sequence(one, {last})"
-        firsts = f"sequence(1, {last})"
-        every = f"transform({firsts}, one -> transform({seconds}, two -> {clue}))"
-        return F.expr(f"IF(concat({whole}, {loose}) IS NULL, array(), flatten({every}))")
 
-    every_kind = F.concat(*(hashes(*kind) for kind in kinds))
-    return rows.withColumn("clue", F.explode(F.array_distinct(every_kind)))
+def _near_spellings(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each mention with every `spelling` that clients have of a `part` and that is near its own."""
+    known = _clues(profiles).selectExpr("clue", "spelling AS known")
+    near = skew_safe_join(_clues(mentions), known, ["clue"]).drop("clue").distinct()
+    found = skew_safe_join(_spellings(mentions), never_broadcast(near), _SPELLING)
+    return found.drop("spelling").withColumnRenamed("known", "spelling")
 
 
-def _asked_of(profiles: DataFrame, kinds: Sequence[tuple], asked: DataFrame) -> DataFrame:
-    """The profiles' clues that some mention asks for."""
-    wanted = asked.select("clue").distinct()
-    return never_broadcast(skew_safe_join(_clues(profiles, kinds), wanted, ["clue"], "left_semi"))
+def _distinct_profiles(profiles: DataFrame) -> DataFrame:
+    """Clients that have all their profiles in common as one: the least, and how many `holders`."""
+    return (
+        profiles.groupBy("client_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*_MENTION))).alias("forms"))
+        .groupBy("forms")
+        .agg(F.min("client_id").alias("client_id"), F.count("*").alias("holders"))
+        .select("client_id", "holders", F.inline("forms"))
+    )
 
 
 def _exact_holders(profiles: DataFrame) -> DataFrame:
@@ -93,39 +94,36 @@ def _exact_holders(profiles: DataFrame) -> DataFrame:
 def _pointers(mentions: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """The clients to compare each mention with. `holders` counts those that fit just as well.
 
-    It is null for a client that is no candidate, and only serves a lesson as an example.
+    It is null for a client that is no candidate. `teaches` marks the pairs to learn from.
     """
     settled = scratch.hold(skew_safe_join(mentions, _exact_holders(profiles), _MENTION, "left"))
-    is_open = F.expr("to_link AND holders IS NULL")
-    asking = settled.where(is_open | F.col("in_doubt")).select(*_MENTION, is_open.alias("is_open"))
-    asked = scratch.hold(_clues(asking, _BROAD))
-    index = _asked_of(profiles, _BROAD, asked).groupBy("clue")
-    ends = index.agg(F.expr("array_distinct(array(min(client_id), max(client_id))) AS ends"))
-    broad = skew_safe_join(never_broadcast(asked), ends, ["clue"]).selectExpr(
-        *_MENTION, "explode(ends) AS client_id", "IF(is_open AND size(ends) = 1, 1L, NULL) holders"
-    )
-
-    unsettled = settled.where(is_open).select(*_MENTION).dropna()
-    asked = scratch.hold(_clues(unsettled, _NARROW))
-    # A narrow clue has the whole name or the whole license, so no other profile can fit one.
-    near = stack(
-        skew_safe_join(profiles, unsettled.select(key).distinct(), [key], "left_semi")
-        for key in _MENTION
+    exact = settled.where("holders > 0").select(*_MENTION, "client_id", "holders")
+    asking = settled.selectExpr(*_MENTION, "in_doubt", "to_link AND holders IS NULL AS is_open")
+    near = scratch.hold(_near_spellings(asking.where("is_open OR in_doubt"), profiles))
+
+    offered = never_broadcast(_spellings(_distinct_profiles(profiles)).drop(*_MENTION))
+    candidates = skew_safe_join(near.where("is_open"), offered, _SPELLING).select(*exact.columns)
+
+    # Two counter-examples per spelling, or one common name would teach that no name means anything.
+    ends = F.expr("array_distinct(array(min(client_id), max(client_id))) AS ends")
+    foils = never_broadcast(_spellings(profiles).groupBy(*_SPELLING).agg(ends))
+    counter_examples = skew_safe_join(near.where("in_doubt"), foils, _SPELLING).selectExpr(
+        *_MENTION, "explode(ends) AS client_id"
     )
-    offered = _asked_of(_exact_holders(near).dropna(), _NARROW, asked)
-    narrow = skew_safe_join(asked, offered.drop(*_MENTION), ["clue"]).drop("clue")
-    return stack([settled.where("holders > 0").select(*broad.columns), broad, narrow])
+    return stack([candidates, stack([exact, counter_examples]).withColumn("teaches", F.lit(True))])
 
 
 def _compared(pointers: DataFrame, profiles: DataFrame) -> DataFrame:
     """How alike each mention is to each of its clients, in any form that the client ever had."""
-    pairs = pointers.groupBy(*_MENTION, "client_id").agg(F.min("holders").alias("holders"))
+    pairs = pointers.groupBy(*_MENTION, "client_id").agg(
+        F.min("holders").alias("holders"), F.bool_or("teaches").alias("teaches")
+    )
     known_as = profiles.selectExpr("client_id", "name_key known_name", "license_key known_license")
     names = F.max(similarity("name_key", "known_name"))
     licenses = F.max(similarity("license_key", "known_license"))
     return (
         skew_safe_join(pairs, known_as, ["client_id"])
-        .groupBy(*_MENTION, "client_id", "holders")
+        .groupBy(*_MENTION, "client_id", "holders", "teaches")
         .agg(
             names.isNotNull().alias("has_names"),
             names.eqNullSafe(1).alias("same_name"),
@@ -145,7 +143,7 @@ def _lessons(examples: DataFrame, pairs: DataFrame) -> DataFrame:
     slips = "CASE pmod(hash(name_key, license_key), 10) WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE 0 END"
     mistyped = F.expr(f"IF(label AND license_likeness = 1, {slips} / length(license_key), 0)")
     return (
-        skew_safe_join(examples, pairs, _MENTION)
+        skew_safe_join(examples, pairs.where("teaches"), _MENTION)
         .withColumn("label", F.expr("client_id = true_id"))
         .withColumn("license_likeness", F.col("license_likeness") - mistyped)
         .select(*_FEATURES, "label")
@@ -229,7 +227,7 @@ def link_leads(
             .groupBy(*_MENTION)
             .agg(*(F.bool_or(flag).alias(flag) for flag in ("to_link", "in_doubt")))
         )
-        truths = taught.selectExpr(*_MENTION, "true_id AS client_id")
+        truths = taught.selectExpr(*_MENTION, "true_id AS client_id", "true teaches")
         pointers = stack([_pointers(mentions, profiles, scratch), truths])
         pairs = scratch.hold(_compared(pointers, profiles))
 

@@ -211,6 +211,39 @@ def test_namesakes_are_found_from_long_licenses_two_characters_off(spark, tmp_pa
     assert rows_of(links, "lead_id", "client_id") == [(key, key) for key in range(18)]
 
 
+def test_a_namesake_never_keeps_a_client_from_being_scored(spark, tmp_path):
+    rng = random.Random(7)
+
+    def namesakes(name):
+        return [[(name, f"DL{rng.randrange(10**10):010}")] for _ in range(2)]
+
+    sought = [
+        [("Anna Unlicensed", None)],
+        [("Boris Misspelt", "DL1111122222")],
+        [("Clara Twicewrong", "DL1234567890")],
+        [("Denis Thricewrong", "DL09876543210987654321")],
+        [("Elena Twin", None)],
+        [("Fedor Renewed", None)],
+    ]
+    people = []
+    for forms in sought:
+        people += [*namesakes(forms[0][0]), forms, *namesakes(forms[0][0])]
+    people += [sought[4], [*sought[5], ("Fedor Renewed", "DL3333344444")]]
+    # The typing errors are made up for the test.
+    expected = {
+        ("Anna Unlicensed", "DL5555566666"): ("linked", 2),
+        ("Boris Misspelx", None): ("ambiguous", None),
+        ("Clara Twicewronx", "DL12X3456Y890"): ("linked", 12),
+        ("Denis Thricewrong", "DL09X76543Y10987Z54321"): ("linked", 17),
+        ("Elena Twin", "DL7777788888"): ("ambiguous", None),
+        ("Fedor Renewed", "DL9999900000"): ("linked", 27),
+        ("Boris Misspelt", "ZZZZZZZZZZZZ"): ("no_match", None),
+    }
+    links = links_among(spark, tmp_path, people, expected).orderBy("lead_id").collect()
+    assert [(row.outcome, row.client_id) for row in links] == list(expected.values())
+    assert all(row.match_probability is not None for row in links)
+
+
 def test_every_account_is_on_the_card_and_its_effect_grows_with_its_rentals(spark, tmp_path):
     rng, period = random.Random(4), {"rental_start": LATER, "rental_end": LATER + timedelta(1)}
     accounts = {f"USUAL{n}": (20, rng.gauss(0, 0.1)) for n in range(30)}
