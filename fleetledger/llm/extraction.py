@@ -1,9 +1,10 @@
 """The main text of web pages, by removing each site's template.
 
 After Bar-Yossef and Rajagopalan, "Template Detection via Data Mining and its Applications" (2002).
-One pass hashes every element subtree, and Spark counts the pages of each host that have it. A
-second pass deletes the subtrees that recur. Only hashes are shuffled, summed before they are sent,
-and a host's template has a bounded size however many pages it has.
+One pass hashes every element subtree, and Spark counts the pages that have it in each *section*: a
+whole host, its pages in one language, and each of its folders at any depth. A second pass deletes
+the subtrees that recur. Only hashes are shuffled, summed before they are sent, and a section's
+template has a bounded size however many pages it has.
 
 Counting can't see what changes from page to page, such as adverts and reader comments, nor the
 template of a site with two pages. Those go by what their markup says they are.
@@ -17,7 +18,7 @@ from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import owners
@@ -26,13 +27,13 @@ from fleetledger.llm.steps import Step
 from fleetledger.llm.tasks import Computed, map_slices, with_computed
 from fleetledger.llm.urls import host_of
 from fleetledger.llm.words import Texts
-from fleetledger.operators.joins import skew_safe_join
+from fleetledger.operators.joins import never_broadcast, skew_safe_join
 from fleetledger.sources.files import unique_name
 from fleetledger.sources.scratch import materialize
 
 
 class Recurrence(NamedTuple):
-    """A subtree is template if so many pages of its host have it, and such a share of them."""
+    """A subtree is template if so many pages of a section have it, and such a share of them."""
 
     pages: int
     percent: int
@@ -51,35 +52,63 @@ FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe widget""".split()
 )
 
+_LANGUAGE = r"""(?i)<html\s[^<>]*?\blang\s*=\s*["']?([\w-]+)"""
+_PATH = "://[^/?#]*([^?#]*)"
+
+
+def _sections() -> Column:
+    """The hashed sections of a page: its host, its language there, and its folders, outer first."""
+    host = host_of("url")
+    language = F.lower(F.regexp_extract("html", _LANGUAGE, 1))
+    steps = F.regexp_extract_all(F.regexp_extract("url", _PATH, 1), F.lit("[^/]+"), 0)
+    folders = F.transform(steps, lambda _, depth: F.xxhash64(host, F.slice(steps, 1, depth)))
+    widest = F.array(F.xxhash64(host), F.xxhash64(host, F.lit("/"), language))
+    return F.when(host != "", F.array_union(widest, folders))
+
 
 def site_templates(pages: DataFrame, limits: Mapping[str, Recurrence] = RECURRENCE) -> DataFrame:
-    """`host` and `template`, the hashes of its recurring subtrees, for each host that has any."""
+    """`section` and `template`, the hashes of its recurring subtrees, for each that has any."""
 
-    def hash_subtrees(html: pa.Array, host: pa.Array) -> Computed:
+    def hash_subtrees(html: pa.Array, sections: pa.Array) -> Computed:
         found = [
             {subtree: place for subtree, place, _ in _Outline(page).subtrees()}
             for page in Texts.of(html).decoded()
         ]
         return {
-            "host": host.take(owners([len(own) for own in found])),
+            "sections": sections.take(owners([len(own) for own in found])),
             "subtree": [subtree for own in found for subtree in own],
             "place": [place for own in found for place in own.values()],
         }
 
-    hosted = pages.select("html", host_of("url").alias("host")).where("host != ''")
+    hosted = pages.where(host_of("url") != "").select("html", _sections().alias("sections"))
     counts = (
-        map_slices(hosted, "host string, subtree bigint, place string", hash_subtrees)
-        .groupBy("host", "subtree", "place")
+        map_slices(hosted, "sections array<bigint>, subtree bigint, place string", hash_subtrees)
+        .withColumn("section", F.explode("sections"))
+        .groupBy("section", "subtree", "place")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min(limit.pages for limit in limits.values()))
     )
-    sizes = hosted.groupBy("host").agg(F.count("*").alias("n_pages"))
+    members = hosted.select(F.explode_outer("sections").alias("section"))
+    sizes = members.groupBy("section").agg(F.count("*").alias("n_pages"))
     recurs = " OR ".join(
         f"place = '{place}' AND n >= {limit.pages} AND 100 * n >= {limit.percent} * n_pages"
         for place, limit in limits.items()
     )
-    recurring = skew_safe_join(counts, sizes, ["host"]).where(recurs)
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    recurring = skew_safe_join(counts, sizes, ["section"]).where(recurs)
+    return recurring.groupBy("section").agg(F.collect_list("subtree").alias("template"))
+
+
+def _gathered(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each list of `sections` with its `templates` in order, so that pages are joined just once."""
+    lists = pages.select(_sections().alias("sections")).distinct()
+    members = lists.select("sections", F.posexplode_outer("sections").alias("depth", "section"))
+    in_order = "sort_array(collect_list(struct(depth, coalesce(template, array()) AS template)))"
+    return (
+        skew_safe_join(never_broadcast(members), templates, ["section"], "left")
+        .groupBy("sections")
+        .agg(F.expr(f"{in_order}.template AS templates"))
+        .where("size(flatten(templates)) > 0")
+    )
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -87,28 +116,29 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 
     That is how many text blocks went with the template. `templates` defaults to these pages'
     `site_templates`. References are decoded, white space within a block is one space, and blocks,
-    which `<br>` also ends, are joined by newlines. A page that is nothing but template, as the
-    copies of one page are, is judged by its markup alone.
+    which `<br>` also ends, are joined by newlines. Where a section's template comes from the copies
+    of a page, that page is judged by its other sections and its markup.
 
     Null HTML gives empty text, and a page without a host has no template. Repeated rows count as
     pages and repeat. Input columns with the names of the added ones are replaced.
     """
-    host, template = unique_name("host"), unique_name("template")
+    sections, template = unique_name("sections"), unique_name("template")
     if templates is None:
-        templates = materialize(site_templates(pages), "site-templates")
-    size = templates.agg(F.sum(F.size("template") + F.length("host"))).first()[0] or 0
-    known = Step(templates.select("host", "template").toDF(host, template), size)
-    rows = known.join_to(pages.withColumn(host, host_of("url")), [host], "left")
+        templates = site_templates(pages)
+    gathered = materialize(_gathered(pages, templates), "site-templates")
+    size = gathered.agg(F.expr("sum(size(flatten(templates)) + 2 * size(sections))")).first()[0]
+    known = Step(gathered.toDF(sections, template), size or 0)
+    rows = known.join_to(pages.withColumn(sections, _sections()), [sections], "left")
 
     def compute(html: pa.Array, hashes: pa.ListArray) -> Computed:
         found = [
-            _Outline(page).main_text(set(own.values.to_numpy().tolist() if own.is_valid else ()))
+            _Outline(page).main_text(*(set(one.values.to_numpy().tolist()) for one in own))
             for page, own in zip(Texts.of(html).decoded(), hashes)
         ]
         return dict(zip(["text", "n_template_blocks"], zip(*found)))
 
-    schema = "text string, n_template_blocks bigint"
-    return with_computed(rows, schema, compute, "html", template).drop(host, template)
+    schema, own = "text string, n_template_blocks bigint", F.coalesce(template, F.array())
+    return with_computed(rows, schema, compute, "html", own).drop(sections, template)
 
 
 class _Outline:
@@ -138,20 +168,41 @@ class _Outline:
             else:
                 yield element.digest ^ 2, "layout", element
 
-    def main_text(self, template: set[int]) -> tuple[str, int]:
-        recurring = self._covered(e for subtree, _, e in self.subtrees() if subtree in template)
-        wanted = self._wanted()
-        own = [keep and not gone for keep, gone in zip(wanted, recurring)]
-        blocks = self._page.blocks
-        kept, marked = (sum(map(len, compress(blocks, flags))) for flags in (own, wanted))
-        # An article that mostly recurs is a copy of another page, not the site's template.
-        if not kept or self._article and 2 * kept < marked:
-            own = wanted
+    def main_text(self, *templates: set[int]) -> tuple[str, int]:
+        """The text without its sections' templates, the host's first, and the blocks they took."""
+        blocks, subtrees = self._page.blocks, list(self.subtrees())
+        own, recurring = self._wanted(), []
+        for depth, template in enumerate(templates):
+            found = [element for subtree, _, element in subtrees if subtree in template]
+            recurring += found
+            rest = [keep and not gone for keep, gone in zip(own, self._covered(found))]
+            # Unmarked pages all look like copies as long as their host's frame is round them.
+            is_framed = depth == 0 and not self._article
+            if any(rest) and (is_framed or not self._is_copy(own, rest)):
+                own = rest
         if not self._article:
             own = self._around_title(own)
-        n_gone = sum(gone and not keep for keep, gone in zip(own, recurring))
+        n_gone = sum(gone and not keep for keep, gone in zip(own, self._covered(recurring)))
         return "\n".join(compress(blocks, own)), n_gone
 
+    def _is_copy(self, text: list[bool], rest: list[bool]) -> bool:
+        """Whether the story itself recurs, if of the `text` blocks only the `rest` don't.
+
+        A short story may be outweighed by boilerplate too, but it has running text of its own,
+        and a heading of its own or, if it has no title, its own first block.
+        """
+        page = self._page
+        kept, whole = (sum(map(len, compress(page.blocks, flags))) for flags in (rest, text))
+        if 2 * kept >= whole:
+            return False
+        headings = self._covered(e for e in page.elements if e.tag in HEADINGS)
+        places = list(compress(range(len(text)), text))
+        openings = [at for at in places if headings[at]]
+        if all(self._titles[at] == self._titles[at + 1] for at in openings):
+            openings.append(places[0])
+        body = "".join(page.blocks[at] for at in places if rest[at] and not headings[at])
+        return not (any(rest[at] for at in openings) and any(map(str.isalpha, body)))
+
     def _wanted(self) -> list[bool]:
         """The blocks that markup doesn't rule out. An article's header keeps its headings."""
         page, article = self._page, self._article

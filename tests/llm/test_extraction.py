@@ -89,6 +89,41 @@ def test_a_plea_within_every_article_goes_but_copies_of_one_article_stay(spark):
     assert texts_of(spark, pages) == expected
 
 
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000000"])
+def test_a_notice_goes_if_it_recurs_in_one_folder_or_language(spark, settings, broadcast_rows):
+    settings({BROADCAST_ROWS: broadcast_rows})
+    rng, pages, bodies = random.Random(4), [], []
+    sites = {"one": ("shop/", "en"), "two": ("a/b/shop/", "en"), "three": ("a/b/", "de")}
+    for host, noticed in sites.items():
+        for at in range(20):
+            folder, language = noticed if at < 8 else ("a/b/", "en")
+            bodies.append(prose(rng, 30))
+            page = f"<html lang={language}><article><p>{bodies[-1]}" + "<p>Prices vary" * (at < 8)
+            pages.append((f"http://{host}.example/{folder}{at}/", page))
+    assert texts_of(spark, pages) == bodies
+
+
+def test_short_articles_lose_boilerplate_that_outweighs_them(spark):
+    rng = random.Random(5)
+    terms = prose(rng, 200)
+    stories = [(prose(rng, 4), prose(rng, 8)) for _ in range(6)]
+    pages = [("http://one.example/", f"<article><p>{terms}<h1>{a}</h1><p>{b}") for a, b in stories]
+    pages += [("http://two.example/", f"<article><p>{a}<p>{b}<p>{terms}") for a, b in stories]
+    assert texts_of(spark, pages) == ["\n".join(story) for story in stories] * 2
+
+
+def test_copies_that_fill_a_folder_keep_their_story_but_not_their_hosts_plea(spark):
+    rng = random.Random(6)
+    story = prose(rng, 60)
+    texts = [("news", [f"Title {at}", prose(rng, 30)]) for at in range(10)]
+    texts += [("print", ["One title", story, f"Printed on day {at}"]) for at in range(6)]
+    pages = [
+        (f"http://one.example/{folder}/x", f"<article><h1>{title}</h1><p>{'<p>'.join(body)}<p>Bye")
+        for folder, (title, *body) in texts
+    ]
+    assert texts_of(spark, pages) == ["\n".join(text) for _, text in texts]
+
+
 def test_a_lone_page_is_judged_by_its_markup(spark):
     story = "The story, told at such a length that it is most of the page."
     cases = {
