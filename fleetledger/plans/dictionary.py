@@ -36,15 +36,13 @@ def refresh_dictionary(
     written = 0
     with Scratch(warehouse.spark) as scratch:
         statuses, runs = scratch.hold_and_measure(status_rows(pending), F.collect_set("run_ts"))
-        # A response has a few dozen statuses, so one task does each step, with no exchange at all.
-        statuses = statuses.coalesce(1)
         unusable = as_rejects(rejected_responses(pending), F.col("problem"), "http_status")
-        rejects = unusable.union(_clashing(statuses)).coalesce(1)
+        rejects = unusable.union(_clashing(statuses))
         set_aside(warehouse.quarantine(dictionary), rejects, applied)
         for run_ts in sorted(map(datetime.fromisoformat, runs)):
             staging.replace(of_run(statuses, run_ts))
             sole = _sole(staging.read(), attributes(dictionary))
-            written += upsert(dictionary, sole.hint("merge"), run_ts)
+            written += upsert(dictionary, sole, run_ts)
             staging.clear()
     return Written(dictionary.name, written)
 

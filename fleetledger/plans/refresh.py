@@ -221,8 +221,7 @@ def _load_statuses(
     dictionary = refresh_dictionary(warehouse, status_responses, until=load_ts)
     source, dimension, count = warehouse.status_dict, warehouse.dim_status, 0
     if is_behind(dimension, source):
-        # Both tables are tiny, so one task compares them whole.
-        count = upsert(dimension, source.read().hint("merge"), load_ts, marks=source_marks(source))
+        count = upsert(dimension, source.read(), load_ts, marks=source_marks(source))
     return [dictionary, Written(dimension.name, count)]
 
 

@@ -60,7 +60,7 @@ class Warehouse:
             table.start_from(inputs.path(table.name))
         return self
 
-    def table(self, name: str, columns: Columns, *key: str, **options: str | bool) -> Table:
+    def table(self, name: str, columns: Columns, *key: str, **options: str) -> Table:
         path = f"{self.root}/{name}"
         return Table(self.spark, path, columns, key, before_commit=self.before_commit, **options)
 
@@ -86,15 +86,15 @@ class Warehouse:
 
     @property
     def status_staging(self) -> Table:
-        return self.table("stg_statuses", STATUS, tiny=True)
+        return self.table("stg_statuses", STATUS)
 
     @property
     def status_dict(self) -> Table:
-        return self.table("status_dict", STATUS | LOADED, "status_id", tiny=True)
+        return self.table("status_dict", STATUS | LOADED, "status_id")
 
     @property
     def dim_status(self) -> Table:
-        return self.table("dim_status", STATUS | LOADED, "status_id", tiny=True)
+        return self.table("dim_status", STATUS | LOADED, "status_id")
 
     @property
     def fact_rentals(self) -> Table:

@@ -50,9 +50,8 @@ class Table:
 
     If only some rows are ever overwritten, `mutable` names the boolean column, never null, that
     says so, and the table is partitioned by it. The other rows are *settled*: only appended, and
-    not read by a query that filters on the column. A `tiny` table is read by one task, which spares
-    its jobs their shuffles. `before_commit` is called between writing files and making them
-    visible, and may raise to abandon the write.
+    not read by a query that filters on the column. `before_commit` is called between writing files
+    and making them visible, and may raise to abandon the write.
     """
 
     def __init__(
@@ -63,7 +62,6 @@ class Table:
         key: Sequence[str] = (),
         *,
         mutable: str | None = None,
-        tiny: bool = False,
         max_folders: int = 16,
         before_commit: Callable[[Table], None] | None = None,
     ):
@@ -73,7 +71,6 @@ class Table:
         self.columns = dict(columns)
         self.key = list(key)
         self._mutable = mutable
-        self._tiny = tiny
         self._max_folders = max_folders
         self._before_commit = before_commit
         self._log = VersionLog(spark, self.root)
@@ -206,7 +203,7 @@ class Table:
             rows = rows.where(F.col(flag) == mutable).withColumn(flag, F.lit(mutable))
         if since:
             rows = rows.where(F.col("_version") > since)
-        return rows.coalesce(1) if self._tiny else rows
+        return rows
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, [F.desc("_version")]).where("_removed IS NOT TRUE")
@@ -216,8 +213,6 @@ class Table:
         changed = [folder for folder in layout.changes if _newest_version(folder) > since]
         if not changed:
             return self._scan(layout.base, since=since)
-        if self._tiny:
-            return self._surviving(self._scan(layout.base + changed, since=since))
         base, changes = (self._scan(folders, since=since) for folders in (layout.base, changed))
         newest = self._surviving(changes) if len(changed) > 1 else changes.where("NOT _removed")
         same_key = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in self.key))

@@ -168,3 +168,16 @@ def test_status_staging_is_emptied_only_once_the_dictionary_is_stored(spark, war
     assert Counter(row.reason for row in rejects) == Counter(
         repeated_status_id=4, null_status_id=2, http_error=1
     )
+
+
+def test_a_large_dictionary_is_loaded_and_read_by_several_tasks(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    statuses = [{"id": key, "name": "a"} for key in [*range(300), *range(100)]]
+    tree = {"_embedded": {"pipelines": [{"_embedded": {"statuses": statuses}}]}}
+    refresh_dictionary(warehouse, frame(spark, STATUS_RESPONSE, [(DAY_1, 200, json.dumps(tree))]))
+
+    stored = warehouse.status_dict.read()
+    rejects = warehouse.quarantine(warehouse.status_dict).read()
+    assert rows_of(stored, "status_id") == [(key,) for key in range(100, 300)]
+    for rows in (stored, rejects):
+        assert len(rows.inputFiles()) > 1 and rows.rdd.getNumPartitions() > 1
