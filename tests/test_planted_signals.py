@@ -10,9 +10,11 @@ from itertools import chain, cycle, islice, product
 from math import exp
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from fleetledger.dates import FORECAST_START, TRAINING_END
 from fleetledger.models.budget import price_new_leads
+from fleetledger.models.common import train_classifier
 from fleetledger.models.demand import forecast_demand
 from fleetledger.models.linkage import link_leads
 from fleetledger.models.segments import segment_renters
@@ -244,6 +246,56 @@ def test_a_namesake_never_keeps_a_client_from_being_scored(spark, tmp_path):
     assert all(row.match_probability is not None for row in links)
 
 
+def lessons_among(spark, monkeypatch, folder, n_blank, n_namesakes):
+    """The rows that the classifier is given, and the coefficients that it learns from them.
+
+    Every lead gets its license late. Before that, some are blank and some have one common name.
+    """
+
+    def train(lessons, *arguments, **options):
+        lessons.write.parquet(f"{folder}/lessons")
+        train_classifier(lessons, *arguments, **options)
+
+    rng, clients, leads = random.Random(8), [], []
+    for key, name in enumerate([None] * n_blank + ["Common Name"] * n_namesakes):
+        license = f"DL{rng.randrange(10**10):010}"
+        clients += versions(key, PAST, {"client_name": name, "license": license})
+        leads += versions(key, PAST, {"client_name": name}, {"license": ""}, {"license": license})
+    monkeypatch.setattr("fleetledger.models.linkage.train_classifier", train)
+    lead_history = frame(spark, LEAD.history_columns, leads)
+    link_leads(lead_history, frame(spark, CLIENT.history_columns, clients), str(folder))
+    model = PipelineModel.load(f"{folder}/model").stages[-1]
+    return spark.read.parquet(f"{folder}/lessons"), [model.intercept, *model.coefficients]
+
+
+def test_mentions_that_many_clients_share_teach_every_pair_from_few_rows(
+    spark, monkeypatch, tmp_path
+):
+    lessons, _ = lessons_among(spark, monkeypatch, tmp_path, n_blank=1000, n_namesakes=500)
+    assert lessons.count() < 1_000_100
+    taught = lessons.groupBy("has_licenses", "has_names", "label").sum("weight")
+    # Each lead lacks its license in two ways: as null, and as the empty text. With its license,
+    # a namesake has the first and the last holder of the name as counter-examples.
+    assert rows_of(taught) == [
+        (False, False, False, 2 * 1000 * 999),
+        (False, False, True, 2 * 1000),
+        (False, True, False, 2 * 500 * 499),
+        (False, True, True, 2 * 500),
+        (True, False, True, 1000),
+        (True, True, False, 2 * 499),
+        (True, True, True, 500),
+    ]
+
+
+def test_weighted_lessons_teach_the_same_model_as_single_ones(spark, monkeypatch, tmp_path):
+    single, expected = lessons_among(spark, monkeypatch, tmp_path / "single", 400, 200)
+    monkeypatch.setattr("fleetledger.models.linkage._TRAINING_ROWS", 100_000)
+    weighted, learnt = lessons_among(spark, monkeypatch, tmp_path / "weighted", 400, 200)
+    assert single.count() == 2 * 400**2 + 2 * 200**2 + 600 + 2 * 199
+    assert weighted.count() < 100_000
+    assert learnt == pytest.approx(expected, abs=1e-3)
+
+
 def test_every_account_is_on_the_card_and_its_effect_grows_with_its_rentals(spark, tmp_path):
     rng, period = random.Random(4), {"rental_start": LATER, "rental_end": LATER + timedelta(1)}
     accounts = {f"USUAL{n}": (20, rng.gauss(0, 0.1)) for n in range(30)}
