@@ -70,6 +70,20 @@ def scratch(spark):
         yield space
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The DataFrames that are written during a test, which is where most jobs do their work."""
+    frames, kind = [], type(spark.range(0))
+    write = kind.write.fget
+
+    def recording(rows):
+        frames.append(rows)
+        return write(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return frames
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -16,20 +16,6 @@ STATED = [name for name in JOBS if name in defined_names()]
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
-@pytest.fixture
-def written(spark, monkeypatch):
-    """The DataFrames that are written during a test, which is where most jobs do their work."""
-    frames, kind = [], type(spark.range(0))
-    write = kind.write.fget
-
-    def recording(rows):
-        frames.append(rows)
-        return write(rows)
-
-    monkeypatch.setattr(kind, "write", property(recording))
-    return frames
-
-
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_definition_states(spark, request, written, name, tables):
