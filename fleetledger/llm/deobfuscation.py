personal_data: run each transducer only on lines it can change

Symptom: Masking spent most of its CPU in Python, on prose that holds no personal data.
Evidence: Python took 130 of 148 CPU s per GB. Any line with a digit or, through case folding, a "k" went through all seven transducers and four detectors.
Fix: Each transducer and detector has its own cue, which Arrow tests on a whole slice of lines. Python sees only the lines that match; spans and masks stay the same.
Effect: at 0.6 GB of input CPU 415 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4346 -> 594 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 115 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 175 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,9 @@
 
 A cascade of transducers rewrites the text. Each returns an `Alignment` with its output, and a span
 of the last output is carried back through them to the characters of the source.
+
+Running a transducer is costly, so each has a `cue`: a looser pattern in RE2 syntax, which Arrow
+tests on many texts at once. It must match every text in which the transducer replaces anything.
 """
 
 from __future__ import annotations
@@ -12,8 +15,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 from html import unescape
+from typing import Protocol
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Cyrillic and Greek letters, and the Latin ones that they look like.
@@ -46,7 +53,7 @@ _ENDING = r"(?-i:com|edu|gov|net|org)\b"
 # HTML character references, and the two URL escapes that hide an address.
 _ESCAPE = r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|hyphen|lowbar|nbsp|shy);|%40|%2e"
 _LABEL = r"[a-z0-9-]{1,63}"
-_UNUSUAL = regex.compile(r"[^\x00-\x7F\xC0-\u017E]+")
+_UNUSUAL = regex.compile(r"[^\x00-\x7FÀ-ž]+")
 
 # Every text in which an identifier can be found, disguised or not, matches this (RE2 syntax).
 CUES = rf"(?i)[0-9@\x{{370}}-\x{{10FFFF}}]|{_AT}|{_DOT}| dot | at [a-z-]+\.[a-z]" + (
@@ -76,7 +83,10 @@ class Alignment:
         return place, place + 1
 
 
-Transducer = Callable[[str], tuple[str, Alignment]]
+class Transducer(Protocol):
+    cue: str
+
+    def __call__(self, text: str) -> tuple[str, Alignment]: ...
 
 
 @dataclass(frozen=True)
@@ -84,6 +94,7 @@ class Translate:
     """Replaces characters one for one, but for ASCII and accented Latin letters."""
 
     table: dict[int, int]
+    cue: str = _UNUSUAL.pattern
 
     def __call__(self, text: str) -> tuple[str, Alignment]:
         return _UNUSUAL.sub(lambda run: run[0].translate(self.table), text), Alignment()
@@ -92,9 +103,10 @@ class Translate:
 class Rewrite:
     """Replaces each match of a pattern, whatever its case, by a string or a function's result."""
 
-    def __init__(self, pattern: str, output: str | Callable[[regex.Match], str]):
+    def __init__(self, pattern: str, output: str | Callable[[regex.Match], str], cue: str = ""):
         self._pattern = regex.compile(pattern, regex.IGNORECASE)
         self._output = output
+        self.cue = cue
 
     def __call__(self, text: str) -> tuple[str, Alignment]:
         parts, alignment, read, written = [], Alignment(), 0, 0
@@ -128,6 +140,17 @@ def normalise(text: str, transducers: Sequence[Transducer]) -> Normalised:
     return Normalised(text, alignments)
 
 
+def normal_forms(texts: pa.Array, transducers: Sequence[Transducer]) -> tuple[pa.Array, np.ndarray]:
+    """Each text's normal form, and a row of flags for the transducers that it was cued for."""
+    flags = np.zeros((len(texts), len(transducers)), bool)
+    for step, transducer in enumerate(transducers):
+        cued = pc.match_substring_regex(texts, transducer.cue)
+        if outputs := [transducer(text)[0] for text in texts.filter(cued).to_pylist()]:
+            texts = pc.replace_with_mask(texts, cued, pa.array(outputs, texts.type))
+            flags[:, step] = cued
+    return texts, flags
+
+
 @cache
 def standard_transducers() -> tuple[Transducer, ...]:
     """In order: escapes, invisible characters, homoglyphs, "at", "dot", spelled digits and "plus".
@@ -137,8 +160,8 @@ def standard_transducers() -> tuple[Transducer, ...]:
     another one beside it, and a full stop between spaces a common domain ending.
     """
     return (
-        Rewrite(_ESCAPE, _unescaped),
-        Rewrite(r"\p{Cf}+", ""),
+        Rewrite(_ESCAPE, _unescaped, _any_case(_ESCAPE)),
+        Rewrite(r"\p{Cf}+", "", _UNUSUAL.pattern),
         Translate(_homoglyphs()),
         Rewrite(
             rf" ?(?:{_AT}) ?| @ "
@@ -146,17 +169,28 @@ def standard_transducers() -> tuple[Transducer, ...]:
             rf"|(?-i: AT (?<=[a-z] AT )(?={_LABEL}\.[a-z]))"
             rf"| at (?<=(?:[a-z][._][a-z0-9]{{1,64}}|[a-z][0-9]{{1,9}}) at )(?={_LABEL}\.[a-z])",
             "@",
+            _any_case(rf"{_AT}| @ | at [^ ]+(?:\.[^ ]| ?(?:{_DOT})| dot | \. )"),
+        ),
+        Rewrite(
+            rf" ?(?:{_DOT}) ?| dot (?<=\w dot )(?=\w)| \. (?={_ENDING})",
+            ".",
+            rf"{_any_case(_DOT + '| dot ')}| \. {_ENDING}",
         ),
-        Rewrite(rf" ?(?:{_DOT}) ?| dot (?<=\w dot )(?=\w)| \. (?={_ENDING})", "."),
         Rewrite(
             rf"\b{_SPELLED}(?:{_PAUSE}(?:[0-9]{{1,9}}{_PAUSE}){{0,9}}{_SPELLED}\b)+"
             rf"|(?<=[0-9][ .-]){_SPELLED}(?=[ .-][0-9])",
             _as_digits,
+            _any_case(rf"(?:^|\W)(?:{_DIGIT}){_PAUSE}(?:[0-9]|{_SPELLED}(?:\W|$))"),
         ),
-        Rewrite(r"\bplus ?(?=[0-9])", "+"),
+        Rewrite(r"\bplus ?(?=[0-9])", "+", _any_case("plus ?[0-9]")),
     )
 
 
+def _any_case(cue: str) -> str:
+    """The cue ignoring case as `regex` does, which unlike RE2 takes "İ" for "i"."""
+    return f"(?i:{cue.replace('i', '[iİ]')})"
+
+
 def _unescaped(match: regex.Match) -> str:
     return unescape(unquote(match[0].lower()))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import bounds_of, list_sizes, owners
-from fleetledger.llm.deobfuscation import CUES, Transducer, normalise, standard_transducers
+from fleetledger.llm.deobfuscation import (
+    CUES,
+    Transducer,
+    normal_forms,
+    normalise,
+    standard_transducers,
+)
 from fleetledger.llm.tasks import Computed, with_computed
 
 _SPAN = "struct<kind: string, start: bigint, end: bigint, disguised: boolean>"
@@ -34,11 +41,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Detector:
-    """The leftmost matches of a pattern that don't overlap, without those that fail a check."""
+    """The leftmost matches of a pattern that don't overlap, without those that fail a check.
+
+    `cue`, in RE2 syntax, must match every text that has such a match.
+    """
 
     pattern: regex.Pattern
     is_valid: Callable[[str], bool] = bool
     needs: str = ""
+    cue: str = ""
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         matches = self.pattern.finditer(text) if self.needs in text else ()
@@ -71,11 +82,19 @@ DETECTORS = {
     "email": Detector(
         regex.compile(rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
         needs="@",
+        cue=r"@[A-Za-z0-9-]+\.",
+    ),
+    "ip": Detector(
+        regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip, cue=r"[0-9](?:\.[0-9]+){3}"
+    ),
+    "card": Detector(
+        regex.compile(r"[0-9]++(?:[ -][0-9]++)*+"), _is_card, cue=r"[0-9](?:[ -]?[0-9]){12}"
+    ),
+    "phone": Detector(
+        regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, cue=r"\+[0-9][ ().0-9-]{8}"
     ),
-    "ip": Detector(regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
-    "card": Detector(regex.compile(r"[0-9]++(?:[ -][0-9]++)*+"), _is_card),
-    "phone": Detector(regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
+_SHAPES = "|".join(detector.cue for detector in DETECTORS.values())
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -90,8 +109,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     def compute(text: pa.Array) -> Computed:
         spans = [[] for _ in range(len(text))]
-        for row, at, line in _cued_lines(text):
-            found = find_spans(line, transducers)
+        for row, at, line, needed in _cued_lines(text, transducers):
+            found = find_spans(line, needed)
             spans[row] += (one._replace(start=at + one.start, end=at + one.end) for one in found)
         return {
             "pii_spans": [sorted(map(tuple, own), key=lambda s: kinds[s[0]]) for own in spans],
@@ -103,14 +122,23 @@ def redact(docs: DataFrame) -> DataFrame:
     return marked.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
-def _cued_lines(text: pa.Array) -> Iterator[tuple[int, int, str]]:
-    """The row, start and text of each line that could hold an identifier; none spans two lines."""
+def _cued_lines(
+    text: pa.Array, transducers: Sequence[Transducer]
+) -> Iterator[tuple[int, int, str, list[Transducer]]]:
+    """The row, start and text of each line that could hold an identifier; none spans two lines.
+
+    With each come the transducers that can have a part in its normal form.
+    """
     by_row = pc.split_pattern(text, "\n")
     lines, n_lines = by_row.flatten(), list_sizes(by_row)
     cued = np.flatnonzero(pc.match_substring_regex(lines, CUES))
+    plain = lines.take(cued)
+    normal, used = normal_forms(plain, transducers)
+    shaped = np.logical_or(*(pc.match_substring_regex(form, _SHAPES) for form in (plain, normal)))
+    cued, needed = cued[shaped], (list(compress(transducers, flags)) for flags in used[shaped])
     rows, starts = owners(n_lines)[cued], bounds_of(pc.utf8_length(lines).to_numpy() + 1)
     within_row = starts[cued] - starts[bounds_of(n_lines)[rows]]
-    return zip(rows.tolist(), within_row.tolist(), lines.take(cued).to_pylist())
+    return zip(rows.tolist(), within_row.tolist(), lines.take(cued).to_pylist(), needed)
 
 
 def find_spans(text: str, transducers: Sequence[Transducer]) -> list[Span]:

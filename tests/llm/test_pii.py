@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+from functools import wraps
 
+import pyarrow.compute as pc
 import pytest
 
 from fleetledger.llm.deobfuscation import Rewrite, normalise, standard_transducers
 from fleetledger.llm.pii import find_spans, redact
 from fleetledger.llm.queries import personal_data
 from tests.llm.corpus import docs_of, sample_rows
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -134,3 +136,51 @@ def test_overlaps_get_one_mask_and_long_runs_take_linear_time(spark):
     found = redact(docs_of(spark, ["x 10.0.0.1@host.example y", None, *runs]))
     masked = [text for _, text in rows_of(found, "doc_id", "redacted_text")]
     assert masked == ["x [EMAIL] y", None, *runs]
+
+
+def test_transducers_run_only_on_lines_with_their_own_disguise(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(transducer):
+        @wraps(transducer)
+        def call(text):
+            calls.add(1)
+            return transducer(text)
+
+        return call
+
+    transducers = [counted(transducer) for transducer in standard_transducers()]
+    monkeypatch.setattr("fleetledger.llm.pii.standard_transducers", lambda: transducers)
+    prose = "We took a walk at 5.\nKeine große Sache\n"
+    found = redact(docs_of(spark, [prose + "ann@example.org", prose + "ann[at]example.org"]))
+    assert rows_of(found, "redacted_text") == [(prose + "[EMAIL]",)] * 2
+    assert calls.value == 2
+
+
+def test_a_cue_matches_every_text_that_its_transducer_touches():
+    rng = random.Random(2)
+    bits = [*" .-,1aé\n", "sİx ", "ſix", "DREİ", "FÜNF ", "double ", "un", " AT ", " at ", " DOT "]
+    bits += ["[poİnt]", "(pun\N{KELVIN SIGN}t)", "{ ÄT }", "&perİod;", "%2E", "PLUS", " . org"]
+    bits += ["a.b", " @ ", "\N{SOFT HYPHEN}", "\N{CYRILLIC SMALL LETTER A}"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 7))) for _ in range(20_000)]
+    for transducer in standard_transducers():
+        for text, cued in zip(texts, pc.match_substring_regex(texts, transducer.cue).to_pylist()):
+            output, alignment = transducer(text)
+            assert cued or (output, alignment.sources) == (text, [])
+
+
+def test_odd_rows_and_disguises_that_one_transducer_uncovers_for_the_next(spark):
+    cases = [
+        (1, None, None),
+        (2, "", ""),
+        (3, "\n\n", "\n\n"),
+        (None, "ann&#91;at&#93;example&#91;d\N{SOFT HYPHEN}ot&#93;org", "[EMAIL]"),
+        (4, "pl\N{ZERO WIDTH SPACE}us ｏｎｅ five 55 010 047", "[PHONE]"),
+        (5, "ok\n\nplus one five 55 010 047\n", "ok\n\n[PHONE]\n"),
+        (5, "ok\n\nplus one five 55 010 047\n", "ok\n\n[PHONE]\n"),
+        (5, "&#10.0.0.1;", "&#[IP];"),
+        (6, "%40.0.0.1", "%[IP]"),
+        (7, "&#xD800;&#0; ann%40example.org", "&#xD800;&#0; [EMAIL]"),
+    ]
+    docs = spark.createDataFrame([case[:2] for case in cases], "doc_id bigint, text string")
+    assert rows_of(redact(docs), "doc_id", "text", "redacted_text") == in_order(cases)
