lead_change_log: shuffle each attribute once

Symptom: The change log shuffled about six times the size of the lead history that it read.
Evidence: 320 MB written and read for 0.05 GB of input. Spark built the struct for lag() before the exchange, so each attribute travelled both as a column and inside the struct.
Fix: Partition by lead first, then build the struct in place of its columns and compare it with the previous one.
Effect: at 1 GB of input CPU 314 -> 315 s, shuffle 2.87 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 185 -> 235 MB; at 6 GB of input CPU 1056 -> 923 s, shuffle 17.21 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 285 -> 185 MB; with hot keys, at 1 GB of input CPU 305 -> 299 s, shuffle 2.90 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -63,7 +63,7 @@ def field_changes(history: DataFrame, columns: Columns) -> DataFrame:
     """One row per version and column that differs exactly from the version before, as text."""
 
     def change(name: str, kind: str) -> Column:
-        old, new = F.col(f"_old.{name}"), F.col(name)
+        old, new = F.col(f"_old.{name}"), F.col(f"_new.{name}")
         old_text, new_text = (
             time_text(v) if kind == TIME else v.cast("string") for v in (old, new)
         )
@@ -75,8 +75,12 @@ def field_changes(history: DataFrame, columns: Columns) -> DataFrame:
         return F.when(~old.eqNullSafe(new), entry)
 
     changes = F.array(*(change(name, kind) for name, kind in columns.items()))
+    # The struct is built after the shuffle and replaces its columns, so no value is carried twice.
+    states = history.repartition("id").select(
+        "id", "valid_from", exact_state(columns).alias("_new")
+    )
     return (
-        history.withColumn("_old", F.lag(exact_state(columns)).over(version_order()))
+        states.withColumn("_old", F.lag("_new").over(version_order()))
         .where("_old IS NOT NULL")
         .select("id", F.col("valid_from").alias("change_ts"), F.inline(changes))
         .where("column_name IS NOT NULL")
